@@ -14,8 +14,12 @@ _SUBQUERY = re.compile(r"\{\{(\w+)\}\}")
 
 def sql_definition(name: str) -> str:
     """The complete statement called ``name``, over views named after the input tables."""
-    text = _sql_files()[name].read_text(encoding="utf-8")
-    return _SUBQUERY.sub(lambda match: f"(\n{sql_definition(match[1])})", text)
+    return expand_sql(_sql_files()[name].read_text(encoding="utf-8"))
+
+
+def expand_sql(statement: str) -> str:
+    """Replace each ``{{name}}`` in a statement by that definition as a subquery."""
+    return _SUBQUERY.sub(lambda match: f"(\n{sql_definition(match[1])})", statement)
 
 
 def has_sql_definition(name: str) -> bool:

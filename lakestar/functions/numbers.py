@@ -1,6 +1,6 @@
 """Arithmetic on measures that may hold null, NaN or infinity."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,26 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def share_of(name: str, *group: str) -> Column:
+    """A row's part of its group's sum. This is a window, so use it on summaries."""
+    return F.col(name) / F.sum(name).over(Window.partitionBy(*group))
+
+
+def divide_down(dividend: Column, divisor: Column) -> Column:
+    """The floor of a quotient of non-negative whole numbers, without the error of a floating-point division."""
+    return F.call_function("div", dividend.cast("bigint"), divisor.cast("bigint"))
+
+
+def divide_up(dividend: Column, divisor: Column) -> Column:
+    """The ceiling of a quotient of non-negative whole numbers."""
+    return divide_down(dividend + divisor - 1, divisor)
+
+
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest number within the bounds."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def cents(amount: Column) -> Column:
     """An amount of money to the nearest cent."""
     return F.round(amount, 2)

@@ -44,6 +44,11 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(time, "month")
 
 
+def is_weekend(time: Column | str) -> Column:
+    """True on Saturday and Sunday."""
+    return F.weekday(time) >= 5
+
+
 def wall_clock_to_instant(wall: Column, zone: str, not_before: Column | None = None) -> Column:
     """The instant at which the clocks of ``zone`` showed ``wall``.
 

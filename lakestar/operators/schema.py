@@ -55,9 +55,9 @@ def conform(df: DataFrame, stored: StructType, evolve: bool = False) -> DataFram
     return df.select(*columns, *map(_column, added))
 
 
-def columns_missing_from(df: DataFrame, wanted: Collection[str]) -> list[str]:
-    """The ``wanted`` columns that ``df`` lacks, lower case and sorted."""
-    return sorted({name.lower() for name in wanted} - {name.lower() for name in df.columns})
+def names_not_in(names: Collection[str], others: Collection[str]) -> list[str]:
+    """The column ``names`` that are not among the ``others``, lower case and sorted."""
+    return sorted({name.lower() for name in names} - {name.lower() for name in others})
 
 
 def wall_clock_as_utc(df: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Deduplication comes before validation. A reversal has negative amounts and so is
 invalid, it then takes the trip that it cancels out of the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +33,12 @@ def finish_trips(survivors: DataFrame) -> DataFrame:
     return trips.select(*LEADING_COLUMNS, *(name for name in survivors.columns if name not in LEADING_COLUMNS))
 
 
-def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Raw or bronze trips in silver form, with one shuffle. ``keep`` names columns to carry along."""
-    return finish_trips(keep_least(enforce_schema(raw, TRIPS.fields, keep), TRIP_KEY))
+def clean_trips(raw: DataFrame, keep: Sequence[str] = (), optional: Collection[str] = ()) -> DataFrame:
+    """Raw or bronze trips in silver form, with one shuffle.
+
+    ``keep`` names columns to carry along, and ``optional`` trip columns that the input may lack.
+    """
+    return finish_trips(keep_least(enforce_schema(raw, TRIPS.fields, keep, optional), TRIP_KEY))
 
 
 def clean_locations(

@@ -15,7 +15,7 @@ from lakestar.operators.rules import valid_rows
 from lakestar.operators.schema import enforce_schema
 from lakestar.plans.silver import clean_locations, clean_trips
 from lakestar.sources.files import read_input
-from lakestar.specs import CORE_MEASURES, DROPOFF, PICKUP, TRIPS
+from lakestar.specs import CORE_MEASURES, DROPOFF, LEGACY_OPTIONAL, PICKUP, TRIPS
 
 # Valid trips beyond these limits are mostly meters left running or reset; they would swamp speeds and fits.
 PLAUSIBLE_MINUTES = (1, 180)
@@ -34,6 +34,11 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_trips(read_input(spark, data_dir, "raw_trips"))
 
 
+def legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of the old layout in silver form."""
+    return clean_trips(read_input(spark, data_dir, "legacy_trips"), optional=LEGACY_OPTIONAL)
+
+
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver locations."""
     return clean_locations(read_input(spark, data_dir, "raw_zones"))

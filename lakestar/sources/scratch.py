@@ -2,8 +2,9 @@
 
 import re
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lakestar.sources.filesystem import Folder
 
@@ -25,6 +26,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and also take aggregates over the rows as they are written, which spares a loop a job."""
+    observation = Observation()
+    rows = materialize(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return rows, observation.get
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

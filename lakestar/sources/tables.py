@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,10 +83,13 @@ class Table:
 
     def partitions_of(self, df: DataFrame) -> set[str]:
         """The partitions that the rows of ``df`` belong to. Their number is bounded by the calendar."""
-        dates = df.select(self.partition_by).distinct()
-        names = dates.select(F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION)))
+        names = df.select(self.partition_by).distinct().select(self._partition_name())
         return {name for (name,) in names.collect()}
 
+    def in_partitions(self, partitions: Collection[str]) -> Column:
+        """The condition that a row of any frame with the partition column belongs to one of the partitions."""
+        return self._partition_name().isin(sorted(partitions))
+
     def overwrite(self, df: DataFrame, evolve: bool = False, properties: Mapping[str, Any] | None = None) -> None:
         """Replace all rows. Stored columns that ``df`` lacks become null; new ones are refused unless ``evolve``."""
         current = self.manifest()
@@ -114,6 +117,9 @@ class Table:
         retired = (set(writes) - live_writes) | (stored - set(manifest.folders))
         return [f"{self.path}/data/{folder}" for folder in sorted(retired)]
 
+    def _partition_name(self) -> Column:
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+
     def _write(self, df: DataFrame, current: Manifest, kept: list[str], properties: dict, evolve: bool = False) -> None:
         partition_by = self.partition_by or current.partition_by
         if kept and partition_by != current.partition_by:
@@ -138,6 +144,29 @@ class Table:
         manifests.publish_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
 
 
+class Backlog:
+    """What has been appended to ``log`` since ``consumer`` last took it in.
+
+    The consumer publishes ``receipt`` as properties of the very write that holds the outcome. Every appended row
+    therefore takes effect exactly once, wherever a job is stopped. Overwriting the consumer without a receipt makes
+    the whole log due again.
+    """
+
+    def __init__(self, log: Table, consumer: Table):
+        self._log = log
+        self._manifest = log.manifest()
+        self._taken = consumer.properties().get("log_version", 0)
+        self.receipt = {"log_version": self._manifest.version}
+
+    def rows(self) -> DataFrame:
+        """The appended rows."""
+        return self._log.read(after_version=self._taken)
+
+    def partitions(self) -> set[str]:
+        """The partitions of the log that received rows."""
+        return {_partition_of(folder) for folder in self._manifest.folders if _version_of(folder) > self._taken}
+
+
 def _version_of(folder: str) -> int:
     return int(folder.removeprefix("write=").split("-")[0])
 

@@ -98,6 +98,9 @@ TRIPS = TableSpec(
     defaults=dict.fromkeys(CHARGES, 0.0),
 )
 
+# The trip columns that files from before the central district fee do not have.
+LEGACY_OPTIONAL = ("cbd_congestion_fee",)
+
 ZONE_TEXTS = ("borough", "zone", "service_zone")
 
 # The columns of the zone lookup, in delivery order. Silver requires service_zone, so its default only takes effect
