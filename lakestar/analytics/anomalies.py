@@ -1,13 +1,16 @@
 """Trips that pass every fixed rule but are unlike their peers, as meter faults and fraud are."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.numbers import magnitude_block
+from lakestar.operators.lookup import broadcast_if_small
 from lakestar.operators.quantiles import exact_quantiles
 from lakestar.plans import views
+from lakestar.session import run_together
 from lakestar.sources.scratch import materialize
 from lakestar.specs import CHARGES, CORE_MEASURES, ROUTE, TRIP_KEY
 
@@ -40,12 +43,12 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     and ``main_signal`` names the largest.
     """
     rows = materialize(_signals(views.measurable(trips)))
+    yardsticks = run_together(rows.sparkSession, *(partial(_quartiles, rows, *peers) for peers in PEER_GROUPS))
     compared, estimates = rows, {signal: [] for signal in MIN_SPREADS}
-    for level, (group, signals) in enumerate(PEER_GROUPS):
-        peers = f"peers_{level}"
-        compared = compared.join(_quartiles(rows, group, signals, peers), list(group), "left")
+    for level, ((group, signals), quartiles) in enumerate(zip(PEER_GROUPS, yardsticks)):
+        compared = compared.join(quartiles.withColumnRenamed("peers", f"peers_{level}"), list(group), "left")
         for signal in signals:
-            estimates[signal].append(_z_score(signal, F.col(peers)))
+            estimates[signal].append(_z_score(signal, F.col(f"peers_{level}")))
     z_scores = (F.coalesce(*found, F.lit(0.0)).alias(f"{signal}_z") for signal, found in estimates.items())
     score = F.sqrt(sum(F.col(f"{signal}_z") ** 2 for signal in MIN_SPREADS))
     strongest = F.greatest(*(F.struct(F.abs(f"{signal}_z"), F.lit(signal).alias("name")) for signal in MIN_SPREADS))
@@ -86,10 +89,10 @@ def _signed_log(amount: Column) -> Column:
     return F.signum(F.nanvl(amount, F.lit(1.0))) * F.least(F.log1p(F.abs(amount)), F.lit(100.0))
 
 
-def _quartiles(rows: DataFrame, group: Sequence[str], signals: Sequence[str], name: str) -> DataFrame:
+def _quartiles(rows: DataFrame, group: Sequence[str], signals: Sequence[str]) -> DataFrame:
     wanted = {f"{signal}_q{quarter}": (signal, quarter / 4) for signal in signals for quarter in (1, 2, 3)}
     quartiles = exact_quantiles(rows, group, wanted).where(F.col("row_count") >= MIN_PEERS)
-    return quartiles.select(*group, F.struct(*wanted).alias(name))
+    return broadcast_if_small(materialize(quartiles.select(*group, F.struct(*wanted).alias("peers"))))
 
 
 def _z_score(signal: str, peers: Column) -> Column:

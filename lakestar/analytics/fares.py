@@ -11,43 +11,44 @@ MIN_TRIPS = 30
 # Results smaller than this are floating-point noise, such as the slopes of a flat fare.
 NEGLIGIBLE = 1e-5
 
-# With less than this share of their variance unshared, distance and duration count as collinear.
-MIN_INDEPENDENCE = 1e-12
+# A difference of variances below this share of them is lost to floating-point error, and counts as none.
+CANCELLATION = 1e-12
 
 
 def fit_tariffs(trips: DataFrame) -> DataFrame:
     """Per rate code, the least-squares fit of fare on miles and minutes; null where it is not unique.
 
     With two regressors the normal equations have a closed form in the covariances, so one aggregation fits all codes.
-    The error is summed from the residuals themselves, since the shortcut through variances cancels for close fits.
     """
     rides = views.plausible(trips).where(F.isnotnull("rate_code_id") & (F.col("fare_amount") <= MAX_FARE))
     miles, minutes, fare = F.col("trip_distance"), F.col("trip_duration"), F.col("fare_amount")
     shared = F.covar_pop(miles, minutes)
-    determinant = F.var_pop(miles) * F.var_pop(minutes) - shared * shared
-    is_unique = determinant > MIN_INDEPENDENCE * F.var_pop(miles) * F.var_pop(minutes)
+    determinant = _remainder(F.var_pop(miles) * F.var_pop(minutes), shared * shared)
 
     def slope(regressor: Column, other: Column) -> Column:
-        explained = F.covar_pop(regressor, fare) * F.var_pop(other) - F.covar_pop(other, fare) * shared
-        return F.when(is_unique, explained / determinant)
+        own_part = F.covar_pop(regressor, fare) * F.var_pop(other) - F.covar_pop(other, fare) * shared
+        return F.try_divide(own_part, determinant)
 
     per_mile, per_minute = slope(miles, minutes), slope(minutes, miles)
-    tariffs = rides.groupBy("rate_code_id").agg(
-        F.count("*").alias("trip_count"),
-        (F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)).alias("base_fare"),
-        per_mile.alias("per_mile"),
-        per_minute.alias("per_minute"),
+    explained = per_mile * F.covar_pop(miles, fare) + per_minute * F.covar_pop(minutes, fare)
+    fit = {
+        "base_fare": F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes),
+        "per_mile": per_mile,
+        "per_minute": per_minute,
+        "rmse": F.sqrt(_remainder(F.var_pop(fare), explained)),
+    }
+    return (
+        rides.groupBy("rate_code_id")
+        .agg(F.count("*").alias("trip_count"), *(value.alias(name) for name, value in fit.items()))
+        .where(F.col("trip_count") >= MIN_TRIPS)
+        .withColumns({name: F.when(F.abs(name) < NEGLIGIBLE, 0.0).otherwise(F.col(name)) for name in fit})
     )
-    residual = fare - F.col("base_fare") - F.col("per_mile") * miles - F.col("per_minute") * minutes
-    fits = (
-        rides.join(tariffs.where(F.col("trip_count") >= MIN_TRIPS), "rate_code_id")
-        .groupBy(*tariffs.columns)
-        .agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
-    )
-    results = ("base_fare", "per_mile", "per_minute", "rmse")
-    return fits.withColumns({name: F.when(F.abs(name) < NEGLIGIBLE, 0.0).otherwise(F.col(name)) for name in results})
 
 
 def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base fare, price per mile and price per minute of each rate code."""
     return fit_tariffs(views.trips(spark, data_dir))
+
+
+def _remainder(whole: Column, part: Column) -> Column:
+    return F.when(whole - part <= CANCELLATION * whole, 0.0).otherwise(whole - part)

@@ -5,13 +5,20 @@ own. A busy one is dealt out by hash into pools of bounded size, each standing f
 the trips into their pools, and a short greedy pass links the trips of each pool.
 """
 
-import numpy as np
+from bisect import bisect_right, insort
+from collections import defaultdict
+from collections.abc import Callable
+from itertools import chain
+from math import inf
+
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.numbers import cents, divide_up, finite_or_null, sum_or_zero
 from lakestar.functions.times import HOUR, MINUTE, add_seconds, block_start, seconds_between
+from lakestar.operators.lookup import broadcast_if_small
 from lakestar.plans import views
 from lakestar.sources.scratch import materialize, materialize_and_measure
 from lakestar.specs import DROPOFF, PICKUP, ROUTE, TRIP_KEY
@@ -25,20 +32,20 @@ MAX_GAP_SECONDS = 90 * MINUTE
 MAX_EMPTY_SECONDS = 20 * MINUTE
 
 TRIPS_PER_POOL = 20_000
-MAX_SHARED_HOPS = 1_000_000
+MAX_SHARED_ROUTES = 250_000
 
 PERIOD = ("vendor_id", "period_start")
 
 
 def assign_cabs(
-    trips: DataFrame, trips_per_pool: int = TRIPS_PER_POOL, max_shared_hops: int = MAX_SHARED_HOPS
+    trips: DataFrame, trips_per_pool: int = TRIPS_PER_POOL, max_shared_routes: int = MAX_SHARED_ROUTES
 ) -> DataFrame:
     """Each trip with the ``pool`` and ``cab`` that served it in its period, and the empty drive to its pickup.
 
     A trip goes to the free cab with the shortest empty drive, then the shortest wait; if none can make it, a new cab
-    comes on duty. An empty drive takes as long as the paid trips on its route usually do. Those times are shared with
-    all pools if they are few enough, and otherwise each pool goes by its own trips. Trips of over three hours are
-    meters left running and belong to no shift.
+    comes on duty. An empty drive takes as long as the paid trips on its route usually do. Those times are broadcast if
+    they are few enough, and otherwise joined to the trips. Trips of over three hours are meters left running and
+    belong to no shift.
     """
     period_start = add_seconds(
         block_start(add_seconds(PICKUP, -FIRST_CHANGEOVER_SECONDS), SHIFT_SECONDS), FIRST_CHANGEOVER_SECONDS
@@ -52,10 +59,15 @@ def assign_cabs(
             finite_or_null("total_amount").alias("total_amount"),
         )
     )
-    pools = rides.groupBy(*PERIOD).agg(divide_up(F.count("*"), F.lit(trips_per_pool)).alias("pool"))
-    pooled = rides.join(pools, list(PERIOD)).withColumn("pool", F.pmod(F.xxhash64(*TRIP_KEY), "pool"))
+    pools = divide_up(F.col("period_trips"), F.lit(trips_per_pool))
+    pooled = _count_per_period(rides, "period_trips").withColumn("pool", F.pmod(F.xxhash64(*TRIP_KEY), pools))
     schema = f"{pooled.schema.toDDL()}, cab int, empty_seconds double, empty_miles double"
-    return pooled.groupBy(*PERIOD, "pool").applyInPandas(_pool_linker(_share_hops(rides, max_shared_hops)), schema)
+    approaches, size = materialize_and_measure(_approaches(rides), routes=sum_or_zero(F.size("approaches")))
+    if size["routes"] <= max_shared_routes:
+        shared = rides.sparkSession.sparkContext.broadcast(dict(approaches.collect()))
+    else:
+        shared, pooled = None, pooled.join(approaches, "pu_location_id", "left")
+    return pooled.groupBy(*PERIOD, "pool").applyInPandas(_pool_linker(shared), schema)
 
 
 def summarize_shifts(assigned: DataFrame) -> DataFrame:
@@ -75,10 +87,9 @@ def summarize_shifts(assigned: DataFrame) -> DataFrame:
         F.sum("empty_miles").alias("empty_miles"),
         cents(sum_or_zero("total_amount")).alias("revenue"),
     )
-    shifts = materialize(shifts)
-    fleets = shifts.groupBy(*PERIOD).agg(F.count("*").alias("fleet_size"))
     shift_id = F.concat_ws("-", "vendor_id", F.date_format("period_start", "yyyyMMddHH"), "pool", "cab")
-    return shifts.join(fleets, list(PERIOD)).select(shift_id.alias("shift_id"), "*").drop("pool", "cab")
+    counted = _count_per_period(materialize(shifts), "fleet_size")
+    return counted.select(shift_id.alias("shift_id"), "*").drop("pool", "cab")
 
 
 def cab_shift_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,40 +97,46 @@ def cab_shift_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_shifts(assign_cabs(views.trips(spark, data_dir)))
 
 
-def _share_hops(rides: DataFrame, limit: int):
-    """The usual seconds and miles of the short routes as a broadcast pandas frame, or None if they exceed the limit."""
-    usual = rides.groupBy(*ROUTE).agg(F.ceil(F.avg(F.floor("seconds"))).alias("seconds"), F.avg("miles").alias("miles"))
-    hops, size = materialize_and_measure(usual.where(F.col("seconds") <= MAX_EMPTY_SECONDS), routes=F.count("*"))
-    return rides.sparkSession.sparkContext.broadcast(hops.toArrow().to_pandas()) if size["routes"] <= limit else None
+def _count_per_period(rows: DataFrame, name: str) -> DataFrame:
+    return rows.join(broadcast_if_small(rows.groupBy(*PERIOD).agg(F.count("*").alias(name))), list(PERIOD))
+
+
+def _approaches(rides: DataFrame) -> DataFrame:
+    """Per pickup location, the ``(seconds, place, miles)`` of all short routes that lead there, quickest first."""
+    usual = (
+        rides.where("pu_location_id != do_location_id")
+        .groupBy(F.col("pu_location_id").alias("place"), "do_location_id")
+        .agg(F.ceil(F.avg(F.ceil("seconds"))).alias("seconds"), F.coalesce(F.avg("miles"), F.lit(0)).alias("miles"))
+    )
+    return (
+        usual.where(F.col("seconds") <= MAX_EMPTY_SECONDS)
+        .groupBy(F.col("do_location_id").alias("pu_location_id"))
+        .agg(F.sort_array(F.collect_list(F.array("seconds", "place", "miles"))).alias("approaches"))
+    )
 
 
-def _pool_linker(shared_hops):
+def _pool_linker(shared: Broadcast | None) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The function that links one pool. As a closure it travels whole, so executors need not have this package."""
 
     def link(pool: pd.DataFrame) -> pd.DataFrame:
         pool = pool.sort_values([PICKUP, DROPOFF, *ROUTE])
-        usual = shared_hops.value if shared_hops else pool.groupby(list(ROUTE))[["seconds", "miles"]].mean().reset_index()
-        places = pd.Index(np.unique(pool[list(ROUTE)]))
-        hops = usual[usual[list(ROUTE)].isin(places).all(axis=1) & (usual["seconds"] <= MAX_EMPTY_SECONDS)]
-        hop_from, hop_to = (places.get_indexer(hops[end]) for end in ROUTE)
-        seconds_to, miles_to = np.full((len(places),) * 2, np.inf), np.zeros((len(places),) * 2)
-        seconds_to[hop_to, hop_from], miles_to[hop_to, hop_from] = hops["seconds"], hops["miles"].fillna(0)
-        np.fill_diagonal(seconds_to, 0)
-        np.fill_diagonal(miles_to, 0)
-
-        origins, targets = (places.get_indexer(pool[end]) for end in ROUTE)
-        starts, ends = ((pool[time] - pool["period_start"]).dt.total_seconds() for time in (PICKUP, DROPOFF))
-        cab_place, cab_free, on_duty, links = np.zeros(len(pool), int), np.zeros(len(pool)), 0, []
-        for origin, target, start, end in zip(origins, targets, starts, ends):
-            drive, gap = seconds_to[origin][cab_place[:on_duty]], start - cab_free[:on_duty]
-            able = np.flatnonzero((drive <= gap) & (gap <= MAX_GAP_SECONDS))
-            if able.size:
-                cab = able[np.argmin(drive[able] * MAX_GAP_SECONDS + gap[able])]
-                links.append((cab, drive[cab], miles_to[origin, cab_place[cab]]))
+        origins, targets = (pool[end].tolist() for end in ROUTE)
+        starts, ends = ((pool[time] - pool["period_start"]).dt.total_seconds().tolist() for time in (PICKUP, DROPOFF))
+        nearby = map(shared.value.get, origins) if shared else pool["approaches"]
+        # Per place, the (time, cab) of the cabs that are or will be free there, in order.
+        free_cabs, on_duty, links = defaultdict(list), 0, []
+        for origin, target, start, end, approaches in zip(origins, targets, starts, ends, nearby):
+            for seconds, place, miles in chain([(0.0, origin, 0.0)], () if approaches is None else approaches):
+                cabs = free_cabs.get(place)
+                in_time = bisect_right(cabs, (start - seconds, inf)) if cabs else 0
+                if in_time and start - cabs[in_time - 1][0] <= MAX_GAP_SECONDS:
+                    cab = cabs.pop(in_time - 1)[1]
+                    break
             else:
-                cab, on_duty = on_duty, on_duty + 1
-                links.append((cab, 0.0, 0.0))
-            cab_place[cab], cab_free[cab] = target, end
-        return pool.join(pd.DataFrame(links, pool.index, ["cab", "empty_seconds", "empty_miles"]))
+                cab, seconds, miles, on_duty = on_duty, 0.0, 0.0, on_duty + 1
+            links.append((cab, seconds, miles))
+            insort(free_cabs[target], (end, cab))
+        found = pd.DataFrame(links, pool.index, ["cab", "empty_seconds", "empty_miles"])
+        return pd.concat([pool.drop(columns="approaches", errors="ignore"), found], axis=1)
 
     return link

@@ -30,6 +30,10 @@ TIP_PENALTY = 2.0
 
 MIN_PROBABILITY = 1e-4
 
+# What is predicted when there is not a single trip to learn from.
+UNTRAINED_MINUTES_PER_MILE = 5.0
+UNTRAINED_PROBABILITY = 0.5
+
 
 def predict_durations(trips: DataFrame, first_scored_day: date = FIRST_SCORED_DAY) -> DataFrame:
     """The true and predicted minutes of the plausible trips from ``first_scored_day`` on.
@@ -37,14 +41,15 @@ def predict_durations(trips: DataFrame, first_scored_day: date = FIRST_SCORED_DA
     The fit is on the log scale, where traffic multiplies, and so predicts the median, which suits absolute error.
     """
     levels = {
-        "hour": F.concat_ws("/", is_weekend(PICKUP), F.hour(PICKUP)),
+        "hour": F.hour(PICKUP) + F.when(is_weekend(PICKUP), 24).otherwise(0),
         "from": F.col("pu_location_id"),
         "to": F.col("do_location_id"),
         "rate": F.col("rate_code_id"),
     }
     labelled = views.plausible(trips).withColumn("label", F.log("trip_duration"))
     scored = _train_and_score(labelled, levels, "gaussian", DURATION_PENALTY, first_scored_day)
-    minutes = clamp(F.exp("prediction"), *views.PLAUSIBLE_MINUTES)
+    untrained = F.col("trip_distance") * UNTRAINED_MINUTES_PER_MILE
+    minutes = clamp(F.coalesce(F.exp("prediction"), untrained), *views.PLAUSIBLE_MINUTES)
     return scored.select(*TRIP_KEY, "trip_duration", minutes.alias("predicted_minutes"))
 
 
@@ -55,13 +60,14 @@ def predict_tipping(trips: DataFrame, first_scored_day: date = FIRST_SCORED_DAY)
         "from": F.col("pu_location_id"),
         "vendor": F.col("vendor_id"),
         "rate": F.col("rate_code_id"),
-        "central": F.concat_ws("/", F.col("congestion_surcharge") > 0, F.col("cbd_congestion_fee") > 0),
+        "congested": F.col("congestion_surcharge") > 0,
+        "central": F.col("cbd_congestion_fee") > 0,
     }
     card_trips = views.measurable(trips).where(F.col("payment_type") == PAYMENT_TYPES["card"])
     tipped = F.col("tip_amount") > 0
     labelled = card_trips.withColumn("label", tipped.cast("double"))
     scored = _train_and_score(labelled, levels, "binomial", TIP_PENALTY, first_scored_day)
-    probability = clamp(F.col("prediction"), MIN_PROBABILITY, 1 - MIN_PROBABILITY)
+    probability = clamp(F.coalesce("prediction", F.lit(UNTRAINED_PROBABILITY)), MIN_PROBABILITY, 1 - MIN_PROBABILITY)
     return scored.select(*TRIP_KEY, tipped.alias("tipped"), probability.alias("tip_probability"))
 
 
@@ -79,20 +85,19 @@ def _train_and_score(
     labelled: DataFrame, levels: dict[str, Column], family: str, penalty: float, first_scored_day: date
 ) -> DataFrame:
     log_miles = F.log(clamp(F.col("trip_distance"), 0.1, views.PLAUSIBLE_MILES))
-    described = labelled.withColumns(
-        {
-            "levels": F.array(*(F.concat_ws("=", F.lit(name), level) for name, level in levels.items())),
-            "log_miles": log_miles,
-            "log_miles_squared": log_miles * log_miles,
-        }
+    curve = {"log_miles": log_miles, "log_miles_squared": log_miles * log_miles}
+    described = labelled.withColumns({**levels, **curve})
+    level_names = F.array(*(F.concat_ws("=", F.lit(name), name) for name in levels))
+    cells, sums = materialize_and_measure(
+        described.where(F.col(PICKUP) < first_scored_day)
+        .groupBy(*levels, magnitude_block("trip_distance", 2).alias("band"))
+        .agg(F.count("*").alias("trips"), *(F.avg(name).alias(name) for name in ("label", *curve))),
+        trips=F.sum("trips"),
     )
-    is_training = F.col(PICKUP) < first_scored_day
-    means = (F.avg(name).alias(name) for name in ("label", "log_miles", "log_miles_squared"))
-    like_trips = described.where(is_training).groupBy("levels", magnitude_block("trip_distance", 2).alias("band"))
-    cells, sums = materialize_and_measure(like_trips.agg(F.count("*").alias("trips"), *means), trips=F.sum("trips"))
+    later = described.where(F.col(PICKUP) >= first_scored_day).withColumn("levels", level_names)
     if not sums["trips"]:
-        return described.where(~is_training).withColumn("prediction", F.lit(0.5))
-    return _fit(cells, family, penalty / sums["trips"]).transform(described.where(~is_training))
+        return later.withColumn("prediction", F.lit(None).cast("double"))
+    return _fit(cells.withColumn("levels", level_names), family, penalty / sums["trips"]).transform(later)
 
 
 def _fit(cells: DataFrame, family: str, penalty: float) -> PipelineModel:

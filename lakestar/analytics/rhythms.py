@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakestar.functions.times import HOUR, add_seconds, is_weekend, time_block
 from lakestar.plans import views
 from lakestar.session import run_together
-from lakestar.sources.scratch import materialize_and_measure
+from lakestar.sources.scratch import materialize, materialize_and_measure
 from lakestar.specs import PICKUP
 
 HOURS_PER_WEEK = 168
@@ -33,7 +33,7 @@ def forecast_week(trips: DataFrame, start: date = FORECAST_START, history_weeks:
     origin = F.lit(start).cast("timestamp")
     in_scope = (F.col(PICKUP) >= start - timedelta(weeks=history_weeks)) & (F.col(PICKUP) < start + timedelta(weeks=1))
     slot = F.pmod(time_block(PICKUP, HOUR) - time_block(origin, HOUR), F.lit(HOURS_PER_WEEK))
-    counts = (
+    counts = materialize(
         trips.where(in_scope)
         .groupBy("pu_location_id", slot.alias("slot"))
         .agg(F.count_if(F.col(PICKUP) < start).alias("seen"), F.count_if(F.col(PICKUP) >= start).alias("actual_pickups"))

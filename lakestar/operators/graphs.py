@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``score`` of each ``node``, for distinct edges between 32-bit ids with a positive ``weight``.
 
     The random jump is a detour through an extra node, so a step is one join and one sum, with no global total for

@@ -5,17 +5,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure ``df`` and mark it for broadcast if it fits the limit.
+def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Run ``df`` to measure whether it is small enough to send to every executor.
 
-    The size is that of the rows as JSON, which exceeds their size in memory and, unlike a file size, is not hidden by
-    compression. A larger frame is returned as it is: Spark then shuffles the join and splits skewed partitions.
+    The size is that of the rows as JSON, which, unlike a file size, is not hidden by compression.
     """
     size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))).first()[0]
-    return F.broadcast(df) if (size or 0) <= limit_bytes else df
+    return (size or 0) <= limit_bytes
+
+
+def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if it is measured to fit. Otherwise Spark shuffles the join and splits hot keys."""
+    return F.broadcast(df) if fits_broadcast(df, limit_bytes) else df
 
 
 def look_up(df: DataFrame, dimension: DataFrame, foreign_key: str, key: str, columns: Mapping[str, str]) -> DataFrame:

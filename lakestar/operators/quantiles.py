@@ -21,30 +21,31 @@ def exact_quantiles(
     Quantile q of n sorted values lies at position q(n-1), counted from 0, and is interpolated linearly. Group columns
     must not be null, and values must be finite.
     """
-    columns = list(dict.fromkeys(column for column, _ in wanted.values()))
+    columns, levels = (list(dict.fromkeys(part)) for part in zip(*wanted.values()))
+    series = [*group, "measure"]
     values = df.select(*group, F.posexplode(F.array(*columns)).alias("measure", "value"))
-    counts = values.groupBy(*group, "measure", "value").count()
+    positions = [q * (F.col("group_weight") - 1) for q in levels]
 
-    def position(column: str, q: float) -> Column:
-        return F.when(F.col("measure") == columns.index(column), q * (F.col("group_weight") - 1))
-
-    def holds(rank: Column, first: str, size: str) -> Column:
-        return (F.col(first) <= rank) & (rank < F.col(first) + F.col(size))
+    def touches(at: Column, first: str, size: str) -> Column:
+        """Whether a range of ranks holds one of the two that a position lies between."""
+        return (F.col(first) - 1 < at) & (at < F.col(first) + F.col(size))
 
     def interpolate(at: Column) -> Column:
-        ranks = (F.floor(at), F.ceil(at))
-        lower, upper = (F.max(F.when(holds(rank, "weight_before", "count"), F.col("value"))) for rank in ranks)
-        return lower + F.max(at - F.floor(at)) * (upper - lower)
+        beside = F.when(touches(at, "weight_before", "count"), F.col("value"))
+        return F.min(beside) + (at - F.floor(at)) * (F.max(beside) - F.min(beside))
 
-    positions = {name: position(column, q) for name, (column, q) in wanted.items()}
-    needed = any_of(
-        holds(rank, "block_offset", "block_weight") for at in positions.values() for rank in (F.floor(at), F.ceil(at))
-    )
     block = magnitude_block("value", blocks_per_doubling)
-    ranked = running_total(counts, [*group, "measure"], ["value"], block, "count", needed)
-    return ranked.groupBy(*group).agg(
-        F.max("group_weight").alias("row_count"), *(interpolate(at).alias(name) for name, at in positions.items())
+    needed = any_of(touches(at, "block_offset", "block_weight") for at in positions)
+    per_column = (
+        running_total(values.groupBy(*series, "value").count(), series, ["value"], block, "count", needed)
+        .groupBy(*series, "group_weight")
+        .agg(*(interpolate(at).alias(f"level_{place}") for place, at in enumerate(positions)))
+    )
+    results = (
+        F.max(F.when(F.col("measure") == columns.index(column), F.col(f"level_{levels.index(q)}"))).alias(name)
+        for name, (column, q) in wanted.items()
     )
+    return per_column.groupBy(*group).agg(F.max("group_weight").alias("row_count"), *results)
 
 
 def equal_tiles(df: DataFrame, value: str, tiles: int, blocks_per_doubling: int = 16) -> DataFrame:

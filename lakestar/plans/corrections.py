@@ -65,8 +65,14 @@ def merge_corrections(target: Table, ledger: Table, shape: Callable[[DataFrame],
     stored = target.read(dates)
     corrected = finish_trips(keep_latest(due, TRIP_KEY, VERSION))
     replacements = (shape(corrected) if shape else corrected).select(*stored.columns)
-    untouched = stored.join(due, list(TRIP_KEY), "left_anti")
-    target.replace_partitions(untouched.unionByName(replacements), dates, backlog.receipt)
+    due_keys = due.select(*TRIP_KEY)
+    if fits_broadcast(due_keys):
+        # Stored rows come off disk grouped by date, and go back without a shuffle.
+        untouched = stored.join(F.broadcast(due_keys), list(TRIP_KEY), "left_anti")
+        merged = untouched.unionByName(target.cluster(replacements))
+    else:
+        merged = target.cluster(stored.join(due_keys, list(TRIP_KEY), "left_anti").unionByName(replacements))
+    target.replace_partitions(merged, dates, backlog.receipt, clustered=True)
 
 
 def summarize_days(trips: DataFrame) -> DataFrame:

@@ -33,16 +33,12 @@ def to_dimension(locations: DataFrame) -> DataFrame:
     return keep_least(drop_audit(locations), LOCATIONS.key).select(location_sk(), *LOCATIONS.names)
 
 
-def location_keys(dimension: DataFrame) -> DataFrame:
-    """The part of the dimension that the fact needs, marked for broadcast if it is small."""
-    return broadcast_if_small(dimension.select("location_id", "location_sk"))
-
-
-def to_fact(trips: DataFrame, keys: DataFrame, keep_location_ids: bool = False) -> DataFrame:
-    """Silver trips as fact rows: each location id gives way to its key in ``keys``, null if it has none.
+def to_fact(trips: DataFrame, dimension: DataFrame, keep_location_ids: bool = False) -> DataFrame:
+    """Silver trips as fact rows: each location id gives way to its key in the dimension, null if it has none.
 
     A fact that is to be merged into needs ``keep_location_ids``, because null keys cannot tell trips apart.
     """
+    keys = broadcast_if_small(dimension.select("location_id", "location_sk"))
     roles = {f"{role}_location_id": f"{role}_location_sk" for role in ROLES}
     fact = drop_audit(trips)
     columns = [roles.get(name, name) for name in fact.columns]
@@ -61,6 +57,11 @@ def star_view(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     return view
 
 
+def clustered_fact(lake: Lake, trips: DataFrame, keep_location_ids: bool = False) -> DataFrame:
+    """Silver trips as rows ready for the lake's fact table. Any shuffle comes before the hashes triple their size."""
+    return to_fact(lake.fact_trip.cluster(trips), lake.dim_location.read(), keep_location_ids)
+
+
 def build_dim_location(lake: Lake, run_id: str | None = None) -> None:
     """Overwrite the dimension from the stored silver locations."""
     lake.dim_location.overwrite(to_dimension(lake.silver_locations.read()), properties={"run_id": run_id})
@@ -68,8 +69,7 @@ def build_dim_location(lake: Lake, run_id: str | None = None) -> None:
 
 def build_fact_trip(lake: Lake, run_id: str | None = None) -> None:
     """Overwrite the fact from the stored silver trips and the stored dimension."""
-    fact = to_fact(lake.silver_trips.read(), location_keys(lake.dim_location.read()))
-    lake.fact_trip.overwrite(fact, properties={"run_id": run_id})
+    lake.fact_trip.overwrite(clustered_fact(lake, lake.silver_trips.read()), {"run_id": run_id}, clustered=True)
 
 
 def build_star(lake: Lake) -> None:

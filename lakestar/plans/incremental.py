@@ -15,7 +15,7 @@ from lakestar.operators.dedup import keep_least
 from lakestar.operators.rules import require_not_null
 from lakestar.operators.schema import enforce_schema
 from lakestar.plans.bronze import audited_input
-from lakestar.plans.gold import build_dim_location, location_keys, store_silver_locations, store_silver_trips, to_fact
+from lakestar.plans.gold import build_dim_location, clustered_fact, store_silver_locations, store_silver_trips
 from lakestar.plans.lake import Lake
 from lakestar.plans.silver import finish_trips, with_trip_date
 from lakestar.sources.files import read_input
@@ -35,8 +35,9 @@ def load_trip_file(lake: Lake, name: str, raw: DataFrame) -> None:
     if name not in loaded_files(lake.fact_trip):
         backlog = Backlog(history, lake.fact_trip)
         dates = backlog.partitions()
-        fact = to_fact(_to_silver(history.read(dates)), location_keys(lake.dim_location.read()))
-        lake.fact_trip.replace_partitions(fact, dates, {**backlog.receipt, "files": loaded_files(history)})
+        fact = clustered_fact(lake, _to_silver(history.read(dates)))
+        progress = {**backlog.receipt, "files": loaded_files(history)}
+        lake.fact_trip.replace_partitions(fact, dates, progress, clustered=True)
 
 
 def load_monthly_files(lake: Lake, raw: DataFrame) -> None:

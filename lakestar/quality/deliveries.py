@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakestar.functions import parsing
 from lakestar.sources.deliveries import CSV_TEXT_SCHEMA
-from lakestar.sources.files import CSV_DIALECT, read_input
+from lakestar.sources.files import CSV_DIALECT, read_input, use_all_cores
 from lakestar.specs import TRIPS
 
 
@@ -47,7 +47,7 @@ def list_json_fields(lines: DataFrame) -> DataFrame:
         F.sum("count").alias("line_count"),
         F.count("*").alias("file_count"),
         F.min("file_name").alias("first_file"),
-        F.lower("field_name").isin([field.source.lower() for field in TRIPS.fields]).alias("in_schema"),
+        F.lower("field_name").isin(TRIPS.source_names).alias("in_schema"),
     )
 
 
@@ -76,14 +76,14 @@ def list_cast_failures(lines: DataFrame) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred column types of every CSV delivery, to show which files drift from the trip schema."""
-    return infer_csv_types(read_input(spark, data_dir, "trip_csv_lines"))
+    return infer_csv_types(use_all_cores(read_input(spark, data_dir, "trip_csv_lines")))
 
 
 def json_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the JSON deliveries and the kinds of value they hold, to spot new and changed fields."""
-    return list_json_fields(read_input(spark, data_dir, "trip_json_lines"))
+    return list_json_fields(use_all_cores(read_input(spark, data_dir, "trip_json_lines")))
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV values that schema enforcement silently turns into null."""
-    return list_cast_failures(read_input(spark, data_dir, "trip_csv_lines"))
+    return list_cast_failures(use_all_cores(read_input(spark, data_dir, "trip_csv_lines")))

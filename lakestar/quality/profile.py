@@ -11,8 +11,6 @@ from lakestar.functions.numbers import finite_or_null
 from lakestar.sources.files import read_input
 from lakestar.specs import TRIPS
 
-RAW_TRIP_COLUMNS = tuple(field.source.lower() for field in TRIPS.fields)
-
 # The raw columns that hold codes rather than measurements.
 CODED_COLUMNS = (
     "vendorid",
@@ -28,7 +26,7 @@ CODED_COLUMNS = (
 COMMON_TYPES = {IntegralType: "bigint", FractionalType: "double", TimestampType: "timestamp"}
 
 
-def profile_columns(raw: DataFrame, columns: Sequence[str] = RAW_TRIP_COLUMNS) -> DataFrame:
+def profile_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per monthly file and column: nulls, NaN, the exact number of distinct values and, for numbers, their range."""
     by_type: dict[str, list[str]] = {}
     for column in raw.select(*columns).schema:
@@ -41,7 +39,7 @@ def profile_columns(raw: DataFrame, columns: Sequence[str] = RAW_TRIP_COLUMNS) -
     return reduce(DataFrame.unionByName, profiles)
 
 
-def measure_drift(raw: DataFrame, columns: Sequence[str] = CODED_COLUMNS) -> DataFrame:
+def measure_drift(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per monthly file and column, the total variation distance from the file before: 0 if alike, 1 if disjoint."""
     counts = _count_values(raw, columns, "string")
     in_order = Window.partitionBy("column_name").orderBy("file_month")
@@ -76,12 +74,12 @@ def measure_drift(raw: DataFrame, columns: Sequence[str] = CODED_COLUMNS) -> Dat
 
 def raw_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every trip column of each monthly file."""
-    return profile_columns(read_input(spark, data_dir, "raw_trips"))
+    return profile_columns(read_input(spark, data_dir, "raw_trips"), TRIPS.source_names)
 
 
 def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the coded columns of each monthly file have shifted from the file before."""
-    return measure_drift(read_input(spark, data_dir, "raw_trips"))
+    return measure_drift(read_input(spark, data_dir, "raw_trips"), CODED_COLUMNS)
 
 
 def _count_values(raw: DataFrame, columns: Sequence[str], common_type: str) -> DataFrame:

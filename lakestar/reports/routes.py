@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.numbers import cents, divide_down, share_of, sum_or_zero
 from lakestar.functions.times import MINUTE
-from lakestar.operators.lookup import look_up
+from lakestar.operators.lookup import broadcast_if_small, look_up
 from lakestar.operators.quantiles import exact_quantiles
 from lakestar.operators.temporal import count_neighbours
 from lakestar.plans import views
 from lakestar.reports.measures import revenue, speed_mph, trip_count
+from lakestar.sources.scratch import materialize
 from lakestar.specs import PICKUP, ROUTE, TRIP_KEY
 
 AIRPORT_SERVICE_ZONE = "Airfield"
@@ -109,13 +110,14 @@ def count_shareable(trips: DataFrame, within_seconds: int = 5 * MINUTE) -> DataF
 
 def find_fare_outliers(trips: DataFrame, min_trips: int = 10, fence_widths: float = 3.0) -> DataFrame:
     """The trips whose fare lies more than ``fence_widths`` interquartile ranges outside their route's quartiles."""
-    fares = views.measurable(trips).select(*TRIP_KEY, "fare_amount")
+    fares = materialize(views.measurable(trips).select(*TRIP_KEY, "fare_amount"))
     quartiles = exact_quantiles(fares, ROUTE, {"q1": ("fare_amount", 0.25), "q3": ("fare_amount", 0.75)})
+    judged_routes = broadcast_if_small(materialize(quartiles.where(F.col("row_count") >= min_trips)))
     fare, q1, q3 = F.col("fare_amount"), F.col("q1"), F.col("q3")
     margin = fence_widths * (q3 - q1) + FENCE_SLACK
     side = F.when(fare < q1 - margin, "low").when(fare > q3 + margin, "high")
     return (
-        fares.join(quartiles.where(F.col("row_count") >= min_trips), list(ROUTE))
+        fares.join(judged_routes, list(ROUTE))
         .select(*TRIP_KEY, fare, side.alias("side"), F.col("row_count").alias("route_trips"), q1, q3)
         .where(F.isnotnull("side"))
     )

@@ -1,6 +1,6 @@
 """Trip deliveries in CSV, JSON or Parquet, read into the typed trip columns. No bad value stops a load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.parsing import has_text, json_members, parse_as
@@ -11,7 +11,7 @@ from lakestar.sources.staging import delivered_file_name
 from lakestar.specs import TRIPS
 
 # CSV fields map to the trip columns by position, and are read as text first so that each can fail on its own.
-CSV_TEXT_SCHEMA = ", ".join(f"{field.source.lower()} string" for field in TRIPS.fields)
+CSV_TEXT_SCHEMA = ", ".join(f"{name} string" for name in TRIPS.source_names)
 
 
 def read_trips(spark: SparkSession, path: str, file_format: str) -> DataFrame:
@@ -45,11 +45,13 @@ def read_json_trips(spark: SparkSession, path: str) -> DataFrame:
         delivered_file_name(lines).alias("file_name"), "value", F.reverse(json_members(F.col("value"))).alias("members")
     )
     keyed = parsed.withColumn("keys", F.transform("members.key", lambda key: F.lower(key)))
-    texts = keyed.withColumns(
-        {
-            field.name: F.get("members", F.array_position("keys", field.source.lower()).cast("int") - 1)["value"]
-            for field in TRIPS.fields
-        }
+
+    def text_of(name: Column) -> Column:
+        return F.get("members", F.array_position("keys", name).cast("int") - 1)["value"]
+
+    texts = keyed.withColumn("texts", F.transform(F.lit(TRIPS.source_names), text_of))
+    typed = (
+        parse_as(F.get("texts", place), field.type, time_separators=" T").alias(field.name)
+        for place, field in enumerate(TRIPS.fields)
     )
-    typed = (parse_as(F.col(field.name), field.type, time_separators=" T").alias(field.name) for field in TRIPS.fields)
     return texts.select("file_name", *typed, F.when(F.isnull("members"), F.col("value")).alias("corrupt_line"))

@@ -43,3 +43,9 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of a data folder."""
     return read_raw(spark, input_path(data_dir, name), "parquet")
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of costly parsing. Large inputs stay put."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -12,7 +12,7 @@ A table has one writer at a time.
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -26,6 +26,8 @@ from lakestar.sources.filesystem import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Properties = Mapping[str, Any] | None
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -48,7 +50,12 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = partition_by
+        self._partition_by = partition_by
+
+    @property
+    def partition_by(self) -> str | None:
+        """The partition column: the one asked for, or else the one that the stored table has."""
+        return self._partition_by or self.manifest().partition_by
 
     def manifest(self) -> Manifest:
         """The latest published version."""
@@ -90,52 +97,65 @@ class Table:
         """The condition that a row of any frame with the partition column belongs to one of the partitions."""
         return self._partition_name().isin(sorted(partitions))
 
-    def overwrite(self, df: DataFrame, evolve: bool = False, properties: Mapping[str, Any] | None = None) -> None:
+    def cluster(self, df: DataFrame) -> DataFrame:
+        """Shuffle rows so that each partition gets a few well-sized files; a crowded one is split over several tasks.
+
+        Writes do this themselves, unless they are told that the caller has ``clustered`` the rows at a cheaper point.
+        """
+        return df.hint("rebalance", self.partition_by) if self.partition_by else df
+
+    def overwrite(
+        self, df: DataFrame, properties: Properties = None, evolve: bool = False, clustered: bool = False
+    ) -> None:
         """Replace all rows. Stored columns that ``df`` lacks become null; new ones are refused unless ``evolve``."""
-        current = self.manifest()
-        self._write(df, current, [], dict(properties or {}), evolve)
+        self._write(df, replace(self.manifest(), folders=[], properties={}), properties, evolve, clustered)
 
-    def append(self, df: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
+    def append(self, df: DataFrame, properties: Properties = None) -> None:
         """Add rows, leaving the stored ones as they are."""
-        current = self.manifest()
-        self._write(df, current, current.folders, {**current.properties, **(properties or {})})
+        self._write(df, self.manifest(), properties)
 
     def replace_partitions(
-        self, df: DataFrame, partitions: Collection[str], properties: Mapping[str, Any] | None = None
+        self, df: DataFrame, partitions: Collection[str], properties: Properties = None, clustered: bool = False
     ) -> None:
         """Swap the rows of ``partitions`` for ``df``. Partitions left without rows vanish; others are not touched."""
         current = self.manifest()
         kept = [folder for folder in current.folders if _partition_of(folder) not in partitions]
-        self._write(df, current, kept, {**current.properties, **(properties or {})})
+        self._write(df, replace(current, folders=kept), properties, clustered=clustered)
 
     def retired_folders(self) -> list[str]:
         """Folders of replaced or failed writes, for the platform's retention process to clear between runs."""
         manifest = self.manifest()
         writes = Folder(self.spark, f"{self.path}/data").names("write=*")
         live_writes = {folder.split("/")[0] for folder in manifest.folders}
-        stored = {folder for write in live_writes for folder in self._folders_of(write, manifest.partition_by)}
+        stored = {folder for write in live_writes for folder in self._folders_of(write)}
         retired = (set(writes) - live_writes) | (stored - set(manifest.folders))
         return [f"{self.path}/data/{folder}" for folder in sorted(retired)]
 
     def _partition_name(self) -> Column:
         return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
 
-    def _write(self, df: DataFrame, current: Manifest, kept: list[str], properties: dict, evolve: bool = False) -> None:
-        partition_by = self.partition_by or current.partition_by
-        if kept and partition_by != current.partition_by:
+    def _write(
+        self, df: DataFrame, kept: Manifest, properties: Properties, evolve: bool = False, clustered: bool = False
+    ) -> None:
+        if kept.folders and kept.partition_by != self.partition_by:
             raise ValueError(f"only an overwrite can change how {self.path} is partitioned")
-        if current.schema is not None:
-            df = conform(df, StructType.fromJson(current.schema), evolve)
-        version = current.version + 1
-        write = f"write={version:010d}-{uuid4().hex}"
-        # Rebalancing gives each date a few well-sized files and splits a crowded date over several tasks.
-        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
-        writer.parquet(f"{self.path}/data/{write}")
-        folders = [*kept, *self._folders_of(write, partition_by)]
-        self._publish(Manifest(version, df.schema.toNullable().jsonValue(), partition_by, folders, properties))
-
-    def _folders_of(self, write: str, partition_by: str | None) -> list[str]:
-        if not partition_by:
+        if kept.schema is not None:
+            df = conform(df, StructType.fromJson(kept.schema), evolve)
+        write = f"write={kept.version + 1:010d}-{uuid4().hex}"
+        rows = df if clustered else self.cluster(df)
+        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
+        self._publish(
+            Manifest(
+                version=kept.version + 1,
+                schema=df.schema.toNullable().jsonValue(),
+                partition_by=self.partition_by,
+                folders=[*kept.folders, *self._folders_of(write)],
+                properties={**kept.properties, **(properties or {})},
+            )
+        )
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self.partition_by:
             return [write]
         return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/data/{write}").names("*=*")]
 

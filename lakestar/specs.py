@@ -32,6 +32,11 @@ class TableSpec:
         """All column names, in table order."""
         return [column.name for column in self.fields]
 
+    @property
+    def source_names(self) -> list[str]:
+        """The source's column names in lower case, in table order."""
+        return [column.source.lower() for column in self.fields]
+
     @property
     def attributes(self) -> list[str]:
         """The columns outside the key, in table order. They decide which of several rows with one key survives."""

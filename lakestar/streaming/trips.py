@@ -12,7 +12,7 @@ from lakestar.operators.rules import require_not_null
 from lakestar.operators.temporal import asof_join
 from lakestar.plans import views
 from lakestar.plans.corrections import ledger_of, merge_corrections, record_corrections
-from lakestar.plans.gold import location_keys, to_dimension, to_fact
+from lakestar.plans.gold import clustered_fact, to_dimension, to_fact
 from lakestar.plans.lake import Lake
 from lakestar.plans.silver import finish_trips, with_trip_date
 from lakestar.sources.files import input_path
@@ -73,7 +73,7 @@ def start_fact_corrections(lake: Lake, inbox: str, interval: str | None = None)
 
     def on_batch(batch: DataFrame) -> None:
         record_corrections(ledger, batch, inbox)
-        shape = partial(to_fact, keys=location_keys(lake.dim_location.read()), keep_location_ids=True)
+        shape = partial(to_fact, dimension=lake.dim_location.read(), keep_location_ids=True)
         merge_corrections(lake.fact_trip, ledger, shape)
 
     return follow_inbox(lake, "fact_corrections", inbox, CORRECTION_SCHEMA, on_batch, interval)
@@ -93,7 +93,6 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the corrections into a stored fact, and return it."""
     lake = Lake(spark, by_date=True)
     lake.dim_location.overwrite(to_dimension(views.zones(spark, data_dir)))
-    keys = location_keys(lake.dim_location.read())
-    lake.fact_trip.overwrite(to_fact(views.trips(spark, data_dir), keys, keep_location_ids=True))
+    lake.fact_trip.overwrite(clustered_fact(lake, views.trips(spark, data_dir), keep_location_ids=True), clustered=True)
     replay(spark, input_path(data_dir, "trip_corrections"), partial(start_fact_corrections, lake))
     return lake.fact_trip.read().drop(*ROUTE)
