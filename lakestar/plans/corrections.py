@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakestar.functions.times import month_start
 from lakestar.operators.audit import add_audit, drop_audit
 from lakestar.operators.dedup import keep_latest
+from lakestar.operators.lookup import fits_broadcast
 from lakestar.operators.rules import breaks, fill_defaults, is_valid, require_not_null
 from lakestar.operators.schema import enforce_schema
 from lakestar.plans import views
