@@ -22,7 +22,8 @@ def estimate_duration_quantiles(typed: DataFrame, rank_error: float = 0.002) ->
     """Duration quantiles per pickup location, and citywide under a null id, each within ``rank_error`` of its rank."""
     rides = require_not_null(typed, ["pu_location_id"]).where(TRIPS.rules["time_order"])
     # Merging many sketches can add to their nominal error, so they are built four times as fine.
-    estimates = F.percentile_approx(minutes_between(PICKUP, DROPOFF), [*DURATION_QUANTILES.values()], ceil(4 / rank_error))
+    accuracy = ceil(4 / rank_error)
+    estimates = F.percentile_approx(minutes_between(PICKUP, DROPOFF), [*DURATION_QUANTILES.values()], accuracy)
     return rides.rollup("pu_location_id").agg(
         F.count("*").alias("row_count"), *(estimates[i].alias(name) for i, name in enumerate(DURATION_QUANTILES))
     )
@@ -63,7 +64,8 @@ def estimate_heavy_routes(typed: DataFrame, share: float = 0.002, error: float =
     """
     counters, most_routes = ceil(2 * 3.5 / error), ceil(1 / (share - error))
     frequent = F.call_function("approx_top_k", F.concat_ws(" ", *ROUTE), F.lit(most_routes), F.lit(counters))
-    files = require_not_null(typed, ROUTE).groupBy("file_month").agg(F.count("*").alias("file_rows"), frequent.alias("top"))
+    routed = require_not_null(typed, ROUTE)
+    files = routed.groupBy("file_month").agg(F.count("*").alias("file_rows"), frequent.alias("top"))
     routes = files.select("*", F.inline("top")).where(F.col("count") >= (share - error / 2) * F.col("file_rows"))
     ends = (F.split("item", " ")[i].cast("int").alias(name) for i, name in enumerate(ROUTE))
     return routes.select("file_month", *ends, "file_rows", F.col("count").alias("estimated_rows"))
@@ -83,4 +85,4 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest routes of each monthly file, with counts that are off by at most 0.1 percent of the file."""
-    return estimate_heavy_routes(views.typed_rows(spark, data_dir))
+    return estimate_heavy_routes(views.typed_rows(spark, data_dir, keep=["file_month"]))

@@ -1,142 +1,150 @@
 """Plausible cab shifts from trips that carry no vehicle id.
 
-A cab belongs to one vendor and works within one twelve-hour shift period, so each vendor's period is a problem of its
-own. A busy one is dealt out by hash into pools of bounded size, each standing for a part of the fleet. Spark shuffles
-the trips into their pools, and a short greedy pass links the trips of each pool.
+A cab belongs to one vendor and works within one twelve-hour period. After a dropoff it takes a pickup in the same
+location if there is one for it. Failing that, it drives empty to a stand, the busiest location nearby, and is sent to
+a pickup from there; failing that too, to a stand further away. Every pickup that no cab can make starts a new shift.
 """
 
-from bisect import bisect_right, insort
-from collections import defaultdict
-from collections.abc import Callable
-from itertools import chain
-from math import inf
+from functools import reduce
 
-import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.functions.numbers import cents, divide_up, finite_or_null, sum_or_zero
+from lakestar.functions.keys import surrogate_key
+from lakestar.functions.numbers import cents, finite_or_null, sum_or_zero
 from lakestar.functions.times import HOUR, MINUTE, add_seconds, block_start, seconds_between
-from lakestar.operators.lookup import broadcast_if_small
+from lakestar.operators.graphs import follow_to_roots
+from lakestar.operators.lookup import broadcast_if_small, look_up
+from lakestar.operators.pairing import pair_last_in_first_out
 from lakestar.plans import views
-from lakestar.sources.scratch import materialize, materialize_and_measure
+from lakestar.sources.scratch import materialize
 from lakestar.specs import DROPOFF, PICKUP, ROUTE, TRIP_KEY
 
 # Cabs change hands at 05:00 and 17:00.
 SHIFT_SECONDS = 12 * HOUR
 FIRST_CHANGEOVER_SECONDS = 5 * HOUR
 
-# A cab without a fare for this long has gone off duty, and none drives empty to a pickup for longer than this.
-MAX_GAP_SECONDS = 90 * MINUTE
-MAX_EMPTY_SECONDS = 20 * MINUTE
+# How long a drive away the stand may be on the first, second and third try.
+STAND_REACH_SECONDS = (0, 10 * MINUTE, 30 * MINUTE)
 
-TRIPS_PER_POOL = 20_000
-MAX_SHARED_ROUTES = 250_000
+# A cab that has stood without a fare for this long goes off duty.
+MAX_WAIT_SECONDS = 90 * MINUTE
 
 PERIOD = ("vendor_id", "period_start")
 
 
-def assign_cabs(
-    trips: DataFrame, trips_per_pool: int = TRIPS_PER_POOL, max_shared_routes: int = MAX_SHARED_ROUTES
-) -> DataFrame:
-    """Each trip with the ``pool`` and ``cab`` that served it in its period, and the empty drive to its pickup.
+def assign_shifts(trips: DataFrame) -> DataFrame:
+    """Each trip with its ``shift``, whether it ``opens_shift``, and the empty drive to its pickup.
 
-    A trip goes to the free cab with the shortest empty drive, then the shortest wait; if none can make it, a new cab
-    comes on duty. An empty drive takes as long as the paid trips on its route usually do. Those times are broadcast if
-    they are few enough, and otherwise joined to the trips. Trips of over three hours are meters left running and
-    belong to no shift.
+    An empty drive takes as long as the paid trips on its way usually do, so every shift could have been driven. Trips
+    of over three hours are meters left running and belong to no shift.
     """
-    period_start = add_seconds(
-        block_start(add_seconds(PICKUP, -FIRST_CHANGEOVER_SECONDS), SHIFT_SECONDS), FIRST_CHANGEOVER_SECONDS
-    )
-    rides = materialize(
-        trips.where(F.col("trip_duration") <= views.PLAUSIBLE_MINUTES[1]).select(
-            *TRIP_KEY,
-            period_start.alias("period_start"),
-            seconds_between(PICKUP, DROPOFF).alias("seconds"),
-            F.when(F.col("trip_distance") <= views.PLAUSIBLE_MILES, F.col("trip_distance")).alias("miles"),
-            finite_or_null("total_amount").alias("total_amount"),
-        )
-    )
-    pools = divide_up(F.col("period_trips"), F.lit(trips_per_pool))
-    pooled = _count_per_period(rides, "period_trips").withColumn("pool", F.pmod(F.xxhash64(*TRIP_KEY), pools))
-    schema = f"{pooled.schema.toDDL()}, cab int, empty_seconds double, empty_miles double"
-    approaches, size = materialize_and_measure(_approaches(rides), routes=sum_or_zero(F.size("approaches")))
-    if size["routes"] <= max_shared_routes:
-        shared = rides.sparkSession.sparkContext.broadcast(dict(approaches.collect()))
-    else:
-        shared, pooled = None, pooled.join(approaches, "pu_location_id", "left")
-    return pooled.groupBy(*PERIOD, "pool").applyInPandas(_pool_linker(shared), schema)
+    rides = materialize(_numbered_rides(trips))
+    links = _link_rides(rides)
+    openers = follow_to_roots(links.select("ride", "previous_ride").toDF("node", "root"))
+    chained = look_up(rides.join(links, "ride", "left"), openers, "ride", "node", {"root": "shift"})
+    assigned = chained.withColumns({"shift": F.coalesce("shift", "ride"), "opens_shift": F.isnull("previous_ride")})
+    return assigned.fillna(0, ["empty_seconds", "empty_miles"]).drop("ride", "previous_ride", "lot")
 
 
 def summarize_shifts(assigned: DataFrame) -> DataFrame:
     """One row per shift. Its span divides into occupied, empty and idle minutes.
 
-    ``fleet_size`` is the number of shifts that the vendor ran in the period.
+    ``shift_id`` is the hash of the first trip's key, and ``fleet_size`` the number of shifts that the vendor ran in
+    the period.
     """
     span = seconds_between(F.min(PICKUP), F.max(DROPOFF))
-    shifts = assigned.groupBy(*PERIOD, "pool", "cab").agg(
-        F.min(PICKUP).alias("shift_start"),
-        F.max(DROPOFF).alias("shift_end"),
-        F.count("*").alias("trip_count"),
-        (F.sum("seconds") / MINUTE).alias("occupied_minutes"),
-        (F.sum("empty_seconds") / MINUTE).alias("empty_minutes"),
-        (F.greatest(span - F.sum("seconds") - F.sum("empty_seconds"), F.lit(0)) / MINUTE).alias("idle_minutes"),
-        sum_or_zero("miles").alias("paid_miles"),
-        F.sum("empty_miles").alias("empty_miles"),
-        cents(sum_or_zero("total_amount")).alias("revenue"),
+    measures = {
+        "shift_end": F.max(DROPOFF),
+        "trip_count": F.count("*"),
+        "occupied_minutes": F.sum("seconds") / MINUTE,
+        "empty_minutes": F.sum("empty_seconds") / MINUTE,
+        "idle_minutes": F.greatest(span - F.sum("seconds") - F.sum("empty_seconds"), F.lit(0)) / MINUTE,
+        "paid_miles": sum_or_zero("miles"),
+        "empty_miles": F.sum("empty_miles"),
+        "revenue": cents(sum_or_zero("total_amount")),
+    }
+    first_trip = (F.max(F.when(F.col("opens_shift"), F.col(name))).alias(name) for name in (PICKUP, DROPOFF, *ROUTE))
+    shifts = materialize(
+        assigned.groupBy(*PERIOD, "shift").agg(*(value.alias(name) for name, value in measures.items()), *first_trip)
+    )
+    fleets = broadcast_if_small(shifts.groupBy(*PERIOD).agg(F.count("*").alias("fleet_size")))
+    return shifts.join(fleets, list(PERIOD)).select(
+        surrogate_key(*TRIP_KEY).alias("shift_id"), *PERIOD, F.col(PICKUP).alias("shift_start"), *measures, "fleet_size"
     )
-    shift_id = F.concat_ws("-", "vendor_id", F.date_format("period_start", "yyyyMMddHH"), "pool", "cab")
-    counted = _count_per_period(materialize(shifts), "fleet_size")
-    return counted.select(shift_id.alias("shift_id"), "*").drop("pool", "cab")
 
 
 def cab_shift_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips chained into plausible cab shifts, to estimate fleet size, idle time and empty driving."""
-    return summarize_shifts(assign_cabs(views.trips(spark, data_dir)))
+    return summarize_shifts(assign_shifts(views.trips(spark, data_dir)))
+
+
+def _numbered_rides(trips: DataFrame) -> DataFrame:
+    """``ride`` is a short id that varies from run to run, so ties are settled by ``lot``, which does not."""
+    since_changeover = block_start(add_seconds(PICKUP, -FIRST_CHANGEOVER_SECONDS), SHIFT_SECONDS)
+    return trips.where(F.col("trip_duration") <= views.PLAUSIBLE_MINUTES[1]).select(
+        *TRIP_KEY,
+        F.monotonically_increasing_id().alias("ride"),
+        F.xxhash64(*TRIP_KEY).alias("lot"),
+        add_seconds(since_changeover, FIRST_CHANGEOVER_SECONDS).alias("period_start"),
+        seconds_between(PICKUP, DROPOFF).alias("seconds"),
+        F.when(F.col("trip_distance") <= views.PLAUSIBLE_MILES, F.col("trip_distance")).alias("miles"),
+        finite_or_null("total_amount").alias("total_amount"),
+    )
 
 
-def _count_per_period(rows: DataFrame, name: str) -> DataFrame:
-    return rows.join(broadcast_if_small(rows.groupBy(*PERIOD).agg(F.count("*").alias(name))), list(PERIOD))
+def _link_rides(rides: DataFrame) -> DataFrame:
+    """Each ``ride`` that follows a ``previous_ride``, with the empty drive between the two."""
+    stands = materialize(_stands(rides))
+    loose_ends = views.trip_ends(rides, *PERIOD, "ride", "lot").selectExpr(
+        *PERIOD, "ride", "lot", "location_id", "trip_end = 'pickup' AS is_demand", "time AS time_at_location"
+    )
+    links = []
+    for reach in STAND_REACH_SECONDS:
+        outcome = materialize(_meet_at_stands(loose_ends, stands.where(F.col("reach") == reach)))
+        links.append(outcome.where("link IS NOT NULL").select("ride", "link.*"))
+        loose_ends = outcome.where("link IS NULL").drop("link")
+    return reduce(DataFrame.unionByName, links)
 
 
-def _approaches(rides: DataFrame) -> DataFrame:
-    """Per pickup location, the ``(seconds, place, miles)`` of all short routes that lead there, quickest first."""
-    usual = (
-        rides.where("pu_location_id != do_location_id")
-        .groupBy(F.col("pu_location_id").alias("place"), "do_location_id")
-        .agg(F.ceil(F.avg(F.ceil("seconds"))).alias("seconds"), F.coalesce(F.avg("miles"), F.lit(0)).alias("miles"))
-    )
-    return (
-        usual.where(F.col("seconds") <= MAX_EMPTY_SECONDS)
-        .groupBy(F.col("do_location_id").alias("pu_location_id"))
-        .agg(F.sort_array(F.collect_list(F.array("seconds", "place", "miles"))).alias("approaches"))
+def _meet_at_stands(loose_ends: DataFrame, stands: DataFrame) -> DataFrame:
+    """The pickups, with a ``link`` if they find a cab, and the dropoffs whose cab is still free.
+
+    A cab reaches its stand some time after the dropoff, and must leave it some time before the pickup.
+    """
+    at_stand = add_seconds("time_at_location", F.expr("if(is_demand, -seconds, seconds)"))
+    events = loose_ends.join(broadcast_if_small(stands), "location_id").withColumn("time", at_stand)
+    carry = ["ride", "seconds", "miles"]
+    paired = pair_last_in_first_out(events, ["stand", *PERIOD], ["lot", "ride"], carry, MAX_WAIT_SECONDS)
+    link = F.struct(
+        F.col("partner.ride").alias("previous_ride"),
+        (F.col("partner.seconds") + F.col("seconds")).alias("empty_seconds"),
+        (F.col("partner.miles") + F.col("miles")).alias("empty_miles"),
     )
+    open_ends = paired.where("is_demand OR partner IS NULL")
+    return open_ends.select(*loose_ends.columns, F.when(F.isnotnull("partner"), link).alias("link"))
 
 
-def _pool_linker(shared: Broadcast | None) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The function that links one pool. As a closure it travels whole, so executors need not have this package."""
-
-    def link(pool: pd.DataFrame) -> pd.DataFrame:
-        pool = pool.sort_values([PICKUP, DROPOFF, *ROUTE])
-        origins, targets = (pool[end].tolist() for end in ROUTE)
-        starts, ends = ((pool[time] - pool["period_start"]).dt.total_seconds().tolist() for time in (PICKUP, DROPOFF))
-        nearby = map(shared.value.get, origins) if shared else pool["approaches"]
-        # Per place, the (time, cab) of the cabs that are or will be free there, in order.
-        free_cabs, on_duty, links = defaultdict(list), 0, []
-        for origin, target, start, end, approaches in zip(origins, targets, starts, ends, nearby):
-            for seconds, place, miles in chain([(0.0, origin, 0.0)], () if approaches is None else approaches):
-                cabs = free_cabs.get(place)
-                in_time = bisect_right(cabs, (start - seconds, inf)) if cabs else 0
-                if in_time and start - cabs[in_time - 1][0] <= MAX_GAP_SECONDS:
-                    cab = cabs.pop(in_time - 1)[1]
-                    break
-            else:
-                cab, seconds, miles, on_duty = on_duty, 0.0, 0.0, on_duty + 1
-            links.append((cab, seconds, miles))
-            insort(free_cabs[target], (end, cab))
-        found = pd.DataFrame(links, pool.index, ["cab", "empty_seconds", "empty_miles"])
-        return pd.concat([pool.drop(columns="approaches", errors="ignore"), found], axis=1)
-
-    return link
+def _stands(rides: DataFrame) -> DataFrame:
+    """Per location and ``reach``, the busiest location within that reach, with the seconds and miles to it."""
+    is_usual = F.col("seconds") >= views.PLAUSIBLE_MINUTES[0] * MINUTE
+    routes = rides.groupBy(F.least(*ROUTE).alias("one_end"), F.greatest(*ROUTE).alias("other_end")).agg(
+        F.count("*").alias("trips"),
+        F.ceil(F.avg(F.when(is_usual, F.ceil("seconds")))).alias("seconds"),
+        F.coalesce(F.avg(F.when(is_usual, F.col("miles"))), F.lit(0)).alias("miles"),
+    )
+    both_ways = "stack(2, one_end, other_end, other_end, one_end) AS (location_id, stand)"
+    drives = materialize(routes).selectExpr(both_ways, "seconds", "miles", "trips")
+    volumes = drives.groupBy("stand").agg(F.sum("trips").alias("volume"))
+    staying = volumes.selectExpr("stand AS location_id", "stand", "0 AS seconds", "0 AS miles")
+    return (
+        drives.where("location_id != stand")
+        .drop("trips")
+        .unionByName(staying)
+        .join(volumes, "stand")
+        .withColumn("reach", F.explode(F.lit(list(STAND_REACH_SECONDS))))
+        .where("seconds <= reach")
+        .groupBy("location_id", "reach")
+        .agg(F.max(F.struct("volume", "stand", "seconds", "miles")).alias("busiest"))
+        .select("location_id", "reach", "busiest.stand", "busiest.seconds", "busiest.miles")
+    )

@@ -1,6 +1,7 @@
 """The weekly and daily rhythm of each pickup location: a forecast from it, and kinds of location by it."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -33,10 +34,11 @@ def forecast_week(trips: DataFrame, start: date = FORECAST_START, history_weeks:
     origin = F.lit(start).cast("timestamp")
     in_scope = (F.col(PICKUP) >= start - timedelta(weeks=history_weeks)) & (F.col(PICKUP) < start + timedelta(weeks=1))
     slot = F.pmod(time_block(PICKUP, HOUR) - time_block(origin, HOUR), F.lit(HOURS_PER_WEEK))
+    is_history = F.col(PICKUP) < start
     counts = materialize(
         trips.where(in_scope)
         .groupBy("pu_location_id", slot.alias("slot"))
-        .agg(F.count_if(F.col(PICKUP) < start).alias("seen"), F.count_if(F.col(PICKUP) >= start).alias("actual_pickups"))
+        .agg(F.count_if(is_history).alias("seen"), F.count_if(~is_history).alias("actual_pickups"))
     )
     volumes = counts.groupBy("pu_location_id").agg(F.sum("seen").alias("volume")).where("volume > 0")
     grid = (
@@ -60,8 +62,12 @@ def forecast_week(trips: DataFrame, start: date = FORECAST_START, history_weeks:
 def cluster_daily_profiles(trips: DataFrame, clusters: int = 4, min_trips: int = 20) -> DataFrame:
     """K-means over the pickup locations' shares of trips by hour of day. A cluster is named after its least id."""
     shares = F.array(*(F.count_if(F.col("hour") == hour) / F.count("*") for hour in range(24)))
-    locations = trips.withColumn("hour", F.hour(PICKUP)).groupBy("pu_location_id")
-    busy = locations.agg(F.count("*").alias("trip_count"), shares.alias("shares")).where(F.col("trip_count") >= min_trips)
+    busy = (
+        trips.withColumn("hour", F.hour(PICKUP))
+        .groupBy("pu_location_id")
+        .agg(F.count("*").alias("trip_count"), shares.alias("shares"))
+        .where(F.col("trip_count") >= min_trips)
+    )
     # K-means draws its seeds by row position, so a fixed order makes the outcome independent of the input's.
     profiles, size = materialize_and_measure(busy.orderBy("pu_location_id"), locations=F.count("*"))
     assigned = _assign_clusters(profiles, clusters) if size["locations"] else profiles.withColumn("cluster", F.lit(0))
@@ -86,8 +92,9 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     """Run k-means to a standstill from several seeds; of the runs with the most clusters in use, take the tightest."""
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-    runs = [KMeans(k=clusters, predictionCol="cluster", seed=seed, tol=0.0, maxIter=500) for seed in range(KMEANS_STARTS)]
-    models = run_together(profiles.sparkSession, *(lambda run=run: run.fit(points) for run in runs))
+    kmeans = KMeans(k=clusters, predictionCol="cluster", tol=0.0, maxIter=500)
+    runs = (partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(KMEANS_STARTS))
+    models = run_together(profiles.sparkSession, *runs)
     best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
     return best.transform(points)
 

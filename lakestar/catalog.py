@@ -5,10 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestar.analytics import anomalies, estimates, fares, fleet, network, predictions, rhythms
-from lakestar.plans import bronze, corrections, dimensions, gold, incremental, ingest, instants, refresh, silver
-from lakestar.quality import deliveries, keys, near_duplicates, profile, rejects, sampling, vendors
-from lakestar.reports import demand, payments, revenue, routes
-from lakestar.streaming import feed, monitors, trips
+from lakestar.plans import (
+    bronze,
+    codes,
+    corrections,
+    dimensions,
+    gold,
+    incremental,
+    ingest,
+    instants,
+    refresh,
+    repair,
+    silver,
+)
+from lakestar.quality import deliveries, integrity, keys, near_duplicates, overlap, profile, rejects, sampling, vendors
+from lakestar.reports import demand, payments, restatements, revenue, routes
+from lakestar.streaming import feed, monitors, outages, trips
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -20,10 +32,12 @@ AREAS: dict[str, tuple[Job, ...]] = {
         silver.silver_locations,
         gold.dim_location,
         gold.fact_trip,
-        gold.gold_star_build,
+        refresh.gold_star_build,
         refresh.trips_raw_to_silver,
         refresh.locations_raw_to_silver,
         refresh.full_refresh,
+        codes.dim_date,
+        codes.dim_trip_codes,
     ),
     "Formats and layouts": (
         ingest.ingest_trips_csv,
@@ -41,6 +55,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         dimensions.dim_location_upsert,
         dimensions.dim_location_history,
         dimensions.dim_location_inferred_members,
+        repair.fact_location_repair,
     ),
     "Streams": (
         feed.stream_bronze_ingest,
@@ -50,6 +65,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         monitors.stream_zone_demand_windows,
         monitors.stream_zone_busy_periods,
         monitors.stream_vendor_health,
+        outages.stream_feed_outages,
     ),
     "Quality": (
         deliveries.csv_schema_inference,
@@ -68,6 +84,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         vendors.fare_total_mismatches,
         vendors.vendor_reporting_gaps,
         sampling.stratified_trip_sample,
+        overlap.delivery_overlap,
+        integrity.star_integrity_checks,
     ),
     "Reports": (
         revenue.revenue_rollup,
@@ -76,6 +94,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         revenue.zone_rolling_revenue,
         revenue.zone_month_over_month,
         revenue.congestion_fee_before_after,
+        restatements.revenue_restatements,
+        restatements.reversed_trip_balances,
         payments.vendor_payment_rate_cube,
         payments.daily_payment_mix,
         payments.charge_breakdown,
@@ -111,3 +131,15 @@ AREAS: dict[str, tuple[Job, ...]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in AREAS.values() for job in jobs}
+
+# The tables that can be kept current from the live feed, by their path in the lake.
+LIVE_TABLES: dict[str, feed.LiveTable] = {
+    table.name: table
+    for table in (
+        trips.LIVE_SILVER_TRIPS,
+        trips.LIVE_REFUNDS,
+        monitors.LIVE_DEMAND_WINDOWS,
+        monitors.LIVE_BUSY_PERIODS,
+        monitors.LIVE_VENDOR_HEALTH,
+    )
+}

@@ -1,12 +1,18 @@
-"""The command line: rebuild a lake, or run a job on a data folder. Any failure gives a non-zero exit status."""
+"""Build and maintain a lake of taxi trips, and run jobs on it. Any failure gives a non-zero exit status."""
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
-from lakestar.catalog import AREAS, JOBS
+from lakestar.catalog import AREAS, JOBS, LIVE_TABLES
 from lakestar.plans import bronze, gold, refresh, silver
+from lakestar.plans.corrections import correct_lake
+from lakestar.plans.incremental import load_trip_file
 from lakestar.plans.lake import Lake
+from lakestar.quality.integrity import require_sound_star
 from lakestar.session import build_session
+from lakestar.sources.exports import export
+from lakestar.sources.files import READ_OPTIONS, read_raw
+from lakestar.streaming.feed import start_feed
 
 # What ``refresh --only`` can run, with the input paths that each part needs.
 PARTS = {
@@ -25,48 +31,122 @@ PARTS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command."""
-    parser = argparse.ArgumentParser(prog="lakestar", description=__doc__)
+    arguments = _parser().parse_args(argv)
+    arguments.action(arguments)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="lakestar", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    rebuild = commands.add_parser("refresh", help="rebuild the bronze, silver and gold tables")
-    rebuild.add_argument("--lake", required=True, help="base folder of the tables")
-    rebuild.add_argument("--trips", help="raw trip files, as Parquet")
-    rebuild.add_argument("--locations", help="zone lookup, as CSV")
-    rebuild.add_argument("--only", choices=PARTS, default="all", help="run one flow or stage")
-    rebuild.add_argument("--run-id", help="name of the run; give it again to resume after a stop")
-    rebuild.add_argument("--by-date", action="store_true", help="partition silver trips and the fact by trip date")
-    rebuild.set_defaults(action=_refresh)
+    def command(name: str, action: Callable[[Namespace], None], on_lake: bool = True) -> Callable[..., object]:
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        subparser.set_defaults(action=action)
+        if on_lake:
+            subparser.add_argument("--lake", required=True, help="base folder of the tables")
+        return subparser.add_argument
 
-    run = commands.add_parser("run", help="run one job on a data folder")
-    run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("--data", required=True, help="folder with the input tables")
-    run.add_argument("--output", help="new folder for the result, as Parquet; without it the first rows are shown")
-    run.set_defaults(action=_run)
+    option = command("refresh", _refresh)
+    option("--trips", help="raw trip files")
+    option("--format", choices=READ_OPTIONS, default="parquet", help="format of the trip files")
+    option("--locations", help="zone lookup, as CSV")
+    option("--only", choices=PARTS, default="all", help="run one flow or stage")
+    option("--run-id", help="name of the run; give it again to resume after a stop")
+    option("--by-date", action="store_true", help="partition silver trips and the fact by trip date")
 
-    commands.add_parser("jobs", help="list the jobs").set_defaults(action=_list_jobs)
+    option = command("load", _load)
+    option("--trips", required=True, help="the new trip file; a path that was loaded before is skipped")
+    option("--format", choices=READ_OPTIONS, default="parquet", help="format of the trip file")
 
-    arguments = parser.parse_args(argv)
-    arguments.action(arguments)
+    option = command("correct", _correct)
+    option("--corrections", required=True, help="corrected trip records, as Parquet")
+
+    option = command("follow", _follow)
+    option("--inbox", required=True, help="folder in which the feed's Parquet files arrive")
+    option("--tables", nargs="*", choices=LIVE_TABLES, default=[], help="tables to keep current")
+    option("--interval", help="such as '5 minutes'; without it the stream ends once it has caught up")
+
+    command("check", _check)
 
+    option = command("export", _export)
+    option("table", help="path below the base folder, such as gold/fact_trip")
+    option("--output", required=True, help="a new folder, or a Delta table")
+    option("--format", default="parquet", help="any format that this Spark installation can write")
+    option("--evolve", action="store_true", help="let a Delta table gain columns")
 
-def _refresh(arguments: argparse.Namespace) -> None:
+    option = command("retired", _retired)
+    option("table", help="path below the base folder, such as gold/fact_trip")
+
+    option = command("run", _run, on_lake=False)
+    option("job", choices=JOBS, metavar="job")
+    option("--data", required=True, help="a lake, or a folder with the raw input tables")
+    option("--output", help="new folder for the result; without it the first rows are shown")
+    option("--format", default="parquet", help="any format that this Spark installation can write")
+
+    command("jobs", _list_jobs, on_lake=False)
+    return parser
+
+
+def _refresh(arguments: Namespace) -> None:
+    """Rebuild the bronze, silver and gold tables."""
     part, inputs = PARTS[arguments.only]
     paths = [getattr(arguments, name) for name in inputs]
     if None in paths:
         raise SystemExit(f"refreshing {arguments.only} needs {' and '.join(f'--{name}' for name in inputs)}")
-    part(Lake(build_session(), arguments.lake, arguments.by_date), *paths, arguments.run_id)
+    trip_options = {"file_format": arguments.format} if "trips" in inputs else {}
+    part(_lake(arguments, arguments.by_date), *paths, arguments.run_id, **trip_options)
+
+
+def _load(arguments: Namespace) -> None:
+    """Merge one more trip file into a fact that is built file by file."""
+    lake = _lake(arguments, by_date=True)
+    load_trip_file(lake, arguments.trips, read_raw(lake.spark, arguments.trips, arguments.format))
 
 
-def _run(arguments: argparse.Namespace) -> None:
+def _correct(arguments: Namespace) -> None:
+    """Merge the vendors' corrections into silver trips and the fact of a lake that is partitioned by date."""
+    lake = _lake(arguments)
+    correct_lake(lake, read_raw(lake.spark, arguments.corrections, "parquet"), arguments.corrections)
+
+
+def _follow(arguments: Namespace) -> None:
+    """Land the live feed in bronze, and keep tables current from it."""
+    tables = [LIVE_TABLES[name] for name in arguments.tables]
+    start_feed(_lake(arguments), arguments.inbox, tables, arguments.interval).awaitTermination()
+
+
+def _check(arguments: Namespace) -> None:
+    """Fail unless the stored star is sound and agrees with silver."""
+    require_sound_star(_lake(arguments))
+
+
+def _export(arguments: Namespace) -> None:
+    """Copy the current rows of a table for other systems to read."""
+    export(_lake(arguments).table(arguments.table).read(), arguments.output, arguments.format, arguments.evolve)
+
+
+def _retired(arguments: Namespace) -> None:
+    """List the folders of a table that its current version does not use."""
+    for folder in _lake(arguments).table(arguments.table).retired_folders():
+        print(folder)
+
+
+def _run(arguments: Namespace) -> None:
+    """Run one job."""
     result = JOBS[arguments.job](build_session(), arguments.data)
     if arguments.output:
-        result.write.parquet(arguments.output)
+        export(result, arguments.output, arguments.format)
     else:
         result.show()
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
+def _list_jobs(_: Namespace) -> None:
+    """List the jobs."""
     for area, jobs in AREAS.items():
         print(area)
         for job in jobs:
             print(f"  {job.__name__:<31}{job.__doc__.splitlines()[0]}")
+
+
+def _lake(arguments: Namespace, by_date: bool = False) -> Lake:
+    return Lake(build_session(), arguments.lake, by_date)

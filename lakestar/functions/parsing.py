@@ -3,17 +3,24 @@
 A bare cast would be too generous: it reads ``Infinity`` and ``12d`` as numbers, and ``2025`` as a time.
 """
 
+from collections.abc import Collection
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER = r"[+-]?\d++"
-DECIMAL_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 DATE = r"\d{4}-\d\d-\d\d"
 TIME_OF_DAY = r"\d\d:\d\d:\d\d(?:\.\d++)?"
 
 CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 
+# One bit per type that a text can be read as, narrowest first.
+TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
+
+# The kinds of JSON value, by the character that stands for them in ``json_member_tags``.
+JSON_KINDS = {"n": "null", "t": "boolean", "0": "number", "'": "string", "[": "array", "{": "object"}
+
 
 def has_text(line: Column) -> Column:
     """True unless the line is null or blank."""
@@ -22,7 +29,10 @@ def has_text(line: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A decimal number or ``NaN``; outer spaces are ignored."""
-    return _matching(text, f"{DECIMAL_NUMBER}|NaN").try_cast("double")
+    # Whatever else the cast accepts ends in a letter or is hexadecimal. These tests cost far less than a pattern.
+    trimmed = F.trim(text)
+    is_decimal = F.substring(trimmed, -1, 1).between(".", "9") & ~text.contains("x") & ~text.contains("X")
+    return F.when(is_decimal | (trimmed == "NaN"), text).try_cast("double")
 
 
 def parse_int(text: Column) -> Column:
@@ -30,14 +40,9 @@ def parse_int(text: Column) -> Column:
     return parse_double(text).try_cast("int")
 
 
-def parse_whole_number(text: Column) -> Column:
-    """Digits with an optional sign, within 64 bits; outer spaces are ignored."""
-    return _matching(text, WHOLE_NUMBER).try_cast("bigint")
-
-
 def parse_timestamp(text: Column, separators: str = " ") -> Column:
     """A real ``yyyy-MM-dd``, one of the ``separators``, and ``HH:mm:ss`` with an optional fraction."""
-    return _matching(text, f"{DATE}[{separators}]{TIME_OF_DAY}").try_cast("timestamp")
+    return F.when(text.rlike(rf"\A *+{DATE}[{separators}]{TIME_OF_DAY} *+\z"), text).try_cast("timestamp")
 
 
 def parse_as(text: Column, data_type: str, time_separators: str = " ") -> Column:
@@ -49,6 +54,24 @@ def parse_as(text: Column, data_type: str, time_separators: str = " ") -> Column
     return {"int": parse_int, "double": parse_double}[data_type](text)
 
 
+def fitting_types(text: Column) -> Column:
+    """The sum of the ``TYPE_BITS`` of all types that hold the text without loss; outer spaces are ignored."""
+    int_bit, bigint_bit, double_bit, timestamp_bit = TYPE_BITS.values()
+    return (
+        F.when(text.contains(":"), F.when(parse_timestamp(text).isNull(), 0).otherwise(timestamp_bit))
+        .when(parse_double(text).isNull(), 0)
+        .when(text.contains(".") | text.try_cast("bigint").isNull(), double_bit)
+        .when(text.try_cast("int").isNull(), bigint_bit + double_bit)
+        .otherwise(int_bit + bigint_bit + double_bit)
+    )
+
+
+def narrowest_type(bits: Column) -> Column:
+    """The name of the first type among some ``TYPE_BITS``; ``string`` if there is none."""
+    named = (F.when(bits.bitwiseAND(bit) > 0, name) for name, bit in TYPE_BITS.items())
+    return F.coalesce(*named, F.lit("string"))
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of a CSV line of any width, as an array, still in their quotes."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD))
@@ -73,25 +96,27 @@ def json_members(line: Column) -> Column:
     return F.map_entries(F.get(F.get(F.filter(parsed, lambda elements: F.size(elements) == 2), 0), 0))
 
 
-def json_member_kinds(line: Column) -> Column:
-    """The top-level ``(key, kind)`` pairs of a line, or null unless it is exactly one JSON object."""
+def json_member_tags(line: Column) -> Column:
+    """The distinct top-level keys and kinds of value of a line, or null unless it is exactly one JSON object.
+
+    Each is one short text, which is cheap to count. ``describe_json_tag`` takes it apart afterwards.
+    """
     # An apostrophe at the start of every string tells "2" from 2 once the parser has removed the quotes.
     marked = F.regexp_replace(line, JSON_STRING, "\"'$1")
 
-    def describe(member: Column) -> Column:
-        value = member["value"]
-        kind = (
-            F.when(value.isNull(), "null")
-            .when(value.startswith("'"), "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(member["key"], F.lit(2)).alias("key"), kind.alias("kind"))
+    def tag(member: Column) -> Column:
+        first = F.coalesce(F.substring(member["value"], 1, 1), F.lit("n"))
+        return F.concat(F.translate(first, "f-123456789", "t0000000000"), member["key"])
+
+    return F.array_distinct(F.transform(json_members(marked), tag))
+
 
-    return F.transform(json_members(marked), describe)
+def describe_json_tag(tag: Column) -> tuple[Column, Column]:
+    """The key and the kind of value in one of the ``json_member_tags``."""
+    kinds = F.map_from_arrays(F.lit(list(JSON_KINDS)), F.lit(list(JSON_KINDS.values())))
+    return F.substr(tag, F.lit(3)), kinds[F.substring(tag, 1, 1)]
 
 
-def _matching(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(rf"\A *+(?:{pattern}) *+\z"), text)
+def fold_case(name: Column, lower_case_names: Collection[str]) -> Column:
+    """A key with its ASCII letters in lower case. The usual ``lower_case_names`` are passed through without work."""
+    return F.when(name.isin(*lower_case_names), name).otherwise(F.translate(name, ascii_uppercase, ascii_lowercase))

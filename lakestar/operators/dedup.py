@@ -3,7 +3,7 @@
 Rows compare column by column: nulls first, NaN last, text by code point. Null keys equal each other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def mark_least(df: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     Rows first compete within their input partition. Only the winners then meet by key, while the losers stay spread
     out, so a key with any number of copies never gathers in one task.
     """
-    grouping = _times_first(df, key)
+    grouping = times_first(df, key)
     others = [name for name in df.columns if name not in key]
     wins_heat = F.row_number().over(Window.partitionBy(*grouping, "_heat").orderBy(*others or key)) == 1
     heats = df.withColumn("_heat", F.spark_partition_id())
@@ -49,15 +49,21 @@ def possibly_repeated(df: DataFrame, key: Sequence[Column | str]) -> DataFrame:
     return hashed.join(repeated, "_key_hash", "left_semi").drop("_key_hash")
 
 
-def _keep_extreme(df: DataFrame, key, order_by, measures, extreme) -> DataFrame:
+def times_first(df: DataFrame, key: Sequence[str]) -> list[str]:
+    """The key with its timestamps first. Sorting is fastest when the first column alone tells most rows apart."""
+    types = dict(df.dtypes)
+    return sorted(key, key=lambda name: types[name] != "timestamp")
+
+
+def _keep_extreme(
+    df: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[Column | str],
+    measures: Sequence[Column],
+    extreme: Callable[[Column], Column],
+) -> DataFrame:
     others = [name for name in df.columns if name not in key]
     priority = [F.struct(*order_by).alias("_priority")] if order_by else []
-    grouped = df.groupBy(*_times_first(df, key)).agg(extreme(F.struct(*priority, *others)).alias("_row"), *measures)
+    grouped = df.groupBy(*times_first(df, key)).agg(extreme(F.struct(*priority, *others)).alias("_row"), *measures)
     columns = [name if name in key else f"_row.{name}" for name in df.columns]
     return grouped.select(*columns, *grouped.columns[len(key) + 1 :])
-
-
-def _times_first(df: DataFrame, key: Sequence[str]) -> list[str]:
-    # Sorting is fastest when the first column alone tells most rows apart, as a timestamp usually does.
-    types = dict(df.dtypes)
-    return sorted(key, key=lambda name: types[name] != "timestamp")

@@ -13,6 +13,23 @@ from lakestar.sources.scratch import materialize, materialize_and_measure
 # An extra node through which PageRank's random jumps pass. No 32-bit id can collide with it.
 JUMP_NODE = -(2**62)
 PAGERANK_STEPS_PER_PASS = 12
+HOPS_PER_PASS = 3
+
+
+def follow_to_roots(forest: DataFrame) -> DataFrame:
+    """Given each ``node`` with its parent in the column ``root``, point it at the root of its tree instead.
+
+    Every pass follows the pointers that the last one left, so the distance covered grows exponentially.
+    """
+    while True:
+        lifted = forest
+        for _ in range(HOPS_PER_PASS):
+            lifted = look_up(lifted.select("node", "root"), forest, "root", "node", {"root": "above"})
+            lifted = lifted.selectExpr("node", "coalesce(above, root) AS root", "above IS NOT NULL AS moved")
+        lifted, last_hop = materialize_and_measure(lifted, moved=F.count_if("moved"))
+        forest = lifted.drop("moved")
+        if not last_hop["moved"]:
+            return forest
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("root"))
         if not left["edges"]:
             return hooks if roots is None else roots
-        roots = _collapse(hooks if roots is None else roots.unionByName(hooks))
+        roots = follow_to_roots(hooks if roots is None else roots.unionByName(hooks))
         for end in ("src", "dst"):
             edges = look_up(edges, roots, end, "node", {"root": "root"})
             edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
@@ -83,16 +100,6 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             return paths.drop("improved")
 
 
-def _collapse(forest: DataFrame) -> DataFrame:
-    """Point every node at the root of its tree, halving the distance in each pass."""
-    while True:
-        parents = look_up(forest, forest, "root", "node", {"root": "above"})
-        lifted, progress = materialize_and_measure(parents, moved=F.count("above"))
-        forest = lifted.select("node", F.coalesce("above", "root").alias("root"))
-        if not progress["moved"]:
-            return forest
-
-
 def _random_walk(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The ``chance`` of each step from ``node`` to ``dst``."""
     outflow = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outflow"))

@@ -67,7 +67,8 @@ def _linked_cells(rows: DataFrame, times: Sequence[str], within_seconds: int) ->
             (F.greatest if is_src else F.least)(dy * F.col("low"), dy * F.col("high")).alias("along"),
         )
 
-    roles = outlines.select(F.inline(F.array(*(role(*step, is_src) for step in DIRECTIONS for is_src in (True, False)))))
+    all_roles = F.array(*(role(*step, is_src) for step in DIRECTIONS for is_src in (True, False)))
+    roles = outlines.select(F.inline(all_roles))
     sweep = Window.partitionBy("src", "dst").orderBy("across", "is_src")
     nearest = F.min(F.when(~F.col("is_src"), F.col("along"))).over(sweep)
     return roles.withColumn("nearest", nearest).where("is_src AND nearest <= along").select("src", "dst")

@@ -7,6 +7,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakestar.operators.schema import quoted
 from lakestar.specs import TableSpec
 
 Rule = Column | str
@@ -29,7 +30,7 @@ def breaks(rule: Rule) -> Column:
 
 def none_null(columns: Iterable[str]) -> Column:
     """True if all the columns have a value."""
-    return all_of(F.isnotnull(name) for name in columns)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
 def is_valid(spec: TableSpec) -> Column:

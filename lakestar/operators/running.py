@@ -32,7 +32,7 @@ def running_total(
     needs only some ranks can spare the other blocks their sort with ``wanted_blocks``, a condition on
     ``block_offset``, ``block_weight`` and ``group_weight``.
     """
-    cell = [*group, "_block"]
+    cell = ["_block", *group]
     # A block that cannot be null keeps Spark from filtering one side of the join only, so both share their input.
     blocked = df.withColumn("_block", F.coalesce(block, F.lit(0)))
     blocks = blocked.groupBy(*cell).agg(F.sum(weight).alias("block_weight"))
@@ -60,7 +60,7 @@ def hourly_balance(events: DataFrame, group: Sequence[str], enters: Column, meas
     )
     hours = (
         instants.withColumn("hour_start", hour_start("time"))
-        .withColumn("change", sum_before(net, [*group, "hour_start"], ["time"]) + net)
+        .withColumn("change", sum_before(net, ["hour_start", *group], ["time"]) + net)
         .groupBy(*group, "hour_start")
         .agg(*measures, F.sum("entries").alias("entries"), F.sum("exits").alias("exits"))
     )

@@ -1,10 +1,13 @@
-"""Bring frames into a declared or stored shape. Columns always match by name, ignoring case."""
+"""Bring frames into a declared or stored shape. Columns always match by name, ignoring case.
+
+Wide projections are written as SQL text here, which takes one call into the JVM per column instead of a dozen.
+"""
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from lakestar.specs import Field
 
@@ -25,12 +28,15 @@ def enforce_schema(
     A value that does not fit its type becomes null. A missing column is an error, unless its field is named in
     ``optional``; then it is null throughout.
     """
-    present = {name.lower(): name for name in df.columns}
+    present = {name.lower(): quoted(name) for name in df.columns}
     missing = [field.source for field in fields if field.source.lower() not in present and field.name not in optional]
     if missing:
         raise SchemaError("the input lacks required columns", missing)
-    typed = [_column(present.get(field.source.lower())).try_cast(field.type).alias(field.name) for field in fields]
-    return df.select(*typed, *keep)
+    typed = (
+        f"try_cast({present.get(field.source.lower(), 'NULL')} AS {field.type}) AS {quoted(field.name)}"
+        for field in fields
+    )
+    return df.selectExpr(*typed, *map(quoted, keep))
 
 
 def conform(df: DataFrame, stored: StructType, evolve: bool = False) -> DataFrame:
@@ -48,11 +54,9 @@ def conform(df: DataFrame, stored: StructType, evolve: bool = False) -> DataFram
         retyped = [key for key in shared if offered[key].dataType.simpleString() != known[key].dataType.simpleString()]
         if retyped:
             raise SchemaError("the table has other types in the columns", retyped)
-    columns = [
-        (_column(offered[key].name) if key in offered else F.lit(None).cast(column.dataType)).alias(column.name)
-        for key, column in known.items()
-    ]
-    return df.select(*columns, *map(_column, added))
+    nulls = {column.name: F.lit(None).cast(column.dataType) for key, column in known.items() if key not in offered}
+    layout = (f"{quoted(offered.get(key, column).name)} AS {quoted(column.name)}" for key, column in known.items())
+    return df.withColumns(nulls).selectExpr(*layout, *map(quoted, added))
 
 
 def names_not_in(names: Collection[str], others: Collection[str]) -> list[str]:
@@ -62,9 +66,10 @@ def names_not_in(names: Collection[str], others: Collection[str]) -> list[str]:
 
 def wall_clock_as_utc(df: DataFrame) -> DataFrame:
     """Turn every timestamp without a zone into an instant, which is what time arithmetic needs."""
-    naive = [column.name for column in df.schema if isinstance(column.dataType, TimestampNTZType)]
-    return df.withColumns({name: _column(name).cast("timestamp") for name in naive})
+    naive = [name for name, data_type in df.dtypes if data_type == "timestamp_ntz"]
+    return df.withColumns({name: F.expr(f"cast({quoted(name)} AS timestamp_ltz)") for name in naive})
 
 
-def _column(name: str | None) -> Column:
-    return F.lit(None) if name is None else F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever dots, spaces or backticks it has."""
+    return "`" + name.replace("`", "``") + "`"

@@ -10,7 +10,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestar.functions.times import HOUR, MICROS_PER_SECOND, add_seconds, seconds_between, time_block
+from lakestar.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, add_seconds, seconds_between, time_block
 
 HOURS_PER_CHUNK = 1_000
 
@@ -82,6 +82,23 @@ def count_neighbours(
     return counted.where(F.col("_block") == time_block(time, block_seconds)).drop("_block")
 
 
+def block_spans(df: DataFrame, group: Sequence[str], time: str, block_seconds: int) -> DataFrame:
+    """Per group and time ``block``, the ``first`` and ``last`` time in it. Repeated rows make no difference."""
+    blocks = df.groupBy(*group, time_block(time, block_seconds).alias("block"))
+    return blocks.agg(F.min(time).alias("first"), F.max(time).alias("last"))
+
+
+def gaps_between(spans: DataFrame, group: Sequence[str], longer_than_seconds: int) -> DataFrame:
+    """Per group, the neighbouring times that are further apart than the blocks of their ``block_spans`` are long.
+
+    Such a gap cannot lie inside a block, so a group's share of the work depends on the calendar and not on its rows.
+    """
+    gap_start = F.lag("last").over(Window.partitionBy(*group).orderBy("block"))
+    gaps = spans.select(*group, gap_start.alias("gap_start"), F.col("first").alias("gap_end"))
+    length = seconds_between("gap_start", "gap_end")
+    return gaps.where(length > longer_than_seconds).withColumn("gap_minutes", length / MINUTE)
+
+
 def number_runs(intervals: DataFrame, group: Sequence[str], start: str, end: str, gap_seconds: int) -> DataFrame:
     """Add ``run``, a number shared by the intervals of a group that overlap or follow within ``gap_seconds``.
 

@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from lakestar.functions.times import month_start
 from lakestar.operators.audit import add_audit, drop_audit
 from lakestar.operators.dedup import keep_latest
-from lakestar.operators.lookup import fits_broadcast
+from lakestar.operators.lookup import broadcast_if_small
 from lakestar.operators.rules import breaks, fill_defaults, is_valid, require_not_null
 from lakestar.operators.schema import enforce_schema
 from lakestar.plans import views
-from lakestar.plans.gold import store_silver_trips
+from lakestar.plans.gold import fact_from_silver
 from lakestar.plans.lake import Lake
-from lakestar.plans.silver import finish_trips, with_trip_date
+from lakestar.plans.merge import replace_keys
+from lakestar.plans.silver import finish_trips, store_silver_trips, with_trip_date
 from lakestar.sources.files import input_path, read_input
 from lakestar.sources.replay import read_in_batches
-from lakestar.sources.tables import Backlog, Table
+from lakestar.sources.tables import Table
 from lakestar.specs import CORE_MEASURES, PICKUP, TRIP_KEY, TRIPS
 
 # Of several corrections for one trip, the greatest by these columns is the newest.
@@ -54,26 +55,32 @@ def record_corrections(ledger: Table, corrections: DataFrame, source: str) -> No
     ledger.append(add_audit(offered, source))
 
 
+def corrected_trips(corrections: DataFrame) -> DataFrame:
+    """The silver trips that ledger rows stand for: the newest row of each trip, if it is valid."""
+    return finish_trips(keep_latest(corrections, TRIP_KEY, VERSION)).drop(*VERSION, "trip_month")
+
+
 def merge_corrections(target: Table, ledger: Table, shape: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Bring a table of trips, partitioned by ``trip_date``, up to date with the ledger.
 
     The table must hold the five columns of the trip key. If its other columns are not silver's, ``shape`` derives
     them from silver rows.
     """
-    backlog = Backlog(ledger, target)
-    due = backlog.rows()
-    dates = target.partitions_of(with_trip_date(due))
-    stored = target.read(dates)
-    corrected = finish_trips(keep_latest(due, TRIP_KEY, VERSION))
-    replacements = (shape(corrected) if shape else corrected).select(*stored.columns)
-    due_keys = due.select(*TRIP_KEY)
-    if fits_broadcast(due_keys):
-        # Stored rows come off disk grouped by date, and go back without a shuffle.
-        untouched = stored.join(F.broadcast(due_keys), list(TRIP_KEY), "left_anti")
-        merged = untouched.unionByName(target.cluster(replacements))
-    else:
-        merged = target.cluster(stored.join(due_keys, list(TRIP_KEY), "left_anti").unionByName(replacements))
-    target.replace_partitions(merged, dates, backlog.receipt, clustered=True)
+    due = ledger.backlog_of(target)
+    if due.partitions:
+        trips = corrected_trips(due.rows)
+        dates = target.partitions_of(with_trip_date(due.rows))
+        replace_keys(target, due.rows.select(*TRIP_KEY), shape(trips) if shape else trips, dates, due.receipt)
+
+
+def correct_lake(lake: Lake, corrections: DataFrame, source: str) -> None:
+    """Merge raw corrections into the silver trips of a lake, and rebuild the dates concerned in its fact."""
+    ledger = ledger_of(lake)
+    record_corrections(ledger, corrections, source)
+    merge_corrections(lake.silver_trips, ledger)
+    due = ledger.backlog_of(lake.fact_trip)
+    dates = lake.fact_trip.partitions_of(with_trip_date(due.rows))
+    lake.fact_trip.replace_partitions(fact_from_silver(lake, dates), dates, due.receipt, clustered=True)
 
 
 def summarize_days(trips: DataFrame) -> DataFrame:
@@ -91,16 +98,21 @@ def summarize_days(trips: DataFrame) -> DataFrame:
 
 
 def refresh_summary(summary: Table, trips: Table, ledger: Table) -> None:
-    """Bring ``trips`` and their daily ``summary`` up to date with the ledger.
+    """Bring the daily ``summary`` of ``trips``, which are partitioned by date, up to date with the ledger.
 
-    The groups that corrections touch are recomputed rather than adjusted, because a maximum cannot be taken back.
+    The groups that corrections touch are recomputed rather than adjusted, because a maximum cannot be taken back. The
+    ledger is laid over the trips as they are read, so they are not rewritten and need not have been corrected.
     """
-    merge_corrections(trips, ledger)
-    backlog = Backlog(ledger, summary)
-    touched = with_trip_date(backlog.rows()).select(*SUMMARY_KEY).distinct()
-    recomputed = summarize_days(trips.read(trips.partitions_of(touched))).join(touched, list(SUMMARY_KEY), "left_semi")
+    due = ledger.backlog_of(summary)
+    if not due.partitions:
+        return
+    touched = with_trip_date(due.rows).select(*SUMMARY_KEY).distinct()
+    stored, corrections = trips.read(trips.partitions_of(touched)), ledger.read(due.partitions)
+    unchanged = stored.join(broadcast_if_small(corrections.select(*TRIP_KEY)), list(TRIP_KEY), "left_anti")
+    current = unchanged.unionByName(corrected_trips(corrections), allowMissingColumns=True)
+    recomputed = summarize_days(current).join(touched, list(SUMMARY_KEY), "left_semi")
     untouched = summary.read().join(touched, list(SUMMARY_KEY), "left_anti")
-    summary.overwrite(untouched.unionByName(recomputed), properties=backlog.receipt)
+    summary.overwrite(untouched.unionByName(recomputed), due.receipt)
 
 
 def list_changes(trips: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -42,6 +42,12 @@ def merge_release(dimension: Table, lookup: DataFrame, release_date: date) -> No
     dimension.overwrite(merged, properties={"latest_release": latest_release})
 
 
+def split_releases(releases: DataFrame) -> list[tuple[DataFrame, date]]:
+    """The rows and the date of each release, oldest first. Without any rows there is one empty release."""
+    dates = sorted(row.release_date for row in releases.select("release_date").distinct().collect())
+    return [(releases.where(F.col("release_date") == day), day) for day in dates or [date.min]]
+
+
 def zone_versions(releases: DataFrame) -> DataFrame:
     """One row per unbroken run of raw releases in which an id keeps the same texts; ``valid_to`` is exclusive."""
     next_release = F.lead("release_date").over(Window.orderBy("release_date"))
@@ -67,11 +73,8 @@ def complete_dimension(lookup: DataFrame, trips: DataFrame) -> DataFrame:
 def dim_location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the releases of the lookup, oldest first, into an empty dimension, and return it."""
     dimension = Lake(spark).table("gold/dim_location_current")
-    releases = read_input(spark, data_dir, "zone_releases")
-    dates = sorted(row.release_date for row in releases.select("release_date").distinct().collect())
-    # Without any release, merging an empty one still creates the table.
-    for release_date in dates or [date.min]:
-        merge_release(dimension, releases.where(F.col("release_date") == release_date), release_date)
+    for lookup, release_date in split_releases(read_input(spark, data_dir, "zone_releases")):
+        merge_release(dimension, lookup, release_date)
     return dimension.read()
 
 
@@ -85,5 +88,5 @@ def dim_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_location_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a dimension that has a member for both ends of every trip, and return it."""
     dimension = Lake(spark).table("gold/dim_location_complete")
-    dimension.overwrite(complete_dimension(read_input(spark, data_dir, "raw_zones"), views.trips(spark, data_dir)))
+    dimension.overwrite(complete_dimension(views.raw_zones(spark, data_dir), views.trips(spark, data_dir)))
     return dimension.read()

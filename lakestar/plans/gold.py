@@ -1,14 +1,15 @@
 """Gold: a star of one trip fact and one location dimension, which plays the pickup and the dropoff role."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakestar.functions.keys import surrogate_key
-from lakestar.operators.audit import AUDIT_COLUMNS, drop_audit
+from lakestar.operators.audit import drop_audit
 from lakestar.operators.dedup import keep_least
 from lakestar.operators.lookup import broadcast_if_small, look_up
-from lakestar.plans.bronze import audited_input
 from lakestar.plans.lake import Lake
-from lakestar.plans.silver import clean_locations, clean_trips
+from lakestar.plans.silver import store_silver_locations, store_silver_trips
 from lakestar.session import run_together
 from lakestar.specs import DROPOFF, LOCATIONS, PICKUP, ROUTE, ZONE_TEXTS
 
@@ -62,6 +63,12 @@ def clustered_fact(lake: Lake, trips: DataFrame, keep_location_ids: bool = False
     return to_fact(lake.fact_trip.cluster(trips), lake.dim_location.read(), keep_location_ids)
 
 
+def fact_from_silver(lake: Lake, dates: Collection[str] | None = None) -> DataFrame:
+    """The stored silver trips as rows ready for the fact. Rows that are stored by date need no shuffle to stay so."""
+    trips = lake.silver_trips.read(dates)
+    return to_fact(trips, lake.dim_location.read()) if lake.silver_trips.partition_by else clustered_fact(lake, trips)
+
+
 def build_dim_location(lake: Lake, run_id: str | None = None) -> None:
     """Overwrite the dimension from the stored silver locations."""
     lake.dim_location.overwrite(to_dimension(lake.silver_locations.read()), properties={"run_id": run_id})
@@ -69,46 +76,25 @@ def build_dim_location(lake: Lake, run_id: str | None = None) -> None:
 
 def build_fact_trip(lake: Lake, run_id: str | None = None) -> None:
     """Overwrite the fact from the stored silver trips and the stored dimension."""
-    lake.fact_trip.overwrite(clustered_fact(lake, lake.silver_trips.read()), {"run_id": run_id}, clustered=True)
+    lake.fact_trip.overwrite(fact_from_silver(lake), {"run_id": run_id}, clustered=True)
 
 
-def build_star(lake: Lake) -> None:
-    """Build the dimension and then the fact from the two stored silver tables."""
+def store_dimension(lake: Lake, data_dir: str) -> None:
+    """Write the silver locations from a data folder, and the dimension from them."""
+    store_silver_locations(lake, data_dir)
     build_dim_location(lake)
-    build_fact_trip(lake)
-
-
-def store_silver_trips(lake: Lake, data_dir: str) -> None:
-    """Write the silver trip table straight from a data folder, without a stored bronze copy."""
-    lake.silver_trips.overwrite(clean_trips(audited_input(lake.spark, data_dir, "raw_trips"), AUDIT_COLUMNS))
-
-
-def store_silver_locations(lake: Lake, data_dir: str) -> None:
-    """Write the silver location table straight from a data folder, without a stored bronze copy."""
-    lake.silver_locations.overwrite(clean_locations(audited_input(lake.spark, data_dir, "raw_zones"), AUDIT_COLUMNS))
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the location dimension from silver, and return it."""
     lake = Lake(spark)
-    store_silver_locations(lake, data_dir)
-    build_dim_location(lake)
+    store_dimension(lake, data_dir)
     return lake.dim_location.read()
 
 
 def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the trip fact from silver trips and the dimension, and return it."""
-    return _lake_with_star(spark, data_dir).fact_trip.read()
-
-
-def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build both gold tables, and return them joined into one wide trip view."""
-    lake = _lake_with_star(spark, data_dir)
-    return star_view(lake.fact_trip.read(), lake.dim_location.read())
-
-
-def _lake_with_star(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake(spark)
-    run_together(spark, lambda: store_silver_trips(lake, data_dir), lambda: store_silver_locations(lake, data_dir))
-    build_star(lake)
-    return lake
+    run_together(spark, lambda: store_silver_trips(lake, data_dir), lambda: store_dimension(lake, data_dir))
+    build_fact_trip(lake)
+    return lake.fact_trip.read()

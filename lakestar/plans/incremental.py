@@ -15,11 +15,11 @@ from lakestar.operators.dedup import keep_least
 from lakestar.operators.rules import require_not_null
 from lakestar.operators.schema import enforce_schema
 from lakestar.plans.bronze import audited_input
-from lakestar.plans.gold import build_dim_location, clustered_fact, store_silver_locations, store_silver_trips
+from lakestar.plans.gold import clustered_fact, store_dimension
 from lakestar.plans.lake import Lake
-from lakestar.plans.silver import finish_trips, with_trip_date
+from lakestar.plans.silver import finish_trips, store_silver_trips, with_trip_date
 from lakestar.sources.files import read_input
-from lakestar.sources.tables import Backlog, Table
+from lakestar.sources.tables import Table
 from lakestar.specs import LEGACY_OPTIONAL, TRIP_KEY, TRIPS
 
 
@@ -30,14 +30,15 @@ def load_trip_file(lake: Lake, name: str, raw: DataFrame) -> None:
     is offered again, also after a stop between the two steps, is not loaded twice.
     """
     history = lake.table("silver/trip_history", partition_by="trip_date")
+    if lake.fact_trip.exists() and not loaded_files(lake.fact_trip):
+        raise ValueError(f"{lake.fact_trip.path} was not built file by file, so the history lacks its trips")
     if name not in loaded_files(history):
         history.append(_with_key_and_date(enforce_schema(raw, TRIPS.fields)), {"files": [*loaded_files(history), name]})
     if name not in loaded_files(lake.fact_trip):
-        backlog = Backlog(history, lake.fact_trip)
-        dates = backlog.partitions()
-        fact = clustered_fact(lake, _to_silver(history.read(dates)))
-        progress = {**backlog.receipt, "files": loaded_files(history)}
-        lake.fact_trip.replace_partitions(fact, dates, progress, clustered=True)
+        due = history.backlog_of(lake.fact_trip)
+        fact = clustered_fact(lake, _to_silver(history.read(due.partitions)))
+        progress = {**due.receipt, "files": loaded_files(history)}
+        lake.fact_trip.replace_partitions(fact, due.partitions, progress, clustered=True)
 
 
 def load_monthly_files(lake: Lake, raw: DataFrame) -> None:
@@ -65,8 +66,7 @@ def backfill_silver(silver: Table, loaded: DataFrame, backfill: DataFrame, optio
 def fact_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact one monthly file at a time, late and resent rows included, and return it."""
     lake = Lake(spark, by_date=True)
-    store_silver_locations(lake, data_dir)
-    build_dim_location(lake)
+    store_dimension(lake, data_dir)
     load_monthly_files(lake, read_input(spark, data_dir, "raw_trips"))
     return lake.fact_trip.read()
 

@@ -28,17 +28,28 @@ def load_json_trips(table: Table, path: str) -> None:
     table.overwrite(add_audit(read_json_trips(table.spark, path), path))
 
 
+def pool_deliveries(spark: SparkSession, deliveries: Sequence[tuple[str, str]]) -> DataFrame:
+    """The typed, audited rows of all ``(path, format)`` deliveries, each with its ``source_format``."""
+    typed = [
+        add_audit(read_trips(spark, path, file_format).withColumn("source_format", F.lit(file_format)), path)
+        for path, file_format in deliveries
+    ]
+    return reduce(DataFrame.unionByName, typed)
+
+
 def build_silver_from_deliveries(table: Table, deliveries: Sequence[tuple[str, str]]) -> None:
     """Overwrite ``table`` with the silver trips of all ``(path, format)`` deliveries pooled.
 
     A trip that came several times is kept once, and ``source_format`` tells where its surviving row came from. An
     unknown format is refused before anything is written.
     """
-    typed = [
-        add_audit(read_trips(table.spark, path, file_format).withColumn("source_format", F.lit(file_format)), path)
-        for path, file_format in deliveries
-    ]
-    table.overwrite(finish_trips(keep_least(reduce(DataFrame.unionByName, typed), TRIP_KEY)))
+    table.overwrite(finish_trips(keep_least(pool_deliveries(table.spark, deliveries), TRIP_KEY)))
+
+
+def stage_deliveries(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
+    """The ``(path, format)`` of each of a data folder's three kinds of delivery, with the text ones unpacked."""
+    csv_path, json_path = run_together(spark, lambda: _stage_csv(spark, data_dir), lambda: _stage_json(spark, data_dir))
+    return [(input_path(data_dir, "raw_trips"), "parquet"), (csv_path, "csv"), (json_path, "json")]
 
 
 def ingest_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +68,8 @@ def ingest_trips_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one silver trip table from the Parquet, CSV and JSON deliveries, and return it."""
-    csv_path, json_path = run_together(spark, lambda: _stage_csv(spark, data_dir), lambda: _stage_json(spark, data_dir))
-    deliveries = [(input_path(data_dir, "raw_trips"), "parquet"), (csv_path, "csv"), (json_path, "json")]
     table = Lake(spark).silver_trips
-    build_silver_from_deliveries(table, deliveries)
+    build_silver_from_deliveries(table, stage_deliveries(spark, data_dir))
     return drop_audit(table.read())
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.numbers import cents, finite_or_null, sum_or_zero
 from lakestar.plans.bronze import load_bronze_locations, load_bronze_trips, stage_lookup
-from lakestar.plans.gold import build_dim_location, build_fact_trip
+from lakestar.plans.gold import build_dim_location, build_fact_trip, star_view
 from lakestar.plans.lake import Lake
-from lakestar.plans.silver import build_silver_locations, build_silver_trips, with_trip_date
+from lakestar.plans.silver import build_silver_locations, build_silver_trips, store_silver, with_trip_date
 from lakestar.session import run_together
 from lakestar.sources.files import input_path
 from lakestar.sources.tables import Table
@@ -23,10 +23,10 @@ from lakestar.specs import ZONE_TEXTS
 TABLE_NAMES = ("bronze_trips", "bronze_locations", "silver_trips", "silver_locations", "dim_location", "fact_trip")
 
 
-def run_trips(lake: Lake, trips_path: str, run_id: str | None = None) -> None:
-    """Take the Parquet trip files through bronze to silver."""
+def run_trips(lake: Lake, trips_path: str, run_id: str | None = None, file_format: str = "parquet") -> None:
+    """Take the trip files through bronze to silver."""
     if _is_due(lake.bronze_trips, run_id):
-        load_bronze_trips(lake, trips_path, run_id)
+        load_bronze_trips(lake, trips_path, run_id, file_format)
     if _is_due(lake.silver_trips, run_id):
         build_silver_trips(lake, run_id)
 
@@ -47,10 +47,14 @@ def run_gold(lake: Lake, run_id: str | None = None) -> None:
         build_fact_trip(lake, run_id)
 
 
-def run_all(lake: Lake, trips_path: str, lookup_path: str, run_id: str | None = None) -> None:
+def run_all(
+    lake: Lake, trips_path: str, lookup_path: str, run_id: str | None = None, file_format: str = "parquet"
+) -> None:
     """Rebuild all six tables. Gold starts only after both flows have succeeded."""
     run_together(
-        lake.spark, lambda: run_trips(lake, trips_path, run_id), lambda: run_locations(lake, lookup_path, run_id)
+        lake.spark,
+        lambda: run_trips(lake, trips_path, run_id, file_format),
+        lambda: run_locations(lake, lookup_path, run_id),
     )
     run_gold(lake, run_id)
 
@@ -105,6 +109,14 @@ def locations_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return location_flow_report(lake)
 
 
+def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both gold tables from silver, and return them joined into one wide trip view."""
+    lake = Lake(spark)
+    store_silver(lake, data_dir)
+    run_gold(lake)
+    return star_view(lake.fact_trip.read(), lake.dim_location.read())
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all six tables from the raw trips and the lookup CSV, and return the fact."""
     lake = Lake(spark)

@@ -14,8 +14,9 @@ from lakestar.operators.audit import AUDIT_COLUMNS
 from lakestar.operators.dedup import keep_least
 from lakestar.operators.rules import apply_rules
 from lakestar.operators.schema import enforce_schema
-from lakestar.plans.bronze import load_bronze_locations, load_bronze_trips, stage_lookup
+from lakestar.plans.bronze import audited_input, load_bronze_locations, load_bronze_trips, stage_lookup
 from lakestar.plans.lake import Lake
+from lakestar.session import run_together
 from lakestar.sources.files import input_path
 from lakestar.specs import DROPOFF, LOCATIONS, PICKUP, TRIP_KEY, TRIPS, ZONE_TEXTS, TableSpec
 
@@ -64,6 +65,21 @@ def build_silver_locations(lake: Lake, run_id: str | None = None) -> None:
     lake.silver_locations.overwrite(locations, properties={"run_id": run_id})
 
 
+def store_silver_trips(lake: Lake, data_dir: str) -> None:
+    """Write the silver trip table straight from a data folder, without a stored bronze copy."""
+    lake.silver_trips.overwrite(clean_trips(audited_input(lake.spark, data_dir, "raw_trips"), AUDIT_COLUMNS))
+
+
+def store_silver_locations(lake: Lake, data_dir: str) -> None:
+    """Write the silver location table straight from a data folder, without a stored bronze copy."""
+    lake.silver_locations.overwrite(clean_locations(audited_input(lake.spark, data_dir, "raw_zones"), AUDIT_COLUMNS))
+
+
+def store_silver(lake: Lake, data_dir: str) -> None:
+    """Write both silver tables from a data folder, side by side."""
+    run_together(lake.spark, lambda: store_silver_trips(lake, data_dir), lambda: store_silver_locations(lake, data_dir))
+
+
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver trip table from bronze, and return it: one valid, typed row per trip."""
     lake = Lake(spark)

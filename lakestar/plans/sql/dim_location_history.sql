@@ -1,6 +1,8 @@
-WITH releases AS (SELECT release_date, row_number() OVER (ORDER BY release_date) AS edition FROM zone_releases GROUP BY 1),
+WITH releases AS (
+    SELECT release_date, row_number() OVER (ORDER BY release_date) AS edition FROM zone_releases GROUP BY 1),
 runs AS (
-    SELECT *, edition - row_number() OVER (PARTITION BY location_id, borough, zone, service_zone ORDER BY edition) AS run
+    SELECT *,
+        edition - row_number() OVER (PARTITION BY location_id, borough, zone, service_zone ORDER BY edition) AS run
     FROM {{release_zones}} JOIN releases USING (release_date)),
 versions AS (
     SELECT location_id, borough, zone, service_zone, min(release_date) AS valid_from, max(edition) + 1 AS edition

@@ -1,2 +1,2 @@
-WITH silver AS {{trips}}
+WITH silver AS {{trips}}, dimension AS {{dim_location}}
 FROM {{fact_form}}

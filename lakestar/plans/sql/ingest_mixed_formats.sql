@@ -1,8 +1,4 @@
-WITH source AS (FROM raw_trips),
-typed AS (
-    SELECT *, 'parquet' AS tie_break FROM {{typed_rows}}
-    UNION ALL BY NAME SELECT *, 'csv' AS tie_break FROM {{ingest_trips_csv}}
-    UNION ALL BY NAME SELECT *, 'json' AS tie_break FROM {{ingest_trips_json}}),
+WITH typed AS {{pooled_deliveries}},
 survivors AS (FROM {{judged_rows}} WHERE place = 1)
 SELECT silver.*, tie_break AS source_format
 FROM {{silver_form}} AS silver

@@ -1,7 +1,7 @@
-"""The input tables of a data folder as lazy, typed or cleaned frames.
+"""The trips and zones of a data folder as lazy frames: raw, typed or cleaned.
 
-Reports and models take frames in silver form. Where a lake is already built, pass them its stored tables; these views
-give the same rows straight from the raw input, without writing anything.
+The folder is either a built lake or a set of raw input tables. A lake serves its stored bronze and silver tables, so a
+report reads only the columns and dates that it needs. Raw input gives the same rows, cleaned on the fly.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.numbers import is_finite
 from lakestar.functions.times import month_start
+from lakestar.operators.audit import drop_audit
 from lakestar.operators.rules import valid_rows
 from lakestar.operators.schema import enforce_schema
+from lakestar.plans.lake import Lake
 from lakestar.plans.silver import clean_locations, clean_trips
 from lakestar.sources.files import read_input
 from lakestar.specs import CORE_MEASURES, DROPOFF, LEGACY_OPTIONAL, PICKUP, TRIPS
@@ -22,16 +24,27 @@ PLAUSIBLE_MINUTES = (1, 180)
 PLAUSIBLE_MILES = 100
 
 
-def typed_rows(
-    spark: SparkSession, data_dir: str, name: str = "raw_trips", keep: Sequence[str] = ("file_month",)
-) -> DataFrame:
-    """Every row of a table of trips, with silver's names and types but none of its rules."""
-    return enforce_schema(read_input(spark, data_dir, name), TRIPS.fields, keep)
+def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip rows as they were delivered."""
+    bronze = Lake(spark, data_dir).bronze_trips
+    return drop_audit(bronze.read()) if bronze.exists() else read_input(spark, data_dir, "raw_trips")
+
+
+def raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup as it was delivered."""
+    bronze = Lake(spark, data_dir).bronze_locations
+    return drop_audit(bronze.read()) if bronze.exists() else read_input(spark, data_dir, "raw_zones")
+
+
+def typed_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Every raw trip row, with silver's names and types but none of its rules, and the further columns ``keep``."""
+    return enforce_schema(raw_trips(spark, data_dir), TRIPS.fields, keep)
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver trips."""
-    return clean_trips(read_input(spark, data_dir, "raw_trips"))
+    silver = Lake(spark, data_dir).silver_trips
+    return drop_audit(silver.read()) if silver.exists() else clean_trips(raw_trips(spark, data_dir))
 
 
 def legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +54,13 @@ def legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver locations."""
-    return clean_locations(read_input(spark, data_dir, "raw_zones"))
+    silver = Lake(spark, data_dir).silver_locations
+    return drop_audit(silver.read()) if silver.exists() else clean_locations(raw_zones(spark, data_dir))
 
 
 def delivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first day of every month for which a trip file was delivered, in the column ``month``."""
-    files = read_input(spark, data_dir, "raw_trips")
-    return files.select(month_start("file_month").alias("month")).distinct()
+    return raw_trips(spark, data_dir).select(month_start("file_month").alias("month")).distinct()
 
 
 def measurable(silver: DataFrame) -> DataFrame:

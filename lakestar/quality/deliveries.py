@@ -12,42 +12,47 @@ from lakestar.specs import TRIPS
 def infer_csv_types(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits every filled value.
 
-    All files are judged in one pass: each value is tested on its own, and the verdicts combine before the shuffle.
+    All files are judged together: each value is tested on its own, and the verdicts combine before the shuffle.
     """
-    fields = lines.where(parsing.has_text(F.col("line_text"))).select(
-        "file_name", (F.col("line_no") == 1).alias("is_header"), F.posexplode(parsing.csv_fields(F.col("line_text")))
+    column = ["file_name", "column_position"]
+    fields = (
+        lines.where(parsing.has_text(F.col("line_text")))
+        .select("file_name", "line_no", F.posexplode(parsing.csv_fields(F.col("line_text"))))
+        .withColumns({"column_position": F.col("pos") + 1, "text": parsing.unquote_csv(F.col("col"))})
     )
-    texts = fields.withColumn("text", parsing.unquote_csv(F.col("col")))
-    values = texts.withColumn("value", F.when(~F.col("is_header") & (F.col("text") != ""), F.col("text")))
-    value = F.col("value")
-    readings = {
-        "int": parsing.parse_whole_number(value).try_cast("int"),
-        "bigint": parsing.parse_whole_number(value),
-        "double": parsing.parse_double(value),
-        "timestamp": parsing.parse_timestamp(value),
-    }
-    filled = F.count(value)
-    fitting = (F.when((filled > 0) & (F.count(reading) == filled), name) for name, reading in readings.items())
-    columns = values.groupBy("file_name", (F.col("pos") + 1).alias("column_position")).agg(
-        F.min(F.when(F.col("is_header"), F.col("text"))).alias("column_name"),
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-        filled.alias("filled_values"),
-        F.count_if(~F.col("is_header")).alias("records"),
+    headers = fields.where("line_no = 1").groupBy(*column).agg(F.min("text").alias("column_name"))
+    is_filled = F.col("text") != ""
+    verdicts = (
+        fields.where("line_no != 1")
+        .groupBy(*column)
+        .agg(
+            F.bit_and(F.when(is_filled, parsing.fitting_types(F.col("text")))).alias("types"),
+            F.count_if(is_filled).alias("filled_values"),
+            F.count("*").alias("records"),
+        )
     )
     # Every record has a first field, so the greatest count in a file is its number of records.
-    null_values = F.expr("max(records) OVER (PARTITION BY file_name) - filled_values")
-    return columns.withColumn("null_values", null_values).drop("records").where(F.isnotnull("column_name"))
+    null_values = F.expr("max(records) OVER (PARTITION BY file_name) - filled_values AS null_values")
+    inferred_type = parsing.narrowest_type(F.col("types")).alias("inferred_type")
+    columns = headers.join(verdicts, column, "left").fillna(0)
+    return columns.select(*column, "column_name", inferred_type, "filled_values", null_values)
 
 
 def list_json_fields(lines: DataFrame) -> DataFrame:
     """Per top-level key, exactly as spelled, and kind of value: the lines and files that have it."""
-    members = lines.select("file_name", F.inline(F.array_distinct(parsing.json_member_kinds(F.col("line_text")))))
-    per_file = members.groupBy(F.col("key").alias("field_name"), F.col("kind").alias("value_kind"), "file_name").count()
-    return per_file.groupBy("field_name", "value_kind").agg(
-        F.sum("count").alias("line_count"),
-        F.count("*").alias("file_count"),
-        F.min("file_name").alias("first_file"),
-        F.lower("field_name").isin(TRIPS.source_names).alias("in_schema"),
+    tags = lines.select("file_name", F.explode(parsing.json_member_tags(F.col("line_text"))).alias("tag"))
+    key, kind = parsing.describe_json_tag(F.col("tag"))
+    known = TRIPS.source_names
+    return (
+        tags.groupBy("tag", "file_name")
+        .count()
+        .groupBy(key.alias("field_name"), kind.alias("value_kind"))
+        .agg(
+            F.sum("count").alias("line_count"),
+            F.count("*").alias("file_count"),
+            F.min("file_name").alias("first_file"),
+        )
+        .withColumn("in_schema", parsing.fold_case(F.col("field_name"), known).isin(known))
     )
 
 

@@ -9,7 +9,6 @@ from lakestar.operators.rules import breaks, is_valid, require_not_null
 from lakestar.operators.schema import enforce_schema
 from lakestar.plans import views
 from lakestar.plans.gold import TRIP_SK_COLUMNS, trip_sk
-from lakestar.sources.files import read_input
 from lakestar.specs import LOCATIONS, PICKUP, TRIP_KEY, TRIPS
 
 
@@ -80,7 +79,7 @@ def measure_lateness(typed: DataFrame) -> DataFrame:
 
 def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated trip keys: plain copies, conflicting versions, and valid trips lost to an invalid twin."""
-    return audit_repeated_keys(read_input(spark, data_dir, "raw_trips"))
+    return audit_repeated_keys(views.raw_trips(spark, data_dir))
 
 
 def trip_sk_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +89,10 @@ def trip_sk_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location ids that leave null keys in the fact, and why the dimension lacks them."""
-    lookup = read_input(spark, data_dir, "raw_zones")
+    lookup = views.raw_zones(spark, data_dir)
     return find_unmatched_locations(views.trips(spark, data_dir), views.zones(spark, data_dir), lookup)
 
 
 def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far back each monthly file reaches, and so which stored dates its load must reopen."""
-    return measure_lateness(views.typed_rows(spark, data_dir))
+    return measure_lateness(views.typed_rows(spark, data_dir, keep=["file_month"]))

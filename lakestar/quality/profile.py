@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, TimestampType
 
 from lakestar.functions.numbers import finite_or_null
-from lakestar.sources.files import read_input
+from lakestar.plans import views
 from lakestar.specs import TRIPS
 
 # The raw columns that hold codes rather than measurements.
@@ -50,7 +50,7 @@ def measure_drift(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
     def comparison(this: str, previous: str, sign: int) -> Column:
-        return F.struct(F.col(this).alias("file_month"), F.col(previous).alias("previous_month"), F.lit(sign).alias("sign"))
+        return F.expr(f"struct({this} AS file_month, {previous} AS previous_month, {sign} AS sign)")
 
     # A share counts positively against the file before and negatively against the file after.
     sides = counts.join(files, ["file_month", "column_name"]).select(
@@ -74,12 +74,12 @@ def measure_drift(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def raw_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every trip column of each monthly file."""
-    return profile_columns(read_input(spark, data_dir, "raw_trips"), TRIPS.source_names)
+    return profile_columns(views.raw_trips(spark, data_dir), TRIPS.source_names)
 
 
 def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the coded columns of each monthly file have shifted from the file before."""
-    return measure_drift(read_input(spark, data_dir, "raw_trips"), CODED_COLUMNS)
+    return measure_drift(views.raw_trips(spark, data_dir), CODED_COLUMNS)
 
 
 def _count_values(raw: DataFrame, columns: Sequence[str], common_type: str) -> DataFrame:

@@ -69,15 +69,15 @@ def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver together with a quarantine of all the rows it drops, and return the quarantine."""
     lake = Lake(spark)
     quarantine = lake.table("silver/quarantined_trips")
-    split_into_silver_and_quarantine(views.typed_rows(spark, data_dir, keep=()), lake.silver_trips, quarantine)
+    split_into_silver_and_quarantine(views.typed_rows(spark, data_dir), lake.silver_trips, quarantine)
     return quarantine.read()
 
 
 def trip_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly file and vendor scored against every silver rule, to show who sends which defects."""
-    return count_rule_violations(views.typed_rows(spark, data_dir))
+    return count_rule_violations(views.typed_rows(spark, data_dir, keep=["file_month"]))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every row and amount of each monthly file between bronze and the fact."""
-    return reconcile_layers(views.typed_rows(spark, data_dir), views.zones(spark, data_dir))
+    return reconcile_layers(views.typed_rows(spark, data_dir, keep=["file_month"]), views.zones(spark, data_dir))

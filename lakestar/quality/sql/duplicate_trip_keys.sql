@@ -7,7 +7,8 @@ WITH source AS (
 typed AS {{typed_rows}}
 SELECT vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, pu_location_id, do_location_id, count(*) AS row_count,
     count(DISTINCT raw_values) AS version_count, count(DISTINCT file_month) AS file_count,
-    count(*) FILTER (is_valid) AS valid_rows, bool_or(is_valid) AND bool_or(place = 1 AND NOT is_valid) AS valid_trip_lost
+    count(*) FILTER (is_valid) AS valid_rows,
+    bool_or(is_valid) AND bool_or(place = 1 AND NOT is_valid) AS valid_trip_lost
 FROM {{judged_rows}}
 WHERE has_key
 GROUP BY ALL

@@ -1,11 +1,12 @@
 """Faults to take up with the vendors: bills that do not add up, and silences."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.numbers import cents
-from lakestar.functions.times import MINUTE, seconds_between, time_block
+from lakestar.functions.times import MINUTE
 from lakestar.operators.rules import require_not_null
+from lakestar.operators.temporal import block_spans, gaps_between
 from lakestar.plans import views
 from lakestar.specs import CHARGES, PICKUP, TRIP_KEY
 
@@ -23,21 +24,10 @@ def find_total_mismatches(trips: DataFrame) -> DataFrame:
 
 
 def find_reporting_gaps(typed: DataFrame, longer_than_minutes: int = 60) -> DataFrame:
-    """Per vendor, the neighbouring pickups that are more than ``longer_than_minutes`` apart.
-
-    Such a gap cannot lie inside a time block of that length. So only the first and last pickup of each block are put
-    in order, and a vendor's share of the work depends on the calendar, not on its number of trips.
-    """
+    """Per vendor, the neighbouring pickups that are more than ``longer_than_minutes`` apart."""
     limit = longer_than_minutes * MINUTE
-    blocks = (
-        require_not_null(typed, ["vendor_id", PICKUP])
-        .groupBy("vendor_id", time_block(PICKUP, limit).alias("block"))
-        .agg(F.min(PICKUP).alias("gap_end"), F.max(PICKUP).alias("last_pickup"))
-    )
-    gap_start = F.lag("last_pickup").over(Window.partitionBy("vendor_id").orderBy("block"))
-    gaps = blocks.select("vendor_id", gap_start.alias("gap_start"), "gap_end")
-    length = seconds_between("gap_start", "gap_end")
-    return gaps.where(length > limit).withColumn("gap_minutes", length / MINUTE)
+    spans = block_spans(require_not_null(typed, ["vendor_id", PICKUP]), ["vendor_id"], PICKUP, limit)
+    return gaps_between(spans, ["vendor_id"], limit)
 
 
 def fare_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,10 @@ DISTANCE_BANDS = (0, 1, 2, 5, 10, 20)
 
 
 def cube_trips(trips: DataFrame) -> DataFrame:
-    """Trip measures for every subset of vendor, payment type and rate code; ``rolled_up`` has a bit per column left out.
+    """Trip measures for every subset of vendor, payment type and rate code.
 
-    Trips are summed per route first, so the cube multiplies that summary and not the trips by eight.
+    ``rolled_up`` has a bit for each column left out. Trips are summed per route first, so the cube multiplies that
+    summary and not the trips by eight.
     """
     dimensions = ["vendor_id", "payment_type", "rate_code_id"]
     passengers = F.when(F.col("passenger_count").between(*CREDIBLE_PASSENGERS), F.col("passenger_count"))

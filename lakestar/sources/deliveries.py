@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.functions.parsing import has_text, json_members, parse_as
+from lakestar.functions.parsing import fold_case, has_text, json_members, parse_as
 from lakestar.operators.schema import enforce_schema
 from lakestar.session import pin_utc
 from lakestar.sources.files import check_format, read_raw
@@ -29,8 +29,7 @@ def read_parquet_trips(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_trips(spark: SparkSession, path: str) -> DataFrame:
     """One typed row per record, with its ``file_name``. Missing and empty fields are null; surplus ones are dropped."""
     texts = read_raw(spark, path, "csv", CSV_TEXT_SCHEMA)
-    typed = (parse_as(F.col(field.source.lower()), field.type).alias(field.name) for field in TRIPS.fields)
-    return texts.select(delivered_file_name(texts).alias("file_name"), *typed)
+    return texts.select(delivered_file_name(texts).alias("file_name"), *_typed_columns(time_separators=" "))
 
 
 def read_json_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -44,14 +43,19 @@ def read_json_trips(spark: SparkSession, path: str) -> DataFrame:
     parsed = lines.select(
         delivered_file_name(lines).alias("file_name"), "value", F.reverse(json_members(F.col("value"))).alias("members")
     )
-    keyed = parsed.withColumn("keys", F.transform("members.key", lambda key: F.lower(key)))
+    # Separate projections make Spark parse a line and fold its keys once, and not once per column.
+    keyed = parsed.select(
+        "file_name",
+        F.when(F.isnull("members"), F.col("value")).alias("corrupt_line"),
+        F.transform("members.key", lambda key: fold_case(key, TRIPS.source_names)).alias("keys"),
+        F.col("members.value").alias("texts"),
+    )
+    texts = (f"get(texts, int(array_position(keys, '{name}')) - 1) AS {name}" for name in TRIPS.source_names)
+    fields = keyed.selectExpr("file_name", *texts, "corrupt_line")
+    return fields.select("file_name", *_typed_columns(time_separators=" T"), "corrupt_line")
 
-    def text_of(name: Column) -> Column:
-        return F.get("members", F.array_position("keys", name).cast("int") - 1)["value"]
 
-    texts = keyed.withColumn("texts", F.transform(F.lit(TRIPS.source_names), text_of))
-    typed = (
-        parse_as(F.get("texts", place), field.type, time_separators=" T").alias(field.name)
-        for place, field in enumerate(TRIPS.fields)
-    )
-    return texts.select("file_name", *typed, F.when(F.isnull("members"), F.col("value")).alias("corrupt_line"))
+def _typed_columns(time_separators: str) -> list[Column]:
+    return [
+        parse_as(F.col(field.source.lower()), field.type, time_separators).alias(field.name) for field in TRIPS.fields
+    ]

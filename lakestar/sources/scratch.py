@@ -35,10 +35,9 @@ def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFr
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lakestar-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lakestar-"))
+    return configured or context.getCheckpointDir()

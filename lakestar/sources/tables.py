@@ -11,16 +11,17 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from functools import cached_property
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakestar.operators.schema import conform
+from lakestar.operators.schema import conform, quoted
 from lakestar.session import pin_utc
 from lakestar.sources.filesystem import Folder
 
@@ -40,6 +41,19 @@ class Manifest:
     properties: dict[str, Any] = field(default_factory=dict)
 
 
+class Backlog(NamedTuple):
+    """The ``rows`` of an append-only table that another table has yet to take in, and the ``partitions`` they are in.
+
+    The consumer publishes ``receipt`` as properties of the very write that holds the outcome. Every appended row
+    therefore takes effect exactly once, wherever a job is stopped. Overwriting the consumer without a receipt makes
+    all rows due again.
+    """
+
+    rows: DataFrame
+    partitions: set[str]
+    receipt: dict[str, int]
+
+
 class Table:
     """A table addressed by path, optionally partitioned by one date column.
 
@@ -59,9 +73,8 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The latest published version."""
-        manifests = Folder(self.spark, f"{self.path}/manifests")
-        latest = manifests.last_name("*.json")
-        return Manifest(**json.loads(manifests.read_text(latest))) if latest else Manifest()
+        latest = self._manifests.last_name("*.json")
+        return Manifest(**json.loads(self._manifests.read_text(latest))) if latest else Manifest()
 
     def exists(self) -> bool:
         """Whether any write has completed. Files left by a failed write do not count."""
@@ -71,27 +84,22 @@ class Table:
         """What the writes since the last overwrite have recorded."""
         return self.manifest().properties
 
-    def read(self, partitions: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
-        """The current rows, optionally only those in some partitions or those written after some version."""
-        pin_utc(self.spark)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows. Given ``partitions``, the folders of all others are not even listed."""
         manifest = self.manifest()
-        if manifest.schema is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(manifest.schema)
-        paths = [
-            f"{self.path}/data/{folder}"
-            for folder in manifest.folders
-            if _version_of(folder) > after_version and (partitions is None or _partition_of(folder) in partitions)
-        ]
-        if not paths:
-            return conform(self.spark.range(0).select(), schema)
-        rows = self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths)
-        return rows.to(schema)
+        wanted = [folder for folder in manifest.folders if partitions is None or _partition_of(folder) in partitions]
+        return self._scan(manifest, wanted)
+
+    def backlog_of(self, consumer: "Table") -> Backlog:
+        """What has been appended to this table since ``consumer`` last published a receipt."""
+        manifest, taken = self.manifest(), consumer.properties().get("log_version", 0)
+        due = [folder for folder in manifest.folders if _version_of(folder) > taken]
+        return Backlog(self._scan(manifest, due), set(map(_partition_of, due)), {"log_version": manifest.version})
 
     def partitions_of(self, df: DataFrame) -> set[str]:
         """The partitions that the rows of ``df`` belong to. Their number is bounded by the calendar."""
-        names = df.select(self.partition_by).distinct().select(self._partition_name())
-        return {name for (name,) in names.collect()}
+        partition_name = self._partition_name()
+        return {name for (name,) in df.select(self.partition_by).distinct().select(partition_name).collect()}
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
         """The condition that a row of any frame with the partition column belongs to one of the partitions."""
@@ -102,7 +110,8 @@ class Table:
 
         Writes do this themselves, unless they are told that the caller has ``clustered`` the rows at a cheaper point.
         """
-        return df.hint("rebalance", self.partition_by) if self.partition_by else df
+        column = self.partition_by
+        return df.hint("rebalance", column) if column else df
 
     def overwrite(
         self, df: DataFrame, properties: Properties = None, evolve: bool = False, clustered: bool = False
@@ -127,64 +136,55 @@ class Table:
         manifest = self.manifest()
         writes = Folder(self.spark, f"{self.path}/data").names("write=*")
         live_writes = {folder.split("/")[0] for folder in manifest.folders}
-        stored = {folder for write in live_writes for folder in self._folders_of(write)}
+        stored = {folder for write in live_writes for folder in self._folders_of(write, manifest.partition_by)}
         retired = (set(writes) - live_writes) | (stored - set(manifest.folders))
         return [f"{self.path}/data/{folder}" for folder in sorted(retired)]
 
+    @cached_property
+    def _manifests(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/manifests")
+
     def _partition_name(self) -> Column:
-        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        if not self.partition_by:
+            raise ValueError(f"{self.path} is not partitioned")
+        return F.expr(f"coalesce(cast({quoted(self.partition_by)} AS string), '{NULL_PARTITION}')")
+
+    def _scan(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
+        if manifest.schema is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        pin_utc(self.spark)
+        schema = StructType.fromJson(manifest.schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).to(schema)
 
     def _write(
         self, df: DataFrame, kept: Manifest, properties: Properties, evolve: bool = False, clustered: bool = False
     ) -> None:
-        if kept.folders and kept.partition_by != self.partition_by:
+        partition_by = self._partition_by or kept.partition_by
+        if kept.folders and kept.partition_by != partition_by:
             raise ValueError(f"only an overwrite can change how {self.path} is partitioned")
         if kept.schema is not None:
             df = conform(df, StructType.fromJson(kept.schema), evolve)
         write = f"write={kept.version + 1:010d}-{uuid4().hex}"
         rows = df if clustered else self.cluster(df)
-        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
+        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=partition_by)
         self._publish(
             Manifest(
                 version=kept.version + 1,
                 schema=df.schema.toNullable().jsonValue(),
-                partition_by=self.partition_by,
-                folders=[*kept.folders, *self._folders_of(write)],
+                partition_by=partition_by,
+                folders=[*kept.folders, *self._folders_of(write, partition_by)],
                 properties={**kept.properties, **(properties or {})},
             )
         )
 
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.partition_by:
+    def _folders_of(self, write: str, partition_by: str | None) -> list[str]:
+        if not partition_by:
             return [write]
         return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/data/{write}").names("*=*")]
 
     def _publish(self, manifest: Manifest) -> None:
-        manifests = Folder(self.spark, f"{self.path}/manifests")
-        manifests.publish_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
-
-
-class Backlog:
-    """What has been appended to ``log`` since ``consumer`` last took it in.
-
-    The consumer publishes ``receipt`` as properties of the very write that holds the outcome. Every appended row
-    therefore takes effect exactly once, wherever a job is stopped. Overwriting the consumer without a receipt makes
-    the whole log due again.
-    """
-
-    def __init__(self, log: Table, consumer: Table):
-        self._log = log
-        self._manifest = log.manifest()
-        self._taken = consumer.properties().get("log_version", 0)
-        self.receipt = {"log_version": self._manifest.version}
-
-    def rows(self) -> DataFrame:
-        """The appended rows."""
-        return self._log.read(after_version=self._taken)
-
-    def partitions(self) -> set[str]:
-        """The partitions of the log that received rows."""
-        return {_partition_of(folder) for folder in self._manifest.folders if _version_of(folder) > self._taken}
+        self._manifests.publish_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
 
 
 def _version_of(folder: str) -> int:

@@ -66,6 +66,10 @@ CHARGES = (
 # Codes of payment_type.
 PAYMENT_TYPES = {"card": 1, "cash": 2, "app": 0}
 
+# What the codes of payment_type and rate_code_id stand for.
+PAYMENT_NAMES = {0: "App", 1: "Card", 2: "Cash", 3: "No charge", 4: "Dispute"}
+RATE_NAMES = {1: "Standard", 2: "Flat airport fare", 3: "Far airport", 4: "Out of town", 5: "Agreed", 6: "Group"}
+
 UNKNOWN = "Unknown"
 
 # The columns of the vendors' trip records, in delivery order.

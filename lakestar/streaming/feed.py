@@ -18,7 +18,7 @@ from lakestar.plans.silver import with_trip_date
 from lakestar.sources.files import input_path
 from lakestar.sources.tables import Table
 from lakestar.specs import TRIPS
-from lakestar.streaming.runner import RAW_TRIP_SCHEMA, follow_inbox, replay
+from lakestar.streaming.runner import RAW_TRIP_SCHEMA, read_inbox, replay, start_stream
 
 FEED_SCHEMA = f"message_id bigint, received_at timestamp_ntz, {RAW_TRIP_SCHEMA}"
 
@@ -54,7 +54,9 @@ def land_messages(messages: Table, batch: DataFrame, source: str) -> None:
     dated = with_trip_date(batch)
     fresh = dated.dropDuplicates(["message_id"])
     if messages.exists():
-        fresh = fresh.join(messages.read(messages.partitions_of(dated)), "message_id", "left_anti")
+        # Narrowing the stored ids to the batch first lets Spark leave them unshuffled whenever the batch is small.
+        held = messages.read(messages.partitions_of(dated)).join(batch, "message_id", "left_semi")
+        fresh = fresh.join(held, "message_id", "left_anti")
     messages.append(add_audit(fresh, source))
 
 
@@ -67,7 +69,7 @@ def start_feed(lake: Lake, inbox: str, tables: Sequence[LiveTable] = (), interva
         for table in tables:
             table.update(messages, table.of(lake))
 
-    return follow_inbox(lake, "trip_feed", inbox, FEED_SCHEMA, on_batch, interval)
+    return start_stream(lake, "trip_feed", read_inbox(lake.spark, inbox, FEED_SCHEMA), on_batch, interval)
 
 
 def replay_feed(spark: SparkSession, data_dir: str, table: LiveTable | None = None) -> DataFrame:

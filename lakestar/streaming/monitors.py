@@ -21,8 +21,8 @@ BUSY_GAP_SECONDS = 10 * MINUTE
 
 def update_demand_windows(messages: Table, windows: Table) -> None:
     """Add the new valid messages to the sliding windows that hold their pickup."""
-    backlog = Backlog(messages, windows)
-    pickups = views.measurable(typed_messages(backlog.rows()).where(is_valid(TRIPS)))
+    backlog = messages.backlog_of(windows)
+    pickups = views.measurable(typed_messages(backlog.rows).where(is_valid(TRIPS)))
     additions = pickups.withColumn("window", F.window(PICKUP, DEMAND_WINDOW, DEMAND_SLIDE)).select(
         "pu_location_id",
         F.col("window.start").alias("window_start"),
@@ -37,9 +37,9 @@ def update_demand_windows(messages: Table, windows: Table) -> None:
 
 def update_vendor_health(messages: Table, health: Table) -> None:
     """Add the new messages to their vendor's hour of receipt."""
-    backlog = Backlog(messages, health)
+    backlog = messages.backlog_of(health)
     delay = F.when(is_valid(TRIPS), seconds_between(DROPOFF, "received_at"))
-    additions = typed_messages(backlog.rows()).select(
+    additions = typed_messages(backlog.rows).select(
         "vendor_id",
         hour_start("received_at").alias("hour_start"),
         F.to_date("received_at").alias("received_date"),
@@ -54,11 +54,11 @@ def update_vendor_health(messages: Table, health: Table) -> None:
 
 def update_busy_periods(messages: Table, periods: Table) -> None:
     """Extend, join or open periods with the new valid pickups. Periods are stored under the date on which they end."""
-    backlog = Backlog(messages, periods)
-    dates = backlog.partitions()
+    backlog = messages.backlog_of(periods)
+    dates = set(backlog.partitions)
     # Pickups within one block of the gap's length always share a period.
     pieces = (
-        typed_messages(backlog.rows())
+        typed_messages(backlog.rows)
         .where(is_valid(TRIPS))
         .groupBy("pu_location_id", time_block(PICKUP, BUSY_GAP_SECONDS).alias("block"))
         .agg(*_period_measures(PICKUP, PICKUP, F.lit(1), F.array("vendor_id")))
@@ -72,7 +72,8 @@ def update_busy_periods(messages: Table, periods: Table) -> None:
         .groupBy("pu_location_id", "run")
         .agg(*_period_measures("first_pickup", "last_pickup", F.col("pickups"), F.col("vendors")))
     )
-    periods.replace_partitions(merged.withColumn("end_date", F.to_date("last_pickup")).drop("run"), dates, backlog.receipt)
+    dated = merged.drop("run").withColumn("end_date", F.to_date("last_pickup"))
+    periods.replace_partitions(dated, dates, backlog.receipt)
 
 
 LIVE_DEMAND_WINDOWS = LiveTable("gold/demand_windows", "window_date", update_demand_windows)

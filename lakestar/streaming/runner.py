@@ -26,19 +26,24 @@ MAX_BATCH_BYTES = 64 * 1024**3
 REPLAY_BATCHES = 3
 
 
-def follow_inbox(
-    lake: Lake, name: str, inbox: str, schema: str, on_batch: Callable[[DataFrame], None], interval: str | None = None
+def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
+    """The rows of the Parquet files that arrive in ``inbox``, as a stream."""
+    pin_utc(spark)
+    files = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(inbox)
+    return wall_clock_as_utc(files)
+
+
+def start_stream(
+    lake: Lake, name: str, stream: DataFrame, on_batch: Callable[[DataFrame], None], interval: str | None = None
 ) -> StreamingQuery:
-    """Start a stream that hands the new files of ``inbox`` to ``on_batch``, and checkpoints in the lake as ``name``.
+    """Start handing the new and changed rows of ``stream`` to ``on_batch``, with the checkpoint ``name`` in the lake.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped. Without one it ends once it has caught up.
     After a failure the last batch comes again, so ``on_batch`` must be safe to repeat.
     """
-    pin_utc(lake.spark)
-    files = lake.spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(inbox)
     return (
-        wall_clock_as_utc(files)
-        .writeStream.foreachBatch(lambda batch, _: on_batch(batch))
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _: on_batch(batch))
         .option("checkpointLocation", f"{lake.base_folder}/checkpoints/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()

@@ -1,2 +1,2 @@
-WITH silver AS {{corrected_trips}}
+WITH silver AS {{corrected_trips}}, dimension AS {{dim_location}}
 FROM {{fact_form}}

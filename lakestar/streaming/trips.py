@@ -8,29 +8,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakestar.functions.times import DAY, seconds_between
 from lakestar.operators.dedup import keep_least
+from lakestar.operators.lookup import broadcast_if_small
 from lakestar.operators.rules import require_not_null
 from lakestar.operators.temporal import asof_join
 from lakestar.plans import views
 from lakestar.plans.corrections import ledger_of, merge_corrections, record_corrections
 from lakestar.plans.gold import clustered_fact, to_dimension, to_fact
 from lakestar.plans.lake import Lake
+from lakestar.plans.merge import replace_keys
 from lakestar.plans.silver import finish_trips, with_trip_date
 from lakestar.sources.files import input_path
-from lakestar.sources.tables import Backlog, Table
+from lakestar.sources.tables import Table
 from lakestar.specs import ROUTE, TRIP_KEY, TRIPS
 from lakestar.streaming.feed import LiveTable, replay_feed, typed_messages
-from lakestar.streaming.runner import RAW_TRIP_SCHEMA, follow_inbox, replay
+from lakestar.streaming.runner import RAW_TRIP_SCHEMA, read_inbox, replay, start_stream
 
 CORRECTION_SCHEMA = f"correction_id bigint, issued_at timestamp_ntz, {RAW_TRIP_SCHEMA}"
 
 
 def update_silver_trips(messages: Table, silver: Table) -> None:
-    """Apply the batch rules anew to the dates with new messages, so that a reversal also removes a stored trip."""
-    backlog = Backlog(messages, silver)
-    dates = backlog.partitions()
-    typed = typed_messages(messages.read(dates)).select(*TRIPS.names)
-    survivors = keep_least(typed, TRIP_KEY, measures=[F.count("*").alias("message_count")])
-    silver.replace_partitions(finish_trips(survivors), dates, backlog.receipt)
+    """Apply the batch rules anew to the trips with new messages, so that a reversal also removes a stored trip."""
+    due = messages.backlog_of(silver)
+    keys = typed_messages(due.rows).select(*TRIP_KEY).distinct()
+    same_dates = typed_messages(messages.read(due.partitions))
+    rivals = same_dates.join(broadcast_if_small(keys), list(TRIP_KEY), "left_semi").select(*TRIPS.names)
+    survivors = keep_least(rivals, TRIP_KEY, measures=[F.count("*").alias("message_count")])
+    replace_keys(silver, keys, finish_trips(survivors), due.partitions, due.receipt)
 
 
 def match_refunds(typed: DataFrame, within_seconds: int = DAY) -> DataFrame:
@@ -54,9 +57,9 @@ def match_refunds(typed: DataFrame, within_seconds: int = DAY) -> DataFrame:
 
 def update_refunds(messages: Table, refunds: Table) -> None:
     """Match anew on the dates with new messages. A refund has its charge's trip date, whichever arrives first."""
-    backlog = Backlog(messages, refunds)
-    dates = backlog.partitions()
-    refunds.replace_partitions(match_refunds(typed_messages(messages.read(dates))), dates, backlog.receipt)
+    due = messages.backlog_of(refunds)
+    matched = match_refunds(typed_messages(messages.read(due.partitions)))
+    refunds.replace_partitions(matched, due.partitions, due.receipt)
 
 
 LIVE_SILVER_TRIPS = LiveTable("silver/live_trips", "trip_date", update_silver_trips)
@@ -76,7 +79,7 @@ def start_fact_corrections(lake: Lake, inbox: str, interval: str | None = None)
         shape = partial(to_fact, dimension=lake.dim_location.read(), keep_location_ids=True)
         merge_corrections(lake.fact_trip, ledger, shape)
 
-    return follow_inbox(lake, "fact_corrections", inbox, CORRECTION_SCHEMA, on_batch, interval)
+    return start_stream(lake, "fact_corrections", read_inbox(lake.spark, inbox, CORRECTION_SCHEMA), on_batch, interval)
 
 
 def stream_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
