@@ -2,15 +2,17 @@ import os
 
 import pytest
 
+from lakestar.plans.lake import Lake
 from lakestar.session import build_session
+from tests.odd_rows import write_odd_city
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -22,3 +24,34 @@ def spark():
 def city():
     """The data folder with three months of trips."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_city(city, tmp_path_factory):
+    """The same folder with made-up awkward rows added to every table."""
+    return write_odd_city(city, tmp_path_factory.mktemp("odd_city"))
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def dated_lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "dated_lake"), by_date=True)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
