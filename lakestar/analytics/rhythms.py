@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakestar.functions.times import HOUR, add_seconds, is_weekend, time_block
 from lakestar.plans import views
 from lakestar.session import run_together
-from lakestar.sources.scratch import materialize, materialize_and_measure
+from lakestar.sources.scratch import materialize
 from lakestar.specs import PICKUP
 
 HOURS_PER_WEEK = 168
@@ -69,8 +69,9 @@ def cluster_daily_profiles(trips: DataFrame, clusters: int = 4, min_trips: int =
         .where(F.col("trip_count") >= min_trips)
     )
     # K-means draws its seeds by row position, so a fixed order makes the outcome independent of the input's.
-    profiles, size = materialize_and_measure(busy.orderBy("pu_location_id"), locations=F.count("*"))
-    assigned = _assign_clusters(profiles, clusters) if size["locations"] else profiles.withColumn("cluster", F.lit(0))
+    profiles = materialize(busy.orderBy("pu_location_id"))
+    possible = min(clusters, profiles.select("shares").distinct().count())
+    assigned = _assign_clusters(profiles, possible) if possible > 1 else profiles.withColumn("cluster", F.lit(0))
     centres = assigned.groupBy("cluster").agg(
         F.min("pu_location_id").alias("cluster_id"),
         F.array(*(F.avg(F.col("shares")[hour]) for hour in range(24))).alias("centre"),
@@ -92,7 +93,7 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     """Run k-means to a standstill from several seeds; of the runs with the most clusters in use, take the tightest."""
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-    kmeans = KMeans(k=clusters, predictionCol="cluster", tol=0.0, maxIter=500)
+    kmeans = KMeans(k=clusters, predictionCol="cluster", initSteps=clusters, tol=0.0, maxIter=500)
     runs = (partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(KMEANS_STARTS))
     models = run_together(profiles.sparkSession, *runs)
     best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))

@@ -59,8 +59,9 @@ def equal_tiles(df: DataFrame, value: str, tiles: int, blocks_per_doubling: int
     first, end, rows = F.col("weight_before"), F.col("weight_before") + F.col("count"), F.col("group_weight")
     straddled = F.sequence(divide_down(first * tiles, rows), divide_down((end - 1) * tiles, rows))
     tile_first, tile_end = (divide_up((F.col("tile") + step) * rows, F.lit(tiles)) for step in (0, 1))
-    return ranked.withColumn("tile", F.explode(straddled)).select(
+    shares = ranked.withColumn("tile", F.explode(straddled)).select(
         (F.col("tile") + 1).cast("int").alias("tile"),
         value,
         (F.least(end, tile_end) - F.greatest(first, tile_first)).alias("count"),
     )
+    return shares.where("count > 0")

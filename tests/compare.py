@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,6 +26,11 @@ def defined_rows(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, sql_definition(name))
 
 
+def defined_frame(data_dir: str, name: str) -> pd.DataFrame:
+    """The same as a pandas frame."""
+    return defined_rows(data_dir, name).to_pandas()
+
+
 def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> None:
     """Hold a result, apart from its audit columns, to the SQL definition ``name``."""
     assert_same_rows(drop_audit(result), defined_rows(data_dir, name))
@@ -47,6 +53,11 @@ def as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return table.cast(pa.schema(zip(table.column_names, types)))
 
 
+def as_frame(df: DataFrame) -> pd.DataFrame:
+    """The rows as a pandas frame, with times without a zone."""
+    return as_arrow(df).to_pandas()
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = as_arrow(rows)
     exact_first = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))

@@ -54,7 +54,8 @@ def odd_trips(seed: int) -> list[dict]:
     ]
     for _ in range(600):
         changes = {name: random.choice(odd) for name, odd in ODD_VALUES.items() if random.random() < 0.12}
-        rows += [trip(random.randrange(40) * 150, random.choice([300, 303, 3600]), **changes)] * random.choice([1, 1, 3])
+        row = trip(random.randrange(40) * 150, random.choice([300, 303, 3600]), **changes)
+        rows += [row] * random.choice([1, 1, 3])
     return rows
 
 
