@@ -15,13 +15,31 @@ from lakestar.sources.scratch import materialize, materialize_and_measure
 # One in this many of the willing movers goes on the first, second and third try; after that only the best one.
 MOVER_ODDS = (1, 2, 8)
 
+# Offers below this share of the best one wait for a later step. They are the likeliest to be spoiled by the others.
+WORTHWHILE_SHARE = 0.1
+
+
+class _Offer(NamedTuple):
+    """The greatest gain of one kind of step, and the node or community that it is offered to."""
+
+    gain: float
+    mover: int | None
+
 
 class _Appraisal(NamedTuple):
     """A partition with its modularity and each node's best offers: to ``move`` alone or ``merge`` as a community."""
 
     offers: DataFrame
     modularity: float
-    best: dict[str, tuple[float, int] | None]
+    best: dict[str, _Offer]
+    gain_of_all_moves: float
+
+    def next_step(self, min_gain: float) -> str | None:
+        """A merge cannot be undone, so it comes first only if it gains more than all moves together."""
+        can_move, can_merge = (self.best[step].gain > min_gain for step in ("move", "merge"))
+        if can_merge and (not can_move or self.best["merge"].gain > self.gain_of_all_moves):
+            return "merge"
+        return "move" if can_move else None
 
 
 def find_communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
@@ -38,7 +56,7 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     alone = links.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("community", F.col("node"))
     total = float(sums["weight"] or 1)
     current = _appraise(links, materialize(alone), total)
-    while step := next((kind for kind, best in current.best.items() if best and best[0] > min_gain), None):
+    while step := current.next_step(min_gain):
         for odds in (*MOVER_ODDS, None):
             trial = _appraise(links, _accept_offers(current, step, odds), total)
             if trial.modularity > current.modularity + min_gain / 2:
@@ -51,11 +69,12 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
 
 
 def _accept_offers(current: _Appraisal, step: str, odds: int | None) -> DataFrame:
-    mover = F.col("node" if step == "move" else "community")
-    chosen = mover == current.best[step][1]
+    mover, best = F.col("node" if step == "move" else "community"), current.best[step]
+    chosen = mover == best.mover
     if odds:
-        chosen |= F.pmod(F.xxhash64(mover, F.lit(round(current.modularity, 9))), F.lit(odds)) == 0
-    community = F.when(chosen & (F.col(f"{step}.gain") > 0), F.col(f"{step}.target")).otherwise(F.col("community"))
+        is_drawn = F.pmod(F.xxhash64(mover, F.lit(round(current.modularity, 9))), F.lit(odds)) == 0
+        chosen |= is_drawn & (F.col(f"{step}.gain") > WORTHWHILE_SHARE * best.gain)
+    community = F.when(chosen, F.col(f"{step}.target")).otherwise(F.col("community"))
     return current.offers.select("node", "strength", community.alias("community"))
 
 
@@ -87,10 +106,11 @@ def _appraise(links: DataFrame, members: DataFrame, total: float) -> _Appraisal:
     offers, summary = materialize_and_measure(
         nodes.withColumn("move", F.struct(move_gain.alias("gain"), "away.target")).join(merges, "community"),
         modularity=sum_or_zero(F.col("home_pull") - share * size),
+        all_moves=sum_or_zero(F.greatest("move.gain", F.lit(0))),
         move_gain=F.max("move.gain"),
         move=F.max_by("node", F.struct("move.gain", "node")),
         merge_gain=F.max("merge.gain"),
         merge=F.max_by("community", F.struct("merge.gain", "community")),
     )
-    best = {step: (summary[f"{step}_gain"] or 0.0, summary[step]) for step in ("move", "merge")}
-    return _Appraisal(offers, summary["modularity"], best)
+    best = {step: _Offer(summary[f"{step}_gain"] or 0.0, summary[step]) for step in ("move", "merge")}
+    return _Appraisal(offers, summary["modularity"], best, summary["all_moves"])

@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakestar.operators.lookup import splittable_join
+
 
 def keep_least(
     df: DataFrame, key: Sequence[str], order_by: Sequence[Column | str] = (), measures: Sequence[Column] = ()
@@ -46,7 +48,7 @@ def possibly_repeated(df: DataFrame, key: Sequence[Column | str]) -> DataFrame:
     """
     hashed = df.withColumn("_key_hash", F.xxhash64(*key))
     repeated = hashed.groupBy("_key_hash").count().where("count > 1")
-    return hashed.join(repeated, "_key_hash", "left_semi").drop("_key_hash")
+    return splittable_join(hashed, repeated, ["_key_hash"], "left_semi").drop("_key_hash")
 
 
 def times_first(df: DataFrame, key: Sequence[str]) -> list[str]:

@@ -1,6 +1,6 @@
-"""Joins from a large table to a dimension."""
+"""Joins from a large table, in which one key may be very frequent, to a table with one row per key."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,22 @@ def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> b
 
 
 def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast if it is measured to fit. Otherwise Spark shuffles the join and splits hot keys."""
-    return F.broadcast(df) if fits_broadcast(df, limit_bytes) else df
+    """Mark ``df`` for broadcast if it is measured to fit.
+
+    Otherwise the join is shuffled. ``df`` then sheds any partitioning that it has, so that Spark can split hot keys.
+    """
+    return F.broadcast(df) if fits_broadcast(df, limit_bytes) else df.hint("rebalance")
+
+
+def splittable_join(df: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on columns of equal names and types, such that a hot key of ``df`` is spread over many tasks.
+
+    Adaptive execution only splits a join that shares its partitioning with no other step, and an aggregation on the
+    same key, before or after, would share it. Joining on a hash of the key as well rules that out.
+    """
+    left, right = (side.withColumn("_join_hash", F.xxhash64(*on)) for side in (df, other))
+    joined = left.join(right, ["_join_hash", *on], how)
+    return joined.select(*df.columns, *(name for name in joined.columns if name not in left.columns))
 
 
 def look_up(df: DataFrame, dimension: DataFrame, foreign_key: str, key: str, columns: Mapping[str, str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.times import MICROS_PER_SECOND, time_block
 from lakestar.operators.graphs import connected_components
-from lakestar.operators.lookup import look_up
+from lakestar.operators.lookup import look_up, splittable_join
 from lakestar.sources.scratch import materialize
 
 # Half of the eight neighbours; the other half see the cell as one of these.
@@ -27,12 +27,12 @@ def chain_close_rows(df: DataFrame, alike: Sequence[str], times: Sequence[str],
     """
     x, y = (time_block(time, within_seconds) for time in times)
     located = df.withColumn("_cell", F.struct(F.struct(*alike).alias("alike"), x.alias("x"), y.alias("y")))
-    candidates = materialize(_with_company(located))
+    candidates = materialize(_with_company(located).select(*located.columns))
     roots = connected_components(_linked_cells(candidates, times, within_seconds))
     labelled = look_up(candidates, roots, "_cell", "node", {"root": "_root"})
     members = labelled.withColumn("_root", F.coalesce("_root", "_cell"))
     groups = members.groupBy("_root").agg(F.count("*").alias("group_size"), F.min(F.struct(*times)).alias("earliest"))
-    return members.join(groups.where("group_size > 1"), "_root").drop("_root", "_cell")
+    return splittable_join(members, groups.where("group_size > 1"), ["_root"]).drop("_root", "_cell")
 
 
 def _with_company(located: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def _with_company(located: DataFrame) -> DataFrame:
 
     touched = located.select(F.explode(F.array(*map(column_hash, (-1, 0, 1)))).alias("_column"))
     shared = touched.groupBy("_column").count().where("count > 1")
-    return located.join(shared, column_hash(0) == F.col("_column"), "left_semi")
+    return splittable_join(located.withColumn("_column", column_hash(0)), shared, ["_column"], "left_semi")
 
 
 def _linked_cells(rows: DataFrame, times: Sequence[str], within_seconds: int) -> DataFrame:

@@ -11,6 +11,7 @@ from lakestar.plans.gold import location_sk
 from lakestar.plans.lake import Lake
 from lakestar.plans.silver import clean_locations
 from lakestar.sources.files import read_input
+from lakestar.sources.replay import split_by_date
 from lakestar.sources.tables import Table
 from lakestar.specs import LOCATIONS, UNKNOWN, ZONE_TEXTS
 
@@ -42,12 +43,6 @@ def merge_release(dimension: Table, lookup: DataFrame, release_date: date) -> No
     dimension.overwrite(merged, properties={"latest_release": latest_release})
 
 
-def split_releases(releases: DataFrame) -> list[tuple[DataFrame, date]]:
-    """The rows and the date of each release, oldest first. Without any rows there is one empty release."""
-    dates = sorted(row.release_date for row in releases.select("release_date").distinct().collect())
-    return [(releases.where(F.col("release_date") == day), day) for day in dates or [date.min]]
-
-
 def zone_versions(releases: DataFrame) -> DataFrame:
     """One row per unbroken run of raw releases in which an id keeps the same texts; ``valid_to`` is exclusive."""
     next_release = F.lead("release_date").over(Window.orderBy("release_date"))
@@ -73,7 +68,7 @@ def complete_dimension(lookup: DataFrame, trips: DataFrame) -> DataFrame:
 def dim_location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the releases of the lookup, oldest first, into an empty dimension, and return it."""
     dimension = Lake(spark).table("gold/dim_location_current")
-    for lookup, release_date in split_releases(read_input(spark, data_dir, "zone_releases")):
+    for lookup, release_date in split_by_date(read_input(spark, data_dir, "zone_releases"), "release_date"):
         merge_release(dimension, lookup, release_date)
     return dimension.read()
 

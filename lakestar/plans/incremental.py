@@ -8,7 +8,6 @@ and their defaults hide the nulls that decide which row is least.
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakestar.operators.audit import AUDIT_COLUMNS, drop_audit
 from lakestar.operators.dedup import keep_least
@@ -19,6 +18,7 @@ from lakestar.plans.gold import clustered_fact, store_dimension
 from lakestar.plans.lake import Lake
 from lakestar.plans.silver import finish_trips, store_silver_trips, with_trip_date
 from lakestar.sources.files import read_input
+from lakestar.sources.replay import split_by_date
 from lakestar.sources.tables import Table
 from lakestar.specs import LEGACY_OPTIONAL, TRIP_KEY, TRIPS
 
@@ -43,8 +43,8 @@ def load_trip_file(lake: Lake, name: str, raw: DataFrame) -> None:
 
 def load_monthly_files(lake: Lake, raw: DataFrame) -> None:
     """Load each ``file_month`` of the raw rows that the fact does not have yet, oldest first."""
-    for (month,) in sorted(raw.select("file_month").distinct().collect()):
-        load_trip_file(lake, month.isoformat(), raw.where(F.col("file_month") == month))
+    for rows, month in split_by_date(raw, "file_month"):
+        load_trip_file(lake, month.isoformat(), rows)
 
 
 def loaded_files(table: Table) -> list[str]:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from lakestar.operators.lookup import broadcast_if_small, look_up
 from lakestar.operators.rules import any_of
 from lakestar.plans import views
-from lakestar.plans.dimensions import merge_release, split_releases
+from lakestar.plans.dimensions import merge_release
 from lakestar.plans.gold import ROLES, to_fact
 from lakestar.plans.lake import Lake
 from lakestar.sources.files import read_input
+from lakestar.sources.replay import split_by_date
 from lakestar.sources.tables import Table
 from lakestar.specs import ROUTE
 
@@ -40,7 +41,7 @@ def fact_location_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact on the first release of the lookup, repair it after the later ones, and return it."""
     lake = Lake(spark, by_date=True)
     dimension, fact = lake.table("gold/dim_location_current"), lake.fact_trip
-    first_release, *later_releases = split_releases(read_input(spark, data_dir, "zone_releases"))
+    first_release, *later_releases = split_by_date(read_input(spark, data_dir, "zone_releases"), "release_date")
     merge_release(dimension, *first_release)
     trips = fact.cluster(views.trips(spark, data_dir))
     fact.overwrite(to_fact(trips, dimension.read(), keep_location_ids=True), clustered=True)

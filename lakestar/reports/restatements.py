@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakestar.functions.numbers import cents, finite_or_null, is_finite, sum_or_zero
 from lakestar.functions.times import month_start
 from lakestar.operators.dedup import keep_latest
-from lakestar.operators.lookup import broadcast_if_small
+from lakestar.operators.lookup import broadcast_if_small, splittable_join
 from lakestar.operators.rules import is_valid, require_not_null
 from lakestar.operators.schema import enforce_schema
 from lakestar.plans import views
@@ -54,7 +54,7 @@ def balance_reversed_trips(typed: DataFrame) -> DataFrame:
     records = require_not_null(typed, TRIP_KEY).where(is_finite("total_amount")).select(*TRIPS.names)
     reversed_keys = broadcast_if_small(materialize(records.where(total < 0).select(*TRIP_KEY).distinct()))
     balances = (
-        records.join(reversed_keys, list(TRIP_KEY), "left_semi")
+        splittable_join(records, reversed_keys, TRIP_KEY, "left_semi")
         .distinct()
         .groupBy(*TRIP_KEY)
         .agg(

@@ -1,10 +1,23 @@
 """Play back an archived log, such as the trip feed or the corrections, in the batches in which it could have come."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.session import pin_utc
 
+UNDATED = date(1970, 1, 1)
+
+
+def split_by_date(df: DataFrame, column: str) -> list[tuple[DataFrame, date]]:
+    """The rows and the date of each delivery, such as a monthly file or a release of the lookup, oldest first.
+
+    Without any rows there is one empty delivery, so that loading them all still creates a table.
+    """
+    dates = sorted(day for (day,) in df.select(column).distinct().collect())
+    return [(df.where(F.col(column) == day), day) for day in dates or [UNDATED]]
+
 
 def read_in_batches(spark: SparkSession, path: str, batches: int) -> list[DataFrame]:
     """Cut a Parquet log into consecutive batches by each row's place in its file. Every row is in exactly one.

@@ -55,7 +55,8 @@ def land_messages(messages: Table, batch: DataFrame, source: str) -> None:
     fresh = dated.dropDuplicates(["message_id"])
     if messages.exists():
         # Narrowing the stored ids to the batch first lets Spark leave them unshuffled whenever the batch is small.
-        held = messages.read(messages.partitions_of(dated)).join(batch, "message_id", "left_semi")
+        offered = batch.select("message_id").distinct()
+        held = messages.read(messages.partitions_of(dated)).join(offered, "message_id", "left_semi")
         fresh = fresh.join(held, "message_id", "left_anti")
     messages.append(add_audit(fresh, source))
 

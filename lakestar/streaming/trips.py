@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakestar.functions.times import DAY, seconds_between
 from lakestar.operators.dedup import keep_least
-from lakestar.operators.lookup import broadcast_if_small
+from lakestar.operators.lookup import broadcast_if_small, splittable_join
 from lakestar.operators.rules import require_not_null
 from lakestar.operators.temporal import asof_join
 from lakestar.plans import views
@@ -31,7 +31,7 @@ def update_silver_trips(messages: Table, silver: Table) -> None:
     due = messages.backlog_of(silver)
     keys = typed_messages(due.rows).select(*TRIP_KEY).distinct()
     same_dates = typed_messages(messages.read(due.partitions))
-    rivals = same_dates.join(broadcast_if_small(keys), list(TRIP_KEY), "left_semi").select(*TRIPS.names)
+    rivals = splittable_join(same_dates, broadcast_if_small(keys), TRIP_KEY, "left_semi").select(*TRIPS.names)
     survivors = keep_least(rivals, TRIP_KEY, measures=[F.count("*").alias("message_count")])
     replace_keys(silver, keys, finish_trips(survivors), due.partitions, due.receipt)
 
@@ -43,8 +43,9 @@ def match_refunds(typed: DataFrame, within_seconds: int = DAY) -> DataFrame:
     refunds = amounts.where("total_amount < 0")
     claims = require_not_null(refunds, TRIP_KEY).select(*bill, "received_at").distinct()
     charges = amounts.where("total_amount > 0").select(*bill, "received_at", "message_id")
-    matches = asof_join(claims, charges.join(claims, bill, "left_semi"), bill, "received_at", within_seconds)
-    return refunds.join(matches, [*bill, "received_at"], "left").select(
+    claimed_charges = splittable_join(charges, refunds.select(*bill).distinct(), bill, "left_semi")
+    matches = asof_join(claims, claimed_charges, bill, "received_at", within_seconds)
+    return splittable_join(refunds, matches, [*bill, "received_at"], "left").select(
         F.col("message_id").alias("refund_id"),
         "vendor_id",
         F.col("received_at").alias("refund_at"),

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lakestar.operators.lookup import broadcast_if_small, look_up
+from lakestar.operators.lookup import broadcast_if_small, look_up, splittable_join
 from lakestar.plans import views
 from lakestar.plans.gold import fact_from_silver, store_dimension
 from lakestar.plans.lake import Lake
@@ -52,6 +52,16 @@ def test_a_dimension_over_the_limit_is_not_broadcast_however_well_it_compresses(
         assert join in plan_of(look_up(spark.range(5).toDF("ref"), side, "ref", "id", {"name": "name"}))
 
 
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, plan_of, configure):
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({f"spark.sql.adaptive.{name}": "20k" for name in sizes})
+    rows = spark.range(100_000, numPartitions=8).selectExpr("if(id < 5000, id, 0) AS key", "hash(id) AS value")
+    joined = splittable_join(rows, rows.groupBy("key").count().where("count > 1"), ["key"])
+    result = joined.groupBy("key").agg(F.count("*"), F.max("value"))
+    assert [row[:2] for row in result.collect()] == [(0, 95_001)]
+    assert "skew=true" in plan_of(result)
+
+
 def test_a_report_on_a_lake_reads_only_its_columns(spark, built_lake, plan_of):
     plan = plan_of(daily_payment_mix(spark, built_lake.base_folder))
     columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
