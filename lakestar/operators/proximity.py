@@ -18,6 +18,8 @@ from lakestar.sources.scratch import materialize
 # Half of the eight neighbours; the other half see the cell as one of these.
 DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
 
+CELLS_PER_STRIP = 8
+
 
 def chain_close_rows(df: DataFrame, alike: Sequence[str], times: Sequence[str], within_seconds: int) -> DataFrame:
     """The rows that are in a group of two or more, with its ``group_size`` and the ``earliest`` times in it.
@@ -26,8 +28,8 @@ def chain_close_rows(df: DataFrame, alike: Sequence[str], times: Sequence[str],
     ``within_seconds``. A group is everything joined through links.
     """
     x, y = (time_block(time, within_seconds) for time in times)
-    located = df.withColumn("_cell", F.struct(F.struct(*alike).alias("alike"), x.alias("x"), y.alias("y")))
-    candidates = materialize(_with_company(located).select(*located.columns))
+    cell = F.struct(F.struct(*alike).alias("alike"), x.alias("x"), y.alias("y"))
+    candidates = materialize(_with_company(df, alike, x)).withColumn("_cell", cell)
     roots = connected_components(_linked_cells(candidates, times, within_seconds))
     labelled = look_up(candidates, roots, "_cell", "node", {"root": "_root"})
     members = labelled.withColumn("_root", F.coalesce("_root", "_cell"))
@@ -35,15 +37,13 @@ def chain_close_rows(df: DataFrame, alike: Sequence[str], times: Sequence[str],
     return splittable_join(members, groups.where("group_size > 1"), ["_root"]).drop("_root", "_cell")
 
 
-def _with_company(located: DataFrame) -> DataFrame:
-    """Set aside the many rows that have no like row in their own column of cells or the two next to it."""
-
-    def column_hash(shift: int) -> Column:
-        return F.xxhash64("_cell.alike", F.col("_cell.x") + shift)
-
-    touched = located.select(F.explode(F.array(*map(column_hash, (-1, 0, 1)))).alias("_column"))
-    shared = touched.groupBy("_column").count().where("count > 1")
-    return splittable_join(located.withColumn("_column", column_hash(0)), shared, ["_column"], "left_semi")
+def _with_company(df: DataFrame, alike: Sequence[str], x: Column) -> DataFrame:
+    """Set aside the many rows that have no like row in, or right next to, their own strip of cells along ``x``."""
+    before, own, after = (F.floor((x + shift) / CELLS_PER_STRIP) for shift in (-1, 0, 1))
+    reached = df.withColumn("_strip", F.explode(F.sequence(before, after)))
+    shared = reached.groupBy(F.xxhash64(*alike, "_strip").alias("_strip")).count().where("count > 1")
+    placed = df.withColumn("_strip", F.xxhash64(*alike, own))
+    return splittable_join(placed, shared, ["_strip"], "left_semi").drop("_strip")
 
 
 def _linked_cells(rows: DataFrame, times: Sequence[str], within_seconds: int) -> DataFrame:

@@ -3,9 +3,9 @@
 Wide projections are written as SQL text here, which takes one call into the JVM per column instead of a dozen.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,6 +59,16 @@ def conform(df: DataFrame, stored: StructType, evolve: bool = False) -> DataFram
     return df.withColumns(nulls).selectExpr(*layout, *map(quoted, added))
 
 
+def with_bulky_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for many long expressions, such as a parser for each field of a record.
+
+    Whole-stage code generation would fuse them into one very large method, which runs at about half the speed. Passing
+    one value through a higher-order function makes Spark compile the projection into many small methods instead.
+    """
+    name, last = list(columns.items())[-1]
+    return df.withColumns({**columns, name: F.get(F.transform(F.array(last), lambda value: value), 0)})
+
+
 def names_not_in(names: Collection[str], others: Collection[str]) -> list[str]:
     """The column ``names`` that are not among the ``others``, lower case and sorted."""
     return sorted({name.lower() for name in names} - {name.lower() for name in others})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions import parsing
+from lakestar.operators.schema import with_bulky_columns
 from lakestar.sources.deliveries import CSV_TEXT_SCHEMA
 from lakestar.sources.files import CSV_DIALECT, read_input, use_all_cores
 from lakestar.specs import TRIPS
@@ -62,15 +63,15 @@ def list_cast_failures(lines: DataFrame) -> DataFrame:
         "file_name", "line_id", F.from_csv("line_text", CSV_TEXT_SCHEMA, CSV_DIALECT).alias("record")
     )
     types = {field.source.lower(): field.type for field in TRIPS.fields if field.type != "string"}
-    failing = [
-        F.when(parsing.parse_as(records.record[name], data_type).isNull(), records.record[name])
+    failing = {
+        name: F.when(parsing.parse_as(records.record[name], data_type).isNull(), records.record[name])
         for name, data_type in types.items()
-    ]
-    named = F.map_from_arrays(F.lit(list(types)), F.array(*failing))
-    fields = records.select("file_name", "line_id", F.explode(named).alias("column_name", "raw_value"))
+    }
+    judged = with_bulky_columns(records, failing)
+    fields = judged.select("file_name", "line_id", F.posexplode(F.array(*types)).alias("place", "raw_value"))
     return (
         fields.where(F.col("raw_value") != "")
-        .groupBy("column_name", "raw_value")
+        .groupBy(F.get(F.lit(list(types)), "place").alias("column_name"), "raw_value")
         .agg(
             F.count("*").alias("failures"),
             F.count_distinct("file_name").alias("file_count"),

@@ -1,10 +1,10 @@
 """Trip deliveries in CSV, JSON or Parquet, read into the typed trip columns. No bad value stops a load."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.parsing import fold_case, has_text, json_members, parse_as
-from lakestar.operators.schema import enforce_schema
+from lakestar.operators.schema import enforce_schema, with_bulky_columns
 from lakestar.session import pin_utc
 from lakestar.sources.files import check_format, read_raw
 from lakestar.sources.staging import delivered_file_name
@@ -29,7 +29,8 @@ def read_parquet_trips(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_trips(spark: SparkSession, path: str) -> DataFrame:
     """One typed row per record, with its ``file_name``. Missing and empty fields are null; surplus ones are dropped."""
     texts = read_raw(spark, path, "csv", CSV_TEXT_SCHEMA)
-    return texts.select(delivered_file_name(texts).alias("file_name"), *_typed_columns(time_separators=" "))
+    fields = texts.select(delivered_file_name(texts).alias("file_name"), *TRIPS.source_names)
+    return _with_types(fields, time_separators=" ")
 
 
 def read_json_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -50,12 +51,12 @@ def read_json_trips(spark: SparkSession, path: str) -> DataFrame:
         F.transform("members.key", lambda key: fold_case(key, TRIPS.source_names)).alias("keys"),
         F.col("members.value").alias("texts"),
     )
-    texts = (f"get(texts, int(array_position(keys, '{name}')) - 1) AS {name}" for name in TRIPS.source_names)
-    fields = keyed.selectExpr("file_name", *texts, "corrupt_line")
-    return fields.select("file_name", *_typed_columns(time_separators=" T"), "corrupt_line")
+    texts = {name: F.expr(f"get(texts, int(array_position(keys, '{name}')) - 1)") for name in TRIPS.source_names}
+    fields = with_bulky_columns(keyed, texts).select("file_name", *texts, "corrupt_line")
+    return _with_types(fields, time_separators=" T")
 
 
-def _typed_columns(time_separators: str) -> list[Column]:
-    return [
-        parse_as(F.col(field.source.lower()), field.type, time_separators).alias(field.name) for field in TRIPS.fields
-    ]
+def _with_types(texts: DataFrame, time_separators: str) -> DataFrame:
+    """Give the text columns, which have the source's names, their declared names and types."""
+    typed = {field.name: parse_as(F.col(field.name), field.type, time_separators) for field in TRIPS.fields}
+    return with_bulky_columns(texts.withColumnsRenamed(dict(zip(TRIPS.source_names, TRIPS.names))), typed)

@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lakestar.definitions import sql_definition
-from lakestar.operators.audit import drop_audit
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -31,11 +30,6 @@ def defined_frame(data_dir: str, name: str) -> pd.DataFrame:
     return defined_rows(data_dir, name).to_pandas()
 
 
-def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> None:
-    """Hold a result, apart from its audit columns, to the SQL definition ``name``."""
-    assert_same_rows(drop_audit(result), defined_rows(data_dir, name))
-
-
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Doubles may differ by the error of summing in another order. Null and NaN are not the same."""
     actual, expected = _in_order(actual), _in_order(expected)

@@ -1,18 +1,51 @@
 """Every job that SQL can state gives exactly the rows of its statement, on ordinary and on awkward input."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from lakestar.catalog import JOBS
 from lakestar.definitions import has_sql_definition
-from tests.compare import assert_matches_definition
+from lakestar.operators.audit import drop_audit
+from tests.compare import as_arrow, assert_same_rows, defined_rows
+
+DEFINED_JOBS = list(filter(has_sql_definition, JOBS))
+COSTLY_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_city):
+    """The frame and the rows of each selected job. They run a few at a time, as one alone leaves most cores idle."""
+
+    def run(name):
+        result = JOBS[name](spark, odd_city)
+        return result, as_arrow(drop_audit(result))
 
-FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+    selected = (item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", list(filter(has_sql_definition, JOBS)))
-def test_job_matches_its_sql(spark, odd_city, name, capsys):
-    result = JOBS[name](spark, odd_city)
-    assert_matches_definition(result, odd_city, name)
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_a_job_matches_its_sql(outcomes, odd_city, name):
+    _, rows = outcomes[name].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, defined_rows(odd_city, name))
+
+
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_a_result_needs_no_cross_join_and_no_python(outcomes, name, capsys):
+    result, _ = outcomes[name].result()
     result.explain()
     plan = capsys.readouterr().out
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    assert not [operator for operator in COSTLY_OPERATORS if operator in plan]
+
+
+@pytest.mark.parametrize("name", ["full_refresh", "ingest_mixed_formats", "fact_monthly_load", "fact_location_repair"])
+def test_empty_input_gives_an_empty_table(spark, city, tmp_path, name):
+    for path in Path(city).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), tmp_path / path.name)
+    assert_same_rows(JOBS[name](spark, str(tmp_path)), defined_rows(str(tmp_path), name))
