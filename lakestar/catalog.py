@@ -18,7 +18,18 @@ from lakestar.plans import (
     repair,
     silver,
 )
-from lakestar.quality import deliveries, integrity, keys, near_duplicates, overlap, profile, rejects, sampling, vendors
+from lakestar.quality import (
+    deliveries,
+    integrity,
+    keys,
+    near_duplicates,
+    overlap,
+    profile,
+    rejects,
+    releases,
+    sampling,
+    vendors,
+)
 from lakestar.reports import demand, payments, restatements, revenue, routes
 from lakestar.streaming import feed, monitors, outages, trips
 
@@ -85,6 +96,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         vendors.vendor_reporting_gaps,
         sampling.stratified_trip_sample,
         overlap.delivery_overlap,
+        releases.zone_release_changes,
         integrity.star_integrity_checks,
     ),
     "Reports": (

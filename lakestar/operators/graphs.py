@@ -4,6 +4,8 @@ All run until they converge. Their state goes to shared storage between passes,
 the application.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +21,20 @@ HOPS_PER_PASS = 3
 def follow_to_roots(forest: DataFrame) -> DataFrame:
     """Given each ``node`` with its parent in the column ``root``, point it at the root of its tree instead.
 
-    Every pass follows the pointers that the last one left, so the distance covered grows exponentially.
+    Every pass follows the pointers that the last one left, so the distance covered grows exponentially. Nodes that
+    have arrived are set aside.
     """
+    arrived, climbing = [], forest
     while True:
-        lifted = forest
         for _ in range(HOPS_PER_PASS):
-            lifted = look_up(lifted.select("node", "root"), forest, "root", "node", {"root": "above"})
-            lifted = lifted.selectExpr("node", "coalesce(above, root) AS root", "above IS NOT NULL AS moved")
-        lifted, last_hop = materialize_and_measure(lifted, moved=F.count_if("moved"))
-        forest = lifted.drop("moved")
+            climbing = look_up(climbing.drop("moved"), forest, "root", "node", {"root": "above"})
+            climbing = climbing.selectExpr("node", "coalesce(above, root) AS root", "above IS NOT NULL AS moved")
+        lifted, last_hop = materialize_and_measure(climbing, moved=F.count_if("moved"))
+        forest = reduce(DataFrame.unionByName, [*arrived, lifted]).drop("moved")
         if not last_hop["moved"]:
             return forest
+        arrived.append(lifted.where("NOT moved"))
+        climbing = lifted.where("moved")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

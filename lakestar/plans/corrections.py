@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestar.functions.changes import describe_change
 from lakestar.functions.times import month_start
 from lakestar.operators.audit import add_audit, drop_audit
 from lakestar.operators.dedup import keep_latest
@@ -121,15 +122,12 @@ def list_changes(trips: DataFrame, corrections: DataFrame) -> DataFrame:
     after = newest.select(*TRIP_KEY, F.when(~breaks(is_valid(TRIPS)), F.struct(*TRIPS.attributes)).alias("new"))
     before = trips.select(*TRIP_KEY, F.struct(*TRIPS.attributes).alias("old"))
     old, new = F.col("old"), F.col("new")
-    change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(TRIPS.attributes))
     return (
         after.join(before, list(TRIP_KEY), "left")
         .where(~old.eqNullSafe(new))
         .select(
             *TRIP_KEY,
-            change_type.alias("change_type"),
-            F.when(change_type == "update", F.concat_ws(",", *differing)).alias("changed_columns"),
+            *describe_change(old, new, TRIPS.attributes),
             old["total_amount"].alias("old_total"),
             new["total_amount"].alias("new_total"),
         )

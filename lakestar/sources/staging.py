@@ -11,6 +11,9 @@ LINES_PER_PART = 500_000
 # Keeps Spark from reading a folder called ``delivery=007`` as the number 7.
 DELIVERY_PREFIX = "file-"
 
+# Stands in for the percent signs of an encoded name, which Spark would escape again, making the folder name too long.
+ESCAPE = "~"
+
 
 def stage_as_csv(df: DataFrame) -> str:
     """Write ``df`` as UTF-8 CSV with a header line and quoted fields; returns the folder."""
@@ -25,8 +28,9 @@ def stage_lines(lines: DataFrame, has_header: bool, lines_per_part: int = LINES_
     Each delivered file becomes a folder ``delivery=file-<URL-encoded name>``. A large file is cut into parts so that
     many tasks share the work; with ``has_header``, every part starts with line 1 of its file.
     """
+    encoded_name = F.replace(F.url_encode("file_name"), F.lit("%"), F.lit(ESCAPE))
     parts = lines.select(
-        F.concat(F.lit(DELIVERY_PREFIX), F.url_encode("file_name")).alias("delivery"),
+        F.concat(F.lit(DELIVERY_PREFIX), encoded_name).alias("delivery"),
         F.floor(F.col("line_no") / lines_per_part).alias("part"),
         "line_no",
         "line_text",
@@ -43,7 +47,8 @@ def delivered_file_name(rows: DataFrame) -> Column:
     """The name under which each row of a file scan was delivered, whether ``stage_lines`` wrote the files or not."""
     if "delivery" not in rows.columns:
         return F.col("_metadata.file_name")
-    return F.url_decode(F.substr("delivery", F.lit(len(DELIVERY_PREFIX) + 1)))
+    encoded_name = F.substr("delivery", F.lit(len(DELIVERY_PREFIX) + 1))
+    return F.url_decode(F.replace(encoded_name, F.lit(ESCAPE), F.lit("%")))
 
 
 def _repeat_headers(parts: DataFrame) -> DataFrame:

@@ -78,6 +78,7 @@ def odd_csv_lines() -> list[dict]:
             "007": [header, usual, usual, usual + ",surplus", "1,2025-11-05 12:00:00", ",,,"],
             "wide.csv": ["a,,c", "1,3000000000,", "-2,4"],
             "": [header],
+            "поездки~" * 4: [header, usual],
         }
     )
 
