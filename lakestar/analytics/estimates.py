@@ -1,5 +1,6 @@
 """Quick figures from the raw rows. Each task keeps a sketch of bounded size per group, and no row is shuffled."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,13 @@ DURATION_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 2^14 registers give a standard error of 0.8 percent in at most 16 KB.
 HLL_PRECISION = 14
 
+# One task merges all sketches of a group. Reading a very large input in longer tasks keeps their number in bounds.
+MAX_SKETCHING_TASKS = 20_000
+
 
 def estimate_duration_quantiles(typed: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Duration quantiles per pickup location, and citywide under a null id, each within ``rank_error`` of its rank."""
-    rides = require_not_null(typed, ["pu_location_id"]).where(TRIPS.rules["time_order"])
+    rides = _rows_to_sketch(typed, ["pu_location_id"]).where(TRIPS.rules["time_order"])
     # Merging many sketches can add to their nominal error, so they are built four times as fine.
     accuracy = ceil(4 / rank_error)
     estimates = F.percentile_approx(minutes_between(PICKUP, DROPOFF), [*DURATION_QUANTILES.values()], accuracy)
@@ -32,7 +36,7 @@ def estimate_duration_quantiles(typed: DataFrame, rank_error: float = 0.002) ->
 def sketch_days(typed: DataFrame) -> DataFrame:
     """Per pickup date, the row count and HyperLogLog sketches of the complete trip keys and of their routes."""
     return (
-        with_trip_date(require_not_null(typed, TRIP_KEY))
+        with_trip_date(_rows_to_sketch(typed, TRIP_KEY))
         .groupBy("trip_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -64,7 +68,7 @@ def estimate_heavy_routes(typed: DataFrame, share: float = 0.002, error: float =
     """
     counters, most_routes = ceil(2 * 3.5 / error), ceil(1 / (share - error))
     frequent = F.call_function("approx_top_k", F.concat_ws(" ", *ROUTE), F.lit(most_routes), F.lit(counters))
-    routed = require_not_null(typed, ROUTE)
+    routed = _rows_to_sketch(typed, ROUTE)
     files = routed.groupBy("file_month").agg(F.count("*").alias("file_rows"), frequent.alias("top"))
     routes = files.select("*", F.inline("top")).where(F.col("count") >= (share - error / 2) * F.col("file_rows"))
     ends = (F.split("item", " ")[i].cast("int").alias(name) for i, name in enumerate(ROUTE))
@@ -86,3 +90,7 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest routes of each monthly file, with counts that are off by at most 0.1 percent of the file."""
     return estimate_heavy_routes(views.typed_rows(spark, data_dir, keep=["file_month"]))
+
+
+def _rows_to_sketch(typed: DataFrame, required: Sequence[str]) -> DataFrame:
+    return require_not_null(typed, required).coalesce(MAX_SKETCHING_TASKS)

@@ -14,8 +14,9 @@ def replace_keys(
 ) -> None:
     """In one step, remove the stored rows that match any of the ``keys`` in all their columns, and add ``rows``.
 
-    Only ``partitions``, which must cover the keys, are read and rewritten. If the keys are few enough to broadcast,
-    the stored rows are not shuffled: they come off disk grouped by partition and go back that way.
+    ``rows`` has at most one row per key. Only ``partitions``, which must cover the keys, are read and rewritten. If
+    the keys are few enough to broadcast, the stored rows are not shuffled: they come off disk grouped by partition and
+    go back that way.
     """
     if not target.exists():
         target.overwrite(rows, properties)
@@ -23,7 +24,9 @@ def replace_keys(
     stored = target.read(partitions)
     additions = rows.select(*stored.columns)
     if fits_broadcast(keys):
-        merged = stored.join(F.broadcast(keys), keys.columns, "left_anti").unionByName(target.cluster(additions))
+        # Going by their size alone, Spark would leave it to one task to write a file for every partition.
+        spread = additions.repartition(target.spark.sparkContext.defaultParallelism, target.partition_by)
+        merged = stored.join(F.broadcast(keys), keys.columns, "left_anti").unionByName(spread)
     else:
         merged = target.cluster(stored.join(keys.distinct(), keys.columns, "left_anti").unionByName(additions))
     target.replace_partitions(merged, partitions, properties, clustered=True)

@@ -1,4 +1,4 @@
-"""How the Parquet, CSV and JSON deliveries overlap, to judge whether one of them can be trusted or switched off."""
+"""How the Parquet, CSV and JSON deliveries overlap, to show whether one of them can be trusted or switched off."""
 
 from collections.abc import Collection
 

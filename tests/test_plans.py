@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lakestar.analytics.estimates import approx_heavy_routes
 from lakestar.operators.lookup import broadcast_if_small, look_up, splittable_join
 from lakestar.plans import views
 from lakestar.plans.gold import fact_from_silver, store_dimension
@@ -68,6 +69,12 @@ def test_a_report_on_a_lake_reads_only_its_columns(spark, built_lake, plan_of):
     assert columns == ["trip_distance", "payment_type", "fare_amount", "total_amount"]
 
 
+def test_a_sketch_reads_only_its_columns_and_shuffles_no_rows(spark, city, plan_of):
+    _, before_shuffle = plan_of(approx_heavy_routes(spark, city)).split("Exchange hashpartitioning")
+    assert "partial_approx_top_k" in before_shuffle
+    assert "ReadSchema: struct<pulocationid:int,dolocationid:int,file_month:date>" in before_shuffle
+
+
 def test_a_filter_on_the_date_skips_the_other_partitions(spark, built_lake, plan_of):
     plan = plan_of(views.trips(spark, built_lake.base_folder).where("trip_date = '2025-11-05'"))
     assert re.search(r"PartitionFilters: \[[^\]]*2025-11-05", plan)
