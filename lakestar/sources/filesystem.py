@@ -49,6 +49,11 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return name
 
+    def remove_if_temporary(self) -> None:
+        """Remove this folder early if ``make_temporary_child`` made it in this application. Any other is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
 

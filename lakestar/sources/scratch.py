@@ -2,12 +2,51 @@
 
 import re
 import tempfile
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lakestar.sources.filesystem import Folder
 
+# Makes Spark drop the shuffle files of a write when it ends, and not when the application next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_step_folders: ContextVar[list[str] | None] = ContextVar("step_folders", default=None)
+
+
+class TemporarySteps:
+    """A ``with`` block that gives back the disk space of its intermediate results.
+
+    Shuffle files go as soon as the step that needs them is stored. The folders that ``materialize`` makes inside the
+    block go when it ends, so only frames passed through ``keep`` may be used afterwards. Blocks can be nested.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "TemporarySteps":
+        self._outer_folders = _step_folders.get()
+        self._outer_cleanup = self._spark.conf.get(SHUFFLE_CLEANUP)
+        _step_folders.set(self._folders)
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _step_folders.set(self._outer_folders)
+        self._spark.conf.set(SHUFFLE_CLEANUP, self._outer_cleanup)
+        for folder in self._folders:
+            Folder(self._spark, folder).remove_if_temporary()
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialize ``df`` so that it outlives this block."""
+        inside = _step_folders.set(self._outer_folders)
+        try:
+            return materialize(df)
+        finally:
+            _step_folders.reset(inside)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lives as long as the application."""
@@ -21,9 +60,11 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Compared with ``checkpoint()``, later steps also get
     column pruning and true sizes to choose their joins by.
     """
-    path = f"{scratch_folder(df.sparkSession, 'step')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession, "step")
+    if (made_in_block := _step_folders.get()) is not None:
+        made_in_block.append(folder)
+    df.write.parquet(f"{folder}/rows", compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
