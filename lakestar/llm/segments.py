@@ -8,7 +8,8 @@ import numpy as np
 SIGNIFICANT_E_VALUE = 0.05
 
 # The logistic curve that evidence is assumed to follow until labelled examples say otherwise, and the weight of that.
-PRIOR_CURVE = (-7.0, 1.0)
+# It gives even odds to a text whose segments one clean text in 250 would equal.
+PRIOR_CURVE = (-5.5, 1.0)
 PRIOR_PRECISION = (0.1, 2.0)
 
 

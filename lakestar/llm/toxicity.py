@@ -201,6 +201,7 @@ def _calibrate(withheld: DataFrame, lexicon: Lexicon) -> tuple[ChanceLaw, float,
             found = (evidence(law.surprise(row["scores"], row["n_tokens"])) for row in batch.to_pylist())
             yield pa.record_batch({"level": [float(f"{value:.2g}") for value in found], "toxic": batch["toxic"]})
 
-    histogram = scanned.mapInArrow(evidence_levels, "level double, toxic boolean").groupBy("level")
+    # Examples without a segment tell how much the lexicon misses, and not what a segment is worth.
+    histogram = scanned.mapInArrow(evidence_levels, "level double, toxic boolean").where("level > 0").groupBy("level")
     counts = sorted(histogram.agg(F.count_if("toxic"), F.count("*")).collect())
     return law, *fit_curve(*np.array(counts, float).reshape(-1, 3).T)

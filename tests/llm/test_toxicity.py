@@ -77,8 +77,10 @@ def test_held_out_documents_are_classified_well(spark, city):
     large = city.replace("sf0.01", "sf0.1")
     scores = toxicity_scores(spark, large).where("held_out")
     judged = scores.join(spark.read.parquet(f"{large}/labels.parquet"), "doc_id").toPandas()
-    rejected = judged.groupby("toxic")["predicted"].mean()
-    assert rejected[1] >= 0.93 and rejected[0] <= 0.005
+    assert judged.query("toxic == 0").predicted.mean() <= 0.005
+    # Some junk documents are labelled toxic although no insult is left in their text.
+    assert judged.query("toxic == 1 and quality == 1").predicted.mean() >= 0.97
+    assert judged.query("toxic == 1").predicted.mean() >= 0.9
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, city, tmp_path):
