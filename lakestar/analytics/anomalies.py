@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.functions.numbers import magnitude_block
+from lakestar.functions.numbers import is_finite, magnitude_block
 from lakestar.operators.lookup import broadcast_if_small
 from lakestar.operators.quantiles import exact_quantiles
+from lakestar.operators.rules import all_of
 from lakestar.plans import views
 from lakestar.session import run_together
 from lakestar.sources.scratch import materialize
@@ -34,24 +35,28 @@ IQR_IN_SIGMAS = 1.349
 
 ANOMALY_THRESHOLD = 6.0
 
+# The z-score of a distance, fare or total that is NaN or infinite. No other signal can be judged for such a trip.
+NOT_FINITE_Z = 1_000.0
+
 
 def score_anomalies(trips: DataFrame) -> DataFrame:
-    """One row per measurable trip with a robust z-score for each signal.
+    """One row per trip with a robust z-score for each signal.
 
     A z-score is the distance from the peers' median in units of their spread, and 0 without enough peers. Both come
     from quartiles, which the outliers themselves hardly move. ``anomaly_score`` is the Euclidean size of the z-scores,
     and ``main_signal`` names the largest.
     """
-    rows = materialize(_signals(views.measurable(trips)))
+    rows = materialize(_signals(trips))
     yardsticks = run_together(rows.sparkSession, *(partial(_quartiles, rows, *peers) for peers in PEER_GROUPS))
     compared, estimates = rows, {signal: [] for signal in MIN_SPREADS}
     for level, ((group, signals), quartiles) in enumerate(zip(PEER_GROUPS, yardsticks)):
         compared = compared.join(quartiles.withColumnRenamed("peers", f"peers_{level}"), list(group), "left")
         for signal in signals:
             estimates[signal].append(_z_score(signal, F.col(f"peers_{level}")))
+    estimates["not_finite"] = [F.when(~F.col("is_measurable"), NOT_FINITE_Z)]
     z_scores = (F.coalesce(*found, F.lit(0.0)).alias(f"{signal}_z") for signal, found in estimates.items())
-    score = F.sqrt(sum(F.col(f"{signal}_z") ** 2 for signal in MIN_SPREADS))
-    strongest = F.greatest(*(F.struct(F.abs(f"{signal}_z"), F.lit(signal).alias("name")) for signal in MIN_SPREADS))
+    score = F.sqrt(sum(F.col(f"{signal}_z") ** 2 for signal in estimates))
+    strongest = F.greatest(*(F.struct(F.abs(f"{signal}_z"), F.lit(signal).alias("name")) for signal in estimates))
     return compared.select(*TRIP_KEY, "trip_duration", *CORE_MEASURES, *z_scores).withColumns(
         {"anomaly_score": score, "main_signal": strongest["name"], "is_anomaly": score > ANOMALY_THRESHOLD}
     )
@@ -74,13 +79,15 @@ def _signals(trips: DataFrame) -> DataFrame:
         "charges": _signed_log(charges),
         "unexplained_total": _signed_log(F.col("total_amount") - fare - tip - charges),
     }
+    is_measurable = all_of(map(is_finite, CORE_MEASURES))
     return trips.withColumn("banded_miles", F.least(miles, F.lit(LAST_BAND_MILES))).select(
         *TRIP_KEY,
         "trip_duration",
         *CORE_MEASURES,
         F.coalesce("rate_code_id", F.lit(-1)).alias("tariff"),
         magnitude_block("banded_miles", 2).alias("band"),
-        *((F.rint(value * 100) / 100).alias(name) for name, value in signals.items()),
+        is_measurable.alias("is_measurable"),
+        *(F.when(is_measurable, F.rint(value * 100) / 100).alias(name) for name, value in signals.items()),
     )
 
 
@@ -91,7 +98,7 @@ def _signed_log(amount: Column) -> Column:
 
 def _quartiles(rows: DataFrame, group: Sequence[str], signals: Sequence[str]) -> DataFrame:
     wanted = {f"{signal}_q{quarter}": (signal, quarter / 4) for signal in signals for quarter in (1, 2, 3)}
-    quartiles = exact_quantiles(rows, group, wanted).where(F.col("row_count") >= MIN_PEERS)
+    quartiles = exact_quantiles(rows.where("is_measurable"), group, wanted).where(F.col("row_count") >= MIN_PEERS)
     return broadcast_if_small(materialize(quartiles.select(*group, F.struct(*wanted).alias("peers"))))
 
 

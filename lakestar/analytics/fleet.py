@@ -15,7 +15,7 @@ from lakestar.functions.numbers import cents, finite_or_null, sum_or_zero
 from lakestar.functions.times import HOUR, MINUTE, add_seconds, block_start, seconds_between
 from lakestar.operators.graphs import follow_to_roots
 from lakestar.operators.lookup import broadcast_if_small, look_up
-from lakestar.operators.pairing import pair_last_in_first_out
+from lakestar.operators.pairing import pair_last_in_first_out, seconds_per_block
 from lakestar.plans import views
 from lakestar.sources.scratch import materialize
 from lakestar.specs import DROPOFF, PICKUP, ROUTE, TRIP_KEY
@@ -36,11 +36,11 @@ PERIOD = ("vendor_id", "period_start")
 def assign_shifts(trips: DataFrame) -> DataFrame:
     """Each trip with its ``shift``, whether it ``opens_shift``, and the empty drive to its pickup.
 
-    An empty drive takes as long as the paid trips on its way usually do, so every shift could have been driven. Trips
-    of over three hours are meters left running and belong to no shift.
+    An empty drive takes as long as the paid trips on its way usually do, so every shift could have been driven. A trip
+    of over three hours is a meter ``left_running``. It tells nothing of where its cab was, and is a shift of its own.
     """
     rides = materialize(_numbered_rides(trips))
-    links = _link_rides(rides)
+    links = _link_rides(rides.where("NOT left_running"))
     openers = follow_to_roots(links.select("ride", "previous_ride").toDF("node", "root"))
     chained = look_up(rides.join(links, "ride", "left"), openers, "ride", "node", {"root": "shift"})
     assigned = chained.withColumns({"shift": F.coalesce("shift", "ride"), "opens_shift": F.isnull("previous_ride")})
@@ -51,7 +51,7 @@ def summarize_shifts(assigned: DataFrame) -> DataFrame:
     """One row per shift. Its span divides into occupied, empty and idle minutes.
 
     ``shift_id`` is the hash of the first trip's key, and ``fleet_size`` the number of shifts that the vendor ran in
-    the period.
+    the period. ``paid_miles`` has all finite distances, and ``implausible_miles`` those of them that no real ride has.
     """
     span = seconds_between(F.min(PICKUP), F.max(DROPOFF))
     measures = {
@@ -61,8 +61,10 @@ def summarize_shifts(assigned: DataFrame) -> DataFrame:
         "empty_minutes": F.sum("empty_seconds") / MINUTE,
         "idle_minutes": F.greatest(span - F.sum("seconds") - F.sum("empty_seconds"), F.lit(0)) / MINUTE,
         "paid_miles": sum_or_zero("miles"),
+        "implausible_miles": sum_or_zero(F.when(F.col("miles") > views.PLAUSIBLE_MILES, F.col("miles"))),
         "empty_miles": F.sum("empty_miles"),
         "revenue": cents(sum_or_zero("total_amount")),
+        "left_running": F.bool_or("left_running"),
     }
     first_trip = (F.max(F.when(F.col("opens_shift"), F.col(name))).alias(name) for name in (PICKUP, DROPOFF, *ROUTE))
     shifts = materialize(
@@ -82,13 +84,14 @@ def cab_shift_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
 def _numbered_rides(trips: DataFrame) -> DataFrame:
     """``ride`` is a short id that varies from run to run, so ties are settled by ``lot``, which does not."""
     since_changeover = block_start(add_seconds(PICKUP, -FIRST_CHANGEOVER_SECONDS), SHIFT_SECONDS)
-    return trips.where(F.col("trip_duration") <= views.PLAUSIBLE_MINUTES[1]).select(
+    return trips.select(
         *TRIP_KEY,
         F.monotonically_increasing_id().alias("ride"),
         F.xxhash64(*TRIP_KEY).alias("lot"),
         add_seconds(since_changeover, FIRST_CHANGEOVER_SECONDS).alias("period_start"),
         seconds_between(PICKUP, DROPOFF).alias("seconds"),
-        F.when(F.col("trip_distance") <= views.PLAUSIBLE_MILES, F.col("trip_distance")).alias("miles"),
+        (F.col("trip_duration") > views.PLAUSIBLE_MINUTES[1]).alias("left_running"),
+        finite_or_null("trip_distance").alias("miles"),
         finite_or_null("total_amount").alias("total_amount"),
     )
 
@@ -99,15 +102,15 @@ def _link_rides(rides: DataFrame) -> DataFrame:
     loose_ends = views.trip_ends(rides, *PERIOD, "ride", "lot").selectExpr(
         *PERIOD, "ride", "lot", "location_id", "trip_end = 'pickup' AS is_demand", "time AS time_at_location"
     )
-    links = []
+    links, block_seconds = [], seconds_per_block(loose_ends, "time_at_location")
     for reach in STAND_REACH_SECONDS:
-        outcome = materialize(_meet_at_stands(loose_ends, stands.where(F.col("reach") == reach)))
+        outcome = materialize(_meet_at_stands(loose_ends, stands.where(F.col("reach") == reach), block_seconds))
         links.append(outcome.where("link IS NOT NULL").select("ride", "link.*"))
         loose_ends = outcome.where("link IS NULL").drop("link")
     return reduce(DataFrame.unionByName, links)
 
 
-def _meet_at_stands(loose_ends: DataFrame, stands: DataFrame) -> DataFrame:
+def _meet_at_stands(loose_ends: DataFrame, stands: DataFrame, block_seconds: int) -> DataFrame:
     """The pickups, with a ``link`` if they find a cab, and the dropoffs whose cab is still free.
 
     A cab reaches its stand some time after the dropoff, and must leave it some time before the pickup.
@@ -115,7 +118,7 @@ def _meet_at_stands(loose_ends: DataFrame, stands: DataFrame) -> DataFrame:
     at_stand = add_seconds("time_at_location", F.expr("if(is_demand, -seconds, seconds)"))
     events = loose_ends.join(broadcast_if_small(stands), "location_id").withColumn("time", at_stand)
     carry = ["ride", "seconds", "miles"]
-    paired = pair_last_in_first_out(events, ["stand", *PERIOD], ["lot", "ride"], carry, MAX_WAIT_SECONDS)
+    paired = pair_last_in_first_out(events, ["stand", *PERIOD], ["lot", "ride"], carry, MAX_WAIT_SECONDS, block_seconds)
     link = F.struct(
         F.col("partner.ride").alias("previous_ride"),
         (F.col("partner.seconds") + F.col("seconds")).alias("empty_seconds"),
@@ -128,10 +131,11 @@ def _meet_at_stands(loose_ends: DataFrame, stands: DataFrame) -> DataFrame:
 def _stands(rides: DataFrame) -> DataFrame:
     """Per location and ``reach``, the busiest location within that reach, with the seconds and miles to it."""
     is_usual = F.col("seconds") >= views.PLAUSIBLE_MINUTES[0] * MINUTE
+    usual_miles = F.when(is_usual & (F.col("miles") <= views.PLAUSIBLE_MILES), F.col("miles"))
     routes = rides.groupBy(F.least(*ROUTE).alias("one_end"), F.greatest(*ROUTE).alias("other_end")).agg(
         F.count("*").alias("trips"),
         F.ceil(F.avg(F.when(is_usual, F.ceil("seconds")))).alias("seconds"),
-        F.coalesce(F.avg(F.when(is_usual, F.col("miles"))), F.lit(0)).alias("miles"),
+        F.coalesce(F.avg(usual_miles), F.lit(0)).alias("miles"),
     )
     both_ways = "stack(2, one_end, other_end, other_end, one_end) AS (location_id, stand)"
     drives = materialize(routes).selectExpr(both_ways, "seconds", "miles", "trips")

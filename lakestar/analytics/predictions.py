@@ -2,14 +2,17 @@
 
 Both are generalized linear models with one effect per level (a location, an hour, a vendor) and a curve in distance.
 Training trips are first summed into weighted cells of like trips. So the fit, which may take several passes, works on
-a summary whose size depends on the zones and not on the number of trips.
+a summary whose size depends on the zones and not on the number of trips. Every level that occurs gets an effect;
+an unseen one counts as average.
 """
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +24,6 @@ from lakestar.specs import PAYMENT_TYPES, PICKUP, TRIP_KEY
 
 FIRST_SCORED_DAY = date(2025, 11, 1)
 
-# The model has an effect for this many of the commonest levels. Rarer and unseen levels count as average.
-MAX_LEVELS = 2_000
-
 # The ridge penalty, in trips: how much evidence a level needs before its effect is believed.
 DURATION_PENALTY = 10.0
 TIP_PENALTY = 2.0
@@ -88,22 +88,26 @@ def _train_and_score(
     curve = {"log_miles": log_miles, "log_miles_squared": log_miles * log_miles}
     described = labelled.withColumns({**levels, **curve})
     level_names = F.array(*(F.concat_ws("=", F.lit(name), name) for name in levels))
+    is_binary = family == "binomial"
+    # A logistic fit needs cells in which all trips have the same outcome.
+    outcome = (F.col("label") if is_binary else F.lit(0.0)).alias("outcome")
     cells, sums = materialize_and_measure(
         described.where(F.col(PICKUP) < first_scored_day)
-        .groupBy(*levels, magnitude_block("trip_distance", 2).alias("band"))
+        .groupBy(*levels, magnitude_block("trip_distance", 2).alias("band"), outcome)
         .agg(F.count("*").alias("trips"), *(F.avg(name).alias(name) for name in ("label", *curve))),
         trips=F.sum("trips"),
     )
     later = described.where(F.col(PICKUP) >= first_scored_day).withColumn("levels", level_names)
     if not sums["trips"]:
         return later.withColumn("prediction", F.lit(None).cast("double"))
-    return _fit(cells.withColumn("levels", level_names), family, penalty / sums["trips"]).transform(later)
-
-
-def _fit(cells: DataFrame, family: str, penalty: float) -> PipelineModel:
+    cells = cells.withColumn("levels", level_names)
+    level_count = cells.select(F.explode("levels")).distinct().count()
+    ridge = {"weightCol": "trips", "regParam": penalty / sums["trips"]}
+    logistic = LogisticRegression(family="binomial", standardization=False, tol=1e-4, **ridge)
     stages = [
-        CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=MAX_LEVELS),
-        VectorAssembler(inputCols=["log_miles", "log_miles_squared", "indicators"], outputCol="features"),
-        GeneralizedLinearRegression(family=family, weightCol="trips", regParam=penalty),
+        CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=level_count),
+        VectorAssembler(inputCols=[*curve, "indicators"], outputCol="features"),
+        logistic if is_binary else LinearRegression(**ridge),
     ]
-    return Pipeline(stages=stages).fit(cells)
+    scored = Pipeline(stages=stages).fit(cells).transform(later)
+    return scored.withColumn("prediction", vector_to_array(F.col("probability"))[1]) if is_binary else scored

@@ -10,21 +10,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestar.functions.times import HOUR, seconds_between, time_block
+from lakestar.functions.times import HOUR, MINUTE, seconds_between, time_block
 from lakestar.operators.running import running_total
 
+BLOCK_EVENTS = 1_000_000
+
+
+def seconds_per_block(events: DataFrame, time: str, block_events: int = BLOCK_EVENTS) -> int:
+    """The span, from a second to an hour, in which ``block_events`` happen at the pace of the busiest minute."""
+    busiest = events.groupBy(time_block(time, MINUTE)).count().agg(F.max("count")).first()[0] or 1
+    return min(max(MINUTE * block_events // busiest, 1), HOUR)
+
 
 def pair_last_in_first_out(
-    events: DataFrame, group: Sequence[str], tie_break: Sequence[str], carry: Sequence[str], within_seconds: int
+    events: DataFrame,
+    group: Sequence[str],
+    tie_break: Sequence[str],
+    carry: Sequence[str],
+    within_seconds: int,
+    block_seconds: int = HOUR,
 ) -> DataFrame:
     """Add to each event the struct ``partner``: the ``carry`` columns of the event that it is paired with, or null.
 
     Events have a ``time`` and the flag ``is_demand``. A demand takes the latest supply of its group that is still
     free, unless that came more than ``within_seconds`` earlier. Within one instant supplies come first, and then the
-    ``tie_break`` columns decide. Group columns must not be null.
+    ``tie_break`` columns decide. Group columns must not be null. The stock is summed up in blocks of
+    ``block_seconds``, which have no effect on the pairs.
     """
     order, is_demand = ["time", "is_demand", *tie_break], F.col("is_demand")
-    stocked = running_total(events, group, order, time_block("time", HOUR), F.when(is_demand, -1).otherwise(1))
+    stocked = running_total(events, group, order, time_block("time", block_seconds), F.when(is_demand, -1).otherwise(1))
     crossings = Window.partitionBy(F.col("weight_before") - is_demand.cast("int"), *group).orderBy(*order)
     event = F.struct("time", *carry)
     neighbour = F.when(is_demand, F.lag(event).over(crossings)).otherwise(F.lead(event).over(crossings))

@@ -1,6 +1,8 @@
 import pytest
 
 from lakestar.analytics.fleet import MAX_WAIT_SECONDS, assign_shifts, summarize_shifts
+from lakestar.functions.times import time_block
+from lakestar.operators.pairing import pair_last_in_first_out, seconds_per_block
 from lakestar.plans import views
 from lakestar.specs import DROPOFF, PICKUP, TRIP_KEY
 from tests.compare import as_frame, defined_frame
@@ -17,16 +19,33 @@ def test_a_cab_waits_or_drives_empty_but_never_beats_the_usual_time(spark):
     left_running = trip(-DAY, DAY)
     shifts = summarize_shifts(assign_shifts(silver(spark, [*one_cab, too_soon, other_vendor, too_late, left_running])))
     assert values(shifts, "shift_start", "trip_count", "occupied_minutes", "empty_minutes", "idle_minutes") == [
+        (at(-DAY), 1, 24 * 60, 0, 0),
         (at(0), 4, 20, 10, 5),
         (at(19 * 60), 1, 170, 0, 0),
         (at(36 * 60), 1, 5, 0, 0),
         (at(140 * 60), 1, 5, 0, 0),
     ]
-    assert set(values(shifts, "vendor_id", "fleet_size")) == {("1", 3), ("2", 1)}
+    assert set(values(shifts, "vendor_id", "fleet_size")) == {("1", 1), ("1", 3), ("2", 1)}
+    assert values(shifts.where("left_running"), "shift_start") == [at(-DAY)]
+
+
+def test_implausible_miles_are_counted_and_shown(spark):
+    shifts = summarize_shifts(assign_shifts(silver(spark, [ride(0, 1, 2), ride(7, 2, 1, trip_distance=500.0)])))
+    assert values(shifts, "trip_count", "paid_miles", "implausible_miles") == [(2, 502, 500)]
+
+
+def test_a_crowded_hour_is_cut_into_small_blocks_that_give_the_same_pairs(spark):
+    stand, time = "if(id % 2 = 0, 0, id % 7) AS stand", "timestamp_millis(if(id % 2 = 0, id * 100, id * 5000)) AS time"
+    events = spark.range(36_000).selectExpr("id", stand, time, "hash(id) > 0 AS is_demand")
+    seconds = seconds_per_block(events, "time", block_events=100)
+    assert events.groupBy("stand", time_block("time", seconds)).count().where("count > 100").count() == 0
+    narrow, wide = (pair_last_in_first_out(events, ["stand"], ["id"], ["id"], 600, block) for block in (seconds, 3600))
+    pair = ("id", "partner.id AS other")
+    assert values(narrow.selectExpr(*pair), "id", "other") == values(wide.selectExpr(*pair), "id", "other")
 
 
 def test_every_trip_is_in_one_shift_that_could_have_been_driven(spark, odd_city):
-    rides = defined_frame(odd_city, "trips").query("trip_duration <= 180")
+    rides = defined_frame(odd_city, "trips")
     assigned = assign_shifts(views.trips(spark, odd_city))
     trips, shifts = as_frame(assigned).sort_values(PICKUP), as_frame(summarize_shifts(assigned))
     assert len(trips) == len(trips.drop_duplicates(list(TRIP_KEY))) == len(rides) == shifts.trip_count.sum()

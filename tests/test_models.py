@@ -66,6 +66,14 @@ def test_predictions_cope_with_little_training_and_do_not_see_the_outcome(spark,
     assert 0 < one == other < 1
 
 
+def test_a_rare_location_among_five_thousand_has_its_own_effect(spark):
+    usual = [trip(-30 * DAY + hour * 3600, pulocationid=place) for place in range(5_000) for hour in (0, 1)]
+    slow = [trip(-30 * DAY + start, 3_000, pulocationid=-1) for start in range(20)]
+    later = [trip(0, pulocationid=place) for place in (-1, 1)]
+    predicted = predictions.predict_durations(silver(spark, usual + slow + later))
+    assert dict(values(predicted, "pu_location_id", "predicted_minutes")) == pytest.approx({-1: 50, 1: 10}, rel=0.05)
+
+
 def test_the_forecast_beats_last_week_and_the_mean(spark, city):
     trips = defined_frame(city, "trips")
     volumes = trips[(trips[PICKUP] >= "2025-09-01") & (trips[PICKUP] < "2025-11-24")].pu_location_id.value_counts()
@@ -114,6 +122,7 @@ def test_exactly_the_planted_faults_are_flagged_and_named(spark):
     random = Random(0)
     usual = [metered(n, random.uniform(1.9, 2.9), random.uniform(4, 6), tip=random.uniform(0, 3)) for n in range(200)]
     faults = {
+        "not_finite": trip(-7, total_amount=INFINITY),
         "distance": metered(-6, 40.0),
         "pace": metered(-5, 2.0, minutes_per_mile=0.2),
         "fare": metered(-4, 2.0, fare_factor=10),
@@ -127,6 +136,7 @@ def test_exactly_the_planted_faults_are_flagged_and_named(spark):
 
 def test_every_trip_gets_a_finite_score_and_few_are_flagged(spark, odd_city):
     scored = as_frame(trip_anomaly_scores(spark, odd_city))
-    assert len(scored) == len(defined_frame(odd_city, "measurable_trips"))
+    assert len(scored) == len(defined_frame(odd_city, "trips"))
+    assert (scored.main_signal != "not_finite").sum() == len(defined_frame(odd_city, "measurable_trips"))
     assert np.isfinite(scored.anomaly_score).all()
     assert 0 < scored.is_anomaly.mean() < 0.02
