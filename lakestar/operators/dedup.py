@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestar.operators.lookup import splittable_join
+from lakestar.operators.lookup import broadcast_if_small, splittable_join
+from lakestar.sources.scratch import materialize
 
 
 def keep_least(
@@ -30,15 +31,13 @@ def keep_latest(df: DataFrame, key: Sequence[str], version: Sequence[Column | st
 def mark_least(df: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Keep all rows, and set ``flag`` on exactly the one per key that ``keep_least`` would keep.
 
-    Rows first compete within their input partition. Only the winners then meet by key, while the losers stay spread
-    out, so a key with any number of copies never gathers in one task.
+    Only the hashes of all keys are shuffled. The rows of repeated keys are then judged once and stored, so every use
+    of the result sees the same winners, and the other rows pass by without a sort.
     """
-    grouping = times_first(df, key)
-    others = [name for name in df.columns if name not in key]
-    wins_heat = F.row_number().over(Window.partitionBy(*grouping, "_heat").orderBy(*others or key)) == 1
-    heats = df.withColumn("_heat", F.spark_partition_id())
-    final = heats.withColumn("_heat", F.when(~wins_heat, F.col("_heat")))
-    return final.withColumn(flag, F.col("_heat").isNull() & wins_heat).drop("_heat")
+    hashed = df.withColumn("_key_hash", F.xxhash64(*key))
+    repeated = broadcast_if_small(materialize(_repeated_hashes(hashed)))
+    alone, contested = (hashed.join(repeated, "_key_hash", how).drop("_key_hash") for how in ("left_anti", "left_semi"))
+    return alone.withColumn(flag, F.lit(True)).unionByName(materialize(_hold_contests(contested, key, flag)))
 
 
 def possibly_repeated(df: DataFrame, key: Sequence[Column | str]) -> DataFrame:
@@ -47,8 +46,7 @@ def possibly_repeated(df: DataFrame, key: Sequence[Column | str]) -> DataFrame:
     Only 64-bit hashes are counted, so this cheaply narrows the input of an exact, costlier look at the repeats.
     """
     hashed = df.withColumn("_key_hash", F.xxhash64(*key))
-    repeated = hashed.groupBy("_key_hash").count().where("count > 1")
-    return splittable_join(hashed, repeated, ["_key_hash"], "left_semi").drop("_key_hash")
+    return splittable_join(hashed, _repeated_hashes(hashed), ["_key_hash"], "left_semi").drop("_key_hash")
 
 
 def times_first(df: DataFrame, key: Sequence[str]) -> list[str]:
@@ -57,6 +55,23 @@ def times_first(df: DataFrame, key: Sequence[str]) -> list[str]:
     return sorted(key, key=lambda name: types[name] != "timestamp")
 
 
+def _repeated_hashes(hashed: DataFrame) -> DataFrame:
+    return hashed.groupBy("_key_hash").count().where("count > 1").drop("count")
+
+
+def _hold_contests(df: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    """Rows first compete with those from the same input partition, and only the winners then meet by key.
+
+    The losers stay spread out, so a key with any number of copies never gathers in one task.
+    """
+    grouping = times_first(df, key)
+    others = [name for name in df.columns if name not in key]
+    wins_heat = F.row_number().over(Window.partitionBy(*grouping, "_heat").orderBy(*others or key)) == 1
+    heats = df.withColumn("_heat", F.spark_partition_id())
+    final = heats.withColumn("_heat", F.when(~wins_heat, F.col("_heat")))
+    return final.withColumn(flag, F.col("_heat").isNull() & wins_heat).drop("_heat")
+
+
 def _keep_extreme(
     df: DataFrame,
     key: Sequence[str],

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.numbers import cents, finite_or_null, sum_or_zero
-from lakestar.operators.dedup import keep_least, mark_least
+from lakestar.operators.dedup import mark_least
 from lakestar.operators.lookup import broadcast_if_small, look_up
 from lakestar.operators.rules import any_of, breaks, first_broken_rule, is_valid, none_null
 from lakestar.plans import views
@@ -15,19 +15,19 @@ from lakestar.sources.tables import Table
 from lakestar.specs import CHARGES, CORE_MEASURES, ROUTE, TRIP_KEY, TRIPS
 
 
-def rejected_rows(typed: DataFrame) -> DataFrame:
-    """Every row that does not reach silver, unchanged, with the first ``reason`` that applies."""
+def judge_rows(typed: DataFrame) -> DataFrame:
+    """Every row, unchanged, with the first ``reason`` that keeps it from silver, or null."""
     reason = first_broken_rule({"null_key": none_null(TRIP_KEY), "duplicate": "is_least", **TRIPS.rules})
-    judged = mark_least(typed, TRIP_KEY, "is_least").withColumn("reason", reason)
-    return judged.where(F.isnotnull("reason")).drop("is_least")
+    return mark_least(typed, TRIP_KEY, "is_least").withColumn("reason", reason).drop("is_least")
 
 
 def split_into_silver_and_quarantine(typed: DataFrame, silver: Table, quarantine: Table) -> None:
     """Overwrite both tables, so that each row of ``typed`` is in exactly one of them."""
+    judged = judge_rows(typed)
     run_together(
         typed.sparkSession,
-        lambda: quarantine.overwrite(rejected_rows(typed)),
-        lambda: silver.overwrite(finish_trips(keep_least(typed, TRIP_KEY))),
+        lambda: quarantine.overwrite(judged.where("reason IS NOT NULL")),
+        lambda: silver.overwrite(finish_trips(judged.where("reason IS NULL").drop("reason"))),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakestar.operators.dedup import keep_latest, keep_least, mark_least, possibly_repeated
 from tests.compare import assert_same_rows
 from tests.rows import INFINITY, NAN, values
+from tests.writes import frames_written
 
 SCHEMA = "key int, amount double, label string"
 
@@ -32,6 +33,14 @@ def test_the_least_row_survives_however_the_input_is_split(spark, rows, partitio
     assert marked.where("NOT is_least").count() == len(rows) - len(least)
 
 
+def test_the_copies_of_a_hot_key_are_judged_in_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    df = spark.range(30_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) AS key", "-id AS amount")
+    with frames_written() as frames:
+        assert values(mark_least(df, ["key"], "is_least").where("is_least AND key = 0"), "amount") == [-29_997]
+    assert max(values(frames[-1].groupBy(F.spark_partition_id()).count(), "count")) < 4_000
+
+
 def test_a_preference_comes_before_column_order(spark):
     df = spark.createDataFrame([(1, -1.0, "b"), (1, 5.0, "a"), (1, 3.0, "c")], SCHEMA)
     assert values(keep_least(df, ["key"], order_by=[-F.col("amount")]), "amount") == [5.0]

@@ -11,8 +11,10 @@ from lakestar.plans import views
 from lakestar.plans.gold import fact_from_silver, store_dimension
 from lakestar.plans.lake import Lake
 from lakestar.plans.silver import store_silver_trips
+from lakestar.quality.rejects import layer_reconciliation, trip_quarantine
 from lakestar.reports.payments import daily_payment_mix
 from lakestar.reports.revenue import congestion_fee_before_after
+from tests.writes import frames_written
 
 
 @pytest.fixture
@@ -40,6 +42,15 @@ def test_silver_takes_one_shuffle_and_reduces_repeats_before_it(spark, city, pla
     assert "IsNotNull(pulocationid)" in before_shuffle
 
 
+@pytest.mark.parametrize("job", [trip_quarantine, layer_reconciliation])
+def test_audits_shuffle_whole_rows_only_for_repeated_keys(spark, city, plan_of, job):
+    with frames_written() as frames:
+        frames.append(job(spark, city))
+    plans = [plan for plan in map(plan_of, frames) if "raw_trips" in plan]
+    (contest,) = (plan for plan in plans if "hashpartitioning(tpep_pickup_datetime" in plan)
+    assert "LeftSemi" in contest.rsplit("Exchange hashpartitioning", 1)[1]
+
+
 def test_the_fact_is_built_without_a_shuffle(built_lake, plan_of):
     plan = plan_of(fact_from_silver(built_lake))
     assert plan.count("BroadcastHashJoin") == 2
