@@ -17,6 +17,7 @@ from lakestar.plans import (
     refresh,
     repair,
     silver,
+    upkeep,
 )
 from lakestar.quality import (
     deliveries,
@@ -57,6 +58,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         bronze.bronze_schema_evolution,
         incremental.legacy_trips_backfill,
         instants.trip_times_to_utc,
+        refresh.layer_format_refresh,
     ),
     "Keeping tables current": (
         incremental.fact_monthly_load,
@@ -67,6 +69,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         dimensions.dim_location_history,
         dimensions.dim_location_inferred_members,
         repair.fact_location_repair,
+        upkeep.lake_maintenance_cycle,
+        upkeep.trip_file_withdrawal,
     ),
     "Streams": (
         feed.stream_bronze_ingest,

@@ -2,14 +2,18 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from lakestar.catalog import AREAS, JOBS, LIVE_TABLES
 from lakestar.plans import bronze, gold, refresh, silver
 from lakestar.plans.corrections import correct_lake
-from lakestar.plans.incremental import load_trip_file
+from lakestar.plans.incremental import load_trip_file, withdraw_trip_file
 from lakestar.plans.lake import Lake
+from lakestar.plans.repair import apply_releases
+from lakestar.plans.upkeep import withdraw_month
 from lakestar.quality.integrity import require_sound_star
 from lakestar.session import build_session
+from lakestar.sources.deliveries import read_delivery
 from lakestar.sources.exports import export
 from lakestar.sources.files import READ_OPTIONS, read_raw
 from lakestar.streaming.feed import start_feed
@@ -19,6 +23,7 @@ PARTS = {
     "all": (refresh.run_all, ("trips", "locations")),
     "trips": (refresh.run_trips, ("trips",)),
     "locations": (refresh.run_locations, ("locations",)),
+    "from_bronze": (refresh.run_from_bronze, ()),
     "gold": (refresh.run_gold, ()),
     "bronze_trips": (bronze.load_bronze_trips, ("trips",)),
     "bronze_locations": (bronze.load_bronze_locations, ("locations",)),
@@ -44,6 +49,7 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(action=action)
         if on_lake:
             subparser.add_argument("--lake", required=True, help="base folder of the tables")
+            subparser.add_argument("--layer-format", help="keep the tables as plain folders in this format")
         return subparser.add_argument
 
     option = command("refresh", _refresh)
@@ -52,11 +58,20 @@ def _parser() -> ArgumentParser:
     option("--locations", help="zone lookup, as CSV")
     option("--only", choices=PARTS, default="all", help="run one flow or stage")
     option("--run-id", help="name of the run; give it again to resume after a stop")
-    option("--by-date", action="store_true", help="partition silver trips and the fact by trip date")
+    option("--by-date", action="store_true", help="partition the trip tables by trip date")
 
     option = command("load", _load)
     option("--trips", required=True, help="the new trip file; a path that was loaded before is skipped")
     option("--format", choices=READ_OPTIONS, default="parquet", help="format of the trip file")
+    option("--optional", nargs="*", default=[], help="columns that the file's older layout lacks")
+
+    option = command("withdraw", _withdraw)
+    option("--trips", help="the path under which the file was loaded")
+    option("--month", type=date.fromisoformat, help="the file_month of its rows, in place of the path")
+
+    option = command("release", _release)
+    option("--locations", required=True, help="the new edition of the zone lookup, as CSV")
+    option("--date", required=True, type=date.fromisoformat, help="the day from which it holds")
 
     option = command("correct", _correct)
     option("--corrections", required=True, help="corrected trip records, as Parquet")
@@ -66,6 +81,7 @@ def _parser() -> ArgumentParser:
     option("--tables", nargs="*", choices=LIVE_TABLES, default=[], help="tables to keep current")
     option("--interval", help="such as '5 minutes'; without it the stream ends once it has caught up")
 
+    command("fold", _fold)
     command("check", _check)
 
     option = command("export", _export)
@@ -98,13 +114,38 @@ def _refresh(arguments: Namespace) -> None:
 
 
 def _load(arguments: Namespace) -> None:
-    """Merge one more trip file into a fact that is built file by file."""
-    lake = _lake(arguments, by_date=True)
-    load_trip_file(lake, arguments.trips, read_raw(lake.spark, arguments.trips, arguments.format))
+    """Merge one more trip file, or a backfill, into a lake. An empty lake is started by date."""
+    lake = _lake(arguments, by_date=not _lake(arguments).bronze_trips.exists())
+    raw = read_delivery(lake.spark, arguments.trips, arguments.format)
+    load_trip_file(lake, arguments.trips, raw, arguments.optional)
+
+
+def _withdraw(arguments: Namespace) -> None:
+    """Take a trip file back out of a lake."""
+    if bool(arguments.trips) == bool(arguments.month):
+        raise SystemExit("withdrawing needs either --trips or --month")
+    if arguments.month:
+        withdraw_month(_lake(arguments), arguments.month)
+    else:
+        withdraw_trip_file(_lake(arguments), arguments.trips)
+
+
+def _release(arguments: Namespace) -> None:
+    """Merge a new edition of the zone lookup into the dimension, and fill in the fact's missing location keys."""
+    lake = _lake(arguments)
+    apply_releases(lake, [(bronze.read_lookup_csv(lake.spark, arguments.locations), arguments.date)])
+
+
+def _fold(arguments: Namespace) -> None:
+    """Fold the patches of past merges into silver trips and the fact, which makes them faster to read."""
+    lake = _lake(arguments)
+    lake.require_mergeable()
+    lake.silver_trips.fold()
+    lake.fact_trip.fold()
 
 
 def _correct(arguments: Namespace) -> None:
-    """Merge the vendors' corrections into silver trips and the fact of a lake that is partitioned by date."""
+    """Merge the vendors' corrections into silver trips and the fact."""
     lake = _lake(arguments)
     correct_lake(lake, read_raw(lake.spark, arguments.corrections, "parquet"), arguments.corrections)
 
@@ -122,12 +163,12 @@ def _check(arguments: Namespace) -> None:
 
 def _export(arguments: Namespace) -> None:
     """Copy the current rows of a table for other systems to read."""
-    export(_lake(arguments).table(arguments.table).read(), arguments.output, arguments.format, arguments.evolve)
+    export(_lake(arguments).stored_table(arguments.table).read(), arguments.output, arguments.format, arguments.evolve)
 
 
 def _retired(arguments: Namespace) -> None:
     """List the folders of a table that its current version does not use."""
-    for folder in _lake(arguments).table(arguments.table).retired_folders():
+    for folder in _lake(arguments).stored_table(arguments.table).retired_folders():
         print(folder)
 
 
@@ -149,4 +190,4 @@ def _list_jobs(_: Namespace) -> None:
 
 
 def _lake(arguments: Namespace, by_date: bool = False) -> Lake:
-    return Lake(build_session(), arguments.lake, by_date)
+    return Lake(build_session(), arguments.lake, by_date, arguments.layer_format)

@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 DATE = r"\d{4}-\d\d-\d\d"
 TIME_OF_DAY = r"\d\d:\d\d:\d\d(?:\.\d++)?"
 
+# The forms of a time in CSV deliveries, in JSON deliveries, and in any table, exported ones included.
+SPACED_TIME = f"{DATE} {TIME_OF_DAY}"
+LOCAL_TIME = f"{DATE}[ T]{TIME_OF_DAY}"
+ANY_TIME = rf"{LOCAL_TIME}(?:Z|[+-]\d\d:\d\d)?"
+
 CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 # One bit per type that a text can be read as, narrowest first.
 TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
@@ -40,17 +46,17 @@ def parse_int(text: Column) -> Column:
     return parse_double(text).try_cast("int")
 
 
-def parse_timestamp(text: Column, separators: str = " ") -> Column:
-    """A real ``yyyy-MM-dd``, one of the ``separators``, and ``HH:mm:ss`` with an optional fraction."""
-    return F.when(text.rlike(rf"\A *+{DATE}[{separators}]{TIME_OF_DAY} *+\z"), text).try_cast("timestamp")
+def parse_timestamp(text: Column, form: str = SPACED_TIME) -> Column:
+    """A real date and time that is written in the given form; outer spaces are ignored."""
+    return F.when(text.rlike(rf"\A *+{form} *+\z"), text).try_cast("timestamp")
 
 
-def parse_as(text: Column, data_type: str, time_separators: str = " ") -> Column:
+def parse_as(text: Column, data_type: str, time_form: str = SPACED_TIME) -> Column:
     """Read text as ``int``, ``double`` or ``timestamp``. A ``string`` stays exactly as it is."""
     if data_type == "string":
         return text
     if data_type == "timestamp":
-        return parse_timestamp(text, time_separators)
+        return parse_timestamp(text, time_form)
     return {"int": parse_int, "double": parse_double}[data_type](text)
 
 
@@ -84,16 +90,21 @@ def unquote_csv(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def json_members(line: Column) -> Column:
+def json_members(line: Column, verbatim: Collection[str] = ()) -> Column:
     """The top-level ``(key, value)`` pairs of a line in order, or null unless it is exactly one JSON object.
 
-    Repeated keys all stay. A string value is its content, null is null, and any other value is its JSON text.
+    Repeated keys all stay. A string value is its content, null is null, and any other value is JSON text. The parser
+    prints numbers anew, except under the keys ``verbatim``, which match ignoring case.
     """
     # from_json ignores whatever follows the first value. As the first of two array elements, the line is read in full.
-    wrapped = F.concat(F.lit("["), line, F.lit(",null]"))
+    # The second holds the line's own hash, so the line cannot supply it.
+    seal = F.xxhash64(line).cast("string")
+    if verbatim:
+        line = F.regexp_replace(line, rf'("(?i:{"|".join(verbatim)})"\s*+:\s*+)({JSON_NUMBER})', '$1"$2"')
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.array(F.from_json(wrapped, "array<map<string,string>>", strict))
-    return F.map_entries(F.get(F.get(F.filter(parsed, lambda elements: F.size(elements) == 2), 0), 0))
+    return F.map_entries(F.get(F.get(F.filter(parsed, lambda elements: F.get(elements, 1)["seal"] == seal), 0), 0))
 
 
 def json_member_tags(line: Column) -> Column:

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakestar.functions.parsing import ANY_TIME, parse_as
 from lakestar.specs import Field
 
+PARSED_TYPES = ("int", "double", "timestamp")
+
 
 class SchemaError(ValueError):
     """A frame does not have the columns that it must have. ``columns`` names the offenders, lower case and sorted."""
@@ -25,8 +28,8 @@ def enforce_schema(
 ) -> DataFrame:
     """Rename and cast the declared fields, pass ``keep`` through and drop every other column.
 
-    A value that does not fit its type becomes null. A missing column is an error, unless its field is named in
-    ``optional``; then it is null throughout.
+    A value that does not fit its type becomes null, and text is read as in a text delivery. A missing column is an
+    error, unless its field is named in ``optional``; then it is null throughout.
     """
     present = {name.lower(): quoted(name) for name in df.columns}
     missing = [field.source for field in fields if field.source.lower() not in present and field.name not in optional]
@@ -36,7 +39,18 @@ def enforce_schema(
         f"try_cast({present.get(field.source.lower(), 'NULL')} AS {field.type}) AS {quoted(field.name)}"
         for field in fields
     )
-    return df.selectExpr(*typed, *map(quoted, keep))
+    return parse_texts(df, fields).selectExpr(*typed, *map(quoted, keep))
+
+
+def parse_texts(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Give those of the fields that ``df`` holds as text their declared type. Names and other columns stay."""
+    texts = {name.lower(): name for name, data_type in df.dtypes if data_type == "string"}
+    parsed = {
+        name: parse_as(F.col(quoted(name)), field.type, ANY_TIME)
+        for field in fields
+        if field.type in PARSED_TYPES and (name := texts.get(field.source.lower()))
+    }
+    return with_bulky_columns(df, parsed) if parsed else df
 
 
 def conform(df: DataFrame, stored: StructType, evolve: bool = False) -> DataFrame:
@@ -59,6 +73,22 @@ def conform(df: DataFrame, stored: StructType, evolve: bool = False) -> DataFram
     return df.withColumns(nulls).selectExpr(*layout, *map(quoted, added))
 
 
+def with_stored_types(df: DataFrame, stored: StructType) -> DataFrame:
+    """Convert the columns that a stored table has with another type, so that the rows can be appended to it.
+
+    A value that would not survive the conversion fails the write.
+    """
+    types = {column.name.lower(): column.dataType.simpleString() for column in stored}
+    converted = {}
+    for name, offered in df.dtypes:
+        value, wanted = F.col(quoted(name)), types.get(name.lower(), offered)
+        if wanted != offered:
+            survives = value.try_cast(wanted).try_cast(offered).eqNullSafe(value)
+            loss = F.raise_error(f"a value of {name} does not fit the stored type {wanted}")
+            converted[name] = F.when(survives, value.try_cast(wanted)).otherwise(loss)
+    return df.withColumns(converted)
+
+
 def with_bulky_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` for many long expressions, such as a parser for each field of a record.
 

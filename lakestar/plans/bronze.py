@@ -1,12 +1,16 @@
 """Bronze: the deliveries as they came, plus audit columns. A load replaces the rows and may add columns."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestar.operators.audit import add_audit
 from lakestar.plans.lake import Lake
+from lakestar.sources.deliveries import read_delivery
 from lakestar.sources.files import input_path, read_input, read_raw
 from lakestar.sources.staging import stage_as_csv
-from lakestar.specs import LOCATIONS
+from lakestar.specs import LOCATIONS, PICKUP
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -22,14 +26,26 @@ def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def load_bronze_trips(lake: Lake, path: str, run_id: str | None = None, file_format: str = "parquet") -> None:
     """Overwrite the bronze trip table with the files at ``path``."""
-    rows = add_audit(read_raw(lake.spark, path, file_format), path)
-    lake.bronze_trips.overwrite(rows, evolve=True, properties={"run_id": run_id})
+    start_bronze_trips(lake, read_delivery(lake.spark, path, file_format), path, run_id)
+
+
+def start_bronze_trips(lake: Lake, raw: DataFrame, source: str, run_id: str | None = None) -> None:
+    """Overwrite the bronze trip table. The tables built from it take on its ``history_id``, to show that they were."""
+    properties = {"run_id": run_id, "source": source, "files": [source], "history_id": uuid4().hex}
+    lake.bronze_trips.overwrite(to_bronze_trips(lake, raw, source), evolve=True, properties=properties)
+
+
+def to_bronze_trips(lake: Lake, raw: DataFrame, source: str) -> DataFrame:
+    """Raw trips with audit columns, and with the ``trip_date`` that a lake by date files them under."""
+    rows = add_audit(raw, source)
+    pickup_date = F.to_date(F.col(PICKUP).try_cast("timestamp"))
+    return rows.withColumn("trip_date", pickup_date) if lake.bronze_trips.partition_by else rows
 
 
 def load_bronze_locations(lake: Lake, path: str, run_id: str | None = None) -> None:
     """Overwrite the bronze location table with the lookup CSV at ``path``."""
     rows = add_audit(read_lookup_csv(lake.spark, path), path)
-    lake.bronze_locations.overwrite(rows, evolve=True, properties={"run_id": run_id})
+    lake.bronze_locations.overwrite(rows, evolve=True, properties={"run_id": run_id, "source": path})
 
 
 def stage_lookup(spark: SparkSession, data_dir: str) -> str:

@@ -2,12 +2,10 @@
 
 A correction is a whole trip record. The newest one for a trip key replaces the trip, adds it or, if invalid, removes
 it. Corrections first pass into an append-only ledger, which admits only those newer than what it already holds, and
-remembers removals. Each table then catches up with the ledger by rewriting the dates concerned. So order, batching,
+remembers removals. Each table then catches up with the ledger by a patch of the trips concerned. So order, batching,
 replays and stops between the steps make no difference to the outcome.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +17,12 @@ from lakestar.operators.lookup import broadcast_if_small
 from lakestar.operators.rules import breaks, fill_defaults, is_valid, require_not_null
 from lakestar.operators.schema import enforce_schema
 from lakestar.plans import views
-from lakestar.plans.gold import fact_from_silver
+from lakestar.plans.gold import merge_into_trip_tables
 from lakestar.plans.lake import Lake
-from lakestar.plans.merge import replace_keys
-from lakestar.plans.silver import finish_trips, store_silver_trips, with_trip_date
+from lakestar.plans.silver import finish_trips, store_silver_trips, trip_changes, with_trip_date
 from lakestar.sources.files import input_path, read_input
 from lakestar.sources.replay import read_in_batches
-from lakestar.sources.tables import Table
+from lakestar.sources.tables import Backlog, Table
 from lakestar.specs import CORE_MEASURES, PICKUP, TRIP_KEY, TRIPS
 
 # Of several corrections for one trip, the greatest by these columns is the newest.
@@ -50,7 +47,8 @@ def record_corrections(ledger: Table, corrections: DataFrame, source: str) -> No
     """Append the raw corrections that are newer than all that the ledger holds for their trips."""
     offered = newest_corrections(corrections).withColumn("trip_month", month_start(PICKUP))
     if ledger.exists():
-        held = ledger.read(ledger.partitions_of(offered))
+        typed = enforce_schema(corrections, TRIPS.fields)
+        held = ledger.read(ledger.partitions_of(typed.withColumn("trip_month", month_start(PICKUP))))
         same_trip = [offered[name] == held[name] for name in TRIP_KEY]
         offered = offered.join(held, [*same_trip, _version(held) >= _version(offered)], "left_anti")
     ledger.append(add_audit(offered, source))
@@ -61,27 +59,21 @@ def corrected_trips(corrections: DataFrame) -> DataFrame:
     return finish_trips(keep_latest(corrections, TRIP_KEY, VERSION)).drop(*VERSION, "trip_month")
 
 
-def merge_corrections(target: Table, ledger: Table, shape: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Bring a table of trips, partitioned by ``trip_date``, up to date with the ledger.
+def merge_corrections(lake: Lake) -> None:
+    """Bring the lake's silver trips and its fact, as far as it has them, up to date with its ledger."""
 
-    The table must hold the five columns of the trip key. If its other columns are not silver's, ``shape`` derives
-    them from silver rows.
-    """
-    due = ledger.backlog_of(target)
-    if due.partitions:
-        trips = corrected_trips(due.rows)
-        dates = target.partitions_of(with_trip_date(due.rows))
-        replace_keys(target, due.rows.select(*TRIP_KEY), shape(trips) if shape else trips, dates, due.receipt)
+    def changes_of(due: Backlog) -> DataFrame:
+        newest = keep_latest(due.rows, TRIP_KEY, VERSION).drop(*VERSION, "trip_month")
+        return trip_changes(newest, is_new=F.lit(False))
+
+    merge_into_trip_tables(lake, ledger_of(lake), changes_of, may_insert=False)
 
 
 def correct_lake(lake: Lake, corrections: DataFrame, source: str) -> None:
-    """Merge raw corrections into the silver trips of a lake, and rebuild the dates concerned in its fact."""
-    ledger = ledger_of(lake)
-    record_corrections(ledger, corrections, source)
-    merge_corrections(lake.silver_trips, ledger)
-    due = ledger.backlog_of(lake.fact_trip)
-    dates = lake.fact_trip.partitions_of(with_trip_date(due.rows))
-    lake.fact_trip.replace_partitions(fact_from_silver(lake, dates), dates, due.receipt, clustered=True)
+    """Record raw corrections in the lake's ledger, and merge them into its trip tables."""
+    lake.require_mergeable()
+    record_corrections(ledger_of(lake), corrections, source)
+    merge_corrections(lake)
 
 
 def summarize_days(trips: DataFrame) -> DataFrame:
@@ -136,12 +128,10 @@ def list_changes(trips: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def silver_trips_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections, batch by batch, into a stored silver trip table, and return that table."""
-    lake = Lake(spark, by_date=True)
-    ledger, path = ledger_of(lake), input_path(data_dir, "trip_corrections")
+    lake, path = Lake(spark), input_path(data_dir, "trip_corrections")
     store_silver_trips(lake, data_dir)
     for batch in read_in_batches(spark, path, REPLAY_BATCHES):
-        record_corrections(ledger, batch, path)
-        merge_corrections(lake.silver_trips, ledger)
+        correct_lake(lake, batch, path)
     return drop_audit(lake.silver_trips.read())
 
 

@@ -1,6 +1,8 @@
 """Gold: a star of one trip fact and one location dimension, which plays the pickup and the dropoff role."""
 
-from collections.abc import Collection
+from collections.abc import Callable
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,8 +11,11 @@ from lakestar.operators.audit import drop_audit
 from lakestar.operators.dedup import keep_least
 from lakestar.operators.lookup import broadcast_if_small, look_up
 from lakestar.plans.lake import Lake
+from lakestar.plans.merge import KeyedTable
 from lakestar.plans.silver import store_silver_locations, store_silver_trips
 from lakestar.session import run_together
+from lakestar.sources.scratch import TemporarySteps, materialize
+from lakestar.sources.tables import Backlog, Table
 from lakestar.specs import DROPOFF, LOCATIONS, PICKUP, ROUTE, ZONE_TEXTS
 
 ROLES = ("pu", "do")
@@ -34,10 +39,10 @@ def to_dimension(locations: DataFrame) -> DataFrame:
     return keep_least(drop_audit(locations), LOCATIONS.key).select(location_sk(), *LOCATIONS.names)
 
 
-def to_fact(trips: DataFrame, dimension: DataFrame, keep_location_ids: bool = False) -> DataFrame:
+def to_fact(trips: DataFrame, dimension: DataFrame) -> DataFrame:
     """Silver trips as fact rows: each location id gives way to its key in the dimension, null if it has none.
 
-    A fact that is to be merged into needs ``keep_location_ids``, because null keys cannot tell trips apart.
+    The ids move to the end. Merges and repairs need them, because null keys cannot tell trips apart.
     """
     keys = broadcast_if_small(dimension.select("location_id", "location_sk"))
     roles = {f"{role}_location_id": f"{role}_location_sk" for role in ROLES}
@@ -45,7 +50,12 @@ def to_fact(trips: DataFrame, dimension: DataFrame, keep_location_ids: bool = Fa
     columns = [roles.get(name, name) for name in fact.columns]
     for foreign_key, key_name in roles.items():
         fact = look_up(fact, keys, foreign_key, "location_id", {"location_sk": key_name})
-    return fact.select(trip_sk(), *columns, *(ROUTE if keep_location_ids else ()))
+    return fact.select(trip_sk(), *columns, *ROUTE)
+
+
+def read_fact(lake: Lake) -> DataFrame:
+    """The stored fact as reports see it, without the location ids."""
+    return lake.fact_trip.read().drop(*ROUTE)
 
 
 def star_view(fact: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -58,14 +68,14 @@ def star_view(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     return view
 
 
-def clustered_fact(lake: Lake, trips: DataFrame, keep_location_ids: bool = False) -> DataFrame:
+def clustered_fact(lake: Lake, trips: DataFrame) -> DataFrame:
     """Silver trips as rows ready for the lake's fact table. Any shuffle comes before the hashes triple their size."""
-    return to_fact(lake.fact_trip.cluster(trips), lake.dim_location.read(), keep_location_ids)
+    return to_fact(lake.fact_trip.cluster(trips), lake.dim_location.read())
 
 
-def fact_from_silver(lake: Lake, dates: Collection[str] | None = None) -> DataFrame:
+def fact_from_silver(lake: Lake) -> DataFrame:
     """The stored silver trips as rows ready for the fact. Rows that are stored by date need no shuffle to stay so."""
-    trips = lake.silver_trips.read(dates)
+    trips = lake.silver_trips.read()
     return to_fact(trips, lake.dim_location.read()) if lake.silver_trips.partition_by else clustered_fact(lake, trips)
 
 
@@ -75,8 +85,37 @@ def build_dim_location(lake: Lake, run_id: str | None = None) -> None:
 
 
 def build_fact_trip(lake: Lake, run_id: str | None = None) -> None:
-    """Overwrite the fact from the stored silver trips and the stored dimension."""
-    lake.fact_trip.overwrite(fact_from_silver(lake), {"run_id": run_id}, clustered=True)
+    """Overwrite the fact from the stored silver trips and the stored dimension. It is then as far along as they are."""
+    fact = fact_from_silver(lake)
+    progress = {**lake.silver_trips.properties(), "run_id": run_id, "patches": []}
+    lake.fact_trip.overwrite(fact.drop(*ROUTE) if lake.layer_format else fact, progress, clustered=True)
+
+
+def lagging_trip_tables(lake: Lake, log: Table) -> list[KeyedTable]:
+    """Those of the lake's silver trips and fact that exist and have yet to take in some of ``log``."""
+    tables = (lake.silver_trips, lake.fact_trip)
+    return [table for table in tables if table.exists() and log.taken_by(table) < log.manifest().version]
+
+
+def in_form_of(table: KeyedTable, lake: Lake, trips: DataFrame) -> DataFrame:
+    """Silver rows as the lake's silver table or its fact stores them."""
+    return to_fact(trips, lake.dim_location.read()) if table is lake.fact_trip else trips
+
+
+def merge_into_trip_tables(
+    lake: Lake, log: Table, changes_of: Callable[[Backlog], DataFrame], may_insert: bool = True
+) -> None:
+    """Make silver and the fact catch up with a log. Unless a stop has parted them, they share one set of changes."""
+
+    def merge(table: KeyedTable, changes: DataFrame, due: Backlog) -> None:
+        table.merge(in_form_of(table, lake, changes), due.receipt, may_insert)
+
+    lagging = lagging_trip_tables(lake, log)
+    for tables in [list(level) for _, level in groupby(lagging, log.taken_by)]:
+        due = log.backlog_of(tables[0])
+        with TemporarySteps(lake.spark):
+            changes = materialize(changes_of(due)) if may_insert or len(tables) > 1 else changes_of(due)
+            run_together(lake.spark, *(partial(merge, table, changes, due) for table in tables))
 
 
 def store_dimension(lake: Lake, data_dir: str) -> None:
@@ -97,4 +136,4 @@ def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark)
     run_together(spark, lambda: store_silver_trips(lake, data_dir), lambda: store_dimension(lake, data_dir))
     build_fact_trip(lake)
-    return lake.fact_trip.read()
+    return read_fact(lake)

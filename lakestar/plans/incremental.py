@@ -1,66 +1,105 @@
-"""Loading further files into stored tables, with the outcome of a full rebuild.
+"""Loading further files into a lake, and taking files back out, with the outcome of a full rebuild.
 
-All rows of a trip share its date, so a file can only change the dates that it has rows for. Those dates are rebuilt
-from every row received for them. Silver rows alone would not do: they lack the invalid rows that block their twins,
-and their defaults hide the nulls that decide which row is least.
+Bronze is the history of all rows received. Silver rows alone would not do: they lack the invalid rows that block their
+twins, and their defaults hide the nulls that decide which row is least. A new file competes only with the earlier rows
+of its own trips, and a trip that has a correction stays as that has it.
+
+Bronze changes first, and silver and the fact then catch up with it. After a stop, any of these calls finishes that.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestar.operators.audit import AUDIT_COLUMNS, drop_audit
 from lakestar.operators.dedup import keep_least
+from lakestar.operators.lookup import broadcast_if_small
 from lakestar.operators.rules import require_not_null
-from lakestar.operators.schema import enforce_schema
-from lakestar.plans.bronze import audited_input
-from lakestar.plans.gold import clustered_fact, store_dimension
+from lakestar.operators.schema import enforce_schema, names_not_in, parse_texts, with_stored_types
+from lakestar.plans.bronze import load_bronze_trips, start_bronze_trips, to_bronze_trips
+from lakestar.plans.corrections import corrected_trips, ledger_of, merge_corrections
+from lakestar.plans.gold import (
+    build_fact_trip,
+    in_form_of,
+    lagging_trip_tables,
+    merge_into_trip_tables,
+    read_fact,
+    store_dimension,
+)
 from lakestar.plans.lake import Lake
-from lakestar.plans.silver import finish_trips, store_silver_trips, with_trip_date
-from lakestar.sources.files import read_input
+from lakestar.plans.merge import with_earlier_rivals
+from lakestar.plans.silver import build_silver_trips, clean_trips, trip_changes
+from lakestar.sources.files import input_path, read_input
 from lakestar.sources.replay import split_by_date
-from lakestar.sources.tables import Table
+from lakestar.sources.tables import Backlog
 from lakestar.specs import LEGACY_OPTIONAL, TRIP_KEY, TRIPS
 
 
-def load_trip_file(lake: Lake, name: str, raw: DataFrame) -> None:
-    """Merge the raw rows of the file ``name`` into the fact of a lake that is partitioned by date.
+def loaded_files(lake: Lake) -> list[str]:
+    """The names of the files whose rows are in bronze, in order."""
+    return lake.bronze_trips.properties().get("files", [])
+
+
+def load_trip_file(lake: Lake, name: str, raw: DataFrame, optional: Collection[str] = ()) -> None:
+    """Merge the raw rows of the file ``name`` into bronze and silver, and into the fact if there is a dimension.
 
-    The rows join the trip history, and the fact then catches up with it. Both tables list their files, so a file that
-    is offered again, also after a stop between the two steps, is not loaded twice.
+    A name that was loaded before is skipped. ``optional`` names the columns that an older layout may lack; any other
+    missing column fails before a write.
     """
-    history = lake.table("silver/trip_history", partition_by="trip_date")
-    if lake.fact_trip.exists() and not loaded_files(lake.fact_trip):
-        raise ValueError(f"{lake.fact_trip.path} was not built file by file, so the history lacks its trips")
-    if name not in loaded_files(history):
-        history.append(_with_key_and_date(enforce_schema(raw, TRIPS.fields)), {"files": [*loaded_files(history), name]})
-    if name not in loaded_files(lake.fact_trip):
-        due = history.backlog_of(lake.fact_trip)
-        fact = clustered_fact(lake, _to_silver(history.read(due.partitions)))
-        progress = {**due.receipt, "files": loaded_files(history)}
-        lake.fact_trip.replace_partitions(fact, due.partitions, progress, clustered=True)
+    lake.require_mergeable()
+    enforce_schema(raw, TRIPS.fields, optional=optional)
+    bronze = lake.bronze_trips
+    if not bronze.exists():
+        if lake.silver_trips.exists() or lake.fact_trip.exists():
+            raise ValueError(f"{lake.base_folder} lacks the bronze rows that its trips were built from")
+        absent = [field for field in TRIPS.fields if names_not_in([field.source], raw.columns)]
+        nulls = {field.source: F.lit(None).cast(field.type) for field in absent}
+        start_bronze_trips(lake, raw.withColumns(nulls), name)
+    elif name not in loaded_files(lake):
+        rows = with_stored_types(to_bronze_trips(lake, parse_texts(raw, TRIPS.fields), name), bronze.read([]).schema)
+        bronze.append(rows, {"files": [*loaded_files(lake), name]}, evolve=True)
+    catch_up(lake)
 
 
 def load_monthly_files(lake: Lake, raw: DataFrame) -> None:
-    """Load each ``file_month`` of the raw rows that the fact does not have yet, oldest first."""
+    """Load each ``file_month`` of the raw rows that the lake does not have yet, oldest first."""
     for rows, month in split_by_date(raw, "file_month"):
         load_trip_file(lake, month.isoformat(), rows)
 
 
-def loaded_files(table: Table) -> list[str]:
-    """The names of the files that a table has taken in, in order."""
-    return table.properties().get("files", [])
-
-
-def backfill_silver(silver: Table, loaded: DataFrame, backfill: DataFrame, optional: Collection[str] = ()) -> None:
-    """Merge bronze rows of another layout into a silver table that was built from the bronze rows ``loaded``.
+def withdraw_trip_file(lake: Lake, name: str, is_from_file: Column | None = None) -> None:
+    """Take a file's rows out of bronze, and rebuild the dates that they were on in silver and the fact.
 
-    ``optional`` names the columns that the layout may lack. Any other missing column fails before a write.
+    That brings back the trips which they had replaced or blocked. The rows are those loaded as ``name``, or those that
+    meet ``is_from_file``. If there are none, nothing changes. The name can be loaded again afterwards.
     """
-    added = _with_key_and_date(enforce_schema(backfill, TRIPS.fields, AUDIT_COLUMNS, optional))
-    dates = silver.partitions_of(added)
-    rivals = _with_key_and_date(enforce_schema(loaded, TRIPS.fields, AUDIT_COLUMNS)).where(silver.in_partitions(dates))
-    silver.replace_partitions(_to_silver(added.unionByName(rivals)), dates)
+    lake.require_mergeable()
+    catch_up(lake)
+    bronze = lake.bronze_trips
+    if len({table.partition_by for table in (bronze, lake.silver_trips, lake.fact_trip) if table.exists()}) > 1:
+        raise ValueError(f"only some trip tables of {lake.base_folder} are by date; refresh all of them alike")
+    withdrawn = (F.col("_data_source") == name if is_from_file is None else is_from_file).eqNullSafe(True)
+    if dates := bronze.partitions_of(bronze.read().where(withdrawn)):
+        progress = {
+            "files": [other for other in loaded_files(lake) if other != name],
+            "reopened_dates": sorted(dates),
+            "reopened_at": bronze.manifest().version + 1,
+        }
+        bronze.replace_partitions(bronze.read(dates).where(~withdrawn), dates, progress, clustered=True)
+        catch_up(lake)
+
+
+def catch_up(lake: Lake) -> None:
+    """Bring silver and the fact in line with bronze and the corrections. Tables that are in line are not touched."""
+    history_id = lake.bronze_trips.properties().get("history_id")
+    if lake.silver_trips.properties().get("history_id") != history_id:
+        build_silver_trips(lake)
+    if lake.dim_location.exists() and lake.fact_trip.properties().get("history_id") != history_id:
+        build_fact_trip(lake)
+    merge_corrections(lake)
+    _rebuild_reopened_dates(lake)
+    merge_into_trip_tables(lake, lake.bronze_trips, lambda due: _changes_by_files(lake, due))
 
 
 def fact_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,21 +107,45 @@ def fact_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, by_date=True)
     store_dimension(lake, data_dir)
     load_monthly_files(lake, read_input(spark, data_dir, "raw_trips"))
-    return lake.fact_trip.read()
+    return read_fact(lake)
 
 
 def legacy_trips_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the month in the old layout to a stored silver trip table, and return that table."""
-    lake = Lake(spark, by_date=True)
-    store_silver_trips(lake, data_dir)
-    loaded, legacy = (audited_input(spark, data_dir, name) for name in ("raw_trips", "legacy_trips"))
-    backfill_silver(lake.silver_trips, loaded, legacy, optional=LEGACY_OPTIONAL)
+    lake = Lake(spark)
+    load_bronze_trips(lake, input_path(data_dir, "raw_trips"))
+    build_silver_trips(lake)
+    load_trip_file(lake, "legacy_trips", read_input(spark, data_dir, "legacy_trips"), LEGACY_OPTIONAL)
     return drop_audit(lake.silver_trips.read())
 
 
-def _with_key_and_date(typed: DataFrame) -> DataFrame:
-    return with_trip_date(require_not_null(typed, TRIP_KEY))
+def _changes_by_files(lake: Lake, due: Backlog) -> DataFrame:
+    """The trips whose least row is one of the due bronze rows. Of equal rows the earlier stays."""
+
+    def typed(rows: DataFrame) -> DataFrame:
+        return require_not_null(enforce_schema(rows, TRIPS.fields, AUDIT_COLUMNS), TRIP_KEY)
+
+    rivals = with_earlier_rivals(lake.bronze_trips, due, typed, TRIP_KEY)
+    ordered = rivals.select(*TRIPS.names, (~F.col("is_earlier")).alias("is_due"), *AUDIT_COLUMNS)
+    least = keep_least(ordered, TRIP_KEY, measures=[F.bool_and("is_due").alias("is_new")])
+    return trip_changes(_uncorrected(lake, least.where("is_due")), F.col("is_new")).drop("is_due", "is_new")
+
+
+def _rebuild_reopened_dates(lake: Lake) -> None:
+    bronze, ledger = lake.bronze_trips, ledger_of(lake)
+    for table in lagging_trip_tables(lake, bronze):
+        if bronze.taken_by(table) < bronze.properties().get("reopened_at", 0):
+            due = bronze.backlog_of(table)
+            dates = due.partitions.union(bronze.properties()["reopened_dates"])
+            trips = _uncorrected(lake, clean_trips(bronze.read(dates), AUDIT_COLUMNS))
+            if ledger.exists():
+                trips = trips.unionByName(corrected_trips(ledger.read()).where(bronze.in_partitions(dates)))
+            table.replace_partitions(in_form_of(table, lake, table.cluster(trips)), dates, due.receipt, clustered=True)
 
 
-def _to_silver(dated: DataFrame) -> DataFrame:
-    return finish_trips(keep_least(dated.drop("trip_date"), TRIP_KEY))
+def _uncorrected(lake: Lake, trips: DataFrame) -> DataFrame:
+    ledger = ledger_of(lake)
+    if not ledger.exists():
+        return trips
+    corrected = broadcast_if_small(ledger.read().select(*TRIP_KEY))
+    return trips.join(corrected, list(TRIP_KEY), "left_anti").select(*trips.columns)

@@ -1,30 +1,56 @@
 """Where the tables live under a base folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+from lakestar.plans.merge import KeyedTable
+from lakestar.sources.plain import PlainTable
 from lakestar.sources.scratch import scratch_folder
 from lakestar.sources.tables import Table
+from lakestar.specs import TRIP_KEY
 
 
 class Lake:
     """The six bronze, silver and gold tables under ``base_folder``.
 
     Without a base folder the tables go to shared scratch space and last as long as the application. ``by_date``
-    partitions silver trips and the fact by ``trip_date``. That costs a shuffle per write, and lets merges rewrite
-    single dates and readers skip the others.
+    partitions the three trip tables by ``trip_date``. That costs a shuffle per write, and lets loads and readers skip
+    the dates that do not concern them.
+
+    With a ``layer_format``, such as ``orc``, ``parquet`` or ``delta``, every table is an ordinary folder in that
+    format, which other tools can read and write in place. Such a lake can be refreshed, but not merged into.
     """
 
-    def __init__(self, spark: SparkSession, base_folder: str | None = None, by_date: bool = False):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_folder: str | None = None,
+        by_date: bool = False,
+        layer_format: str | None = None,
+    ):
+        self.spark, self.layer_format = spark, layer_format
         self.base_folder = (base_folder or scratch_folder(spark, "lake")).rstrip("/")
         trip_partitions = "trip_date" if by_date else None
-        self.bronze_trips = self.table("bronze/trips")
+        self.bronze_trips = self.table("bronze/trips", trip_partitions)
         self.bronze_locations = self.table("bronze/locations")
-        self.silver_trips = self.table("silver/trips", trip_partitions)
+        self.silver_trips = self.table("silver/trips", trip_partitions, TRIP_KEY)
         self.silver_locations = self.table("silver/locations")
         self.dim_location = self.table("gold/dim_location")
-        self.fact_trip = self.table("gold/fact_trip", trip_partitions)
+        self.fact_trip = self.table("gold/fact_trip", trip_partitions, TRIP_KEY)
+
+    def table(self, name: str, partition_by: str | None = None, key: Sequence[str] = ()) -> Table | PlainTable:
+        """Any table of the lake, by its path below the base folder. One with a ``key`` can be merged into."""
+        path = f"{self.base_folder}/{name}"
+        if self.layer_format:
+            return PlainTable(self.spark, path, self.layer_format, partition_by)
+        return KeyedTable(self.spark, path, key, partition_by) if key else Table(self.spark, path, partition_by)
+
+    def stored_table(self, name: str) -> Table | PlainTable:
+        """A table with whatever partitioning and key it was written."""
+        return self.table(name, key=self.table(name).properties().get("key", ()))
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        """Any table of the lake, by its path below the base folder."""
-        return Table(self.spark, f"{self.base_folder}/{name}", partition_by)
+    def require_mergeable(self) -> None:
+        """Refuse a lake of plain tables, which could not record what has been merged."""
+        if self.layer_format:
+            raise ValueError(f"a lake of plain {self.layer_format} tables can only be refreshed")

@@ -1,32 +1,112 @@
-"""Changing single rows of a partitioned table."""
+"""Changing single rows of a table, at the cost of the change and not of the table.
 
-from collections.abc import Collection
+A batch appends its rows with new keys, and writes replacements and removal markers to a patch beside the table. Reads
+lay the patches over the stored rows with an anti join, until a separate step folds them in.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection, Sequence
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lakestar.operators.dedup import keep_latest
+from lakestar.operators.lookup import broadcast_if_small
+from lakestar.operators.schema import conform
+from lakestar.sources.filesystem import Folder
+from lakestar.sources.tables import COMPRESSION, Backlog, Properties, Table
+
+# The values of the column ``change``. Only a key that the table has never had may be inserted; any may be replaced.
+INSERT, REPLACE, REMOVE = "insert", "replace", "remove"
+
+# So many patches are folded in without being asked, which bounds what a stream adds to the cost of a read.
+MOST_PATCHES = 32
+
+
+class KeyedTable(Table):
+    """A table with one row per ``key``. No key column is null, and the key determines the partition."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition_by: str | None = None):
+        super().__init__(spark, path, partition_by)
+        self.key = list(key)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, patches included."""
+        stored = super().read(partitions)
+        if not self._patch_names():
+            return stored
+        patches = self._patches() if partitions is None else self._patches().where(self.in_partitions(partitions))
+        unchanged = stored.join(broadcast_if_small(patches.select(*self.key)), self.key, "left_anti")
+        replaced = keep_latest(patches, self.key, ["patch"]).where(F.col("change") != REMOVE)
+        return replaced.select(*stored.columns).unionByName(unchanged)
+
+    def merge(self, changes: DataFrame, properties: Properties = None, may_insert: bool = True) -> None:
+        """In one step, apply rows that each have another key and name their ``change``.
+
+        If they ``may_insert``, they are read twice. A table that does not exist yet starts with them.
+        """
+        if not self.exists():
+            self.overwrite(changes.where(F.col("change") != REMOVE).drop("change"), properties)
+            return
+        earlier, name = self._patch_names(), uuid4().hex
+        patch = changes.where(F.col("change") != INSERT) if may_insert else changes
+        numbered = conform(patch.withColumn("patch", F.lit(len(earlier))), self._patch_schema())
+        numbered.write.parquet(f"{self.path}/patches/{name}", compression=COMPRESSION)
+        progress = {**(properties or {}), "patches": [*earlier, name], "key": self.key}
+        if may_insert:
+            self.append(changes.where(F.col("change") == INSERT).drop("change"), progress)
+        else:
+            self.record(progress)
+        if len(earlier) + 1 >= MOST_PATCHES:
+            self.fold()
+
+    def fold(self) -> None:
+        """Rewrite the partitions that have patches, so that reads are plain scans again."""
+        if self._patch_names():
+            partitions = self.partitions_of(self._patches())
+            super().replace_partitions(self.read(partitions), partitions, {"patches": []})
+
+    def replace_partitions(
+        self, df: DataFrame, partitions: Collection[str], properties: Properties = None, clustered: bool = False
+    ) -> None:
+        """Swap whole partitions. Patches are folded in first, as they would else be laid over the new rows."""
+        self.fold()
+        super().replace_partitions(df, partitions, properties, clustered)
+
+    def retired_folders(self) -> list[str]:
+        """Also the patches that are folded in or were never published."""
+        unused = set(Folder(self.spark, f"{self.path}/patches").names("*")) - set(self._patch_names())
+        return [*super().retired_folders(), *(f"{self.path}/patches/{name}" for name in sorted(unused))]
+
+    def _patch_names(self) -> list[str]:
+        return self.properties().get("patches", [])
+
+    def _patch_schema(self) -> StructType:
+        return StructType.fromJson(self.manifest().schema).add("change", "string").add("patch", "integer")
+
+    def _patches(self) -> DataFrame:
+        folders = (f"{self.path}/patches/{name}" for name in self._patch_names())
+        return self.spark.read.schema(self._patch_schema()).parquet(*folders)
+
 
-from lakestar.operators.lookup import fits_broadcast
-from lakestar.sources.tables import Properties, Table
+def label_changes(rows: DataFrame, stays: Column, is_new: Column) -> DataFrame:
+    """Add the ``change`` that each row makes. A row with a new key that does not stay makes none and is left out."""
+    change = F.when(stays & is_new, INSERT).when(stays, REPLACE).when(~is_new, REMOVE)
+    return rows.withColumn("change", change).where("change IS NOT NULL")
 
 
-def replace_keys(
-    target: Table, keys: DataFrame, rows: DataFrame, partitions: Collection[str], properties: Properties = None
-) -> None:
-    """In one step, remove the stored rows that match any of the ``keys`` in all their columns, and add ``rows``.
+def with_earlier_rivals(
+    log: Table, due: Backlog, prepare: Callable[[DataFrame], DataFrame], key: Sequence[str]
+) -> DataFrame:
+    """The due rows of a log, and flagged as ``is_earlier`` its other rows that share a key with them.
 
-    ``rows`` has at most one row per key. Only ``partitions``, which must cover the keys, are read and rewritten. If
-    the keys are few enough to broadcast, the stored rows are not shuffled: they come off disk grouped by partition and
-    go back that way.
+    ``prepare`` gives stored rows their key. Only keys in partitions that had rows before are looked up. These are few
+    if most rows arrive on time, and then the history is scanned without being shuffled.
     """
-    if not target.exists():
-        target.overwrite(rows, properties)
-        return
-    stored = target.read(partitions)
-    additions = rows.select(*stored.columns)
-    if fits_broadcast(keys):
-        # Going by their size alone, Spark would leave it to one task to write a file for every partition.
-        spread = additions.repartition(target.spark.sparkContext.defaultParallelism, target.partition_by)
-        merged = stored.join(F.broadcast(keys), keys.columns, "left_anti").unionByName(spread)
-    else:
-        merged = target.cluster(stored.join(keys.distinct(), keys.columns, "left_anti").unionByName(additions))
-    target.replace_partitions(merged, partitions, properties, clustered=True)
+    fresh = prepare(due.rows).withColumn("is_earlier", F.lit(False))
+    if not due.earlier_partitions:
+        return fresh
+    late_keys = prepare(due.rows.where(log.in_partitions(due.earlier_partitions))).select(*key)
+    rivals = prepare(due.earlier_rows()).join(broadcast_if_small(late_keys), list(key), "left_semi")
+    return fresh.unionByName(rivals.withColumn("is_earlier", F.lit(True)))

@@ -2,7 +2,7 @@
 
 A failed stage raises, leaves its table as it was and keeps later stages from starting. Each table records the
 ``run_id`` that wrote it. To resume a stopped run, start it again with the same id: finished stages are skipped.
-Without an id every stage runs.
+Without an id every stage runs. An id that was used for other input paths is refused.
 """
 
 from functools import reduce
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.numbers import cents, finite_or_null, sum_or_zero
-from lakestar.plans.bronze import load_bronze_locations, load_bronze_trips, stage_lookup
-from lakestar.plans.gold import build_dim_location, build_fact_trip, star_view
+from lakestar.plans.bronze import audited_input, load_bronze_locations, load_bronze_trips, stage_lookup
+from lakestar.plans.gold import build_dim_location, build_fact_trip, read_fact, star_view
 from lakestar.plans.lake import Lake
 from lakestar.plans.silver import build_silver_locations, build_silver_trips, store_silver, with_trip_date
 from lakestar.session import run_together
+from lakestar.sources.exports import export
 from lakestar.sources.files import input_path
 from lakestar.sources.tables import Table
 from lakestar.specs import ZONE_TEXTS
@@ -25,7 +26,7 @@ TABLE_NAMES = ("bronze_trips", "bronze_locations", "silver_trips", "silver_locat
 
 def run_trips(lake: Lake, trips_path: str, run_id: str | None = None, file_format: str = "parquet") -> None:
     """Take the trip files through bronze to silver."""
-    if _is_due(lake.bronze_trips, run_id):
+    if _is_due(lake.bronze_trips, run_id, trips_path):
         load_bronze_trips(lake, trips_path, run_id, file_format)
     if _is_due(lake.silver_trips, run_id):
         build_silver_trips(lake, run_id)
@@ -33,7 +34,7 @@ def run_trips(lake: Lake, trips_path: str, run_id: str | None = None, file_forma
 
 def run_locations(lake: Lake, lookup_path: str, run_id: str | None = None) -> None:
     """Take the lookup CSV through bronze to silver."""
-    if _is_due(lake.bronze_locations, run_id):
+    if _is_due(lake.bronze_locations, run_id, lookup_path):
         load_bronze_locations(lake, lookup_path, run_id)
     if _is_due(lake.silver_locations, run_id):
         build_silver_locations(lake, run_id)
@@ -59,6 +60,13 @@ def run_all(
     run_gold(lake, run_id)
 
 
+def run_from_bronze(lake: Lake, run_id: str | None = None) -> None:
+    """Rebuild silver and gold from the bronze tables as they are, whoever wrote them."""
+    run_together(lake.spark, lambda: build_silver_trips(lake, run_id), lambda: build_silver_locations(lake, run_id))
+    build_dim_location(lake, run_id)
+    build_fact_trip(lake, run_id)
+
+
 def trip_flow_report(lake: Lake) -> DataFrame:
     """Per pickup date in bronze: its rows there, and its trips, minutes and tips in silver."""
     bronze = with_trip_date(lake.bronze_trips.read()).select("trip_date", F.lit(False).alias("in_silver"))
@@ -121,8 +129,22 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all six tables from the raw trips and the lookup CSV, and return the fact."""
     lake = Lake(spark)
     run_all(lake, input_path(data_dir, "raw_trips"), stage_lookup(spark, data_dir))
-    return lake.fact_trip.read()
+    return read_fact(lake)
+
+
+def layer_format_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over two bronze tables in plain ORC, build silver and gold in that format, and return the fact."""
+    lake = Lake(spark, layer_format="orc")
+    for name, table in (("raw_trips", lake.bronze_trips), ("raw_zones", lake.bronze_locations)):
+        export(audited_input(spark, data_dir, name), table.path, lake.layer_format)
+    run_from_bronze(lake)
+    return spark.read.load(lake.fact_trip.path, lake.layer_format)
 
 
-def _is_due(table: Table, run_id: str | None) -> bool:
-    return run_id is None or table.properties().get("run_id") != run_id
+def _is_due(table: Table, run_id: str | None, source: str | None = None) -> bool:
+    recorded = table.properties()
+    if run_id is None or recorded.get("run_id") != run_id:
+        return True
+    if recorded.get("source") != source:
+        raise ValueError(f"the run {run_id!r} has loaded {recorded.get('source')}; give another id to load {source}")
+    return False

@@ -1,5 +1,8 @@
 """Catching the fact up with zones that entered the lookup only after their trips were loaded."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,45 +10,54 @@ from lakestar.operators.lookup import broadcast_if_small, look_up
 from lakestar.operators.rules import any_of
 from lakestar.plans import views
 from lakestar.plans.dimensions import merge_release
-from lakestar.plans.gold import ROLES, to_fact
+from lakestar.plans.gold import ROLES, read_fact, to_fact
 from lakestar.plans.lake import Lake
+from lakestar.plans.merge import REPLACE, KeyedTable
 from lakestar.sources.files import read_input
 from lakestar.sources.replay import split_by_date
-from lakestar.sources.tables import Table
-from lakestar.specs import ROUTE
+from lakestar.sources.scratch import TemporarySteps, materialize_and_measure
+from lakestar.specs import LOCATIONS
+
 
+def apply_releases(lake: Lake, releases: Iterable[tuple[DataFrame, date]]) -> None:
+    """Merge dated raw editions of the lookup into the lake's dimension, and repair its fact if there is one.
 
-def repair_location_keys(fact: Table, dimension: DataFrame) -> None:
+    A member has the texts of the latest release that holds it. One that no release holds stays as it is.
+    """
+    lake.require_mergeable()
+    released, dimension = lake.table("gold/dim_location_current"), lake.dim_location
+    for release in releases:
+        merge_release(released, *release)
+    members = released.read().select("location_sk", *LOCATIONS.names)
+    if dimension.exists():
+        members = members.unionByName(dimension.read().join(members, "location_id", "left_anti"))
+    dimension.overwrite(members, dimension.properties())
+    if lake.fact_trip.exists():
+        repair_location_keys(lake.fact_trip, dimension.read())
+
+
+def repair_location_keys(fact: KeyedTable, dimension: DataFrame) -> None:
     """Fill in those null location keys of a stored fact that the dimension can now resolve.
 
-    The fact must be partitioned by date and keep its location ids. A scan of the ids and keys finds the dates with
-    something to repair, and only those are rewritten. A key that is already there never changes.
+    Only the rows that gain a key are written. A key that is already there never changes.
     """
     members = broadcast_if_small(dimension.select("location_id", "location_sk"))
-
-    def with_found_keys(rows: DataFrame) -> DataFrame:
-        for role in ROLES:
-            rows = look_up(rows, members, f"{role}_location_id", "location_id", {"location_sk": f"{role}_found"})
-        return rows
-
-    is_repairable = any_of(f"{role}_location_sk IS NULL AND {role}_found IS NOT NULL" for role in ROLES)
-    dates = fact.partitions_of(with_found_keys(fact.read()).where(is_repairable))
-    if dates:
-        stored = fact.read(dates)
-        keys = {f"{role}_location_sk": F.coalesce(f"{role}_location_sk", f"{role}_found") for role in ROLES}
-        repaired = with_found_keys(stored).withColumns(keys).select(*stored.columns)
-        fact.replace_partitions(repaired, dates, clustered=True)
+    rows = stored = fact.read().where(any_of(f"{role}_location_sk IS NULL" for role in ROLES))
+    for role in ROLES:
+        rows = look_up(rows, members, f"{role}_location_id", "location_id", {"location_sk": f"{role}_found"})
+    repairable = rows.where(any_of(f"{role}_location_sk IS NULL AND {role}_found IS NOT NULL" for role in ROLES))
+    keys = {f"{role}_location_sk": F.coalesce(f"{role}_location_sk", f"{role}_found") for role in ROLES}
+    with TemporarySteps(fact.spark):
+        repaired, found = materialize_and_measure(repairable.withColumns(keys), rows=F.count("*"))
+        if found["rows"]:
+            fact.merge(repaired.select(*stored.columns, F.lit(REPLACE).alias("change")), may_insert=False)
 
 
 def fact_location_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact on the first release of the lookup, repair it after the later ones, and return it."""
-    lake = Lake(spark, by_date=True)
-    dimension, fact = lake.table("gold/dim_location_current"), lake.fact_trip
-    first_release, *later_releases = split_by_date(read_input(spark, data_dir, "zone_releases"), "release_date")
-    merge_release(dimension, *first_release)
-    trips = fact.cluster(views.trips(spark, data_dir))
-    fact.overwrite(to_fact(trips, dimension.read(), keep_location_ids=True), clustered=True)
-    for release in later_releases:
-        merge_release(dimension, *release)
-    repair_location_keys(fact, dimension.read())
-    return fact.read().drop(*ROUTE)
+    lake = Lake(spark)
+    releases = split_by_date(read_input(spark, data_dir, "zone_releases"), "release_date")
+    apply_releases(lake, releases[:1])
+    lake.fact_trip.overwrite(to_fact(views.trips(spark, data_dir), lake.dim_location.read()))
+    apply_releases(lake, releases[1:])
+    return read_fact(lake)

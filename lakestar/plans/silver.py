@@ -6,16 +6,17 @@ invalid, it then takes the trip that it cancels out of the table.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.times import minutes_between
 from lakestar.operators.audit import AUDIT_COLUMNS
 from lakestar.operators.dedup import keep_least
-from lakestar.operators.rules import apply_rules
+from lakestar.operators.rules import apply_rules, fill_defaults, is_valid
 from lakestar.operators.schema import enforce_schema
 from lakestar.plans.bronze import audited_input, load_bronze_locations, load_bronze_trips, stage_lookup
 from lakestar.plans.lake import Lake
+from lakestar.plans.merge import label_changes
 from lakestar.session import run_together
 from lakestar.sources.files import input_path
 from lakestar.specs import DROPOFF, LOCATIONS, PICKUP, TRIP_KEY, TRIPS, ZONE_TEXTS, TableSpec
@@ -30,8 +31,12 @@ def with_trip_date(trips: DataFrame) -> DataFrame:
 
 def finish_trips(survivors: DataFrame) -> DataFrame:
     """Give typed rows that are already unique per trip their silver form. Further columns are carried along."""
-    trips = with_trip_date(apply_rules(survivors, TRIPS)).withColumn("trip_duration", minutes_between(PICKUP, DROPOFF))
-    return trips.select(*LEADING_COLUMNS, *(name for name in survivors.columns if name not in LEADING_COLUMNS))
+    return _with_derived_columns(apply_rules(survivors, TRIPS))
+
+
+def trip_changes(survivors: DataFrame, is_new: Column) -> DataFrame:
+    """Typed rows that now decide their trips, as changes to a silver table. An invalid one removes its trip."""
+    return _with_derived_columns(fill_defaults(label_changes(survivors, is_valid(TRIPS), is_new), TRIPS.defaults))
 
 
 def clean_trips(raw: DataFrame, keep: Sequence[str] = (), optional: Collection[str] = ()) -> DataFrame:
@@ -55,8 +60,9 @@ def clean_locations(
 
 def build_silver_trips(lake: Lake, run_id: str | None = None) -> None:
     """Overwrite the silver trip table from the stored bronze one."""
-    trips = clean_trips(lake.bronze_trips.read(), keep=AUDIT_COLUMNS)
-    lake.silver_trips.overwrite(trips, properties={"run_id": run_id})
+    bronze = lake.bronze_trips
+    progress = {"run_id": run_id, "history_id": bronze.properties().get("history_id"), **bronze.receipt()}
+    lake.silver_trips.overwrite(clean_trips(bronze.read(), keep=AUDIT_COLUMNS), properties=progress)
 
 
 def build_silver_locations(lake: Lake, run_id: str | None = None) -> None:
@@ -94,3 +100,8 @@ def silver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     load_bronze_locations(lake, stage_lookup(spark, data_dir))
     build_silver_locations(lake)
     return lake.silver_locations.read()
+
+
+def _with_derived_columns(trips: DataFrame) -> DataFrame:
+    derived = with_trip_date(trips).withColumn("trip_duration", minutes_between(PICKUP, DROPOFF))
+    return derived.select(*LEADING_COLUMNS, *(name for name in trips.columns if name not in LEADING_COLUMNS))

@@ -27,7 +27,7 @@ PLAUSIBLE_MILES = 100
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip rows as they were delivered."""
     bronze = Lake(spark, data_dir).bronze_trips
-    return drop_audit(bronze.read()) if bronze.exists() else read_input(spark, data_dir, "raw_trips")
+    return drop_audit(bronze.read()).drop("trip_date") if bronze.exists() else read_input(spark, data_dir, "raw_trips")
 
 
 def raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:

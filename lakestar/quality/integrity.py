@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.numbers import sum_or_zero
 from lakestar.functions.times import minutes_between
+from lakestar.operators.dedup import keep_least
 from lakestar.operators.lookup import broadcast_if_small, look_up
 from lakestar.operators.rules import all_of, any_of, breaks, none_null
-from lakestar.plans.gold import ROLES
+from lakestar.plans.gold import ROLES, to_fact
 from lakestar.plans.lake import Lake
 from lakestar.plans.refresh import run_gold
 from lakestar.plans.silver import store_silver
-from lakestar.specs import CHARGES, DROPOFF, LOCATIONS, PICKUP, ROUTE, TRIPS
+from lakestar.specs import CHARGES, DROPOFF, LOCATIONS, PICKUP, TRIPS
 
 # Findings that a sound star can have too, because the vendors use ids that the lookup lacks.
 WARNINGS = ("trips_without_zone",)
@@ -25,7 +26,8 @@ class IntegrityError(RuntimeError):
 
 def check_star(fact: DataFrame, dimension: DataFrame, silver: DataFrame) -> DataFrame:
     """One row per check with its ``severity`` and its number of ``violations``."""
-    findings = _check_dimension(dimension).union(_check_fact(fact, dimension)).union(_compare_dates(fact, silver))
+    expected = to_fact(silver, keep_least(dimension, LOCATIONS.key))
+    findings = _check_dimension(dimension).union(_check_fact(fact, dimension)).union(_compare_dates(fact, expected))
     severity = F.when(F.col("check_name").isin(*WARNINGS), "warning").otherwise("error")
     return findings.select("check_name", severity.alias("severity"), "violations")
 
@@ -75,12 +77,13 @@ def _check_fact(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     return _findings(fact, {name: F.count_if(defect) for name, defect in defects.items()})
 
 
-def _compare_dates(fact: DataFrame, silver: DataFrame) -> DataFrame:
-    """Compare the two tables without joining them: per date, their rows and the sums of their hashes must cancel."""
-    fingerprint = F.xxhash64(*(name for name in TRIPS.names if name not in ROUTE)).cast("decimal(28)")
+def _compare_dates(fact: DataFrame, expected: DataFrame) -> DataFrame:
+    """Compare the fact with what silver gives, without a join: per date, their rows and their hashes must cancel."""
+    # The hash skips nulls, so it is also told where they are.
+    fingerprint = F.xxhash64(*fact.columns, *map(F.isnull, fact.columns)).cast("decimal(28)")
     credits, debits = (
         rows.select("trip_date", F.lit(sign).alias("rows"), (sign * fingerprint).alias("fingerprint"))
-        for rows, sign in ((fact, 1), (silver, -1))
+        for rows, sign in ((fact, 1), (expected, -1))
     )
     differs = (F.sum("rows") != 0) | (F.sum("fingerprint") != 0)
     dates = credits.union(debits).groupBy("trip_date").agg(differs.cast("int").alias("differs"))

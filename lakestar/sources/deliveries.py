@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.functions.parsing import fold_case, has_text, json_members, parse_as
+from lakestar.functions.parsing import LOCAL_TIME, SPACED_TIME, fold_case, has_text, json_members, parse_as
 from lakestar.operators.schema import enforce_schema, with_bulky_columns
 from lakestar.session import pin_utc
 from lakestar.sources.files import check_format, read_raw
@@ -21,6 +21,13 @@ def read_trips(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     return readers[file_format](spark, path).select(*TRIPS.names)
 
 
+def read_delivery(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """A delivery as bronze keeps it. Values that came as text stay text, as one bad value would mislead inference."""
+    if file_format == "json":
+        return _json_texts(spark, path)
+    return read_raw(spark, path, file_format, **({"inferSchema": "false"} if file_format == "csv" else {}))
+
+
 def read_parquet_trips(spark: SparkSession, path: str) -> DataFrame:
     """One typed row per stored row; columns match by name."""
     return enforce_schema(read_raw(spark, path, "parquet"), TRIPS.fields)
@@ -30,7 +37,7 @@ def read_csv_trips(spark: SparkSession, path: str) -> DataFrame:
     """One typed row per record, with its ``file_name``. Missing and empty fields are null; surplus ones are dropped."""
     texts = read_raw(spark, path, "csv", CSV_TEXT_SCHEMA)
     fields = texts.select(delivered_file_name(texts).alias("file_name"), *TRIPS.source_names)
-    return _with_types(fields, time_separators=" ")
+    return _with_types(fields, SPACED_TIME)
 
 
 def read_json_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -39,11 +46,14 @@ def read_json_trips(spark: SparkSession, path: str) -> DataFrame:
     Keys match ignoring case, and of several matching keys the last counts; Spark's JSON reader can do neither. A line
     that is not one complete object gives nulls, and keeps its text in ``corrupt_line``.
     """
+    return _with_types(_json_texts(spark, path), LOCAL_TIME)
+
+
+def _json_texts(spark: SparkSession, path: str) -> DataFrame:
     pin_utc(spark)
     lines = spark.read.text(path).where(has_text(F.col("value")))
-    parsed = lines.select(
-        delivered_file_name(lines).alias("file_name"), "value", F.reverse(json_members(F.col("value"))).alias("members")
-    )
+    members = json_members(F.col("value"), verbatim=[field.source for field in TRIPS.fields if field.type == "string"])
+    parsed = lines.select(delivered_file_name(lines).alias("file_name"), "value", F.reverse(members).alias("members"))
     # Separate projections make Spark parse a line and fold its keys once, and not once per column.
     keyed = parsed.select(
         "file_name",
@@ -52,11 +62,10 @@ def read_json_trips(spark: SparkSession, path: str) -> DataFrame:
         F.col("members.value").alias("texts"),
     )
     texts = {name: F.expr(f"get(texts, int(array_position(keys, '{name}')) - 1)") for name in TRIPS.source_names}
-    fields = with_bulky_columns(keyed, texts).select("file_name", *texts, "corrupt_line")
-    return _with_types(fields, time_separators=" T")
+    return with_bulky_columns(keyed, texts).select("file_name", *texts, "corrupt_line")
 
 
-def _with_types(texts: DataFrame, time_separators: str) -> DataFrame:
+def _with_types(texts: DataFrame, time_form: str) -> DataFrame:
     """Give the text columns, which have the source's names, their declared names and types."""
-    typed = {field.name: parse_as(F.col(field.name), field.type, time_separators) for field in TRIPS.fields}
+    typed = {field.name: parse_as(F.col(field.name), field.type, time_form) for field in TRIPS.fields}
     return with_bulky_columns(texts.withColumnsRenamed(dict(zip(TRIPS.source_names, TRIPS.names))), typed)

@@ -18,10 +18,14 @@ class Folder:
         """The names of the entries that match a glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, without fetching the others from the JVM."""
-        entries = self._matches(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._fs.exists(self._child(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken."""
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"another writer has already created {self._child(new_name).toString()}")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -33,14 +37,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all. An existing file is an error."""
-        draft, final = self._child(f"draft-{uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+        draft = f"draft-{uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(f"another writer has already created {final.toString()}")
+        self.rename(draft, name)
 
     def make_temporary_child(self, prefix: str) -> str:
         """Create a subfolder with a new random name, to be removed when the application ends; returns the name."""

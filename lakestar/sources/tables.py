@@ -11,7 +11,7 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -27,6 +27,9 @@ from lakestar.sources.filesystem import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The one partition of a table without a partition column.
+WHOLE_TABLE = "all"
+
 # Makes the fact, with its hashed keys, about 40 percent smaller than the default codec does.
 COMPRESSION = "zstd"
 
@@ -47,6 +50,8 @@ class Manifest:
 class Backlog(NamedTuple):
     """The ``rows`` of an append-only table that another table has yet to take in, and the ``partitions`` they are in.
 
+    ``earlier_rows`` are those of the same partitions that it has taken in already.
+
     The consumer publishes ``receipt`` as properties of the very write that holds the outcome. Every appended row
     therefore takes effect exactly once, wherever a job is stopped. Overwriting the consumer without a receipt makes
     all rows due again.
@@ -55,6 +60,8 @@ class Backlog(NamedTuple):
     rows: DataFrame
     partitions: set[str]
     receipt: dict[str, int]
+    earlier_rows: Callable[[], DataFrame]
+    earlier_partitions: set[str]
 
 
 class Table:
@@ -68,6 +75,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = partition_by
+        self._last_seen = Manifest()
 
     @property
     def partition_by(self) -> str | None:
@@ -75,9 +83,16 @@ class Table:
         return self._partition_by or self.manifest().partition_by
 
     def manifest(self) -> Manifest:
-        """The latest published version."""
-        latest = self._manifests.last_name("*.json")
-        return Manifest(**json.loads(self._manifests.read_text(latest))) if latest else Manifest()
+        """The latest published version. It is found by probing ever further ahead, and read only if it is new."""
+        latest, step = self._last_seen.version, 1
+        while step:
+            if self._manifests.has(_manifest_name(latest + step)):
+                latest, step = latest + step, 2 * step
+            else:
+                step //= 2
+        if latest > self._last_seen.version:
+            self._last_seen = Manifest(**json.loads(self._manifests.read_text(_manifest_name(latest))))
+        return self._last_seen
 
     def exists(self) -> bool:
         """Whether any write has completed. Files left by a failed write do not count."""
@@ -93,16 +108,31 @@ class Table:
         wanted = [folder for folder in manifest.folders if partitions is None or _partition_of(folder) in partitions]
         return self._scan(manifest, wanted)
 
+    def receipt(self) -> dict[str, int]:
+        """The properties of a consumer that has taken in all of this table."""
+        return {self._receipt_name: self.manifest().version}
+
+    def taken_by(self, consumer: "Table") -> int:
+        """The version of this table up to which ``consumer`` has published a receipt."""
+        return consumer.properties().get(self._receipt_name, 0)
+
     def backlog_of(self, consumer: "Table") -> Backlog:
         """What has been appended to this table since ``consumer`` last published a receipt."""
-        manifest, taken = self.manifest(), consumer.properties().get("log_version", 0)
+        manifest, taken = self.manifest(), self.taken_by(consumer)
         due = [folder for folder in manifest.folders if _version_of(folder) > taken]
-        return Backlog(self._scan(manifest, due), set(map(_partition_of, due)), {"log_version": manifest.version})
+        partitions = set(map(_partition_of, due))
+        earlier = [old for old in manifest.folders if _version_of(old) <= taken and _partition_of(old) in partitions]
+        return Backlog(
+            rows=self._scan(manifest, due),
+            partitions=partitions,
+            receipt={self._receipt_name: manifest.version},
+            earlier_rows=lambda: self._scan(manifest, earlier),
+            earlier_partitions=set(map(_partition_of, earlier)),
+        )
 
     def partitions_of(self, df: DataFrame) -> set[str]:
         """The partitions that the rows of ``df`` belong to. Their number is bounded by the calendar."""
-        partition_name = self._partition_name()
-        return {name for (name,) in df.select(self.partition_by).distinct().select(partition_name).collect()}
+        return {name for (name,) in df.select(self._partition_name()).distinct().collect()}
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
         """The condition that a row of any frame with the partition column belongs to one of the partitions."""
@@ -122,9 +152,14 @@ class Table:
         """Replace all rows. Stored columns that ``df`` lacks become null; new ones are refused unless ``evolve``."""
         self._write(df, replace(self.manifest(), folders=[], properties={}), properties, evolve, clustered)
 
-    def append(self, df: DataFrame, properties: Properties = None) -> None:
-        """Add rows, leaving the stored ones as they are."""
-        self._write(df, self.manifest(), properties)
+    def append(self, df: DataFrame, properties: Properties = None, evolve: bool = False) -> None:
+        """Add rows, leaving the stored ones as they are. With ``evolve`` they may bring columns, but not retype any."""
+        self._write(df, self.manifest(), properties, evolve)
+
+    def record(self, properties: Mapping[str, Any]) -> None:
+        """Publish properties without any rows."""
+        current = self.manifest()
+        self._publish(replace(current, version=current.version + 1, properties={**current.properties, **properties}))
 
     def replace_partitions(
         self, df: DataFrame, partitions: Collection[str], properties: Properties = None, clustered: bool = False
@@ -147,9 +182,13 @@ class Table:
     def _manifests(self) -> Folder:
         return Folder(self.spark, f"{self.path}/manifests")
 
+    @property
+    def _receipt_name(self) -> str:
+        return f"{self.path.rsplit('/', 1)[-1]}_version"
+
     def _partition_name(self) -> Column:
         if not self.partition_by:
-            raise ValueError(f"{self.path} is not partitioned")
+            return F.lit(WHOLE_TABLE)
         return F.expr(f"coalesce(cast({quoted(self.partition_by)} AS string), '{NULL_PARTITION}')")
 
     def _scan(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
@@ -187,7 +226,11 @@ class Table:
         return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/data/{write}").names("*=*")]
 
     def _publish(self, manifest: Manifest) -> None:
-        self._manifests.publish_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+        self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _version_of(folder: str) -> int:
@@ -195,6 +238,4 @@ def _version_of(folder: str) -> int:
 
 
 def _partition_of(folder: str) -> str:
-    if "/" not in folder:
-        raise ValueError("the table is not partitioned")
-    return folder.rsplit("=", 1)[1]
+    return folder.rsplit("=", 1)[1] if "/" in folder else WHOLE_TABLE

@@ -1,8 +1,8 @@
 """The live trip feed: landed exactly once in bronze, from where any number of tables are kept current.
 
 Messages can be redelivered or arrive days late, and all must count, which rules out a watermark. Without one, Spark's
-state store would grow for ever. So the state lives in date-partitioned tables instead, and a batch reads and rewrites
-only the dates that it concerns.
+state store would grow for ever. So the state lives in date-partitioned tables instead, and a batch reads only the
+dates that it concerns.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +16,7 @@ from lakestar.operators.schema import enforce_schema
 from lakestar.plans.lake import Lake
 from lakestar.plans.silver import with_trip_date
 from lakestar.sources.files import input_path
+from lakestar.sources.scratch import TemporarySteps
 from lakestar.sources.tables import Table
 from lakestar.specs import TRIPS
 from lakestar.streaming.runner import RAW_TRIP_SCHEMA, read_inbox, replay, start_stream
@@ -30,10 +31,11 @@ class LiveTable:
     name: str
     partition_by: str
     update: Callable[[Table, Table], None]
+    key: Sequence[str] = ()
 
     def of(self, lake: Lake) -> Table:
         """This table in a given lake."""
-        return lake.table(self.name, self.partition_by)
+        return lake.table(self.name, self.partition_by, self.key)
 
 
 def messages_of(lake: Lake) -> Table:
@@ -63,12 +65,14 @@ def land_messages(messages: Table, batch: DataFrame, source: str) -> None:
 
 def start_feed(lake: Lake, inbox: str, tables: Sequence[LiveTable] = (), interval: str | None = None) -> StreamingQuery:
     """Start landing the feed files that arrive in ``inbox``, updating ``tables`` after every batch."""
-    messages = messages_of(lake)
+    lake.require_mergeable()
+    messages, targets = messages_of(lake), [table.of(lake) for table in tables]
 
     def on_batch(batch: DataFrame) -> None:
         land_messages(messages, batch, inbox)
-        for table in tables:
-            table.update(messages, table.of(lake))
+        for table, target in zip(tables, targets):
+            with TemporarySteps(lake.spark):
+                table.update(messages, target)
 
     return start_stream(lake, "trip_feed", read_inbox(lake.spark, inbox, FEED_SCHEMA), on_batch, interval)
 

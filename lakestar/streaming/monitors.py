@@ -1,6 +1,7 @@
 """Summaries kept current from the feed. New messages are folded into the stored rows; old ones are not read again."""
 
 from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from lakestar.functions.times import HOUR, MINUTE, add_seconds, hour_start, seco
 from lakestar.operators.rules import breaks, is_valid
 from lakestar.operators.temporal import number_runs
 from lakestar.plans import views
-from lakestar.sources.tables import Backlog, Table
+from lakestar.sources.scratch import materialize_and_measure
+from lakestar.sources.tables import NULL_PARTITION, Backlog, Table
 from lakestar.specs import DROPOFF, PICKUP, TRIPS
 from lakestar.streaming.feed import LiveTable, replay_feed, typed_messages
 
@@ -53,9 +55,13 @@ def update_vendor_health(messages: Table, health: Table) -> None:
 
 
 def update_busy_periods(messages: Table, periods: Table) -> None:
-    """Extend, join or open periods with the new valid pickups. Periods are stored under the date on which they end."""
+    """Extend, join or open periods with the new valid pickups.
+
+    Periods are stored under the date on which they end. The table records how many days the longest spans, which
+    bounds the dates that a pickup can concern.
+    """
     backlog = messages.backlog_of(periods)
-    dates = set(backlog.partitions)
+    dates, longest_days = set(backlog.partitions), periods.properties().get("longest_days", 0)
     # Pickups within one block of the gap's length always share a period.
     pieces = (
         typed_messages(backlog.rows)
@@ -65,7 +71,10 @@ def update_busy_periods(messages: Table, periods: Table) -> None:
         .drop("block")
     )
     if periods.exists():
-        dates |= periods.partitions_of(_within_reach(periods.read(), dates))
+        days = [date.fromisoformat(name) for name in dates - {NULL_PARTITION}]
+        nearby = {day.toordinal() + offset for day in days for offset in range(-1, longest_days + 2)}
+        end_dates = {date.fromordinal(day).isoformat() for day in nearby if 1 <= day <= date.max.toordinal()}
+        dates |= periods.partitions_of(_within_reach(periods.read(end_dates), dates))
         pieces = pieces.unionByName(periods.read(dates).drop("end_date"))
     merged = (
         number_runs(pieces, ["pu_location_id"], "first_pickup", "last_pickup", BUSY_GAP_SECONDS)
@@ -73,7 +82,9 @@ def update_busy_periods(messages: Table, periods: Table) -> None:
         .agg(*_period_measures("first_pickup", "last_pickup", F.col("pickups"), F.col("vendors")))
     )
     dated = merged.drop("run").withColumn("end_date", F.to_date("last_pickup"))
-    periods.replace_partitions(dated, dates, backlog.receipt)
+    dated, longest = materialize_and_measure(dated, days=F.max(F.datediff("last_pickup", "first_pickup")))
+    progress = {**backlog.receipt, "longest_days": max(longest_days, longest["days"] or 0)}
+    periods.replace_partitions(dated, dates, progress)
 
 
 LIVE_DEMAND_WINDOWS = LiveTable("gold/demand_windows", "window_date", update_demand_windows)

@@ -6,26 +6,25 @@ neither the bronze table nor a watermark, and its state grows with the calendar
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakestar.functions.times import MINUTE
+from lakestar.functions.times import MINUTE, seconds_between
 from lakestar.operators.rules import require_not_null
 from lakestar.operators.temporal import block_spans, gaps_between
 from lakestar.plans.lake import Lake
-from lakestar.plans.merge import replace_keys
+from lakestar.plans.merge import REPLACE, KeyedTable
 from lakestar.sources.files import input_path
-from lakestar.sources.tables import Table
 from lakestar.streaming.feed import FEED_SCHEMA, typed_messages
 from lakestar.streaming.runner import read_inbox, replay, start_stream
 
 OUTAGE_SECONDS = 30 * MINUTE
 
 
-def heartbeats_of(lake: Lake) -> Table:
+def heartbeats_of(lake: Lake) -> KeyedTable:
     """The lake's table of the first and last receipt per vendor and block of time."""
-    return lake.table("gold/feed_heartbeats", partition_by="received_date")
+    return lake.table("gold/feed_heartbeats", partition_by="received_date", key=("vendor_id", "block"))
 
 
 def start_heartbeats(lake: Lake, inbox: str, interval: str | None = None) -> StreamingQuery:
@@ -35,19 +34,24 @@ def start_heartbeats(lake: Lake, inbox: str, interval: str | None = None) -> Str
     spans = block_spans(messages, ["vendor_id"], "received_at", OUTAGE_SECONDS)
 
     def on_batch(changed: DataFrame) -> None:
-        changed.persist()
-        try:
-            replace_keys(heartbeats, changed.select("vendor_id", "block"), changed, heartbeats.partitions_of(changed))
-        finally:
-            changed.unpersist()
+        heartbeats.merge(changed.withColumn("change", F.lit(REPLACE)), may_insert=False)
 
     dated = spans.withColumn("received_date", F.to_date("first"))
     return start_stream(lake, "feed_heartbeats", dated, on_batch, interval)
 
 
 def feed_outages(lake: Lake) -> DataFrame:
-    """The stretches between two messages of a vendor that are longer than ``OUTAGE_SECONDS``, as known so far."""
-    return gaps_between(heartbeats_of(lake).read(), ["vendor_id"], OUTAGE_SECONDS)
+    """The silences of a vendor that are longer than ``OUTAGE_SECONDS``, as known so far.
+
+    One that still lasts ``is_open``, and is measured up to the latest message of any vendor.
+    """
+    spans = heartbeats_of(lake).read()
+    closed = gaps_between(spans, ["vendor_id"], OUTAGE_SECONDS).withColumn("is_open", F.lit(False))
+    last_heard = spans.groupBy("vendor_id").agg(F.max("last").alias("gap_start"))
+    silences = last_heard.withColumn("gap_end", F.max("gap_start").over(Window.partitionBy()))
+    seconds = seconds_between("gap_start", "gap_end")
+    lasting = silences.where(seconds > OUTAGE_SECONDS)
+    return closed.unionByName(lasting.withColumns({"gap_minutes": seconds / MINUTE, "is_open": F.lit(True)}))
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

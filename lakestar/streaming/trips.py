@@ -1,6 +1,6 @@
 """Trip-level tables kept current from streams: silver, matched refunds and the fact."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,35 +8,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakestar.functions.times import DAY, seconds_between
 from lakestar.operators.dedup import keep_least
-from lakestar.operators.lookup import broadcast_if_small, splittable_join
+from lakestar.operators.lookup import splittable_join
 from lakestar.operators.rules import require_not_null
 from lakestar.operators.temporal import asof_join
 from lakestar.plans import views
-from lakestar.plans.corrections import ledger_of, merge_corrections, record_corrections
-from lakestar.plans.gold import clustered_fact, to_dimension, to_fact
+from lakestar.plans.corrections import correct_lake
+from lakestar.plans.gold import read_fact, to_dimension, to_fact
 from lakestar.plans.lake import Lake
-from lakestar.plans.merge import replace_keys
-from lakestar.plans.silver import finish_trips, with_trip_date
+from lakestar.plans.merge import KeyedTable, label_changes, with_earlier_rivals
+from lakestar.plans.silver import trip_changes, with_trip_date
 from lakestar.sources.files import input_path
+from lakestar.sources.scratch import materialize
 from lakestar.sources.tables import Table
-from lakestar.specs import ROUTE, TRIP_KEY, TRIPS
+from lakestar.specs import TRIP_KEY, TRIPS
 from lakestar.streaming.feed import LiveTable, replay_feed, typed_messages
 from lakestar.streaming.runner import RAW_TRIP_SCHEMA, read_inbox, replay, start_stream
 
 CORRECTION_SCHEMA = f"correction_id bigint, issued_at timestamp_ntz, {RAW_TRIP_SCHEMA}"
 
 
-def update_silver_trips(messages: Table, silver: Table) -> None:
+def update_silver_trips(messages: Table, silver: KeyedTable) -> None:
     """Apply the batch rules anew to the trips with new messages, so that a reversal also removes a stored trip."""
     due = messages.backlog_of(silver)
-    keys = typed_messages(due.rows).select(*TRIP_KEY).distinct()
-    same_dates = typed_messages(messages.read(due.partitions))
-    rivals = splittable_join(same_dates, broadcast_if_small(keys), TRIP_KEY, "left_semi").select(*TRIPS.names)
-    survivors = keep_least(rivals, TRIP_KEY, measures=[F.count("*").alias("message_count")])
-    replace_keys(silver, keys, finish_trips(survivors), due.partitions, due.receipt)
+    rivals = with_earlier_rivals(messages, due, typed_messages, TRIP_KEY).select(*TRIPS.names, "is_earlier")
+    measures = [F.count("*").alias("message_count"), F.bool_or("is_earlier").alias("is_known")]
+    changes = trip_changes(keep_least(rivals, TRIP_KEY, measures=measures), is_new=~F.col("is_known"))
+    silver.merge(materialize(changes.drop("is_earlier", "is_known")), due.receipt)
 
 
-def match_refunds(typed: DataFrame, within_seconds: int = DAY) -> DataFrame:
+def match_refunds(typed: DataFrame, within_seconds: int = DAY, keep: Sequence[str] = ()) -> DataFrame:
     """One row per message with a negative total, with the latest earlier charge of that amount for the same trip."""
     bill = [*TRIP_KEY, "amount"]
     amounts = with_trip_date(typed).withColumn("amount", F.abs("total_amount"))
@@ -53,32 +53,35 @@ def match_refunds(typed: DataFrame, within_seconds: int = DAY) -> DataFrame:
         F.col("match.message_id").alias("charge_id"),
         seconds_between("match.received_at", "received_at").alias("delay_seconds"),
         "trip_date",
+        *keep,
     )
 
 
-def update_refunds(messages: Table, refunds: Table) -> None:
-    """Match anew on the dates with new messages. A refund has its charge's trip date, whichever arrives first."""
+def update_refunds(messages: Table, refunds: KeyedTable) -> None:
+    """Match anew the bills with a new message. A refund has its charge's trip date, whichever arrives first."""
+
+    def with_amount(rows: DataFrame) -> DataFrame:
+        return typed_messages(rows).withColumn("amount", F.abs("total_amount"))
+
     due = messages.backlog_of(refunds)
-    matched = match_refunds(typed_messages(messages.read(due.partitions)))
-    refunds.replace_partitions(matched, due.partitions, due.receipt)
+    rivals = with_earlier_rivals(messages, due, with_amount, [*TRIP_KEY, "amount"])
+    bills = materialize(rivals.select(*TRIP_KEY, "total_amount", "message_id", "received_at", "is_earlier"))
+    changes = label_changes(match_refunds(bills, keep=["is_earlier"]), stays=F.lit(True), is_new=~F.col("is_earlier"))
+    refunds.merge(materialize(changes.drop("is_earlier")), due.receipt)
 
 
-LIVE_SILVER_TRIPS = LiveTable("silver/live_trips", "trip_date", update_silver_trips)
-LIVE_REFUNDS = LiveTable("gold/refunds", "trip_date", update_refunds)
+LIVE_SILVER_TRIPS = LiveTable("silver/live_trips", "trip_date", update_silver_trips, TRIP_KEY)
+LIVE_REFUNDS = LiveTable("gold/refunds", "trip_date", update_refunds, ("refund_id",))
 
 
 def start_fact_corrections(lake: Lake, inbox: str, interval: str | None = None) -> StreamingQuery:
-    """Start merging the correction files that arrive in ``inbox`` into the fact.
+    """Start merging the correction files that arrive in ``inbox`` into the fact, and into silver if it is there.
 
-    The fact must be partitioned by date and keep its location ids. The dimension is read again for every batch, so a
-    new release takes effect without a restart.
+    The dimension is read again for every batch, so a new release takes effect without a restart.
     """
-    ledger = ledger_of(lake)
 
     def on_batch(batch: DataFrame) -> None:
-        record_corrections(ledger, batch, inbox)
-        shape = partial(to_fact, dimension=lake.dim_location.read(), keep_location_ids=True)
-        merge_corrections(lake.fact_trip, ledger, shape)
+        correct_lake(lake, batch, inbox)
 
     return start_stream(lake, "fact_corrections", read_inbox(lake.spark, inbox, CORRECTION_SCHEMA), on_batch, interval)
 
@@ -95,8 +98,8 @@ def stream_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the corrections into a stored fact, and return it."""
-    lake = Lake(spark, by_date=True)
+    lake = Lake(spark)
     lake.dim_location.overwrite(to_dimension(views.zones(spark, data_dir)))
-    lake.fact_trip.overwrite(clustered_fact(lake, views.trips(spark, data_dir), keep_location_ids=True), clustered=True)
-    replay(spark, input_path(data_dir, "trip_corrections"), partial(start_fact_corrections, lake))
-    return lake.fact_trip.read().drop(*ROUTE)
+    lake.fact_trip.overwrite(to_fact(views.trips(spark, data_dir), lake.dim_location.read()))
+    replay(spark, input_path(data_dir, "trip_corrections"), lambda inbox: start_fact_corrections(lake, inbox))
+    return read_fact(lake)

@@ -2,7 +2,7 @@ import pytest
 
 from lakestar.catalog import JOBS
 from lakestar.cli import main
-from tests.rows import DAY, LOOKUP_CSV, correction, message, reversal, trip, values, write_rows
+from tests.rows import DAY, LOOKUP_CSV, at, correction, message, reversal, trip, values, write_rows
 
 
 @pytest.fixture
@@ -20,10 +20,12 @@ def test_a_lake_is_built_corrected_checked_queried_and_exported(spark, lake, loo
     main(["check", *on_lake])
     main(["run", "borough_flow_matrix", "--data", lake.base_folder, "--output", str(tmp_path / "flows")])
     main(["export", "gold/fact_trip", *on_lake, "--output", str(tmp_path / "fact"), "--format", "orc"])
+    main(["fold", *on_lake])
     main(["retired", "gold/fact_trip", *on_lake])
     assert values(spark.read.parquet(str(tmp_path / "flows")), "do_borough", "revenue") == [("South", 33.5)]
     assert values(spark.read.orc(str(tmp_path / "fact")), "total_amount") == [13.5, 20.0]
-    assert [line[-10:] for line in capsys.readouterr().out.splitlines()] == ["2025-11-05", "2025-11-06"]
+    *dates, patch = capsys.readouterr().out.splitlines()
+    assert [folder[-10:] for folder in dates] == ["2025-11-05", "2025-11-06"] and "/patches/" in patch
 
 
 def test_a_fact_is_loaded_file_by_file_after_single_stages(lake, lookup, tmp_path):
@@ -33,6 +35,19 @@ def test_a_fact_is_loaded_file_by_file_after_single_stages(lake, lookup, tmp_pat
     for start in (0, 1, 0):
         main(["load", *on_lake, "--trips", write_rows(tmp_path / f"{start}.parquet", [trip(start)])])
     assert lake.fact_trip.read().count() == 2
+    main(["withdraw", *on_lake, "--trips", str(tmp_path / "0.parquet")])
+    assert values(lake.fact_trip.read(), "tpep_pickup_datetime") == [at(1)]
+
+
+def test_a_csv_file_and_a_release_join_a_lake_built_from_parquet(lake, lookup, tmp_path):
+    on_lake = ["--lake", lake.base_folder]
+    main(["refresh", *on_lake, "--trips", write_rows(tmp_path / "trips.parquet", [trip(0)]), "--locations", lookup])
+    rows = [trip(1, passenger_count="2.0", pulocationid=7), trip(2, passenger_count="two")]
+    (tmp_path / "late.csv").write_text("\n".join(",".join(map(str, row)) for row in (rows[0], *map(dict.values, rows))))
+    (tmp_path / "release.csv").write_text(f"{LOOKUP_CSV}7,North,Dock,Core Area\n")
+    main(["load", *on_lake, "--trips", str(tmp_path / "late.csv"), "--format", "csv"])
+    main(["release", *on_lake, "--locations", str(tmp_path / "release.csv"), "--date", "2025-12-01"])
+    assert values(lake.fact_trip.read().where("pu_location_sk IS NOT NULL"), "passenger_count") == [None, 1, 2]
 
 
 def test_the_feed_is_followed_until_it_has_caught_up(lake, tmp_path):

@@ -61,7 +61,15 @@ def test_csv_lines_split_as_the_standard_library_splits_them(spark):
 
 def test_only_one_complete_json_object_has_members(spark):
     lines = ['{"a": 1, "a": "x", "b": null}', "{}", '{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', "[{}]", "null"]
-    assert applied(spark, parsing.json_members, lines) == [[("a", "1"), ("a", "x"), ("b", None)], [], *[None] * 5]
+    lines += ['{"a": 7},null] junk', '{"a": 7},{"seal": "1"}] junk']
+    assert applied(spark, parsing.json_members, lines) == [[("a", "1"), ("a", "x"), ("b", None)], [], *[None] * 7]
+
+
+def test_numbers_under_verbatim_keys_keep_their_spelling(spark):
+    spellings = ["2.50", "1e2", "12345678.0", "-0"]
+    lines = [f'{{"ID" : {value}, "b": "\\"id\\": 1"}}' for value in (*spellings, "01", "1.")]
+    members = applied(spark, lambda line: parsing.json_members(line, verbatim=["id"]), lines)
+    assert members == [*([("ID", value), ("b", '"id": 1')] for value in spellings), None, None]
 
 
 def test_a_surrogate_key_writes_times_without_trailing_zeros(spark):

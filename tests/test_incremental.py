@@ -4,18 +4,29 @@ from datetime import date
 
 import pytest
 
-from lakestar.operators.audit import AUDIT_COLUMNS, add_audit, drop_audit
+from lakestar.operators.audit import add_audit, drop_audit
 from lakestar.operators.schema import SchemaError
-from lakestar.plans.corrections import ledger_of, merge_corrections, record_corrections, refresh_summary, summarize_days
+from lakestar.plans.corrections import (
+    correct_lake,
+    ledger_of,
+    merge_corrections,
+    record_corrections,
+    refresh_summary,
+    summarize_days,
+)
 from lakestar.plans.dimensions import merge_release, zone_versions
 from lakestar.plans.gold import to_dimension, to_fact
-from lakestar.plans.incremental import backfill_silver, load_trip_file, loaded_files
-from lakestar.plans.repair import repair_location_keys
-from lakestar.plans.silver import clean_locations, clean_trips
+from lakestar.plans.incremental import load_trip_file, loaded_files, withdraw_trip_file
+from lakestar.plans.refresh import run_all
+from lakestar.plans.repair import apply_releases, repair_location_keys
+from lakestar.plans.silver import clean_locations
+from lakestar.quality.integrity import require_sound_star
 from lakestar.specs import LEGACY_OPTIONAL
+from lakestar.streaming.trips import start_fact_corrections
 from tests.compare import assert_same_rows
 from tests.faults import stopped_before_publishing
-from tests.rows import DAY, correction, frame, reversal, silver, trip, values, zone
+from tests.rows import DAY, LOOKUP_CSV, correction, frame, reversal, silver, trip, values, write_rows, zone
+from tests.writes import rows_written
 
 QUIET_TRIP, QUIET_DATE = trip(-3 * DAY), "2025-11-02"
 
@@ -25,7 +36,7 @@ def dimension_of(spark, *ids):
 
 
 def quiet_files(table):
-    files = table.read([QUIET_DATE]).inputFiles()
+    files = [path for path in table.read([QUIET_DATE]).inputFiles() if "/patches/" not in path]
     assert files
     return files
 
@@ -42,25 +53,79 @@ def test_files_load_once_and_end_where_a_rebuild_would(spark, dated_lake):
     for name, rows in (("first", first), ("second", second), ("second", second)):
         load_trip_file(dated_lake, name, frame(spark, rows))
     assert_same_rows(fact.read(), to_fact(silver(spark, first + second), dated_lake.dim_location.read()))
-    assert (loaded_files(fact), fact.manifest().version, quiet_files(fact)) == (["first", "second"], 2, untouched)
+    assert loaded_files(dated_lake) == ["first", "second"]
+    assert (fact.manifest().version, quiet_files(fact)) == (2, untouched)
 
 
 def test_a_file_is_not_loaded_into_a_fact_without_history(spark, dated_lake):
     dated_lake.fact_trip.overwrite(to_fact(silver(spark, [trip()]), dimension_of(spark, 1)))
-    with pytest.raises(ValueError, match="file by file"):
+    with pytest.raises(ValueError, match="lacks the bronze rows"):
         load_trip_file(dated_lake, "late", frame(spark, [trip(1)]))
 
 
-def test_a_backfill_competes_with_stored_rows_and_can_be_repeated(spark, dated_lake):
-    table, current = dated_lake.silver_trips, [QUIET_TRIP, trip(0, cbd_congestion_fee=0.75), reversal(trip(1))]
+def test_a_backfill_competes_with_stored_rows_and_can_be_repeated(spark, lake):
+    current = [QUIET_TRIP, trip(0, cbd_congestion_fee=0.75), reversal(trip(1))]
     old = [trip(start, cbd_congestion_fee=None) for start in (0, 1, -365 * DAY)]
-    loaded, legacy = add_audit(frame(spark, current), "new"), add_audit(frame(spark, old).drop(*LEGACY_OPTIONAL), "old")
-    table.overwrite(clean_trips(loaded, AUDIT_COLUMNS))
+    legacy = frame(spark, old).drop(*LEGACY_OPTIONAL)
+    load_trip_file(lake, "current", frame(spark, current))
     with pytest.raises(SchemaError, match="airport_fee"):
-        backfill_silver(table, loaded, legacy.drop("airport_fee"), LEGACY_OPTIONAL)
-    for _ in range(2):
-        backfill_silver(table, loaded, legacy, LEGACY_OPTIONAL)
-    assert_same_rows(drop_audit(table.read()), silver(spark, current + old))
+        load_trip_file(lake, "old", legacy.drop("airport_fee"), LEGACY_OPTIONAL)
+    for name in ("old", "old under another name"):
+        load_trip_file(lake, name, legacy, LEGACY_OPTIONAL)
+    assert_same_rows(drop_audit(lake.silver_trips.read()), silver(spark, current + old))
+
+
+def test_a_batch_with_a_row_on_every_date_writes_only_those_rows(spark, dated_lake):
+    days = [day * DAY for day in range(10)]
+    dated_lake.dim_location.overwrite(dimension_of(spark, 1, 2))
+    load_trip_file(dated_lake, "first", frame(spark, [trip(day + start) for day in days for start in range(50)]))
+    late = [row for day in days for row in (trip(day + 99), trip(day, fare_amount=1.0), trip(day + 1))]
+    load_trip_file(dated_lake, "late", frame(spark, late))
+    correct_lake(dated_lake, frame(spark, [correction(day, 1, reversal(trip(day + 2))) for day in days]), "inbox")
+    for table in (dated_lake.silver_trips, dated_lake.fact_trip):
+        assert (rows_written(table), table.read().count()) == (500 + 20 + 10, 500)
+
+
+def test_a_withdrawal_brings_back_what_the_file_had_replaced_or_blocked(spark, dated_lake):
+    fact = dated_lake.fact_trip
+    dated_lake.dim_location.overwrite(dimension_of(spark, 1, 2))
+    good = [QUIET_TRIP, trip(0), trip(1), trip(2)]
+    load_trip_file(dated_lake, "good", frame(spark, good))
+    load_trip_file(dated_lake, "faulty", frame(spark, [trip(0, fare_amount=1.0), reversal(trip(1)), trip(DAY)]))
+    correct_lake(dated_lake, frame(spark, [correction(1, 1, trip(2, total_amount=20.0))]), "inbox")
+    untouched = quiet_files(fact)
+    with stopped_before_publishing(fact):
+        withdraw_trip_file(dated_lake, "faulty")
+    assert values(fact.read(), "fare_amount") == [1.0, 10.0, 10.0, 10.0]
+    withdraw_trip_file(dated_lake, "faulty")
+    version = fact.manifest().version
+    withdraw_trip_file(dated_lake, "faulty")
+    expected = silver(spark, [*good[:3], trip(2, total_amount=20.0)])
+    assert_same_rows(fact.read(), to_fact(expected, dated_lake.dim_location.read()))
+    assert (loaded_files(dated_lake), fact.manifest().version, quiet_files(fact)) == (["good"], version, untouched)
+
+
+def test_every_job_maintains_the_lake_that_a_refresh_built(spark, dated_lake, tmp_path):
+    lake, last_year = dated_lake, -365 * DAY
+    (tmp_path / "lookup.csv").write_text(LOOKUP_CSV)
+    first = [trip(0), trip(1), trip(2, pulocationid=7), trip(3)]
+    run_all(lake, write_rows(tmp_path / "first.parquet", first), str(tmp_path / "lookup.csv"))
+    load_trip_file(lake, "second", frame(spark, [trip(DAY), reversal(trip(0))]))
+    for name, start in (("morning", last_year - 3600), ("afternoon", last_year + 3600)):
+        backfill = frame(spark, [trip(start, meter_note="old")]).drop(*LEGACY_OPTIONAL)
+        load_trip_file(lake, name, backfill, LEGACY_OPTIONAL)
+    correct_lake(lake, frame(spark, [correction(1, 1, trip(1, total_amount=20.0))]), "by hand")
+    write_rows(tmp_path / "inbox" / "1.parquet", [correction(2, 2, reversal(trip(3))), correction(3, 2, trip(0))])
+    start_fact_corrections(lake, str(tmp_path / "inbox")).awaitTermination()
+    load_trip_file(lake, "third", frame(spark, [reversal(trip(1)), trip(3, fare_amount=1.0), trip(2 * DAY)]))
+    apply_releases(lake, [(frame(spark, [zone(7)]), date(2025, 12, 1))])
+    require_sound_star(lake)
+
+    starts = (0, DAY, 2 * DAY, last_year - 3600, last_year + 3600)
+    expected = silver(spark, [trip(1, total_amount=20.0), trip(2, pulocationid=7), *map(trip, starts)])
+    lake.silver_trips.fold()
+    assert_same_rows(drop_audit(lake.silver_trips.read()), expected)
+    assert_same_rows(lake.fact_trip.read(), to_fact(expected, dimension_of(spark, 1, 2, 7)))
 
 
 STORED = [QUIET_TRIP, trip(0, total_amount=90.0), trip(1), trip(DAY, vendorid=2), reversal(trip(3))]
@@ -82,28 +147,28 @@ CORRECTED = [QUIET_TRIP, trip(0, total_amount=20.0, passenger_count=None), trip(
 @pytest.mark.parametrize("batches", [(OLDER, NEWER, OLDER), (NEWER, OLDER)], ids=["replayed", "reversed"])
 def test_the_newest_correction_wins_in_trips_and_summary(spark, dated_lake, batches):
     trips, summary, ledger = dated_lake.silver_trips, dated_lake.table("summary"), ledger_of(dated_lake)
-    trips.overwrite(silver(spark, STORED))
+    trips.overwrite(add_audit(silver(spark, STORED), "files"))
     summary.overwrite(summarize_days(trips.read()))
     untouched = quiet_files(trips)
     for batch in batches:
         record_corrections(ledger, frame(spark, batch), "inbox")
         refresh_summary(summary, trips, ledger)
-        merge_corrections(trips, ledger)
-    assert_same_rows(trips.read(), silver(spark, CORRECTED))
+        merge_corrections(dated_lake)
+    assert_same_rows(drop_audit(trips.read()), silver(spark, CORRECTED))
     assert_same_rows(summary.read(), summarize_days(silver(spark, CORRECTED)))
     assert quiet_files(trips) == untouched
 
 
 def test_a_failed_merge_changes_nothing_and_is_made_up_for(spark, dated_lake):
     trips, ledger = dated_lake.silver_trips, ledger_of(dated_lake)
-    trips.overwrite(silver(spark, STORED))
+    trips.overwrite(add_audit(silver(spark, STORED), "files"))
     record_corrections(ledger, frame(spark, OLDER), "inbox")
     with stopped_before_publishing(trips):
-        merge_corrections(trips, ledger)
-    assert_same_rows(trips.read(), silver(spark, STORED))
+        merge_corrections(dated_lake)
+    assert_same_rows(drop_audit(trips.read()), silver(spark, STORED))
     record_corrections(ledger, frame(spark, NEWER), "inbox")
-    merge_corrections(trips, ledger)
-    assert_same_rows(trips.read(), silver(spark, CORRECTED))
+    merge_corrections(dated_lake)
+    assert_same_rows(drop_audit(trips.read()), silver(spark, CORRECTED))
 
 
 MAY, JUNE, JULY = (date(2025, month, 1) for month in (5, 6, 7))
@@ -127,12 +192,12 @@ def test_changing_back_and_returning_start_new_versions(spark):
     assert values(zone_versions(releases), "location_id", "valid_from", "valid_to") == expected
 
 
-def test_a_repair_rewrites_only_the_dates_that_gain_a_key(spark, dated_lake):
+def test_a_repair_writes_only_the_rows_that_gain_a_key(spark, dated_lake):
     fact = dated_lake.fact_trip
     trips = silver(spark, [{**QUIET_TRIP, "dolocationid": 8}, trip(pulocationid=7), trip(dolocationid=7), trip()])
-    fact.overwrite(to_fact(trips, dimension_of(spark, 1, 2), keep_location_ids=True))
+    fact.overwrite(to_fact(trips, dimension_of(spark, 1, 2)))
     untouched = quiet_files(fact)
     for _ in range(2):
         repair_location_keys(fact, dimension_of(spark, 7))
-    assert_same_rows(fact.read(), to_fact(trips, dimension_of(spark, 1, 2, 7), keep_location_ids=True))
-    assert (quiet_files(fact), fact.manifest().version) == (untouched, 2)
+    assert_same_rows(fact.read(), to_fact(trips, dimension_of(spark, 1, 2, 7)))
+    assert (quiet_files(fact), fact.manifest().version, rows_written(fact)) == (untouched, 2, 4 + 2)

@@ -2,10 +2,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from lakestar.operators.audit import AUDIT_COLUMNS
+from lakestar.operators.audit import AUDIT_COLUMNS, drop_audit
 from lakestar.operators.schema import SchemaError
 from lakestar.plans import views
-from lakestar.plans.refresh import TABLE_NAMES, run_all, run_gold, run_trips, table_totals
+from lakestar.plans.ingest import build_silver_from_deliveries, stage_deliveries
+from lakestar.plans.lake import Lake
+from lakestar.plans.refresh import TABLE_NAMES, run_all, run_from_bronze, run_gold, run_trips, table_totals
 from lakestar.quality.integrity import IntegrityError, check_star, require_sound_star
 from lakestar.sources.exports import export
 from tests.compare import assert_same_rows
@@ -46,6 +48,12 @@ def test_a_restart_runs_only_what_is_left(lake, inputs):
     assert versions(lake) == [2] * 6
 
 
+def test_a_run_id_cannot_be_reused_for_other_input(lake, inputs, tmp_path):
+    run_trips(lake, inputs[0], run_id="november")
+    with pytest.raises(ValueError, match="another id"):
+        run_trips(lake, write_rows(tmp_path / "other.parquet", [trip(9)]), run_id="november")
+
+
 def test_a_failed_read_stops_its_own_flow_and_gold(lake, inputs, tmp_path):
     with pytest.raises(AnalysisException):
         run_all(lake, inputs[0], str(tmp_path / "missing.csv"))
@@ -63,12 +71,43 @@ def test_a_missing_column_stops_silver(lake, tmp_path):
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
-def test_text_files_with_inferred_types_give_the_same_silver(spark, lake, tmp_path, file_format):
+def test_exported_text_files_give_the_same_silver(spark, lake, tmp_path, file_format):
     export(frame(spark, ROWS), str(tmp_path / "text"), file_format)
     run_trips(lake, str(tmp_path / "text"), file_format=file_format)
     assert_same_rows(views.trips(spark, lake.base_folder), silver(spark, ROWS))
 
 
+def test_dirty_text_deliveries_are_typed_alike_by_a_refresh_and_by_ingestion(spark, odd_city):
+    for path, file_format in stage_deliveries(spark, odd_city)[1:]:
+        refreshed, ingested = Lake(spark), Lake(spark).silver_trips
+        run_trips(refreshed, path, file_format=file_format)
+        build_silver_from_deliveries(ingested, [(path, file_format)])
+        assert_same_rows(drop_audit(refreshed.silver_trips.read()), drop_audit(ingested.read()).drop("source_format"))
+
+
+@pytest.mark.parametrize("layer_format", ["orc", "parquet"])
+def test_any_reader_can_use_a_lake_of_plain_tables(spark, inputs, tmp_path, layer_format):
+    lake = Lake(spark, str(tmp_path / "plain"), layer_format=layer_format)
+    run_all(lake, *inputs)
+    bronze_files = lake.bronze_trips.read().inputFiles()
+    run_from_bronze(lake)
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        run_all(Lake(spark, lake.base_folder, layer_format="unheard_of"), *inputs)
+    assert_same_rows(drop_audit(spark.read.load(lake.silver_trips.path, layer_format)), silver(spark, ROWS))
+    fact = spark.read.load(lake.fact_trip.path, layer_format)
+    assert (fact.count(), len(fact.columns), len(lake.fact_trip.retired_folders())) == (2, 23, 1)
+    assert lake.bronze_trips.read().inputFiles() == bronze_files
+
+
+def test_the_checks_find_wrong_keys(lake, inputs):
+    run_all(lake, *inputs)
+    swapped = {"pu_location_sk": F.col("do_location_sk"), "do_location_sk": F.col("pu_location_sk")}
+    for damage in (swapped, {"do_location_sk": F.lit(None).cast("string")}, {"trip_sk": F.lit("x")}):
+        fact = lake.fact_trip.read().withColumns(damage)
+        findings = check_star(fact, lake.dim_location.read(), lake.silver_trips.read())
+        assert values(findings.where("severity = 'error' AND violations = 2"), "check_name") == ["dates_unlike_silver"]
+
+
 def test_the_checks_find_every_kind_of_damage(lake, inputs):
     run_all(lake, *inputs)
     require_sound_star(lake)

@@ -5,13 +5,14 @@ from random import Random
 from lakestar.catalog import LIVE_TABLES
 from lakestar.plans.gold import to_dimension, to_fact
 from lakestar.plans.silver import clean_locations
-from lakestar.streaming.feed import messages_of, start_feed
+from lakestar.streaming.feed import land_messages, messages_of, start_feed
 from lakestar.streaming.monitors import LIVE_BUSY_PERIODS, LIVE_DEMAND_WINDOWS, LIVE_VENDOR_HEALTH
 from lakestar.streaming.outages import feed_outages, heartbeats_of, start_heartbeats
 from lakestar.streaming.trips import LIVE_REFUNDS, LIVE_SILVER_TRIPS, start_fact_corrections
 from tests.compare import assert_same_rows
 from tests.faults import stopped_before_publishing
 from tests.rows import DAY, at, correction, frame, message, reversal, silver, trip, values, write_rows, zone
+from tests.writes import frames_written, rows_written
 
 MIDNIGHT = DAY // 2
 
@@ -53,7 +54,7 @@ def test_streamed_corrections_tell_apart_trips_with_the_same_hashed_keys(spark,
     twin, other_twin = trip(dolocationid=98), trip(dolocationid=99)
 
     def fact_of(rows):
-        return to_fact(silver(spark, rows), dated_lake.dim_location.read(), keep_location_ids=True)
+        return to_fact(silver(spark, rows), dated_lake.dim_location.read())
 
     fact.overwrite(fact_of([twin, other_twin]))
     write_rows(inbox / "1.parquet", [correction(1, 2, reversal(twin)), correction(2, 2, trip(DAY))])
@@ -75,3 +76,27 @@ def test_a_late_message_closes_an_outage(lake, tmp_path):
     write_rows(inbox / "2.parquet", [early[0], message(9, 1500, trip())])
     start_heartbeats(lake, str(inbox)).awaitTermination()
     assert values(feed_outages(lake), "gap_start", "gap_end") == [(at(4800), at(6601))]
+
+
+def test_a_vendor_that_stays_silent_has_an_open_outage(lake, tmp_path):
+    steady = [message(place, 1500 * place, trip()) for place in range(4)]
+    write_rows(tmp_path / "inbox" / "1.parquet", [*steady, message(9, 900, trip(vendorid=2))])
+    start_heartbeats(lake, str(tmp_path / "inbox")).awaitTermination()
+    outages = values(feed_outages(lake), "vendor_id", "gap_start", "gap_end", "gap_minutes", "is_open")
+    assert outages == [("2", at(900), at(4500), 60.0, True)]
+
+
+def test_a_batch_leaves_unrelated_dates_and_untouched_bills_alone(spark, lake):
+    messages, tables = messages_of(lake), (LIVE_SILVER_TRIPS, LIVE_REFUNDS, LIVE_BUSY_PERIODS)
+
+    def deliver(rows):
+        land_messages(messages, frame(spark, rows), "inbox")
+        for table in tables:
+            table.update(messages, table.of(lake))
+
+    deliver([message(1, 0, trip(-9 * DAY)), message(2, 700, trip(1)), message(3, 800, reversal(trip(2)))])
+    with frames_written() as frames:
+        deliver([message(4, 900, trip(3)), message(5, 950, reversal(trip(1)))])
+    assert not [path for written in frames for path in written.inputFiles() if "2025-10-27" in path]
+    assert [rows_written(table.of(lake)) for table in tables[:2]] == [2 + 2, 1 + 1]
+    assert values(LIVE_REFUNDS.of(lake).read(), "refund_id", "charge_id") == [(3, None), (5, 2)]

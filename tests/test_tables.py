@@ -1,10 +1,17 @@
+from collections import Counter
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakestar.operators import lookup
 from lakestar.operators.schema import SchemaError
 from lakestar.plans import merge
+from lakestar.plans.guard import offer_overwrites
+from lakestar.sources.filesystem import Folder
+from lakestar.sources.scratch import TemporarySteps, materialize
 from lakestar.sources.tables import NULL_PARTITION, Table
 from tests.rows import records, values
 
@@ -58,6 +65,30 @@ def test_new_columns_are_refused_unless_the_table_may_evolve(spark, table):
     assert records(table.read()) == [{"day": MONDAY, "id": None, "Note": "x"}]
 
 
+def test_offers_are_reported_with_what_they_did_to_the_table(lake, days):
+    rows = days((MONDAY, 1), (None, 2))
+    offers = [rows, rows.limit(1).withColumn("Note", F.lit("x")), days((MONDAY, 3)).drop("day")]
+    assert sorted(offer_overwrites(lake.table("fixed"), offers, watch="day").collect()) == [
+        (1, True, "", "", 2, 1),
+        (2, False, "note", "", 2, 1),
+        (3, True, "", "day", 1, 1),
+    ]
+
+
+def test_temporary_steps_remove_only_their_own_unkept_results(spark, table):
+    def is_stored(df):
+        return Path(urlparse(df.inputFiles()[0]).path).exists()
+
+    with TemporarySteps(spark) as outer:
+        with TemporarySteps(spark) as inner:
+            first = materialize(table.read())
+            second = inner.keep(first)
+        assert (is_stored(first), is_stored(second)) == (False, True)
+        result = outer.keep(second)
+    Folder(spark, table.path).remove_if_temporary()
+    assert (is_stored(second), is_stored(table.read()), result.count()) == (False, True, 4)
+
+
 def test_replacing_partitions_leaves_the_files_of_the_others(table, days):
     tuesday_files = table.read(["2025-11-04"]).inputFiles()
     table.replace_partitions(days((MONDAY, 9)), ["2025-11-03", NULL_PARTITION])
@@ -91,8 +122,40 @@ def test_rows_stay_due_until_the_consumer_publishes_its_receipt(lake, table, day
     assert (values(second.rows, "id"), second.partitions) == ([5], {"2025-11-04"})
 
 
+def test_a_manifest_is_found_without_a_listing_and_read_once(spark, table, monkeypatch):
+    for count in range(100):
+        table.record({"count": count})
+    calls = Counter()
+    for name in ("has", "names", "read_text"):
+        monkeypatch.setattr(Folder, name, counting(getattr(Folder, name), calls))
+    reopened = Table(spark, table.path)
+    assert (reopened.properties(), reopened.partition_by, reopened.read().count()) == ({"count": 99}, "day", 4)
+    assert (calls["names"], calls["read_text"]) == (0, 1) and calls["has"] < 30
+
+
+def counting(method, calls):
+    def counted(*arguments):
+        calls[method.__name__] += 1
+        return method(*arguments)
+
+    return counted
+
+
 @pytest.mark.parametrize("fits", [True, False])
-def test_keys_are_replaced_with_and_without_a_broadcast(table, days, monkeypatch, fits):
-    monkeypatch.setattr(merge, "fits_broadcast", lambda _: fits)
-    merge.replace_keys(table, days((MONDAY, 1), (MONDAY, 1), (MONDAY, 7)), days((MONDAY, 7)), ["2025-11-03"])
-    assert values(table.read(), "id") == [2, 3, 4, 7]
+def test_patches_show_with_and_without_a_broadcast_and_after_folding(spark, lake, monkeypatch, fits):
+    monkeypatch.setattr(lookup, "fits_broadcast", lambda *_: fits)
+    monkeypatch.setattr(merge, "MOST_PATCHES", 3)
+    table = lake.table("notes", partition_by="day", key=["id"])
+
+    def apply(*changes):
+        table.merge(spark.createDataFrame(changes, "change string, day date, id int, note string"))
+        return values(table.read(), "id", "note")
+
+    apply(("insert", MONDAY, 1, "a"), ("insert", MONDAY, 2, "a"), ("insert", TUESDAY, 3, "a"))
+    tuesday_files = table.read(["2025-11-04"]).inputFiles()
+    assert apply(("remove", MONDAY, 1, None), ("replace", MONDAY, 2, "b")) == [(2, "b"), (3, "a")]
+    assert apply(("replace", MONDAY, 1, "c"), ("remove", MONDAY, 2, None)) == [(1, "c"), (3, "a")]
+    assert values(lake.stored_table("notes").read(["2025-11-03"]), "id") == [1]
+    assert apply(("insert", MONDAY, 4, "d")) == [(1, "c"), (3, "a"), (4, "d")]
+    assert table.read(["2025-11-04"]).inputFiles() == tuesday_files
+    assert sum("/patches/" in folder for folder in table.retired_folders()) == 3
