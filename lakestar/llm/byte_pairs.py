@@ -8,6 +8,7 @@ number of parts take their step together, and then join the words with one part
 import heapq
 import json
 import re
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -97,7 +98,7 @@ def _special_spans(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary
     if not present:
         return []
     pattern = re.compile(b"|".join(map(re.escape, present)))
-    return [match.span() for start, stop in zip(offsets, offsets[1:]) for match in pattern.finditer(content, start, stop)]
+    return [match.span() for start, stop in pairwise(offsets) for match in pattern.finditer(content, start, stop)]
 
 
 def _split_into_words(data: np.ndarray, offsets: np.ndarray, specials: list[tuple[int, int]]) -> np.ndarray:

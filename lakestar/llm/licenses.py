@@ -115,7 +115,8 @@ def _suppress(matches: DataFrame) -> DataFrame:
 
 
 def _places_where(values: Column, condition: Callable[[Column, Column], Column]) -> Column:
-    return F.array_compact(F.transform(values, lambda value, place: F.when(condition(value, place), place.cast("long"))))
+    places = F.transform(values, lambda value, place: F.when(condition(value, place), place.cast("long")))
+    return F.array_compact(places)
 
 
 def _listed(labels: Column) -> Column:

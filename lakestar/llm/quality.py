@@ -106,8 +106,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, is_repeated)["start"])
 
     def covered(starts: Column) -> Column:
-        reach = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW)))
-        return F.aggregate(reach, F.lit(0), lambda total, more: total + more)
+        gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))

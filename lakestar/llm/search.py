@@ -57,8 +57,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, block_rows: in
 
     left = _dealt(queries, block=hash_part(blocks, "vec_id"), shard=_every(shards))
     right = _dealt(candidates, block=_every(blocks), shard=hash_part(shards, "vec_id"))
-    lists = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard")).applyInArrow(search, TOP_LIST_SCHEMA)
-    branches = shards
+    meetings = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard"))
+    lists, branches = meetings.applyInArrow(search, TOP_LIST_SCHEMA), shards
     while branches > 1:
         siblings = lists.groupBy("query_id", F.expr(f"branch div {MERGE_FAN_IN}").alias("branch"))
         lists = siblings.agg(F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits"))

@@ -71,7 +71,3 @@ def runs_of(places: set[int]) -> list[tuple[int, int]]:
     """The maximal half-open ranges that a set of numbers makes."""
     ordered = sorted(places)
     return list(zip((at for at in ordered if at - 1 not in places), (at + 1 for at in ordered if at + 1 not in places)))
-
-
-def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()

@@ -31,7 +31,7 @@ PER_ROW = {
 }
 OPERATORS = PER_DOCUMENT | PER_ROW
 
-CLASHING_NAMES = ["carried", "id", "shard", "count", "words", "lines", "removed", "starts", "size", "a.b", "with `tick`"]
+CLASHING_NAMES = ["carried", "id", "shard", "count", "words", "lines", "removed", "starts", "size", "a.b", "`tick`"]
 RESULT_NAMES = ["score", "ids", "n_removed", "N_Words", "kept"]
 
 PROSE = " ".join(f"word{number}" for number in range(100))

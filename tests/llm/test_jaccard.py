@@ -7,6 +7,7 @@ import pytest
 from lakestar.llm import fingerprints, jaccard
 from lakestar.llm.jaccard import similar_groups, similar_pairs
 from lakestar.llm.queries import jaccard_groups
+from tests.compare import assert_same_rows, defined_rows
 from tests.llm.samples import as_documents, by_id, tangled_corpus
 
 
@@ -65,5 +66,7 @@ def test_links_that_avoid_every_hub_are_found(spark, small_parts):
     assert by_id(similar_groups(as_documents(spark, texts), 1, 0.8)) == expected
 
 
-def test_the_query_agrees_with_comparing_all_pairs(spark, city, stored_texts):
-    assert by_id(jaccard_groups(spark, city)) == groups_by_brute_force(stored_texts, 4, 0.85)
+def test_the_query_agrees_with_its_sql_and_with_comparing_all_pairs(spark, city, stored_texts):
+    groups = jaccard_groups(spark, city)
+    assert_same_rows(groups, defined_rows(city, "jaccard_groups"))
+    assert by_id(groups) == groups_by_brute_force(stored_texts, 4, 0.85)

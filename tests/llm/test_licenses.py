@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from lakestar.llm.license_rules import RULES, Rule
 from lakestar.llm.licenses import BASE_PHRASES, scan_licenses
 from lakestar.llm.queries import license_scan
-from tests.llm.samples import ODD_TEXTS, as_documents, by_id, physical_plan
+from tests.llm.samples import ODD_TEXTS, as_documents, by_id
+from tests.writes import physical_plan
 
 # Notices made up for the tests, with the labels they should get.
 NOTICES = {
@@ -26,6 +27,10 @@ NOTICES = {
 }
 
 
+def swallows(outer, inner):
+    return outer[0] <= inner[0] and inner[1] <= outer[1] and (inner[:2] != outer[:2] or outer[2] > inner[2])
+
+
 def scan_by_brute_force(text, rules=RULES):
     """Tries every rule, without the keywords, and compares all matches with each other."""
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
@@ -40,7 +45,7 @@ def scan_by_brute_force(text, rules=RULES):
         for number, rule in enumerate(rules)
         for match in re.finditer(f" ({rule.pattern})(?= )", line)
     ]
-    outer = [a for a in matches if not any(b[0] <= a[0] and a[1] <= b[1] and (a[:2] != b[:2] or b[2] > a[2]) for b in matches)]
+    outer = [a for a in matches if not any(swallows(b, a) for b in matches)]
     kept = [a for a in outer if not any(a[0] < b[1] and b[0] < a[1] and b[3].priority > a[3].priority for b in outer)]
     detections = sorted((start, stop, rule.label, rule.confidence) for start, stop, _, rule in kept)
     starts, base_labels = [start for start, _ in base], {label for _, label in base}

@@ -5,6 +5,7 @@ import pytest
 from lakestar.llm import fingerprints, phrases
 from lakestar.llm.phrases import remove_repeated_phrases
 from lakestar.llm.queries import phrase_dedup
+from tests.compare import assert_same_rows, defined_rows
 from tests.llm.samples import as_documents, by_id, runs_of, tangled_corpus, words
 
 
@@ -43,8 +44,10 @@ def test_the_remaining_text_keeps_its_layout(spark):
     assert [result[doc_id].text for doc_id in range(4)] == ["a b c a b c", "x\ty\nz  w", "end", "start"]
 
 
-def test_the_query_digests_what_brute_force_keeps(spark, city, stored_texts):
-    result = by_id(phrase_dedup(spark, city))
+def test_the_query_digests_what_sql_and_brute_force_keep(spark, city, stored_texts):
+    digests = phrase_dedup(spark, city)
+    assert_same_rows(digests, defined_rows(city, "phrase_dedup"))
+    result = by_id(digests)
     for doc_id, removed in removed_by_brute_force(stored_texts, 13).items():
         digest = sha256(" ".join(kept_words(stored_texts[doc_id], removed)).encode()).hexdigest()
         assert result[doc_id] == (doc_id, len(words(stored_texts[doc_id])), len(removed), digest)

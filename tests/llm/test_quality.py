@@ -6,7 +6,8 @@ import pytest
 
 from lakestar.llm.quality import SMOOTHING, judge_quality, ngram_weights
 from lakestar.llm.queries import quality_verdicts
-from tests.llm.samples import as_documents, by_id, physical_plan, tangled_corpus, words
+from tests.llm.samples import as_documents, by_id, tangled_corpus, words
+from tests.writes import physical_plan
 
 
 def base_rules_by_brute_force(text):
@@ -21,8 +22,8 @@ def base_rules_by_brute_force(text):
 
 def test_the_base_rules_agree_with_brute_force_on_odd_texts(spark):
     filler = " ".join(f"w{number}" for number in range(39))
-    at_the_limit = {1: f"a b c d e {filler} <&> a b c d e", 2: f"a b c d e {filler} a b c d e", 3: "a " * 6, 4: "a " * 5}
-    texts = tangled_corpus(2, documents=20) | at_the_limit
+    at_the_limit = {1: f"a b c d e {filler} <&> a b c d e", 2: f"a b c d e {filler} a b c d e"}
+    texts = tangled_corpus(2, documents=20) | at_the_limit | {3: "a " * 6, 4: "a " * 5}
     docs = as_documents(spark, texts)
     result = by_id(judge_quality(docs, ngram_weights(docs, docs)))
     for doc_id, text in texts.items():
@@ -46,7 +47,8 @@ def test_the_query_keeps_good_documents_and_drops_junk_without_python(spark, cit
     verdicts = quality_verdicts(spark, city)
     assert not re.search("Python|Pandas|Arrow", physical_plan(verdicts))
     result = by_id(verdicts)
-    assert {i: row[1:7] for i, row in result.items()} == {i: base_rules_by_brute_force(t) for i, t in stored_texts.items()}
+    expected = {doc_id: base_rules_by_brute_force(text) for doc_id, text in stored_texts.items()}
+    assert {doc_id: row[1:7] for doc_id, row in result.items()} == expected
     judged = stored_labels[[not result[doc_id].base_failed for doc_id in stored_labels.doc_id]]
     kept_share = judged.doc_id.map(lambda doc_id: result[doc_id].kept).groupby(judged.quality).mean()
     assert kept_share[1] >= 0.99 and kept_share[0] <= 0.05

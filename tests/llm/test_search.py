@@ -7,6 +7,7 @@ import pytest
 from lakestar.llm import search
 from lakestar.llm.queries import nearest_vectors
 from lakestar.llm.search import quantize, top_k
+from tests.compare import assert_same_rows, defined_rows
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -29,7 +30,8 @@ def test_tiles_and_their_merging_agree_with_brute_force(spark, monkeypatch, k, b
     monkeypatch.setattr(search, "TILE_ROWS", 4)
     chance = random.Random(k)
     vectors = [chance.choices([-0.5, -1 / 4096, 0.0, 0.5], k=3) for _ in range(150)]
-    vectors += [None, [], [0.5], [0.5] * 5, [0.5, None], [math.nan], [-math.inf], [2.0**20, 1 / 1024], [2.0**20, 3 / 1024]]
+    vectors += [None, [], [0.5], [0.5] * 5, [0.5, None], [math.nan], [-math.inf]]
+    vectors += [[2.0**20, 1 / 1024], [2.0**20, 3 / 1024]]
     rows = list(enumerate(vectors, -20))
     quantized = quantize(spark.createDataFrame(rows, SCHEMA))
     result = top_k(quantized.where("vec_id % 10 = 0 OR vec_id >= 130"), quantized, k, block_rows)
@@ -37,8 +39,8 @@ def test_tiles_and_their_merging_agree_with_brute_force(spark, monkeypatch, k, b
 
 
 def test_repeated_ids_count_once_and_huge_scores_saturate(spark):
-    rows = [(0, [1e30], "x"), (1, [1.0], "x"), (1, [1.0], "x"), (1, [-1.0], "x"), (2, [-1e30], None), (None, [1.0], "x")]
-    vectors = quantize(spark.createDataFrame(rows, f"{SCHEMA}, vector string"))
+    rows = [(0, [1e30]), (1, [1.0]), (1, [1.0]), (1, [-1.0]), (2, [-1e30]), (None, [1.0])]
+    vectors = quantize(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'clashing' AS vector"))
     assert top_k(vectors.where("vec_id = 0"), vectors).collect() == [(0, 1, 1, 2**63 - 1), (0, 2, 2, 1 - 2**63)]
 
 
@@ -48,9 +50,10 @@ def test_no_queries_or_no_other_candidates_give_no_hits(spark):
         assert top_k(queries, candidates).collect() == []
 
 
-def test_the_query_agrees_with_brute_force(spark, city):
+def test_the_query_agrees_with_its_sql_and_with_brute_force(spark, city):
     table = pq.read_table(f"{city}/embeddings.parquet")
     rows = zip(table["vec_id"].to_pylist(), table["embedding"].to_pylist())
     result = nearest_vectors(spark, city)
+    assert_same_rows(result, defined_rows(city, "nearest_vectors"))
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert sorted(result.collect()) == hits_by_brute_force(rows, lambda vec_id: vec_id % 100 == 0, 10)

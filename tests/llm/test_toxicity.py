@@ -20,7 +20,8 @@ def segments_by_brute_force(scores, offset=0):
     start, stop = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]), default=(0, 0))
     if (best := sum(scores[start:stop])) <= 0:
         return []
-    before, after = segments_by_brute_force(scores[:start], offset), segments_by_brute_force(scores[stop:], offset + stop)
+    before = segments_by_brute_force(scores[:start], offset)
+    after = segments_by_brute_force(scores[stop:], offset + stop)
     return [*before, (offset + start, offset + stop, best), *after]
 
 
