@@ -3,7 +3,8 @@
 Order all shingles from rare to common. If two sets share at least ``a`` shingles, the first ``m`` of these lie before
 the last ``a - m`` of either set. So a prefix that is longer by ``m - 1`` may demand ``m`` matches before a pair is
 verified. Each document picks the ``m`` with the least estimated cost, and a pair needs the smaller of its two (after
-Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
+Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Only the first match is found by a join. The others are
+counted per pair, since a longer prefix often reaches boilerplate that a large part of the corpus shares.
 
 A document's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case, as 64-bit hashes. With
 fewer words, all of them make one shingle. Without words or text the set is empty and links with nothing. Ids are
@@ -170,22 +171,23 @@ def _with_prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _prefix_entries(sets: DataFrame, least: Fraction) -> DataFrame:
-    """A row per document and prefix shingle, with the number of shingles ``behind`` it in the set.
+    """A row per document and shingle that could be its first match with another, with the shingles ``behind`` it.
 
     A shingle's ``hub`` is the document with the fewest rarer shingles: among near copies, the least altered one.
-    Entries that come too late in their set to matter even for the smallest partner are left out.
+    Entries that come too late in their set even for the smallest partner are left out.
     """
-    entries = sets.select("*", F.posexplode(F.slice("shingles", 1, F.col("prefix"))).alias("place", "shingle"))
-    entries = entries.selectExpr("shingle", "doc_id", "size", "matches", "size(shingles) - place - 1 AS behind")
+    single_match_prefix = F.expr("slice(shingles, 1, prefix - matches + 1)")
+    entries = sets.select("*", F.posexplode(single_match_prefix).alias("place", "shingle"))
+    entries = entries.selectExpr("shingle", "doc_id", "size", "size(shingles) - place - 1 AS behind")
     lists = entries.groupBy("shingle").agg(
         F.expr("min(struct(size - behind, doc_id)).doc_id AS hub"), F.min("size").alias("smallest")
     )
-    in_time = F.col("behind") + F.col("matches") >= _overlap_needed("smallest", least)
+    in_time = F.col("behind") + 1 >= _overlap_needed("smallest", least)
     return materialize(splittable_join(entries, lists, ["shingle"]).where(in_time).drop("smallest"))
 
 
 def _candidates(entries: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs from different components whose prefixes match as often as they demand.
+    """The pairs from different components with a first match that leaves room for the overlap they need.
 
     Only entries outside a shingle's largest component look for partners, so that component is never paired with
     itself. Long lists are salted into slices.
@@ -202,34 +204,46 @@ def _candidates(entries: DataFrame, least: Fraction) -> DataFrame:
         "shingle",
         hash_part(F.col("slices"), "doc_id").alias("slice"),
         F.col("doc_id").alias("other_id"),
-        *(F.col(name).alias(f"other_{name}") for name in ("component", "size", "matches", "behind")),
+        *(F.col(name).alias(f"other_{name}") for name in ("component", "size", "behind")),
     )
-    demanded = F.least("matches", "other_matches")
     matched = (
         splittable_join(probes, partners, ["shingle", "slice"])
         .where("other_component = largest OR other_component < component")
-        .where(F.least("behind", "other_behind") + demanded >= _overlap_needed("other_size", least))
+        .where(F.least("behind", "other_behind") + 1 >= _overlap_needed("other_size", least))
     )
     # Which of two documents probes for the other can differ from shingle to shingle.
-    pair = F.least("doc_id", "other_id").alias("lesser"), F.greatest("doc_id", "other_id").alias("greater")
-    counted = matched.groupBy(*pair, demanded.alias("demanded")).count()
-    return counted.where("count >= demanded").selectExpr("lesser AS doc_id", "greater AS other_id")
+    return matched.selectExpr("least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id").distinct()
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs that pass the multi-match test on their prefixes, and then the exact test on their whole sets."""
-    others = sets.toDF("other_id", *(f"other_{name}" for name in sets.columns[1:]))
-    both = splittable_join(splittable_join(pairs, sets, ["doc_id"]), others, ["other_id"])
-    prefixes_match = F.expr(
-        "size(array_intersect(slice(shingles, 1, prefix), slice(other_shingles, 1, other_prefix)))"
-        " >= least(matches, other_matches)"
-    )
+    """The pairs that are links, with their ``jaccard``. Whole sets are fetched only after the multi-match test."""
+    both = _with_both_sides(_with_enough_matches(pairs, sets, least), sets.select("doc_id", "size", "shingles"))
     overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-    linked = both.where(prefixes_match & (overlap >= _overlap_needed("other_size", least)))
+    linked = both.where(overlap >= _overlap_needed("other_size", least))
     jaccard = overlap / (F.col("size") + F.col("other_size") - overlap)
     return linked.select("doc_id", "other_id", jaccard.alias("jaccard"))
 
 
+def _with_enough_matches(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs whose lengthened prefixes, cut to the overlap that their sizes need, match as often as demanded."""
+    prefixes = sets.selectExpr(
+        "doc_id", "size", "matches", "size(shingles) AS shared", "slice(shingles, 1, prefix) AS prefix"
+    )
+    demanded = F.least("matches", "other_matches")
+    beyond_prefix = _overlap_needed("other_size", least) - demanded
+    own, other = (
+        F.slice(f"{side}prefix", 1, F.greatest(F.col(f"{side}shared") - beyond_prefix, F.lit(0)).cast("int"))
+        for side in ("", "other_")
+    )
+    matching = _with_both_sides(pairs, prefixes).where(F.size(F.array_intersect(own, other)) >= demanded)
+    return matching.select("doc_id", "other_id")
+
+
+def _with_both_sides(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    others = rows.toDF("other_id", *(f"other_{name}" for name in rows.columns[1:]))
+    return splittable_join(splittable_join(pairs, rows, ["doc_id"]), others, ["other_id"])
+
+
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.selectExpr("doc_id AS src", "other_id AS dst")).select("node", "root")
 
