@@ -18,7 +18,7 @@ from lakestar.llm.corpus import parts_needed
 KEYS_PER_BUCKET = 1_500_000
 
 PACK_TYPES = {"keys": np.uint64, "doc_ids": np.int64, "positions": np.int32}
-PACK_SCHEMA = "bucket long, keys binary, doc_ids binary, positions binary"
+PACK_SCHEMA = "bucket int, keys binary, doc_ids binary, positions binary"
 REPEAT_SCHEMA = "key long, doc_id long, position int, earlier_id long, earlier_position int"
 
 
@@ -53,7 +53,7 @@ def repeated_keys(
 
     # Sorting makes the blocks of a repeated task the same as those of the lost one.
     packs = rows.sortWithinPartitions(*rows.columns).mapInArrow(deal, PACK_SCHEMA)
-    return packs.groupBy("bucket").applyInArrow(_match_bucket, REPEAT_SCHEMA)
+    return packs.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_match_bucket, REPEAT_SCHEMA)
 
 
 def _pack(found: Occurrences, buckets: int) -> pa.RecordBatch:
@@ -66,7 +66,7 @@ def _pack(found: Occurrences, buckets: int) -> pa.RecordBatch:
     sent = np.concatenate([np.flatnonzero(leading), repeats])[by_bucket]
     offsets = run_offsets(bucket[by_bucket])
     columns = [binary_array(values[sent].astype(kind), offsets) for values, kind in zip(found, PACK_TYPES.values())]
-    return pa.record_batch([bucket[by_bucket[offsets[:-1]]].astype(np.int64), *columns], ["bucket", *PACK_TYPES])
+    return pa.record_batch([bucket[by_bucket[offsets[:-1]]].astype(np.int32), *columns], ["bucket", *PACK_TYPES])
 
 
 def _match_bucket(packs: pa.Table) -> pa.Table:
