@@ -42,8 +42,8 @@ def repeated_keys(
     earlier one, some row names one, and in an earlier document if there is such. No other pairs are formed.
 
     ``keys_of`` gets blocks of ``rows``, cut by the size of their ``text``. Of a block, only the first document with a
-    key sends it to the key's own bucket. Repeats within the block meet in a bucket salted by the block, so a key that
-    most documents hold is spread over all buckets.
+    key sends it to the key's own bucket. Repeats within the block all meet in a bucket chosen by the block. So a key
+    that most documents hold is spread over all buckets, and neighbouring keys name the same earlier document.
     """
     buckets = parts_needed(expected_keys, KEYS_PER_BUCKET)
 
@@ -60,7 +60,7 @@ def _pack(found: Occurrences, buckets: int) -> pa.RecordBatch:
     repeats, firsts = _repeats_and_firsts(found)
     leading = np.ones(len(found.keys), bool)
     leading[repeats] = found.doc_ids[repeats] == found.doc_ids[firsts]
-    routes = np.concatenate([found.keys[leading], found.keys[repeats] ^ scramble(found.doc_ids[:1])])
+    routes = np.concatenate([found.keys[leading], np.repeat(scramble(found.doc_ids[:1]), len(repeats))])
     bucket = (scramble(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     by_bucket = np.argsort(bucket, kind="stable")
     sent = np.concatenate([np.flatnonzero(leading), repeats])[by_bucket]
