@@ -32,7 +32,7 @@ from lakestar.llm.corpus import (
     with_carried_columns,
 )
 from lakestar.llm.fingerprints import Occurrences, repeated_keys
-from lakestar.operators.lookup import broadcast_if_small
+from lakestar.operators.lookup import splittable_join
 from lakestar.sources.scratch import TemporarySteps, materialize
 
 SHARD_BYTES = 4 * 1024 * 1024
@@ -71,8 +71,7 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 13, shard_bytes: int
     with TemporarySteps(docs.sparkSession) as steps:
         repeats = repeated_keys(texts, partial(_window_keys, window=window), size // TYPICAL_WORD_BYTES)
         borrowed = materialize(repeats.where("earlier_id < doc_id").drop("key"))
-        requests = materialize(_requests_by_source(borrowed.select("*", shard)))
-        sources = texts.join(broadcast_if_small(requests), "doc_id")
+        sources = splittable_join(_requests_by_source(borrowed.select("*", shard)), texts, ["doc_id"])
         passages = steps.keep(
             sources.mapInArrow(partial(_quote, window=window), "shard long, source_id long, passage binary")
         )
