@@ -56,7 +56,7 @@ def test_rows_without_an_id_and_repeated_ids_are_settled(spark):
     for name, (from_odd, from_settled) in run_all(PER_DOCUMENT, odd, settled).items():
         assert sorted(from_odd) == sorted(from_settled), name
     for name, (result,) in run_all(PER_ROW, odd).items():
-        assert [(row.doc_id, row.text) for row in result] == rows, name
+        assert [(row.doc_id, row.text or None) for row in result] == rows, name
 
 
 def test_extra_columns_change_no_result_and_are_carried_or_ignored(spark):
