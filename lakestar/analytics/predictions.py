@@ -11,13 +11,13 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.numbers import clamp, magnitude_block
 from lakestar.functions.times import is_weekend
+from lakestar.operators.lookup import broadcast_if_small, look_up
 from lakestar.plans import views
 from lakestar.sources.scratch import materialize_and_measure
 from lakestar.specs import PAYMENT_TYPES, PICKUP, TRIP_KEY
@@ -87,27 +87,41 @@ def _train_and_score(
     log_miles = F.log(clamp(F.col("trip_distance"), 0.1, views.PLAUSIBLE_MILES))
     curve = {"log_miles": log_miles, "log_miles_squared": log_miles * log_miles}
     described = labelled.withColumns({**levels, **curve})
-    level_names = F.array(*(F.concat_ws("=", F.lit(name), name) for name in levels))
-    is_binary = family == "binomial"
     # A logistic fit needs cells in which all trips have the same outcome.
-    outcome = (F.col("label") if is_binary else F.lit(0.0)).alias("outcome")
+    outcome = (F.col("label") if family == "binomial" else F.lit(0.0)).alias("outcome")
+    # Rounding keeps the noise of summation from passing for variation in a column that is constant.
+    means = (F.round(F.avg(name), 9).alias(name) for name in ("label", *curve))
     cells, sums = materialize_and_measure(
         described.where(F.col(PICKUP) < first_scored_day)
         .groupBy(*levels, magnitude_block("trip_distance", 2).alias("band"), outcome)
-        .agg(F.count("*").alias("trips"), *(F.avg(name).alias(name) for name in ("label", *curve))),
+        .agg(F.count("*").alias("trips"), *means),
         trips=F.sum("trips"),
     )
-    later = described.where(F.col(PICKUP) >= first_scored_day).withColumn("levels", level_names)
+    named_levels = {name: F.concat_ws("=", F.lit(name), name) for name in levels}
+    later = described.where(F.col(PICKUP) >= first_scored_day).withColumns(named_levels)
     if not sums["trips"]:
         return later.withColumn("prediction", F.lit(None).cast("double"))
-    cells = cells.withColumn("levels", level_names)
-    level_count = cells.select(F.explode("levels")).distinct().count()
-    ridge = {"weightCol": "trips", "regParam": penalty / sums["trips"]}
+
+    cells = cells.withColumn("levels", F.array(*named_levels.values()))
+    trend, effects = _fit(cells, list(curve), family, penalty / sums["trips"])
+    for name in levels:
+        later = look_up(later, effects, name, "level", {"effect": f"{name}_effect"})
+    linear = sum((F.coalesce(f"{name}_effect", F.lit(0.0)) for name in levels), trend)
+    return later.withColumn("prediction", 1 / (1 + F.exp(-linear)) if family == "binomial" else linear)
+
+
+def _fit(cells: DataFrame, curve: list[str], family: str, penalty: float) -> tuple[Column, DataFrame]:
+    """The fitted curve in distance with the intercept, and the ``effect`` of each ``level``."""
+    ridge = {"weightCol": "trips", "regParam": penalty}
     logistic = LogisticRegression(family="binomial", standardization=False, tol=1e-4, **ridge)
+    level_count = cells.select(F.explode("levels")).distinct().count()
     stages = [
         CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=level_count),
         VectorAssembler(inputCols=[*curve, "indicators"], outputCol="features"),
-        logistic if is_binary else LinearRegression(**ridge),
+        logistic if family == "binomial" else LinearRegression(**ridge),
     ]
-    scored = Pipeline(stages=stages).fit(cells).transform(later)
-    return scored.withColumn("prediction", vector_to_array(F.col("probability"))[1]) if is_binary else scored
+    vectorizer, _, model = Pipeline(stages=stages).fit(cells).stages
+    weights = model.coefficients.toArray()
+    trend = sum((F.col(name) * float(weight) for name, weight in zip(curve, weights)), F.lit(model.intercept))
+    effects = list(zip(vectorizer.vocabulary, weights[len(curve) :].tolist()))
+    return trend, broadcast_if_small(cells.sparkSession.createDataFrame(effects, "level string, effect double"))
