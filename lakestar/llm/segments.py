@@ -12,6 +12,9 @@ SIGNIFICANT_E_VALUE = 0.05
 PRIOR_CURVE = (-5.5, 1.0)
 PRIOR_PRECISION = (0.1, 2.0)
 
+# The share of labels that is taken to be wrong, so that a single one cannot tilt the curve.
+WRONG_LABELS = 0.01
+
 
 class Segment(NamedTuple):
     """The tokens from ``start`` up to ``stop``, and the sum of their scores."""
@@ -80,23 +83,16 @@ def logistic(values: np.ndarray) -> np.ndarray:
 
 
 def fit_curve(levels: np.ndarray, positives: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
-    """The intercept and slope of the log-odds of a positive label, from a histogram of evidence, by Newton's method."""
-    design = np.stack([np.ones(len(levels)), levels], axis=1)
-    prior, precision = np.array(PRIOR_CURVE), np.array(PRIOR_PRECISION)
-
-    def loss(curve: np.ndarray) -> float:
-        log_odds = design @ curve
-        return totals @ np.logaddexp(0, log_odds) - positives @ log_odds + precision @ (curve - prior) ** 2 / 2
-
-    curve, step = prior, np.ones(2)
-    while np.abs(step).max() > 1e-7:
-        chance = logistic(design @ curve)
-        gradient = design.T @ (totals * chance - positives) + precision * (curve - prior)
-        step = np.linalg.solve((design.T * totals * chance * (1 - chance)) @ design + np.diag(precision), gradient)
-        while loss(curve - step) > loss(curve):
-            step /= 2
-        curve = curve - step
-    return float(curve[0]), float(curve[1])
+    """The likeliest intercept and slope of the log-odds of being positive, from a histogram of evidence.
+
+    Allowing for wrong labels gives the likelihood more than one peak, so it is searched on a grid.
+    """
+    intercepts, slopes = (axis.ravel() for axis in np.meshgrid(np.arange(-20, 0, 0.1), np.arange(0.05, 3, 0.05)))
+    chance = WRONG_LABELS + (1 - 2 * WRONG_LABELS) * logistic(intercepts[:, None] + slopes[:, None] * levels)
+    fit = np.log(chance) @ positives + np.log1p(-chance) @ (totals - positives)
+    for values, prior, precision in zip((intercepts, slopes), PRIOR_CURVE, PRIOR_PRECISION):
+        fit -= precision * (values - prior) ** 2 / 2
+    return float(intercepts[fit.argmax()]), float(slopes[fit.argmax()])
 
 
 class _Candidate(NamedTuple):

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakestar.llm.queries import HELD_OUT, toxicity_model, toxicity_scores
-from lakestar.llm.segments import evidence, fit_curve, logistic, maximal_segments
+from lakestar.llm.segments import WRONG_LABELS, evidence, fit_curve, logistic, maximal_segments
 from lakestar.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.samples import ODD_TEXTS, as_documents, by_id
 
@@ -49,7 +49,9 @@ def test_several_moderate_segments_outweigh_one_and_weak_ones_add_nothing():
 
 def test_enough_examples_recover_their_logistic_curve():
     levels, totals = np.arange(20.0), np.full(20, 1e6)
-    assert fit_curve(levels, totals * logistic(0.4 * levels - 3), totals) == pytest.approx((-3, 0.4), abs=1e-3)
+    chance = logistic(0.4 * levels - 3)
+    labelled_positive = totals * (chance * (1 - WRONG_LABELS) + (1 - chance) * WRONG_LABELS)
+    assert fit_curve(levels, labelled_positive, totals) == pytest.approx((-3, 0.4), abs=1e-3)
 
 
 def test_every_passage_of_a_long_text_is_located(spark, model):
