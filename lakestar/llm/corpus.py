@@ -31,8 +31,8 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     A row without an id is no document and is left out. Of rows that share an id, the one with the greatest text
     stands for all. Only the ids are shuffled to find these.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", carried_columns(docs, "text"))
-    rows = rows.where("doc_id IS NOT NULL")
+    typed = F.expr("bigint(doc_id) AS doc_id"), F.expr("string(text) AS text")
+    rows = docs.select(*typed, carried_columns(docs, "text")).where("doc_id IS NOT NULL")
     repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if not repeated.count():
         return rows

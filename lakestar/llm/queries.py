@@ -1,6 +1,6 @@
 """Each operator applied, with production parameters, to the whole of its table in a data folder.
 
-Like the other jobs these are functions of ``(spark, data_dir)``. They report digests and counts in place of texts and
+Like the other jobs these are functions of ``(spark, data_dir)``. Most report digests and counts in place of texts and
 ids, so that two runs are cheap to compare.
 """
 
@@ -64,9 +64,9 @@ def phrase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every line that is within one edit of an earlier line, and digest the remaining text."""
+    """Remove every line that is within one edit of an earlier line, and return the remaining texts."""
     cleaned = remove_repeated_lines(_texts(spark, data_dir), max_edits=1)
-    return cleaned.select("doc_id", "n_lines", "n_removed", _sha256(F.coalesce("text", F.lit("")), "kept_sha256"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
