@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.functions.numbers import sum_or_zero
-from lakestar.sources.scratch import materialize, materialize_and_measure
+from lakestar.sources.scratch import materialize, materialize_and_measure, release
 
 # One in this many of the willing movers goes on the first, second and third try; after that only the best one.
 MOVER_ODDS = (1, 2, 8)
@@ -59,8 +59,10 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     while step := current.next_step(min_gain):
         for odds in (*MOVER_ODDS, None):
             trial = _appraise(links, _accept_offers(current, step, odds), total)
-            if trial.modularity > current.modularity + min_gain / 2:
+            if odds is None or trial.modularity > current.modularity + min_gain / 2:
                 break
+            release(trial.offers)
+        release(current.offers)
         current = trial
     names = current.offers.groupBy("community").agg(F.min("node").alias("least_node"))
     return current.offers.join(names, "community").select(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.operators.lookup import look_up
-from lakestar.sources.scratch import materialize, materialize_and_measure
+from lakestar.sources.scratch import materialize, materialize_and_measure, release
 
 # An extra node through which PageRank's random jumps pass. No 32-bit id can collide with it.
 JUMP_NODE = -(2**62)
@@ -43,10 +43,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node hooks onto its least neighbour, the resulting trees collapse, and the same happens to the edges left
     between trees. The number of passes grows only with the logarithm of the longest chain.
     """
-    roots = None
+    roots, passes = None, []
     while True:
         links = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         edges, left = materialize_and_measure(links.where("src != dst").distinct(), edges=F.count("*"))
+        _supersede(passes, edges)
         hooks = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("root"))
         if not left["edges"]:
             return hooks if roots is None else roots
@@ -65,6 +66,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     moves = materialize(_random_walk(edges, nodes, damping))
     scores = moves.where(F.col("node") == JUMP_NODE).select(F.col("dst").alias("node"), F.col("chance").alias("score"))
+    passes = []
     while True:
         for _ in range(PAGERANK_STEPS_PER_PASS):
             previous = scores
@@ -76,6 +78,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             change=F.sum(F.abs(F.col("score") - F.col("previous"))),
             on_nodes=F.sum(F.when(F.col("node") != JUMP_NODE, F.col("score"))),
         )
+        _supersede(passes, scores)
         scores = scores.drop("previous")
         if (last_step["change"] or 0) < tolerance:
             real = scores.where(F.col("node") != JUMP_NODE)
@@ -89,6 +92,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     tasks = edges.sparkSession.sparkContext.defaultParallelism
     paths = edges.where("src != dst").select("src", "dst", "cost", F.lit(True).alias("improved"))
+    passes = []
     while True:
         # The join yields far more rows than it reads, so the size of its input is no guide to the tasks it needs.
         heads = paths.where("improved").repartition(tasks, "src").toDF("src", "via", "head_cost", "improved")
@@ -101,10 +105,18 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .agg(F.min("cost").alias("cost"), (~F.min("cost").eqNullSafe(F.min("known_cost"))).alias("improved"))
         )
         paths, progress = materialize_and_measure(best, improved=F.count_if("improved"))
+        _supersede(passes, paths)
         if not progress["improved"]:
             return paths.drop("improved")
 
 
+def _supersede(passes: list[DataFrame], latest: DataFrame) -> None:
+    """Keep only the stored state of the latest pass."""
+    while passes:
+        release(passes.pop())
+    passes.append(latest)
+
+
 def _random_walk(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The ``chance`` of each step from ``node`` to ``dst``."""
     outflow = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outflow"))

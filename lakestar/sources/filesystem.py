@@ -11,8 +11,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._new_path = context._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self._fs = self._new_path(path).getFileSystem(context._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(self._new_path(path))
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, in order."""

@@ -4,6 +4,7 @@ import re
 import tempfile
 from contextvars import ContextVar
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -74,6 +75,12 @@ def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFr
     return rows, observation.get
 
 
+def release(stored: DataFrame) -> None:
+    """Remove the files behind a result of ``materialize`` that no later step reads, such as a past pass of a loop."""
+    for folder in {unquote(path).rsplit("/", 2)[0] for path in stored.inputFiles()}:
+        Folder(stored.sparkSession, folder).remove_if_temporary()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)

@@ -11,7 +11,7 @@ from lakestar.operators.schema import SchemaError
 from lakestar.plans import merge
 from lakestar.plans.guard import offer_overwrites
 from lakestar.sources.filesystem import Folder
-from lakestar.sources.scratch import TemporarySteps, materialize
+from lakestar.sources.scratch import TemporarySteps, materialize, release
 from lakestar.sources.tables import NULL_PARTITION, Table
 from tests.rows import records, values
 
@@ -85,8 +85,10 @@ def test_temporary_steps_remove_only_their_own_unkept_results(spark, table):
             second = inner.keep(first)
         assert (is_stored(first), is_stored(second)) == (False, True)
         result = outer.keep(second)
-    Folder(spark, table.path).remove_if_temporary()
+    release(table.read())
     assert (is_stored(second), is_stored(table.read()), result.count()) == (False, True, 4)
+    release(result)
+    assert not is_stored(result)
 
 
 def test_replacing_partitions_leaves_the_files_of_the_others(table, days):
