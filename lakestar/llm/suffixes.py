@@ -117,7 +117,8 @@ def _repeated_spans(texts: DataFrame, parting: _Parting) -> DataFrame:
         found = [_merge_homes(pieces.join(crowded, "home", "left_anti"), total["bytes"], parting)]
         if total["full"]:
             rest = pieces.join(crowded, "home", "left_semi")
-            found.append(_repeated_spans(rest.select("id", "text"), parting.finer()))
+            overlapping = _repeated_spans(rest.select("id", "text"), parting.finer())
+            found.append(_merged(overlapping.groupBy("id")).select("id", F.inline(F.expr(SPANS))))
             found.append(rest.where("copies > 1").selectExpr("id", "0L AS start", "bigint(length(text)) AS stop"))
         in_pieces = materialize(reduce(DataFrame.unionByName, found)).join(pieces.select("id", "digest"), "id")
         in_texts = splittable_join(places.select("id", "offset", "digest"), in_pieces.drop("id"), ["digest"])
@@ -131,9 +132,9 @@ def _pieces(texts: DataFrame, parting: _Parting) -> DataFrame:
     homes = runs.groupBy("anchor").agg(F.min(F.xxhash64("id", section)).alias("home"), F.count("*").alias("uses"))
     shared = splittable_join(runs, homes.where("uses > 1"), ["anchor"])
     if parting.home_per_anchor:
-        stretches = shared.withColumn("home", F.col("anchor"))
-    else:
-        stretches = _merged(shared.groupBy("id", "home", section)).select("id", "home", F.inline(F.expr(SPANS)))
+        # Periodic text has a run per period. Short sections join a few of them, into pieces that are mostly equal.
+        shared, section = shared.withColumn("home", F.col("anchor")), F.expr(f"start div {parting.slack + 1}")
+    stretches = _merged(shared.groupBy("id", "home", section)).select("id", "home", F.inline(F.expr(SPANS)))
     wanted = materialize(stretches.groupBy("id").agg(F.collect_list(F.struct("home", "start", "stop")).alias("cuts")))
     cuts = texts.join(broadcast_if_small(wanted), "id").select("id", "text", F.inline("cuts"))
     text = F.expr(f"substring(text, start + 1, stop - start + {parting.length - 1})")
