@@ -8,12 +8,16 @@ and weights are integers, so the verdict never depends on partitioning or chance
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakestar.functions.numbers import sum_or_zero
 from lakestar.llm.corpus import WORD, let, unique_documents, words_of
-from lakestar.operators.lookup import broadcast_if_small
+from lakestar.operators.lookup import broadcast_if_small, look_up
+from lakestar.operators.rules import none_null
 from lakestar.sources.scratch import TemporarySteps, materialize_and_measure
 
 BUCKETS = 2**18
 
+NGRAMS = {"unigram": ("token",), "bigram": ("token", "successor")}
+
 # Letters and digits make tokens, and so do runs of other signs. That lets decoration and table debris be seen.
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
 
@@ -38,7 +42,8 @@ def ngram_weights(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     """
 
     def counted(docs: DataFrame, name: str) -> DataFrame:
-        ngrams = docs.select(F.explode(_ngram_buckets(F.col("text"), buckets)).alias("bucket"))
+        tokens = docs.select(_tokens_with_successors().alias("tokens")).select(F.inline_outer("tokens"))
+        ngrams = tokens.select(F.explode(F.array(*_ngram_buckets(buckets))).alias("bucket")).where("bucket IS NOT NULL")
         return ngrams.groupBy("bucket").agg(F.count("*").alias(name))
 
     with TemporarySteps(raw.sparkSession) as steps:
@@ -73,23 +78,31 @@ def judge_quality(docs: DataFrame, weights: DataFrame, threshold: float = -0.25,
     measured = split.select(
         "doc_id",
         *(measure.cast("long").alias(name) for measure, name in zip(measures, MEASURES)),
-        _ngram_buckets(F.col("text"), buckets).alias("ngrams"),
+        _tokens_with_successors().alias("tokens"),
     )
-    ngrams = measured.select("doc_id", *MEASURES, F.explode_outer("ngrams").alias("bucket"))
-    weighted = ngrams.join(broadcast_if_small(weights), "bucket", "left").groupBy("doc_id", *MEASURES)
-    mean = F.coalesce(F.try_divide(F.sum("weight"), F.count("bucket")), F.lit(0.0)) / WEIGHT_UNITS
+    tokens = measured.select("doc_id", *MEASURES, F.inline_outer("tokens"))
+    weighted, weights = tokens.select("doc_id", *MEASURES, *_ngram_buckets(buckets)), broadcast_if_small(weights)
+    for ngram in NGRAMS:
+        weighted = look_up(weighted, weights, ngram, "bucket", {"weight": f"{ngram}_weight"})
+    total, count = sum(sum_or_zero(f"{ngram}_weight") for ngram in NGRAMS), sum(map(F.count, NGRAMS))
+    mean = total / F.greatest(count, F.lit(1)) / WEIGHT_UNITS
     failed = F.expr(f"n_words < {FEWEST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words")
     kept = ~failed & (F.col("log_ratio") >= threshold)
-    scored = weighted.agg(mean.alias("log_ratio"))
+    scored = weighted.groupBy("doc_id", *MEASURES).agg(mean.alias("log_ratio"))
     return scored.select("doc_id", *MEASURES, failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def with_bigrams(hashes: Column) -> Column:
-        bigrams = F.transform(_without_first(hashes, 1), lambda token, place: F.hash(hashes[place], token))
-        return F.transform(F.concat(hashes, bigrams), lambda ngram: F.pmod(ngram, F.lit(buckets)))
+def _tokens_with_successors() -> Column:
+    """Hashing is left until these pairs are rows, as Spark compiles code for rows but interprets loops over arrays."""
+    pairs = let(words_of(F.lower("text"), TOKEN), lambda tokens: F.arrays_zip(tokens, _without_first(tokens, 1)))
+    return pairs.cast("array<struct<token: string, successor: string>>")
+
 
-    return let(F.transform(words_of(F.lower(text), TOKEN), lambda token: F.hash(token)), with_bigrams)
+def _ngram_buckets(buckets: int) -> list[Column]:
+    """The buckets of the n-grams that start at a token, null where the text ends first."""
+    return [
+        F.when(none_null(parts), F.pmod(F.hash(*parts), F.lit(buckets))).alias(name) for name, parts in NGRAMS.items()
+    ]
 
 
 def _repeated_words(words: Column) -> Column:
