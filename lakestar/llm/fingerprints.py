@@ -2,21 +2,29 @@
 
 A Spark row per key would cost several times the text that it came from. So tasks send their keys in packs, one row per
 block of text and hash bucket, and only the keys that turn out to be repeated become rows.
+
+With very many buckets a block has hardly a key for each, and a key that all blocks hold would flood its own. Keys then
+reach their bucket in several hops. Each hop matches the keys that have met, and passes on only the earliest of them.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from lakestar.llm.blocks import BLOCK_BYTES, binary_array, flat_bytes, run_offsets, scramble, text_blocks
 from lakestar.llm.corpus import parts_needed
 
 KEYS_PER_BUCKET = 1_500_000
 
+# A block or bucket deals its keys into about this many packs at most.
+FAN_OUT = 4_096
+
 PACK_TYPES = {"keys": np.uint64, "doc_ids": np.int64, "positions": np.int32}
 PACK_SCHEMA = "bucket int, keys binary, doc_ids binary, positions binary"
 REPEAT_SCHEMA = "key long, doc_id long, position int, earlier_id long, earlier_position int"
@@ -30,47 +38,88 @@ class Occurrences(NamedTuple):
     positions: np.ndarray
 
 
+class _Hop(NamedTuple):
+    """Runs of ``lanes`` buckets stand in for each other, each for a share of the senders. The last hop has one lane."""
+
+    buckets: int
+    lanes: int
+
+    def own_bucket(self, keys: np.ndarray) -> np.ndarray:
+        return (scramble(keys) % np.uint64(self.buckets)).astype(np.int32)
+
+    def destination(self, keys: np.ndarray, sender: np.ndarray | int) -> np.ndarray:
+        return self.own_bucket(keys) // self.lanes * self.lanes + sender % self.lanes
+
+
 def repeated_keys(
     rows: DataFrame,
     keys_of: Callable[[pa.RecordBatch], Occurrences],
     expected_keys: int,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Every occurrence (``key``, ``doc_id``, ``position``) of the keys that occur more than once, once or twice.
+    """Every occurrence (``key``, ``doc_id``, ``position``) of the keys that occur more than once, in one or a few rows.
 
     ``earlier_id`` and ``earlier_position`` name an occurrence of the same key that comes no later. If there is an
     earlier one, some row names one, and in an earlier document if there is such. No other pairs are formed.
 
     ``keys_of`` gets blocks of ``rows``, cut by the size of their ``text``. Of a block, only the first document with a
-    key sends it to the key's own bucket. Repeats within the block all meet in a bucket chosen by the block. So a key
-    that most documents hold is spread over all buckets, and neighbouring keys name the same earlier document.
+    key sends it towards the key's own bucket. Repeats within the block all meet in a bucket chosen by the block. So a
+    key that most documents hold is spread over all buckets, and neighbouring keys name the same earlier document.
     """
     buckets = parts_needed(expected_keys, KEYS_PER_BUCKET)
+    tasks = min(buckets, max(FAN_OUT, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    hops = [_Hop(buckets, parts_needed(buckets, FAN_OUT))]
+    while hops[-1].lanes > 1:
+        hops.append(_Hop(buckets, parts_needed(hops[-1].lanes, FAN_OUT)))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes):
-            yield _pack(keys_of(block), buckets)
+            yield _deal_block(keys_of(block), hops[0])
+
+    def deliver(packs: DataFrame) -> GroupedData:
+        return packs.repartitionById(tasks, "bucket").groupBy("bucket")
 
     # Sorting makes the blocks of a repeated task the same as those of the lost one.
-    packs = rows.sortWithinPartitions(*rows.columns).mapInArrow(deal, PACK_SCHEMA)
-    return packs.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_match_bucket, REPEAT_SCHEMA)
+    meetings = [deliver(rows.sortWithinPartitions(*rows.columns).mapInArrow(deal, PACK_SCHEMA))]
+    for hop, following in pairwise(hops):
+        meetings.append(deliver(_passed_on(meetings[-1], hop, following)))
+    return reduce(DataFrame.unionByName, (met.applyInArrow(_match_bucket, REPEAT_SCHEMA) for met in meetings))
 
 
-def _pack(found: Occurrences, buckets: int) -> pa.RecordBatch:
+def _deal_block(found: Occurrences, hop: _Hop) -> pa.RecordBatch:
     repeats, firsts = _repeats_and_firsts(found)
-    leading = np.ones(len(found.keys), bool)
-    leading[repeats] = found.doc_ids[repeats] == found.doc_ids[firsts]
-    routes = np.concatenate([found.keys[leading], np.repeat(scramble(found.doc_ids[:1]), len(repeats))])
-    bucket = (scramble(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    by_bucket = np.argsort(bucket, kind="stable")
-    sent = np.concatenate([np.flatnonzero(leading), repeats])[by_bucket]
-    offsets = run_offsets(bucket[by_bucket])
+    leading, home = _in_first_document(found, repeats, firsts), hop.own_bucket(scramble(found.doc_ids[:1]))
+    destinations = np.concatenate([hop.destination(found.keys[leading], home), np.repeat(home, len(repeats))])
+    return _pack(found, np.concatenate([leading, repeats]), destinations)
+
+
+def _passed_on(met: GroupedData, hop: _Hop, following: _Hop) -> DataFrame:
+    """The packs of the following hop. Keys that came only as the repeats of a block travel no further."""
+
+    def pass_on(packs: pa.Table) -> pa.Table:
+        found, here = _unpack(packs), packs["bucket"][0].as_py()
+        leading = _in_first_document(found, *_repeats_and_firsts(found))
+        sent = leading[hop.destination(found.keys[leading], here) == here]
+        return pa.Table.from_batches([_pack(found, sent, following.destination(found.keys[sent], here % hop.lanes))])
+
+    return met.applyInArrow(pass_on, PACK_SCHEMA)
+
+
+def _pack(found: Occurrences, sent: np.ndarray, destinations: np.ndarray) -> pa.RecordBatch:
+    # Narrow numbers are sorted in linear time.
+    by_bucket = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
+    sent, destinations = sent[by_bucket], destinations[by_bucket]
+    offsets = run_offsets(destinations)
     columns = [binary_array(values[sent].astype(kind), offsets) for values, kind in zip(found, PACK_TYPES.values())]
-    return pa.record_batch([bucket[by_bucket[offsets[:-1]]].astype(np.int32), *columns], ["bucket", *PACK_TYPES])
+    return pa.record_batch([destinations[offsets[:-1]].astype(np.int32), *columns], ["bucket", *PACK_TYPES])
+
+
+def _unpack(packs: pa.Table) -> Occurrences:
+    return Occurrences(*(flat_bytes(packs[name].combine_chunks())[0].view(kind) for name, kind in PACK_TYPES.items()))
 
 
 def _match_bucket(packs: pa.Table) -> pa.Table:
-    found = Occurrences(*(flat_bytes(packs[name].combine_chunks())[0].view(kind) for name, kind in PACK_TYPES.items()))
+    found = _unpack(packs)
     repeats, firsts = _repeats_and_firsts(found)
     return pa.table(
         {
@@ -91,3 +140,10 @@ def _repeats_and_firsts(found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
     repeats = repeats[np.lexsort((found.positions[repeats], found.doc_ids[repeats], found.keys[repeats]))]
     offsets = run_offsets(found.keys[repeats])
     return repeats, np.repeat(repeats[offsets[:-1]], np.diff(offsets))
+
+
+def _in_first_document(found: Occurrences, repeats: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The indexes of the occurrences whose key no earlier document has."""
+    leading = np.ones(len(found.keys), bool)
+    leading[repeats] = found.doc_ids[repeats] == found.doc_ids[firsts]
+    return np.flatnonzero(leading)

@@ -23,8 +23,9 @@ def kept_words(text, removed):
     return [word for place, word in enumerate(words(text)) if place not in removed]
 
 
-@pytest.mark.parametrize("window", [1, 4, 13])
-def test_many_shards_and_automata_agree_with_brute_force(spark, monkeypatch, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 100), (4, 100), (13, 100), (13, 3)])
+def test_many_shards_and_automata_agree_with_brute_force(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(fingerprints, "FAN_OUT", fan_out)
     monkeypatch.setattr(fingerprints, "KEYS_PER_BUCKET", 500)
     monkeypatch.setattr(phrases, "AUTOMATON_CHARACTERS", 800)
     monkeypatch.setattr(phrases, "SHARDS_PER_READING", 3)
