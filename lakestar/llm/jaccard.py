@@ -62,6 +62,15 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
         return SimilarityJoin(steps.keep(members), steps.keep(_verify(_candidates(alone, least), sets, least)))
 
 
+def count_links(join: SimilarityJoin) -> DataFrame:
+    """The members with ``n_links``, the number of other documents that each is linked with, copies included."""
+    copies = join.members.groupBy("representative").agg(F.count("*").alias("copies"))
+    ends = join.pairs.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (representative, other_id)")
+    linked = splittable_join(ends, copies.toDF("other_id", "copies"), ["other_id"]).drop("other_id")
+    totals = linked.unionByName(copies).groupBy("representative").agg((F.sum("copies") - 1).alias("n_links"))
+    return splittable_join(join.members, totals, ["representative"])
+
+
 def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles`` and ``component_id``, the least id that links lead to, itself included.
 

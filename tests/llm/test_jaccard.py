@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from lakestar.llm import fingerprints, jaccard
-from lakestar.llm.jaccard import similar_groups, similar_pairs
+from lakestar.llm.jaccard import count_links, similar_groups, similar_pairs
 from lakestar.llm.queries import jaccard_groups
 from tests.compare import assert_same_rows, defined_rows
 from tests.llm.samples import as_documents, by_id, tangled_corpus
@@ -52,10 +53,12 @@ def test_no_link_between_different_sets_is_lost(spark, small_parts, width, thres
     texts = tangled_corpus(7, documents=200)
     sets = shingle_sets(texts, width)
     first = {doc_id: min(i for i in sets if sets[i] == found) if found else doc_id for doc_id, found in sets.items()}
-    members, pairs = similar_pairs(as_documents(spark, texts), width, threshold)
+    members, pairs = join = similar_pairs(as_documents(spark, texts), width, threshold)
     assert {doc_id: row.representative for doc_id, row in by_id(members).items()} == first
     expected = links_by_brute_force({doc_id: sets[doc_id] for doc_id in first.values()}, threshold)
     assert sorted(pairs.collect()) == sorted((*pair, value) for pair, value in expected.items())
+    links = Counter(doc_id for pair in links_by_brute_force(sets, threshold) for doc_id in pair)
+    assert {doc_id: row.n_links for doc_id, row in by_id(count_links(join)).items()} == {i: links[i] for i in sets}
 
 
 def test_links_that_avoid_every_hub_are_found(spark, small_parts):
