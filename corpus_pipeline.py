@@ -4,19 +4,24 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the d
 stage before kept, and all but the last return the columns of ``documents``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.llm.corpus import WORD, carried_columns, unique_documents, with_carried_columns
 from lakestar.llm.jaccard import similar_groups
 from lakestar.llm.lines import remove_repeated_lines
-from lakestar.llm.packing import pack_pieces, token_pieces
+from lakestar.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from lakestar.llm.phrases import remove_repeated_phrases
 from lakestar.llm.queries import TOXIC_SCORE, toxicity_model
 from lakestar.llm.tokenizing import load_vocabulary
 from lakestar.llm.toxicity import score_toxicity
 from lakestar.operators.lookup import broadcast_if_small
+from lakestar.session import build_session
 from lakestar.sources.files import read_input
+from lakestar.sources.filesystem import Folder
 from lakestar.sources.scratch import TemporarySteps, materialize
 
 
@@ -68,6 +73,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return steps.keep(last_stage(spark, docs, sf_dir))
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence. An output folder that exists is refused at once."""
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    if Folder(spark, options.output).has("."):
+        parser.error(f"{options.output} already exists")
+    assemble_sequences(run(spark, options.data)).write.parquet(options.output)
+
+
 def _bundled(docs: DataFrame) -> DataFrame:
     """The documents with their other columns out of the way of those that an operator adds."""
     return docs.select("doc_id", "text", carried_columns(docs, "text"))
@@ -81,3 +98,7 @@ def _rewritten(cleaned: DataFrame, docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         columns.append(F.when(untouched, F.col("carried.n_chars")).otherwise(F.length("text")).alias("n_chars"))
     return with_carried_columns(left.select(*columns), docs)
+
+
+if __name__ == "__main__":
+    main()
