@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -45,6 +46,19 @@ def test_the_whole_run_drops_toxic_documents_and_copies(spark, city, stored_text
     assert kept_share[0] > 0.85 and kept_share[1] < 0.25
 
 
+def test_the_command_writes_sequences_and_never_replaces_a_folder(spark, tmp_path, monkeypatch, tokenizer):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    as_documents(spark, ["one two three", "four"]).write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = ["--data", str(tmp_path), "--output", f"{tmp_path}/sequences"]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    (sequence,) = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert (sequence.doc_ids, sequence.offsets) == ([0, 1], [0, 4])
+    expected = [*tokenizer.encode("one two three").ids, 0, *tokenizer.encode("four").ids, 0]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == expected
+
+
 def test_empty_tables_give_no_sequences(spark, city, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{city}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
