@@ -34,14 +34,21 @@ def pair_last_in_first_out(
 
     Events have a ``time`` and the flag ``is_demand``. A demand takes the latest supply of its group that is still
     free, unless that came more than ``within_seconds`` earlier. Within one instant supplies come first, and then the
-    ``tie_break`` columns decide. Group columns must not be null. The stock is summed up in blocks of
-    ``block_seconds``, which have no effect on the pairs.
+    ``tie_break`` columns decide. Group columns must not be null.
+
+    Partners are first sought within blocks of ``block_seconds``. That leaves at most the first and the last event of a
+    level in each block, and only these meet across blocks. So no window holds more than the events of one block, or
+    two events per block. The blocks have no effect on the pairs.
     """
     order, is_demand = ["time", "is_demand", *tie_break], F.col("is_demand")
     stocked = running_total(events, group, order, time_block("time", block_seconds), F.when(is_demand, -1).otherwise(1))
-    crossings = Window.partitionBy(F.col("weight_before") - is_demand.cast("int"), *group).orderBy(*order)
+    crossings = Window.partitionBy("block", *group, F.col("weight_before") - is_demand.cast("int")).orderBy(*order)
     event = F.struct("time", *carry)
     neighbour = F.when(is_demand, F.lag(event).over(crossings)).otherwise(F.lead(event).over(crossings))
     in_time = F.abs(seconds_between("time", "partner.time")) <= within_seconds
-    paired = stocked.withColumn("partner", neighbour)
+    paired = (
+        stocked.withColumn("partner", neighbour)
+        .withColumn("block", F.when(F.isnotnull("partner"), F.col("block")))
+        .withColumn("partner", F.coalesce("partner", neighbour))
+    )
     return paired.select(*events.columns, F.when(in_time, F.col("partner")).alias("partner"))

@@ -28,23 +28,23 @@ def running_total(
 ) -> DataFrame:
     """Add ``weight_before``, the weight of the group's earlier rows, and ``group_weight``, that of all its rows.
 
-    ``block`` is a number that never falls along ``order_by``, and the group columns must not be null. A caller who
-    needs only some ranks can spare the other blocks their sort with ``wanted_blocks``, a condition on
-    ``block_offset``, ``block_weight`` and ``group_weight``.
+    ``block`` is a number that never falls along ``order_by``; it is added too, as a further window within the blocks
+    needs no shuffle. The group columns must not be null. A caller who needs only some ranks can spare the other blocks
+    their sort with ``wanted_blocks``, a condition on ``block_offset``, ``block_weight`` and ``group_weight``.
     """
-    cell = ["_block", *group]
+    cell = ["block", *group]
     # A block that cannot be null keeps Spark from filtering one side of the join only, so both share their input.
-    blocked = df.withColumn("_block", F.coalesce(block, F.lit(0)))
+    blocked = df.withColumn("block", F.coalesce(block, F.lit(0)))
     blocks = blocked.groupBy(*cell).agg(F.sum(weight).alias("block_weight"))
     offsets = blocks.withColumns(
         {
-            "block_offset": sum_before("block_weight", group, ["_block"]),
+            "block_offset": sum_before("block_weight", group, ["block"]),
             "group_weight": F.sum("block_weight").over(Window.partitionBy(*group)),
         }
     )
     placed = blocked.join(offsets if wanted_blocks is None else offsets.where(wanted_blocks), cell)
     weight_before = F.col("block_offset") + sum_before(weight, cell, order_by)
-    return placed.select(*df.columns, weight_before.alias("weight_before"), "group_weight")
+    return placed.select(*df.columns, "block", weight_before.alias("weight_before"), "group_weight")
 
 
 def hourly_balance(events: DataFrame, group: Sequence[str], enters: Column, measures: Sequence[Column]) -> DataFrame:

@@ -44,6 +44,15 @@ def test_a_crowded_hour_is_cut_into_small_blocks_that_give_the_same_pairs(spark)
     assert values(narrow.selectExpr(*pair), "id", "other") == values(wide.selectExpr(*pair), "id", "other")
 
 
+def test_events_that_all_cross_one_level_are_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    events = spark.range(9_000).selectExpr("id", "0 AS stand", "timestamp_seconds(id) time", "id % 2 = 1 AS is_demand")
+    paired = pair_last_in_first_out(events, ["stand"], ["id"], ["id"], 600, block_seconds=45)
+    found = paired.selectExpr("id", "partner.id AS other", "spark_partition_id() AS task").toPandas()
+    assert len(found) == 9_000 and (found.other == found.id ^ 1).all()
+    assert found.task.value_counts().max() < len(found) / 4
+
+
 def test_every_trip_is_in_one_shift_that_could_have_been_driven(spark, odd_city):
     rides = defined_frame(odd_city, "trips")
     assigned = assign_shifts(views.trips(spark, odd_city))
