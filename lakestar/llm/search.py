@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from lakestar.llm.blocks import enumerate_lists, offsets_of
 from lakestar.llm.corpus import hash_part, parts_needed
 
-BLOCK_ROWS = 8_192
+# Each side is shuffled once for every part of the other, so the parts are as large as a task's memory allows.
+BLOCK_ROWS = 65_536
 
-# Long vectors make for fewer rows per block or shard, so that each has about this many components at most.
+# Long vectors or top lists make for fewer rows per block or shard, so that each has about this many numbers at most.
 BLOCK_COMPONENTS = 4_000_000
 
 TILE_ROWS = 128
+TILE_COLUMNS = 4_096
 MERGE_FAN_IN = 16
 
 LARGEST_SCORE = np.iinfo(np.int64).max
@@ -49,7 +51,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, block_rows: in
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    blocks, shards = _parts_of(queries, block_rows), _parts_of(candidates, block_rows)
+    blocks = _parts_of(queries, min(block_rows, parts_needed(BLOCK_COMPONENTS, 2 * k)))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    shards = max(_parts_of(candidates, block_rows), parts_needed(cores, blocks))
 
     def search(key: tuple, block: pa.Table, shard: pa.Table) -> pa.Table:
         hits = _best_hits(block, shard.sort_by("vec_id"), k)
@@ -86,18 +90,38 @@ def _best_hits(block: pa.Table, shard: pa.Table, k: int) -> pa.ListArray:
     query_ids, vec_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
     queries, candidates = _exact_factors(_matrix(block), _matrix(shard))
     found = [np.empty((3, 0), np.int64)]
-    for top in range(0, len(block) if len(shard) else 0, TILE_ROWS):
-        tile = slice(top, top + TILE_ROWS)
-        scores = np.clip(queries[tile] @ candidates.T, -LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
-        scores[query_ids[tile, None] == vec_ids] = EXCLUDED
-        row, column = np.nonzero(_among_best(scores, min(k, len(shard))) & (scores != EXCLUDED))
-        found.append(np.stack([top + row, -scores[row, column], vec_ids[column]]))
+    for top in range(0, len(block), TILE_ROWS):
+        band = slice(top, top + TILE_ROWS)
+        scores, ids = _best_in_band(queries[band], query_ids[band], candidates, vec_ids, k)
+        row, column = np.nonzero(scores != EXCLUDED)
+        found.append(np.stack([top + row, -scores[row, column], ids[row, column]]))
     found = np.concatenate(found, axis=1)
     row, costs, ids = found[:, np.lexsort(found[::-1])]
     offsets = offsets_of(np.bincount(row, minlength=len(block))).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([costs, ids], ["cost", "vec_id"]))
 
 
+def _best_in_band(
+    queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, vec_ids: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best scores in a row of tiles and their ids, in the order of the ids.
+
+    Only candidates that beat the weakest hit of some query so far take part in a tile's selection.
+    """
+    best = best_ids = np.empty((len(queries), 0), np.int64)
+    for left in range(0, len(candidates), TILE_COLUMNS):
+        tile = slice(left, left + TILE_COLUMNS)
+        scores = np.clip(queries @ candidates[tile].T, -LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
+        scores[query_ids[:, None] == vec_ids[tile]] = EXCLUDED
+        weakest = best.min(axis=1, keepdims=True) if best.shape[1] == k else EXCLUDED
+        if (promising := (scores > weakest).any(axis=0)).any():
+            scores = np.hstack([best, scores.compress(promising, axis=1)])
+            ids = np.hstack([best_ids, np.tile(vec_ids[tile][promising], (len(queries), 1))])
+            chosen = _among_best(scores, min(k, scores.shape[1]))
+            best, best_ids = (values[chosen].reshape(len(queries), -1) for values in (scores, ids))
+    return best, best_ids
+
+
 def _among_best(scores: np.ndarray, k: int) -> np.ndarray:
     """Mark the ``k`` highest scores of each row without sorting it. Among equals, the leftmost count."""
     cut = np.partition(scores, -k, axis=1)[:, [-k]]

@@ -25,9 +25,10 @@ def hits_by_brute_force(rows, is_query, k):
     return sorted(hits)
 
 
-@pytest.mark.parametrize(("k", "block_rows"), [(5, 7), (500, 40), (1, 10_000)])
+@pytest.mark.parametrize(("k", "block_rows"), [(5, 7), (500, 40), (1, 10_000), (4, 10_000)])
 def test_tiles_and_their_merging_agree_with_brute_force(spark, monkeypatch, k, block_rows):
     monkeypatch.setattr(search, "TILE_ROWS", 4)
+    monkeypatch.setattr(search, "TILE_COLUMNS", 3)
     chance = random.Random(k)
     vectors = [chance.choices([-0.5, -1 / 4096, 0.0, 0.5], k=3) for _ in range(150)]
     vectors += [None, [], [0.5], [0.5] * 5, [0.5, None], [math.nan], [-math.inf]]
