@@ -5,18 +5,20 @@ corpus. A document's score is the mean log ratio of its n-grams under the two, a
 and weights are integers, so the verdict never depends on partitioning or chance.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.functions.numbers import sum_or_zero
 from lakestar.llm.corpus import WORD, let, unique_documents, words_of
 from lakestar.operators.lookup import broadcast_if_small, look_up
-from lakestar.operators.rules import none_null
 from lakestar.sources.scratch import TemporarySteps, materialize_and_measure
 
 BUCKETS = 2**18
 
-NGRAMS = {"unigram": ("token",), "bigram": ("token", "successor")}
+NGRAMS = {"unigram": 1, "bigram": 2}
 
 # Letters and digits make tokens, and so do runs of other signs. That lets decoration and table debris be seen.
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
@@ -32,6 +34,9 @@ FEWEST_WORDS = 10
 REPEAT_WINDOW = 5
 MOST_REPEATED_PERCENT = 20
 
+# A window's hash and its start share one 64-bit number, with the start in this many low bits.
+START_BITS = 32
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -42,9 +47,8 @@ def ngram_weights(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     """
 
     def counted(docs: DataFrame, name: str) -> DataFrame:
-        tokens = docs.select(_tokens_with_successors().alias("tokens")).select(F.inline_outer("tokens"))
-        ngrams = tokens.select(F.explode(F.array(*_ngram_buckets(buckets))).alias("bucket")).where("bucket IS NOT NULL")
-        return ngrams.groupBy("bucket").agg(F.count("*").alias(name))
+        ngrams = _ngram_buckets(docs.select(_tokens()), buckets).select(F.explode(F.array(*NGRAMS)).alias("bucket"))
+        return ngrams.where("bucket IS NOT NULL").groupBy("bucket").agg(F.count("*").alias(name))
 
     with TemporarySteps(raw.sparkSession) as steps:
         counts = counted(raw, "raw").join(counted(trusted, "trusted"), "bucket", "full").fillna(0)
@@ -66,22 +70,19 @@ def judge_quality(docs: DataFrame, weights: DataFrame, threshold: float = -0.25,
     are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    split = unique_documents(docs).select("doc_id", text.alias("text"), words_of(text).alias("words"))
+    split = unique_documents(docs).select("doc_id", text.alias("text"), _words(text).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     measures = (
         F.size("words"),
         F.length(F.array_join("words", "")),
         F.regexp_count("text", F.lit(SYMBOLS)),
         let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-        _repeated_words(F.col("words")),
+        _repeated_words(F.col("words"), F.col("window_hashes")),
     )
-    measured = split.select(
-        "doc_id",
-        *(measure.cast("long").alias(name) for measure, name in zip(measures, MEASURES)),
-        _tokens_with_successors().alias("tokens"),
+    measured = split.withColumn("window_hashes", _window_hashes(F.col("words"))).select(
+        "doc_id", *(measure.cast("long").alias(name) for measure, name in zip(measures, MEASURES)), _tokens()
     )
-    tokens = measured.select("doc_id", *MEASURES, F.inline_outer("tokens"))
-    weighted, weights = tokens.select("doc_id", *MEASURES, *_ngram_buckets(buckets)), broadcast_if_small(weights)
+    weighted, weights = _ngram_buckets(measured, buckets), broadcast_if_small(weights)
     for ngram in NGRAMS:
         weighted = look_up(weighted, weights, ngram, "bucket", {"weight": f"{ngram}_weight"})
     total, count = sum(sum_or_zero(f"{ngram}_weight") for ngram in NGRAMS), sum(map(F.count, NGRAMS))
@@ -92,42 +93,67 @@ def judge_quality(docs: DataFrame, weights: DataFrame, threshold: float = -0.25,
     return scored.select("doc_id", *MEASURES, failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
 
-def _tokens_with_successors() -> Column:
-    """Hashing is left until these pairs are rows, as Spark compiles code for rows but interprets loops over arrays."""
-    pairs = let(words_of(F.lower("text"), TOKEN), lambda tokens: F.arrays_zip(tokens, _without_first(tokens, 1)))
-    return pairs.cast("array<struct<token: string, successor: string>>")
+def _words(text: Column) -> Column:
+    """The same as ``words_of``, at half its cost: splitting at one plain character needs no regular expression."""
+    spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), "\t\n\v\f\r", text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def _ngram_buckets(buckets: int) -> list[Column]:
-    """The buckets of the n-grams that start at a token, null where the text ends first."""
-    return [
-        F.when(none_null(parts), F.pmod(F.hash(*parts), F.lit(buckets))).alias(name) for name, parts in NGRAMS.items()
-    ]
+def _tokens() -> Column:
+    return words_of(F.lower("text"), TOKEN).alias("tokens")
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together. Each repeated one then covers the words up to the next, five at most."""
-    windows = F.transform(
-        _without_first(words, REPEAT_WINDOW - 1),
-        lambda _, start: F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW))),
-    )
+def _ngram_buckets(tokenized: DataFrame, buckets: int) -> DataFrame:
+    """A row for each of the ``tokens``, with the buckets of the n-grams that start there; null if the text ends first.
+
+    Spark compiles code for rows but interprets loops over arrays. In that code, the rows of a text share its array.
+    """
+    rows = tokenized.select("*", F.posexplode_outer("tokens").alias("place", "token"))
+
+    def bucket(width: int) -> Column:
+        successors = (F.get("tokens", F.col("place") + step) for step in range(1, width))
+        return F.when(F.col("place") + width <= F.size("tokens"), F.pmod(F.hash("token", *successors), F.lit(buckets)))
+
+    return rows.withColumns({name: bucket(width) for name, width in NGRAMS.items()}).drop("tokens", "place", "token")
+
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def is_repeated(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+def _window_hashes(words: Column) -> Column:
+    """A 32-bit hash of the first two and the last two words of each window, which is enough to rule out most."""
 
-        return F.sort_array(F.filter(ordered, is_repeated)["start"])
+    def joined(values: Column, distance: int) -> Column:
+        return F.transform(_without_first(values, distance), lambda later, place: F.hash(values[place], later))
+
+    return let(joined(words, 1), lambda pairs: joined(pairs, REPEAT_WINDOW - 2))
+
+
+def _repeated_words(words: Column, window_hashes: Column) -> Column:
+    """Only windows that share a hash are spelled out and compared. A repeat covers the words up to the next one."""
+
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND(2**START_BITS - 1).cast("int")
+        window = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(F.sort_array(placed), starts_of_repeats), covered)).otherwise(0)
+    keys = F.transform(window_hashes, lambda value, start: F.shiftleft(value.cast("long"), START_BITS) + start)
+    suspects = F.transform(_repeats(keys, lambda key: F.shiftright(key, START_BITS)), spelled_out)
+    starts = F.sort_array(_repeats(suspects, lambda suspect: suspect["window"])["start"])
+    return F.when(F.size(F.array_distinct(window_hashes)) < F.size(window_hashes), let(starts, covered)).otherwise(0)
+
+
+def _repeats(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values that share their leading part with another. Sorting makes these neighbours."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def is_repeated(value: Column, place: Column) -> Column:
+            return leading_part(value).isin(*(leading_part(F.get(ordered, place + step)) for step in (-1, 1)))
+
+        return F.filter(ordered, is_repeated)
 
-    return let(windows, count)
+    return let(F.sort_array(values), with_equal_neighbour)
 
 
 def _without_first(values: Column, count: int) -> Column:

@@ -32,6 +32,15 @@ def test_the_base_rules_agree_with_brute_force_on_odd_texts(spark):
     assert (result[1].kept, result[2].kept) == (True, False)
 
 
+def test_windows_that_share_only_their_hash_are_no_repeats(spark):
+    # Among this many windows, some 32-bit hashes are equal by chance.
+    long_text = " ".join(f"w{number}" for number in range(300_000))
+    texts = ["a b x c d a b y c d", "a b x c d a b y c d a\tb\vx\fc\r\nd", long_text, f"{long_text} w7 w8 w9 w10 w11"]
+    docs = as_documents(spark, texts)
+    result = by_id(judge_quality(docs, ngram_weights(docs, docs)))
+    assert [result[doc_id].n_repeat_words for doc_id in range(len(texts))] == [0, 10, 0, 10]
+
+
 def test_the_score_is_the_mean_log_ratio_of_the_ngrams(spark):
     texts = ["good words and good sense", "good words", "spam spam words"]
     ngrams = [[*text.split(), *zip(text.split(), text.split()[1:])] for text in texts]
