@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from lakestar.operators.dedup import keep_latest
 from lakestar.operators.lookup import broadcast_if_small
 from lakestar.operators.schema import conform
+from lakestar.operators.sieve import without_keys
 from lakestar.sources.filesystem import Folder
 from lakestar.sources.tables import COMPRESSION, Backlog, Properties, Table
 
@@ -37,7 +38,7 @@ class KeyedTable(Table):
         if not self._patch_names():
             return stored
         patches = self._patches() if partitions is None else self._patches().where(self.in_partitions(partitions))
-        unchanged = stored.join(broadcast_if_small(patches.select(*self.key)), self.key, "left_anti")
+        unchanged = without_keys(stored, patches.select(*self.key))
         replaced = keep_latest(patches, self.key, ["patch"]).where(F.col("change") != REMOVE)
         return replaced.select(*stored.columns).unionByName(unchanged)
 

@@ -33,3 +33,22 @@ def frames_written() -> Iterator[list[DataFrame]]:
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark starts with."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_shuffled(df: DataFrame, column: str) -> int:
+    """Run ``df``, and count the rows of its shuffles that carry ``column``, alone or in a struct."""
+    plan = df._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    nodes, counts = [plan], {}
+    while nodes:
+        node = nodes.pop()
+        name = node.nodeName()
+        if name == "Exchange" and column in node.schema().catalogString():
+            counts[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes.extend(node.children().apply(place) for place in range(node.children().size()))
+    return sum(counts.values())
