@@ -37,6 +37,14 @@ def sieve(df: DataFrame, key: Sequence[str], hashes: DataFrame, key_count: int)
     return probed.where(~passes).drop(*helpers), probed.where(passes).drop(*helpers)
 
 
+def with_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join on all columns of ``keys``, which ``df`` has under equal names and types."""
+    if fits_broadcast(keys):
+        return df.join(F.broadcast(keys), keys.columns, "left_semi").select(*df.columns)
+    _, candidates = _sieve_by_keys(df, keys)
+    return splittable_join(candidates, keys, keys.columns, "left_semi")
+
+
 def without_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
     """An anti join on all columns of ``keys``, which ``df`` has under equal names and types."""
     if fits_broadcast(keys):

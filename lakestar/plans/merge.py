@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakestar.operators.dedup import keep_latest
-from lakestar.operators.lookup import broadcast_if_small
 from lakestar.operators.schema import conform
-from lakestar.operators.sieve import without_keys
+from lakestar.operators.sieve import with_keys, without_keys
 from lakestar.sources.filesystem import Folder
 from lakestar.sources.tables import COMPRESSION, Backlog, Properties, Table
 
@@ -102,12 +101,12 @@ def with_earlier_rivals(
 ) -> DataFrame:
     """The due rows of a log, and flagged as ``is_earlier`` its other rows that share a key with them.
 
-    ``prepare`` gives stored rows their key. Only keys in partitions that had rows before are looked up. These are few
-    if most rows arrive on time, and then the history is scanned without being shuffled.
+    ``prepare`` gives stored rows their key. Only keys in partitions that had rows before are looked up. The history is
+    scanned, and at most those of its rows that may have such a key are shuffled.
     """
     fresh = prepare(due.rows).withColumn("is_earlier", F.lit(False))
     if not due.earlier_partitions:
         return fresh
     late_keys = prepare(due.rows.where(log.in_partitions(due.earlier_partitions))).select(*key)
-    rivals = prepare(due.earlier_rows()).join(broadcast_if_small(late_keys), list(key), "left_semi")
+    rivals = with_keys(prepare(due.earlier_rows()), late_keys)
     return fresh.unionByName(rivals.withColumn("is_earlier", F.lit(True)))

@@ -3,9 +3,12 @@
 import pytest
 
 from lakestar.operators import lookup, sieve
+from lakestar.operators.audit import drop_audit
+from lakestar.plans.incremental import load_trip_file
+from lakestar.sources.filesystem import Folder
 from tests.compare import assert_same_rows
-from tests.rows import values
-from tests.writes import rows_shuffled
+from tests.rows import DAY, frame, silver, trip, values
+from tests.writes import frames_written, rows_shuffled
 
 
 @pytest.fixture
@@ -16,6 +19,16 @@ def many_keys(monkeypatch, configure):
         monkeypatch.setattr(module, "fits_broadcast", lambda df, *_: "location_sk" in df.columns)
 
 
+@pytest.fixture
+def kept_steps(monkeypatch):
+    """Keep intermediate results, so that the frames that were written can be run again."""
+    monkeypatch.setattr(Folder, "remove_if_temporary", lambda self: None)
+
+
+def trips_shuffled(frames):
+    return sum(rows_shuffled(df, "tip_amount") for df in frames)
+
+
 def test_a_large_patch_is_laid_over_a_table_without_shuffling_it(spark, lake, many_keys):
     table = lake.table("amounts", key=["id"])
     table.overwrite(spark.range(5_000).selectExpr("id", "id AS amount"))
@@ -31,3 +44,12 @@ def test_an_empty_or_overfull_filter_changes_no_row(spark, monkeypatch, many_key
     rows = spark.range(3_000).selectExpr("nullif(id % 1500, 7) AS key", "id")
     keys = spark.range(key_count).selectExpr("nullif(id % 700, 9) AS key")
     assert_same_rows(sieve.without_keys(rows, keys), rows.join(keys, "key", "left_anti"))
+
+
+def test_a_large_backfill_does_not_shuffle_the_history(spark, lake, many_keys, kept_steps):
+    stored, old = [trip(start) for start in range(1_000)], [trip(0, fare_amount=1.0), trip(-365 * DAY)]
+    load_trip_file(lake, "current", frame(spark, stored))
+    with frames_written() as frames:
+        load_trip_file(lake, "old", frame(spark, old))
+    assert trips_shuffled(frames) < 50
+    assert_same_rows(drop_audit(lake.silver_trips.read()), silver(spark, stored + old))
