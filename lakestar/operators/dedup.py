@@ -9,8 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.operators.lookup import broadcast_if_small, splittable_join
+from lakestar.operators.sieve import sieve
 from lakestar.sources.scratch import materialize
 
+# Up to so many rows, one task could sort them all, and looking for the repeated keys first does not pay.
+FEW_ROWS = 500_000
+
+# The filter of repeated keys has room for one in so many rows. With many more, most rows are contested anyway.
+ROWS_PER_REPEATED_KEY = 10
+
 
 def keep_least(
     df: DataFrame, key: Sequence[str], order_by: Sequence[Column | str] = (), measures: Sequence[Column] = ()
@@ -28,6 +35,18 @@ def keep_latest(df: DataFrame, key: Sequence[str], version: Sequence[Column | st
     return _keep_extreme(df, key, version, (), F.max)
 
 
+def split_off_repeats(df: DataFrame, key: Sequence[str], row_count: int) -> tuple[DataFrame, DataFrame]:
+    """Split about ``row_count`` rows into those that are certainly alone with their key, and the rest.
+
+    Only the rest needs deduplicating, so the first part is never sorted and stays in the task that read it. Finding
+    the repeats shuffles a 64-bit hash per row. ``df`` is read once for its keys and once for each part.
+    """
+    if row_count <= FEW_ROWS:
+        return df.limit(0), df
+    repeated = _repeated_hashes(df.select(F.xxhash64(*key).alias("_key_hash")))
+    return sieve(df, key, repeated, row_count // ROWS_PER_REPEATED_KEY)
+
+
 def mark_least(df: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Keep all rows, and set ``flag`` on exactly the one per key that ``keep_least`` would keep.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.times import minutes_between
 from lakestar.operators.audit import AUDIT_COLUMNS
-from lakestar.operators.dedup import keep_least
+from lakestar.operators.dedup import keep_least, split_off_repeats
 from lakestar.operators.rules import apply_rules, fill_defaults, is_valid
 from lakestar.operators.schema import enforce_schema
 from lakestar.plans.bronze import audited_input, load_bronze_locations, load_bronze_trips, stage_lookup
@@ -40,11 +40,12 @@ def trip_changes(survivors: DataFrame, is_new: Column) -> DataFrame:
 
 
 def clean_trips(raw: DataFrame, keep: Sequence[str] = (), optional: Collection[str] = ()) -> DataFrame:
-    """Raw or bronze trips in silver form, with one shuffle.
+    """Raw or bronze trips in silver form. Of a large input, only the rows of repeated trips are sorted and shuffled.
 
     ``keep`` names columns to carry along, and ``optional`` trip columns that the input may lack.
     """
-    return finish_trips(keep_least(enforce_schema(raw, TRIPS.fields, keep, optional), TRIP_KEY))
+    alone, contested = split_off_repeats(enforce_schema(raw, TRIPS.fields, keep, optional), TRIP_KEY, raw.count())
+    return finish_trips(alone.unionByName(keep_least(contested, TRIP_KEY)))
 
 
 def clean_locations(

@@ -2,12 +2,12 @@
 
 import pytest
 
-from lakestar.operators import lookup, sieve
+from lakestar.operators import dedup, lookup, sieve
 from lakestar.operators.audit import drop_audit
 from lakestar.plans.incremental import load_trip_file
 from lakestar.sources.filesystem import Folder
 from tests.compare import assert_same_rows
-from tests.rows import DAY, frame, silver, trip, values
+from tests.rows import DAY, NAN, frame, reversal, silver, trip, values
 from tests.writes import frames_written, rows_shuffled
 
 
@@ -53,3 +53,12 @@ def test_a_large_backfill_does_not_shuffle_the_history(spark, lake, many_keys, k
         load_trip_file(lake, "old", frame(spark, old))
     assert trips_shuffled(frames) < 50
     assert_same_rows(drop_audit(lake.silver_trips.read()), silver(spark, stored + old))
+
+
+def test_only_repeated_trips_are_sorted_and_shuffled(spark, monkeypatch):
+    twins = [trip(0), trip(1, extra=None), trip(2, fare_amount=NAN), reversal(trip(3)), trip(4, fare_amount=1.0)]
+    rows = [*map(trip, range(1_000)), *twins, *[trip(5, vendorid=None)] * 2, *[trip(6)] * 500]
+    expected = silver(spark, rows)
+    monkeypatch.setattr(dedup, "FEW_ROWS", 0)
+    assert_same_rows(silver(spark, rows), expected)
+    assert 6 <= trips_shuffled([silver(spark, rows)]) < 100
