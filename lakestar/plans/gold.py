@@ -13,9 +13,9 @@ from lakestar.operators.lookup import broadcast_if_small, look_up
 from lakestar.plans.lake import Lake
 from lakestar.plans.merge import KeyedTable
 from lakestar.plans.silver import store_silver_locations, store_silver_trips
-from lakestar.session import run_together
+from lakestar.session import run_together, splits_of_at_most
 from lakestar.sources.scratch import TemporarySteps, materialize
-from lakestar.sources.tables import Backlog, Table
+from lakestar.sources.tables import SORTED_SPLIT_BYTES, Backlog, Table
 from lakestar.specs import DROPOFF, LOCATIONS, PICKUP, ROUTE, ZONE_TEXTS
 
 ROLES = ("pu", "do")
@@ -105,15 +105,19 @@ def in_form_of(table: KeyedTable, lake: Lake, trips: DataFrame) -> DataFrame:
 def merge_into_trip_tables(
     lake: Lake, log: Table, changes_of: Callable[[Backlog], DataFrame], may_insert: bool = True
 ) -> None:
-    """Make silver and the fact catch up with a log. Unless a stop has parted them, they share one set of changes."""
+    """Make silver and the fact catch up with a log. Unless a stop has parted them, they share one set of changes.
+
+    Changes that ``may_insert`` must be clustered like the log. Tables partitioned alike append them without a shuffle.
+    """
 
     def merge(table: KeyedTable, changes: DataFrame, due: Backlog) -> None:
-        table.merge(in_form_of(table, lake, changes), due.receipt, may_insert)
+        clustered = table.partition_by == log.partition_by
+        table.merge(in_form_of(table, lake, changes), due.receipt, may_insert, clustered)
 
     lagging = lagging_trip_tables(lake, log)
     for tables in [list(level) for _, level in groupby(lagging, log.taken_by)]:
         due = log.backlog_of(tables[0])
-        with TemporarySteps(lake.spark):
+        with TemporarySteps(lake.spark), splits_of_at_most(lake.spark, SORTED_SPLIT_BYTES):
             changes = materialize(changes_of(due)) if may_insert or len(tables) > 1 else changes_of(due)
             run_together(lake.spark, *(partial(merge, table, changes, due) for table in tables))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.operators.audit import AUDIT_COLUMNS, drop_audit
-from lakestar.operators.dedup import keep_least
+from lakestar.operators.dedup import keep_least, split_off_repeats
 from lakestar.operators.lookup import broadcast_if_small
 from lakestar.operators.rules import require_not_null
 from lakestar.operators.schema import enforce_schema, names_not_in, parse_texts, with_stored_types
@@ -29,7 +29,7 @@ from lakestar.plans.gold import (
 )
 from lakestar.plans.lake import Lake
 from lakestar.plans.merge import with_earlier_rivals
-from lakestar.plans.silver import build_silver_trips, clean_trips, trip_changes
+from lakestar.plans.silver import build_silver_trips, clean_trips, cluster_like, trip_changes
 from lakestar.sources.files import input_path, read_input
 from lakestar.sources.replay import split_by_date
 from lakestar.sources.tables import Backlog
@@ -127,7 +127,9 @@ def _changes_by_files(lake: Lake, due: Backlog) -> DataFrame:
 
     rivals = with_earlier_rivals(lake.bronze_trips, due, typed, TRIP_KEY)
     ordered = rivals.select(*TRIPS.names, (~F.col("is_earlier")).alias("is_due"), *AUDIT_COLUMNS)
-    least = keep_least(ordered, TRIP_KEY, measures=[F.bool_and("is_due").alias("is_new")])
+    alone, contested = split_off_repeats(ordered, TRIP_KEY, due.rows.count())
+    winners = keep_least(contested, TRIP_KEY, measures=[F.bool_and("is_due").alias("is_new")])
+    least = alone.withColumn("is_new", F.col("is_due")).unionByName(cluster_like(lake.bronze_trips, winners))
     return trip_changes(_uncorrected(lake, least.where("is_due")), F.col("is_new")).drop("is_due", "is_new")
 
 

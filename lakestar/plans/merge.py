@@ -41,13 +41,15 @@ class KeyedTable(Table):
         replaced = keep_latest(patches, self.key, ["patch"]).where(F.col("change") != REMOVE)
         return replaced.select(*stored.columns).unionByName(unchanged)
 
-    def merge(self, changes: DataFrame, properties: Properties = None, may_insert: bool = True) -> None:
+    def merge(
+        self, changes: DataFrame, properties: Properties = None, may_insert: bool = True, clustered: bool = False
+    ) -> None:
         """In one step, apply rows that each have another key and name their ``change``.
 
         If they ``may_insert``, they are read twice. A table that does not exist yet starts with them.
         """
         if not self.exists():
-            self.overwrite(changes.where(F.col("change") != REMOVE).drop("change"), properties)
+            self.overwrite(changes.where(F.col("change") != REMOVE).drop("change"), properties, clustered=clustered)
             return
         earlier, name = self._patch_names(), uuid4().hex
         patch = changes.where(F.col("change") != INSERT) if may_insert else changes
@@ -55,7 +57,7 @@ class KeyedTable(Table):
         numbered.write.parquet(f"{self.path}/patches/{name}", compression=COMPRESSION)
         progress = {**(properties or {}), "patches": [*earlier, name], "key": self.key}
         if may_insert:
-            self.append(changes.where(F.col("change") == INSERT).drop("change"), progress)
+            self.append(changes.where(F.col("change") == INSERT).drop("change"), progress, clustered=clustered)
         else:
             self.record(progress)
         if len(earlier) + 1 >= MOST_PATCHES:

@@ -19,6 +19,7 @@ from lakestar.plans.lake import Lake
 from lakestar.plans.merge import label_changes
 from lakestar.session import run_together
 from lakestar.sources.files import input_path
+from lakestar.sources.tables import Table
 from lakestar.specs import DROPOFF, LOCATIONS, PICKUP, TRIP_KEY, TRIPS, ZONE_TEXTS, TableSpec
 
 LEADING_COLUMNS = ("vendor_id", "trip_date", PICKUP, DROPOFF, "trip_duration")
@@ -39,13 +40,21 @@ def trip_changes(survivors: DataFrame, is_new: Column) -> DataFrame:
     return _with_derived_columns(fill_defaults(label_changes(survivors, is_valid(TRIPS), is_new), TRIPS.defaults))
 
 
-def clean_trips(raw: DataFrame, keep: Sequence[str] = (), optional: Collection[str] = ()) -> DataFrame:
+def cluster_like(table: Table | None, typed: DataFrame) -> DataFrame:
+    """Bring typed rows that a shuffle has scattered back together by date, if ``table`` is stored that way."""
+    return table.cluster(with_trip_date(typed)).select(*typed.columns) if table and table.partition_by else typed
+
+
+def clean_trips(
+    raw: DataFrame, keep: Sequence[str] = (), optional: Collection[str] = (), source: Table | None = None
+) -> DataFrame:
     """Raw or bronze trips in silver form. Of a large input, only the rows of repeated trips are sorted and shuffled.
 
-    ``keep`` names columns to carry along, and ``optional`` trip columns that the input may lack.
+    ``keep`` names columns to carry along, and ``optional`` trip columns that the input may lack. Given the ``source``
+    table that the rows were read from, the result is clustered like it.
     """
     alone, contested = split_off_repeats(enforce_schema(raw, TRIPS.fields, keep, optional), TRIP_KEY, raw.count())
-    return finish_trips(alone.unionByName(keep_least(contested, TRIP_KEY)))
+    return finish_trips(alone.unionByName(cluster_like(source, keep_least(contested, TRIP_KEY))))
 
 
 def clean_locations(
@@ -61,9 +70,11 @@ def clean_locations(
 
 def build_silver_trips(lake: Lake, run_id: str | None = None) -> None:
     """Overwrite the silver trip table from the stored bronze one."""
-    bronze = lake.bronze_trips
+    bronze, silver = lake.bronze_trips, lake.silver_trips
     progress = {"run_id": run_id, "history_id": bronze.properties().get("history_id"), **bronze.receipt()}
-    lake.silver_trips.overwrite(clean_trips(bronze.read(), keep=AUDIT_COLUMNS), properties=progress)
+    alike = not lake.layer_format and bronze.manifest().partition_by == silver.partition_by
+    trips = clean_trips(bronze.read(), keep=AUDIT_COLUMNS, source=bronze if alike else None)
+    silver.overwrite(trips, properties=progress, clustered=alike)
 
 
 def build_silver_locations(lake: Lake, run_id: str | None = None) -> None:

@@ -12,6 +12,7 @@ A table has one writer at a time.
 
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakestar.operators.schema import conform, quoted
-from lakestar.session import pin_utc
+from lakestar.session import pin_utc, splits_of_at_most
 from lakestar.sources.filesystem import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -33,6 +34,9 @@ WHOLE_TABLE = "all"
 # Makes the fact, with its hashed keys, about 40 percent smaller than the default codec does.
 COMPRESSION = "zstd"
 
+# A partitioned write sorts the rows of each task, and in memory they take up to twenty times their size in a file.
+SORTED_SPLIT_BYTES = 32 * 1024 * 1024
+
 Properties = Mapping[str, Any] | None
 
 
@@ -152,9 +156,11 @@ class Table:
         """Replace all rows. Stored columns that ``df`` lacks become null; new ones are refused unless ``evolve``."""
         self._write(df, replace(self.manifest(), folders=[], properties={}), properties, evolve, clustered)
 
-    def append(self, df: DataFrame, properties: Properties = None, evolve: bool = False) -> None:
+    def append(
+        self, df: DataFrame, properties: Properties = None, evolve: bool = False, clustered: bool = False
+    ) -> None:
         """Add rows, leaving the stored ones as they are. With ``evolve`` they may bring columns, but not retype any."""
-        self._write(df, self.manifest(), properties, evolve)
+        self._write(df, self.manifest(), properties, evolve, clustered)
 
     def record(self, properties: Mapping[str, Any]) -> None:
         """Publish properties without any rows."""
@@ -209,7 +215,8 @@ class Table:
             df = conform(df, StructType.fromJson(kept.schema), evolve)
         write = f"write={kept.version + 1:010d}-{uuid4().hex}"
         rows = df if clustered else self.cluster(df)
-        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=partition_by, compression=COMPRESSION)
+        with splits_of_at_most(self.spark, SORTED_SPLIT_BYTES) if partition_by else nullcontext():
+            rows.write.parquet(f"{self.path}/data/{write}", partitionBy=partition_by, compression=COMPRESSION)
         self._publish(
             Manifest(
                 version=kept.version + 1,

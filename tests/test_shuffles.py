@@ -4,10 +4,13 @@ import pytest
 
 from lakestar.operators import dedup, lookup, sieve
 from lakestar.operators.audit import drop_audit
+from lakestar.plans.gold import to_dimension, to_fact
 from lakestar.plans.incremental import load_trip_file
+from lakestar.plans.silver import clean_locations
+from lakestar.session import SPLIT_SIZE, splits_of_at_most
 from lakestar.sources.filesystem import Folder
 from tests.compare import assert_same_rows
-from tests.rows import DAY, NAN, frame, reversal, silver, trip, values
+from tests.rows import DAY, NAN, frame, reversal, silver, trip, values, zone
 from tests.writes import frames_written, rows_shuffled
 
 
@@ -25,6 +28,18 @@ def kept_steps(monkeypatch):
     monkeypatch.setattr(Folder, "remove_if_temporary", lambda self: None)
 
 
+@pytest.fixture
+def large_lake(spark, dated_lake, monkeypatch, kept_steps):
+    """A lake by date, with a dimension, that treats every file as a large one."""
+    monkeypatch.setattr(dedup, "FEW_ROWS", 0)
+    dated_lake.dim_location.overwrite(to_dimension(clean_locations(frame(spark, [zone(1), zone(2)]))))
+    return dated_lake
+
+
+def assert_fact_of(lake, rows):
+    assert_same_rows(lake.fact_trip.read(), to_fact(silver(lake.spark, rows), lake.dim_location.read()))
+
+
 def trips_shuffled(frames):
     return sum(rows_shuffled(df, "tip_amount") for df in frames)
 
@@ -62,3 +77,21 @@ def test_only_repeated_trips_are_sorted_and_shuffled(spark, monkeypatch):
     monkeypatch.setattr(dedup, "FEW_ROWS", 0)
     assert_same_rows(silver(spark, rows), expected)
     assert 6 <= trips_shuffled([silver(spark, rows)]) < 100
+
+
+def test_new_trips_reach_silver_and_the_fact_without_a_shuffle(spark, large_lake):
+    first = [*map(trip, range(500)), reversal(trip(2))]
+    second = [*(trip(DAY + start) for start in range(500)), trip(0, fare_amount=1.0), reversal(trip(1)), trip(2)]
+    with frames_written() as frames:
+        for name, rows in (("first", first), ("second", second)):
+            load_trip_file(large_lake, name, frame(spark, rows))
+    assert trips_shuffled(df for df in frames if "trip_duration" in df.columns) < 100
+    assert_fact_of(large_lake, first + second)
+
+
+@pytest.mark.parametrize(("configured", "inside"), [("1g", "2048"), ("4096b", "2048"), ("1KB", "1KB"), ("9", "9")])
+def test_splits_only_shrink_and_only_for_a_while(spark, configure, configured, inside):
+    configure({SPLIT_SIZE: configured})
+    with splits_of_at_most(spark, 2048):
+        assert spark.conf.get(SPLIT_SIZE) == inside
+    assert spark.conf.get(SPLIT_SIZE) == configured
