@@ -139,10 +139,10 @@ def _rebuild_reopened_dates(lake: Lake) -> None:
         if bronze.taken_by(table) < bronze.properties().get("reopened_at", 0):
             due = bronze.backlog_of(table)
             dates = due.partitions.union(bronze.properties()["reopened_dates"])
-            trips = _uncorrected(lake, clean_trips(bronze.read(dates), AUDIT_COLUMNS))
+            trips = _uncorrected(lake, clean_trips(bronze.read(dates), AUDIT_COLUMNS, source=bronze))
             if ledger.exists():
-                trips = trips.unionByName(corrected_trips(ledger.read()).where(bronze.in_partitions(dates)))
-            table.replace_partitions(in_form_of(table, lake, table.cluster(trips)), dates, due.receipt, clustered=True)
+                trips = trips.unionByName(table.cluster(corrected_trips(ledger.read()).where(bronze.in_partitions(dates))))
+            table.replace_partitions(in_form_of(table, lake, trips), dates, due.receipt, clustered=True)
 
 
 def _uncorrected(lake: Lake, trips: DataFrame) -> DataFrame:

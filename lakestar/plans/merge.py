@@ -15,7 +15,7 @@ from lakestar.operators.dedup import keep_latest
 from lakestar.operators.schema import conform
 from lakestar.operators.sieve import with_keys, without_keys
 from lakestar.sources.filesystem import Folder
-from lakestar.sources.tables import COMPRESSION, Backlog, Properties, Table
+from lakestar.sources.tables import COMPRESSION, Backlog, Manifest, Properties, Table
 
 # The values of the column ``change``. Only a key that the table has never had may be inserted; any may be replaced.
 INSERT, REPLACE, REMOVE = "insert", "replace", "remove"
@@ -63,6 +63,11 @@ class KeyedTable(Table):
         if len(earlier) + 1 >= MOST_PATCHES:
             self.fold()
 
+    def changed_since(self, earlier: Manifest) -> set[str]:
+        """Also the partitions of the patches that only one of the two versions has."""
+        names = set(earlier.properties.get("patches", [])) ^ set(self._patch_names())
+        return super().changed_since(earlier) | (self.partitions_of(self._patches(names)) if names else set())
+
     def fold(self) -> None:
         """Rewrite the partitions that have patches, so that reads are plain scans again."""
         if self._patch_names():
@@ -87,8 +92,8 @@ class KeyedTable(Table):
     def _patch_schema(self) -> StructType:
         return StructType.fromJson(self.manifest().schema).add("change", "string").add("patch", "integer")
 
-    def _patches(self) -> DataFrame:
-        folders = (f"{self.path}/patches/{name}" for name in self._patch_names())
+    def _patches(self, names: Collection[str] = ()) -> DataFrame:
+        folders = (f"{self.path}/patches/{name}" for name in names or self._patch_names())
         return self.spark.read.schema(self._patch_schema()).parquet(*folders)
 
 

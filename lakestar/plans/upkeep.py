@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestar.functions.keys import surrogate_key
 from lakestar.functions.numbers import cents, finite_or_null, sum_or_zero
 from lakestar.plans.bronze import load_bronze_locations, stage_lookup, start_bronze_trips
 from lakestar.plans.corrections import correct_lake
-from lakestar.plans.gold import read_fact
+from lakestar.plans.gold import ROLES, read_fact
 from lakestar.plans.incremental import load_trip_file, withdraw_trip_file
 from lakestar.plans.lake import Lake
 from lakestar.plans.refresh import run_all, run_from_bronze
@@ -26,23 +27,33 @@ def withdraw_month(lake: Lake, month: date) -> None:
     withdraw_trip_file(lake, month.isoformat(), F.col("file_month") == month)
 
 
-def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per date of two stored versions of the fact: their trips, how these differ, and the revenue afterwards."""
+def compare_facts(before: DataFrame, after: DataFrame, rewritten: Column | None = None) -> DataFrame:
+    """Per date of two stored versions of the fact: their trips, how these differ, and the revenue afterwards.
+
+    Outside the ``rewritten`` dates both versions are the same files, so those trips are counted without a join.
+    """
+    rewritten = F.lit(True) if rewritten is None else rewritten
     key = [*TRIP_KEY, "trip_date"]
     old, new = (
-        fact.select(*key, F.struct(*fact.drop("trip_sk", *key).columns).alias(name))
+        fact.where(rewritten).select(*key, _compared_values(fact.drop("trip_sk", *key).columns).alias(name))
         for fact, name in ((before, "old"), (after, "new"))
     )
+    compared = old.join(new, key, "full").selectExpr(
+        "trip_date", "old IS NOT NULL AS was", "new IS NOT NULL AS stays", "old != new AS differs", "new.total_amount"
+    )
+    untouched = after.where(~rewritten).selectExpr(
+        "trip_date", "true AS was", "true AS stays", "false AS differs", "total_amount"
+    )
     return (
-        old.join(new, key, "full")
+        compared.unionByName(untouched)
         .groupBy("trip_date")
         .agg(
-            F.count("old").alias("trips_before"),
-            F.count_if(F.isnull("new")).alias("trips_removed"),
-            F.count_if(F.isnull("old")).alias("trips_restored"),
-            F.count_if(F.col("old") != F.col("new")).alias("trips_replaced"),
-            F.count("new").alias("trips_after"),
-            cents(sum_or_zero(finite_or_null("new.total_amount"))).alias("revenue_after"),
+            F.count_if("was").alias("trips_before"),
+            F.count_if(~F.col("stays")).alias("trips_removed"),
+            F.count_if(~F.col("was")).alias("trips_restored"),
+            F.count_if("differs").alias("trips_replaced"),
+            F.count_if("stays").alias("trips_after"),
+            cents(sum_or_zero(finite_or_null("total_amount"))).alias("revenue_after"),
         )
     )
 
@@ -51,9 +62,10 @@ def trip_file_withdrawal(spark: SparkSession, data_dir: str, month: date = WITHD
     """Take one monthly file back out of a refreshed lake, and report per date what that did to the fact."""
     lake = Lake(spark, by_date=True)
     run_all(lake, input_path(data_dir, "raw_trips"), stage_lookup(spark, data_dir))
-    before = lake.fact_trip.read()
+    fact = lake.fact_trip
+    before, version = fact.read(), fact.manifest()
     withdraw_month(lake, month)
-    return compare_facts(before, lake.fact_trip.read())
+    return compare_facts(before, fact.read(), fact.in_partitions(fact.changed_since(version)))
 
 
 def lake_maintenance_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +87,16 @@ def lake_maintenance_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     load_trip_file(lake, "legacy remainder", legacy.where(~in_the_morning), LEGACY_OPTIONAL)
     apply_releases(lake, split_by_date(read_input(spark, data_dir, "zone_releases"), "release_date"))
     return read_fact(lake)
+
+
+def _compared_values(columns: list[str]) -> Column:
+    """A short struct that is equal for two rows of one trip exactly if all ``columns`` are.
+
+    A location key is nearly always the hash of its id, which both rows share. Only any other is spelled out.
+    """
+    values = {name: F.col(name) for name in columns}
+    for role in ROLES:
+        stored = F.col(f"{role}_location_sk")
+        is_usual = stored.eqNullSafe(surrogate_key(f"{role}_location_id"))
+        values |= {f"{role}_is_usual": is_usual, f"{role}_location_sk": F.when(~is_usual, stored)}
+    return F.struct(*(value.alias(name) for name, value in values.items()))

@@ -138,6 +138,10 @@ class Table:
         """The partitions that the rows of ``df`` belong to. Their number is bounded by the calendar."""
         return {name for (name,) in df.select(self._partition_name()).distinct().collect()}
 
+    def changed_since(self, earlier: Manifest) -> set[str]:
+        """The partitions that were written after an earlier version. All others consist of the very same files."""
+        return set(map(_partition_of, set(earlier.folders) ^ set(self.manifest().folders)))
+
     def in_partitions(self, partitions: Collection[str]) -> Column:
         """The condition that a row of any frame with the partition column belongs to one of the partitions."""
         return self._partition_name().isin(sorted(partitions))

@@ -1,12 +1,14 @@
 """Large tables are cleaned, merged into and read without shuffling the rows that nothing competes with."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakestar.operators import dedup, lookup, sieve
 from lakestar.operators.audit import drop_audit
 from lakestar.plans.gold import to_dimension, to_fact
-from lakestar.plans.incremental import load_trip_file
+from lakestar.plans.incremental import load_trip_file, withdraw_trip_file
 from lakestar.plans.silver import clean_locations
+from lakestar.plans.upkeep import compare_facts
 from lakestar.session import SPLIT_SIZE, splits_of_at_most
 from lakestar.sources.filesystem import Folder
 from tests.compare import assert_same_rows
@@ -95,3 +97,25 @@ def test_splits_only_shrink_and_only_for_a_while(spark, configure, configured, i
     with splits_of_at_most(spark, 2048):
         assert spark.conf.get(SPLIT_SIZE) == inside
     assert spark.conf.get(SPLIT_SIZE) == configured
+
+
+def test_a_withdrawal_rebuilds_in_place_and_joins_only_rewritten_dates(spark, large_lake):
+    fact, good = large_lake.fact_trip, [trip(day + start) for day in (-DAY, 0) for start in range(300)]
+    faulty = [trip(0, fare_amount=1.0), reversal(trip(1)), trip(999, fare_amount=1.0)]
+    load_trip_file(large_lake, "all", frame(spark, good + faulty))
+    before, version = fact.read(), fact.manifest()
+    with frames_written() as frames:
+        withdraw_trip_file(large_lake, "faulty", F.col("fare_amount") < 10)
+    assert trips_shuffled(frames) < 50
+    report = compare_facts(before, fact.read(), fact.in_partitions(fact.changed_since(version)))
+    assert values(report, *report.columns[1:]) == [(300, 0, 0, 0, 300, 4050), (300, 1, 1, 1, 300, 4050)]
+    assert trips_shuffled([report]) == 600
+
+
+def test_a_changed_location_key_makes_a_trip_count_as_replaced(spark):
+    fact = to_fact(silver(spark, [*map(trip, range(9))]), to_dimension(clean_locations(frame(spark, [zone(1)]))))
+    before, after = (
+        fact.withColumn("pu_location_sk", F.expr(f"array(pu_location_sk, NULL, 'other')[{choice}]"))
+        for choice in ("second(tpep_pickup_datetime) % 3", "second(tpep_pickup_datetime) div 3")
+    )
+    assert values(compare_facts(before, after), "trips_before", "trips_replaced") == [(9, 6)]
