@@ -32,7 +32,8 @@ def load_bronze_trips(lake: Lake, path: str, run_id: str | None = None, file_for
 def start_bronze_trips(lake: Lake, raw: DataFrame, source: str, run_id: str | None = None) -> None:
     """Overwrite the bronze trip table. The tables built from it take on its ``history_id``, to show that they were."""
     properties = {"run_id": run_id, "source": source, "files": [source], "history_id": uuid4().hex}
-    lake.bronze_trips.overwrite(to_bronze_trips(lake, raw, source), evolve=True, properties=properties)
+    rows = lake.bronze_trips.cluster_scan(to_bronze_trips(lake, raw, source))
+    lake.bronze_trips.overwrite(rows, evolve=True, properties=properties, clustered=True)
 
 
 def to_bronze_trips(lake: Lake, raw: DataFrame, source: str) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from lakestar.operators.audit import AUDIT_COLUMNS, drop_audit
 from lakestar.operators.dedup import keep_least, split_off_repeats
-from lakestar.operators.lookup import broadcast_if_small
 from lakestar.operators.rules import require_not_null
 from lakestar.operators.schema import enforce_schema, names_not_in, parse_texts, with_stored_types
+from lakestar.operators.sieve import without_keys
 from lakestar.plans.bronze import load_bronze_trips, start_bronze_trips, to_bronze_trips
 from lakestar.plans.corrections import corrected_trips, ledger_of, merge_corrections
 from lakestar.plans.gold import (
@@ -58,7 +58,7 @@ def load_trip_file(lake: Lake, name: str, raw: DataFrame, optional: Collection[s
         start_bronze_trips(lake, raw.withColumns(nulls), name)
     elif name not in loaded_files(lake):
         rows = with_stored_types(to_bronze_trips(lake, parse_texts(raw, TRIPS.fields), name), bronze.read([]).schema)
-        bronze.append(rows, {"files": [*loaded_files(lake), name]}, evolve=True)
+        bronze.append(bronze.cluster_scan(rows), {"files": [*loaded_files(lake), name]}, evolve=True, clustered=True)
     catch_up(lake)
 
 
@@ -147,7 +147,4 @@ def _rebuild_reopened_dates(lake: Lake) -> None:
 
 def _uncorrected(lake: Lake, trips: DataFrame) -> DataFrame:
     ledger = ledger_of(lake)
-    if not ledger.exists():
-        return trips
-    corrected = broadcast_if_small(ledger.read().select(*TRIP_KEY))
-    return trips.join(corrected, list(TRIP_KEY), "left_anti").select(*trips.columns)
+    return without_keys(trips, ledger.read().select(*TRIP_KEY)) if ledger.exists() else trips

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakestar.operators.dedup import keep_latest
+from lakestar.operators.dedup import keep_latest, split_off_repeats
 from lakestar.operators.schema import conform
 from lakestar.operators.sieve import with_keys, without_keys
 from lakestar.sources.filesystem import Folder
@@ -38,7 +38,8 @@ class KeyedTable(Table):
             return stored
         patches = self._patches() if partitions is None else self._patches().where(self.in_partitions(partitions))
         unchanged = without_keys(stored, patches.select(*self.key))
-        replaced = keep_latest(patches, self.key, ["patch"]).where(F.col("change") != REMOVE)
+        once, repeatedly = split_off_repeats(patches, self.key, patches.count())
+        replaced = once.unionByName(keep_latest(repeatedly, self.key, ["patch"])).where(F.col("change") != REMOVE)
         return replaced.select(*stored.columns).unionByName(unchanged)
 
     def merge(

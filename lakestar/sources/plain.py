@@ -46,6 +46,8 @@ class PlainTable:
         """Shuffle rows so that each partition gets a few well-sized files."""
         return df.hint("rebalance", self.partition_by) if self.partition_by else df
 
+    cluster_scan = cluster
+
     def overwrite(
         self, df: DataFrame, properties: Properties = None, evolve: bool = False, clustered: bool = False
     ) -> None:

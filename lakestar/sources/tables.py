@@ -18,6 +18,7 @@ from functools import cached_property
 from typing import Any, NamedTuple
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +38,13 @@ COMPRESSION = "zstd"
 # A partitioned write sorts the rows of each task, and in memory they take up to twenty times their size in a file.
 SORTED_SPLIT_BYTES = 32 * 1024 * 1024
 
+# A run is at least RUN_ROWS rows of one partition among STRETCH_ROWS consecutive rows of a file.
+STRETCH_ROWS = 100_000
+RUN_ROWS = 10_000
+
+# The runs of a write are broadcast. With more of them than this, all rows are shuffled.
+MOST_RUNS = 2_000_000
+
 Properties = Mapping[str, Any] | None
 
 
@@ -154,6 +162,21 @@ class Table:
         column = self.partition_by
         return df.hint("rebalance", column) if column else df
 
+    def cluster_scan(self, df: DataFrame) -> DataFrame:
+        """Like ``cluster``, but long runs of one partition in the Parquet files behind ``df`` stay in their task.
+
+        The runs are found by counting, so the rows may be in any order. The less ordered, the more are shuffled.
+        """
+        if not self.partition_by or (place := _place_in_file(df)) is None:
+            return self.cluster(df)
+        run = F.xxhash64(place["file_path"], F.floor(place["row_index"] / STRETCH_ROWS), self.partition_by)
+        placed = df.select("*", run.alias("_run"))
+        runs = placed.groupBy("_run").count().where(F.col("count") >= RUN_ROWS).select("_run")
+        if not 0 < runs.count() <= MOST_RUNS:
+            return self.cluster(df)
+        in_runs, scattered = (placed.join(F.broadcast(runs), "_run", how).drop("_run") for how in ("semi", "anti"))
+        return in_runs.union(self.cluster(scattered))
+
     def overwrite(
         self, df: DataFrame, properties: Properties = None, evolve: bool = False, clustered: bool = False
     ) -> None:
@@ -240,6 +263,15 @@ class Table:
         self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
 
+def _place_in_file(df: DataFrame) -> Column | None:
+    """The ``file_path`` and ``row_index`` of each row, if the frame still knows them."""
+    try:
+        place = df.metadataColumn("_metadata")
+        return place if "row_index" in df.select(place).schema[0].dataType.names else None
+    except AnalysisException:
+        return None
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from lakestar.operators import dedup, lookup, sieve
 from lakestar.operators.audit import drop_audit
+from lakestar.plans.corrections import correct_lake
 from lakestar.plans.gold import to_dimension, to_fact
 from lakestar.plans.incremental import load_trip_file, withdraw_trip_file
 from lakestar.plans.silver import clean_locations
 from lakestar.plans.upkeep import compare_facts
 from lakestar.session import SPLIT_SIZE, splits_of_at_most
+from lakestar.sources import tables
+from lakestar.sources.files import read_raw
 from lakestar.sources.filesystem import Folder
 from tests.compare import assert_same_rows
-from tests.rows import DAY, NAN, frame, reversal, silver, trip, values, zone
+from tests.rows import DAY, NAN, correction, frame, reversal, silver, trip, values, write_rows, zone
 from tests.writes import frames_written, rows_shuffled
 
 
@@ -119,3 +122,19 @@ def test_a_changed_location_key_makes_a_trip_count_as_replaced(spark):
         for choice in ("second(tpep_pickup_datetime) % 3", "second(tpep_pickup_datetime) div 3")
     )
     assert values(compare_facts(before, after), "trips_before", "trips_replaced") == [(9, 6)]
+
+
+def test_only_late_and_contested_rows_are_shuffled_into_a_corrected_lake(
+    spark, large_lake, many_keys, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(tables, "RUN_ROWS", 100)
+    load_trip_file(large_lake, "first", frame(spark, [trip(0), trip(1)]))
+    corrected = [trip(1, total_amount=20.0), trip(DAY, total_amount=30.0)]
+    correct_lake(large_lake, frame(spark, [correction(n, 1, row) for n, row in enumerate(corrected)]), "inbox")
+    on_time, late = [trip(DAY + start) for start in range(500)], [trip(0, fare_amount=1.0), trip(-DAY)]
+    rows = [*late, *on_time, reversal(trip(1)), trip(tpep_pickup_datetime=None)]
+    with frames_written() as frames:
+        load_trip_file(large_lake, "second", read_raw(spark, write_rows(tmp_path / "second.parquet", rows), "parquet"))
+    assert trips_shuffled(frames) < 50
+    assert large_lake.bronze_trips.read().count() == 2 + len(rows)
+    assert_fact_of(large_lake, [*corrected, *late, *on_time[1:]])
