@@ -3,6 +3,9 @@
 A cab belongs to one vendor and works within one twelve-hour period. After a dropoff it takes a pickup in the same
 location if there is one for it. Failing that, it drives empty to a stand, the busiest location nearby, and is sent to
 a pickup from there; failing that too, to a stand further away. Every pickup that no cab can make starts a new shift.
+
+No shift leaves its vendor's period, so the trips are shuffled once, into buckets of whole periods, and stay there for
+all steps. Only a period that is too large for one task is spread over the cluster anew by each step.
 """
 
 from functools import reduce
@@ -17,7 +20,7 @@ from lakestar.operators.graphs import follow_to_roots
 from lakestar.operators.lookup import broadcast_if_small, look_up
 from lakestar.operators.pairing import pair_last_in_first_out, seconds_per_block
 from lakestar.plans import views
-from lakestar.sources.scratch import materialize
+from lakestar.sources.scratch import Buckets, materialize
 from lakestar.specs import DROPOFF, PICKUP, ROUTE, TRIP_KEY
 
 # Cabs change hands at 05:00 and 17:00.
@@ -32,6 +35,12 @@ MAX_WAIT_SECONDS = 90 * MINUTE
 
 PERIOD = ("vendor_id", "period_start")
 
+RIDES_PER_BUCKET = 100_000
+MOST_BUCKETS = 100_000
+
+# A vendor's period with more rides than this is not left to one task.
+CROWDED_RIDES = 2_000_000
+
 
 def assign_shifts(trips: DataFrame) -> DataFrame:
     """Each trip with its ``shift``, whether it ``opens_shift``, and the empty drive to its pickup.
@@ -39,12 +48,11 @@ def assign_shifts(trips: DataFrame) -> DataFrame:
     An empty drive takes as long as the paid trips on its way usually do, so every shift could have been driven. A trip
     of over three hours is a meter ``left_running``. It tells nothing of where its cab was, and is a shift of its own.
     """
-    rides = materialize(_numbered_rides(trips))
-    links = _link_rides(rides.where("NOT left_running"))
-    openers = follow_to_roots(links.select("ride", "previous_ride").toDF("node", "root"))
-    chained = look_up(rides.join(links, "ride", "left"), openers, "ride", "node", {"root": "shift"})
-    assigned = chained.withColumns({"shift": F.coalesce("shift", "ride"), "opens_shift": F.isnull("previous_ride")})
-    return assigned.fillna(0, ["empty_seconds", "empty_miles"]).drop("ride", "previous_ride", "lot")
+    rides = materialize(_rides(trips))
+    driven = _with_seconds(rides.where("NOT left_running"))
+    stands, block_seconds = materialize(_stands(driven)), seconds_per_block(views.trip_ends(driven), "time")
+    parts = (_chain_rides(part, stands, block_seconds, buckets) for part, buckets in _numbered_parts(rides))
+    return _with_seconds(reduce(DataFrame.unionByName, parts))
 
 
 def summarize_shifts(assigned: DataFrame) -> DataFrame:
@@ -81,33 +89,65 @@ def cab_shift_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_shifts(assign_shifts(views.trips(spark, data_dir)))
 
 
-def _numbered_rides(trips: DataFrame) -> DataFrame:
-    """``ride`` is a short id that varies from run to run, so ties are settled by ``lot``, which does not."""
+def _rides(trips: DataFrame) -> DataFrame:
     since_changeover = block_start(add_seconds(PICKUP, -FIRST_CHANGEOVER_SECONDS), SHIFT_SECONDS)
     return trips.select(
         *TRIP_KEY,
-        F.monotonically_increasing_id().alias("ride"),
-        F.xxhash64(*TRIP_KEY).alias("lot"),
         add_seconds(since_changeover, FIRST_CHANGEOVER_SECONDS).alias("period_start"),
-        seconds_between(PICKUP, DROPOFF).alias("seconds"),
         (F.col("trip_duration") > views.PLAUSIBLE_MINUTES[1]).alias("left_running"),
         finite_or_null("trip_distance").alias("miles"),
         finite_or_null("total_amount").alias("total_amount"),
     )
 
 
-def _link_rides(rides: DataFrame) -> DataFrame:
-    """Each ``ride`` that follows a ``previous_ride``, with the empty drive between the two."""
-    stands = materialize(_stands(rides))
-    loose_ends = views.trip_ends(rides, *PERIOD, "ride", "lot").selectExpr(
+def _with_seconds(rides: DataFrame) -> DataFrame:
+    return rides.withColumn("seconds", seconds_between(PICKUP, DROPOFF))
+
+
+def _numbered_parts(rides: DataFrame) -> list[tuple[DataFrame, Buckets | None]]:
+    """The rides of ordinary periods with their buckets, and those of crowded periods, if any, without.
+
+    ``ride`` is a short id, negative in crowded periods, that varies from run to run.
+    """
+    sizes = materialize(rides.groupBy(*PERIOD).count())
+    crowded = sizes.where(F.col("count") > CROWDED_RIDES)
+    needed = sizes.where(F.col("count") <= CROWDED_RIDES).agg(sum_or_zero("count")).first()[0] // RIDES_PER_BUCKET
+    buckets = Buckets(PERIOD, min(max(needed, rides.sparkSession.sparkContext.defaultParallelism), MOST_BUCKETS))
+    ordinary, others = (rides.join(F.broadcast(crowded), list(PERIOD), how) for how in ("left_anti", "left_semi"))
+    # Times and ids that rise together take less room in every stored step.
+    ordinary = ordinary.repartition(buckets.number, *PERIOD).sortWithinPartitions(PICKUP)
+    parts = [(materialize(ordinary.withColumn("ride", F.monotonically_increasing_id()), buckets), buckets)]
+    if not crowded.isEmpty():
+        parts.append((materialize(others.withColumn("ride", -1 - F.monotonically_increasing_id())), None))
+    return parts
+
+
+def _chain_rides(rides: DataFrame, stands: DataFrame, block_seconds: int, buckets: Buckets | None) -> DataFrame:
+    """Link the rides, and give each the first ride of its chain as its ``shift``."""
+    per = buckets.key if buckets else ()
+    links = _link_rides(rides.where("NOT left_running"), stands, block_seconds, buckets)
+    openers = follow_to_roots(links.selectExpr(*per, "ride AS node", "previous_ride AS root"), buckets)
+    chained = look_up(rides.join(links, ["ride", *per], "left"), openers, "ride", "node", {"root": "shift"}, per)
+    assigned = chained.withColumns({"shift": F.coalesce("shift", "ride"), "opens_shift": F.isnull("previous_ride")})
+    return materialize(assigned.fillna(0, ["empty_seconds", "empty_miles"]).drop("ride", "previous_ride"), buckets)
+
+
+def _link_rides(rides: DataFrame, stands: DataFrame, block_seconds: int, buckets: Buckets | None) -> DataFrame:
+    """Each ``ride`` that follows a ``previous_ride``, with the empty drive between the two.
+
+    Ties are settled by ``lot``, which unlike ``ride`` is the same in every run.
+    """
+    loose_ends = views.trip_ends(rides.withColumn("lot", F.xxhash64(*TRIP_KEY)), *PERIOD, "ride", "lot").selectExpr(
         *PERIOD, "ride", "lot", "location_id", "trip_end = 'pickup' AS is_demand", "time AS time_at_location"
     )
-    links, block_seconds = [], seconds_per_block(loose_ends, "time_at_location")
+    for_next_try = {name: F.when(F.isnull("link"), F.col(name)) for name in ("lot", "location_id", "time_at_location")}
+    links, per = [], buckets.key if buckets else ()
     for reach in STAND_REACH_SECONDS:
-        outcome = materialize(_meet_at_stands(loose_ends, stands.where(F.col("reach") == reach), block_seconds))
-        links.append(outcome.where("link IS NOT NULL").select("ride", "link.*"))
+        met = _meet_at_stands(loose_ends, stands.where(F.col("reach") == reach), block_seconds)
+        outcome = materialize(met.withColumns(for_next_try), buckets)
+        links.append(outcome.where("link IS NOT NULL").select(*per, "ride", "link.*"))
         loose_ends = outcome.where("link IS NULL").drop("link")
-    return reduce(DataFrame.unionByName, links)
+    return materialize(reduce(DataFrame.unionByName, links), buckets)
 
 
 def _meet_at_stands(loose_ends: DataFrame, stands: DataFrame, block_seconds: int) -> DataFrame:
