@@ -18,6 +18,9 @@ FEW_ROWS = 500_000
 # The filter of repeated keys has room for one in so many rows. With many more, most rows are contested anyway.
 ROWS_PER_REPEATED_KEY = 10
 
+# One task counts about so many key hashes, however large the input is.
+HASHES_PER_TASK = 500_000
+
 
 def keep_least(
     df: DataFrame, key: Sequence[str], order_by: Sequence[Column | str] = (), measures: Sequence[Column] = ()
@@ -43,7 +46,9 @@ def split_off_repeats(df: DataFrame, key: Sequence[str], row_count: int) -> tupl
     """
     if row_count <= FEW_ROWS:
         return df.limit(0), df
-    repeated = _repeated_hashes(df.select(F.xxhash64(*key).alias("_key_hash")))
+    # Nearly all hashes differ, so counting before the shuffle would only make each task hold those of its whole split.
+    hashes = df.select(F.xxhash64(*key).alias("_key_hash"))
+    repeated = _repeated_hashes(hashes.repartition(row_count // HASHES_PER_TASK + 1, "_key_hash"))
     return sieve(df, key, repeated, row_count // ROWS_PER_REPEATED_KEY)
 
 

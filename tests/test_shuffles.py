@@ -75,6 +75,16 @@ def test_a_large_backfill_does_not_shuffle_the_history(spark, lake, many_keys, k
     assert_same_rows(drop_audit(lake.silver_trips.read()), silver(spark, stored + old))
 
 
+def test_no_task_counts_all_the_keys_of_a_large_split(spark, monkeypatch):
+    counted, count = [], dedup._repeated_hashes
+    monkeypatch.setattr(dedup, "_repeated_hashes", lambda hashes: counted.append(hashes) or count(hashes))
+    rows = spark.range(1_600_000, numPartitions=1).selectExpr("id % 1599990 AS key")
+    alone, contested = dedup.split_off_repeats(rows, ["key"], 1_600_000)
+    assert max(values(counted[0].groupBy(F.spark_partition_id()).count(), "count")) <= 500_000
+    assert values(contested.where("key < 10"), "key") == sorted([*range(10)] * 2)
+    assert alone.count() + contested.count() == 1_600_000
+
+
 def test_only_repeated_trips_are_sorted_and_shuffled(spark, monkeypatch):
     twins = [trip(0), trip(1, extra=None), trip(2, fare_amount=NAN), reversal(trip(3)), trip(4, fare_amount=1.0)]
     rows = [*map(trip, range(1_000)), *twins, *[trip(5, vendorid=None)] * 2, *[trip(6)] * 500]
