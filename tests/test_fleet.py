@@ -1,18 +1,29 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from lakestar.analytics import fleet
 from lakestar.analytics.fleet import MAX_WAIT_SECONDS, assign_shifts, summarize_shifts
 from lakestar.functions.times import time_block
 from lakestar.operators.pairing import pair_last_in_first_out, seconds_per_block
 from lakestar.plans import views
+from lakestar.sources.scratch import materialize
 from lakestar.specs import DROPOFF, PICKUP, TRIP_KEY
-from tests.compare import as_frame, defined_frame
+from tests.compare import as_frame, assert_same_rows, defined_frame
 from tests.rows import DAY, at, silver, trip, values
+from tests.writes import rows_shuffled
 
 
 def ride(minute, origin, target, minutes=5, **changes):
     return trip(60 * minute, 60 * minutes, pulocationid=origin, dolocationid=target, **changes)
 
 
+def shuttle(rides, first_minute=0, **changes):
+    """One cab that goes back and forth, every six minutes."""
+    return [ride(first_minute + 6 * turn, 1 + turn % 2, 2 - turn % 2, **changes) for turn in range(rides)]
+
+
 def test_a_cab_waits_or_drives_empty_but_never_beats_the_usual_time(spark):
     one_cab = [ride(0, 1, 2), ride(7, 2, 1), ride(12, 1, 3), ride(30, 2, 1)]
     too_soon, other_vendor, too_late = ride(19, 1, 4, minutes=170), ride(36, 1, 2, vendorid=2), ride(140, 1, 2)
@@ -34,6 +45,35 @@ def test_implausible_miles_are_counted_and_shown(spark):
     assert values(shifts, "trip_count", "paid_miles", "implausible_miles") == [(2, 502, 500)]
 
 
+def test_trips_are_shuffled_once_on_their_way_into_shifts(spark, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    trips = materialize(silver(spark, [*shuttle(40), *shuttle(30, vendorid=2), *shuttle(20, first_minute=600)]))
+    shuffled, tables, settings = Counter(), spark.catalog.listTables(), spark.conf.getAll
+
+    def counting(write):
+        def count_and_write(self, *arguments, **options):
+            shuffled.update({name: rows_shuffled(self._df, name) for name in (PICKUP, "ride", "node")})
+            write(self, *arguments, **options)
+
+        return count_and_write
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, counting(getattr(DataFrameWriter, method)))
+    assert values(summarize_shifts(assign_shifts(trips)), "trip_count") == [20, 30, 40]
+    assert shuffled == Counter({PICKUP: 90})
+    assert spark.catalog.listTables() == tables and settings.items() <= spark.conf.getAll.items()
+
+
+def test_a_period_too_crowded_for_one_task_gives_the_same_shifts(spark, monkeypatch):
+    trips = silver(spark, [*shuttle(12), *shuttle(9, first_minute=2), *shuttle(4, vendorid=2), trip(60, DAY)])
+    expected = summarize_shifts(assign_shifts(trips))
+    monkeypatch.setattr(fleet, "CROWDED_RIDES", 10)
+    assigned = assign_shifts(trips)
+    assert_same_rows(summarize_shifts(assigned), expected)
+    assert assigned.where("shift < 0").count() == 22
+    assert assigned.select("shift").distinct().count() == expected.count()
+
+
 def test_a_crowded_hour_is_cut_into_small_blocks_that_give_the_same_pairs(spark):
     stand, time = "if(id % 2 = 0, 0, id % 7) AS stand", "timestamp_millis(if(id % 2 = 0, id * 100, id * 5000)) AS time"
     events = spark.range(36_000).selectExpr("id", stand, time, "hash(id) > 0 AS is_demand")
