@@ -13,9 +13,9 @@ from lakestar.functions.changes import describe_change
 from lakestar.functions.times import month_start
 from lakestar.operators.audit import add_audit, drop_audit
 from lakestar.operators.dedup import keep_latest
-from lakestar.operators.lookup import broadcast_if_small
 from lakestar.operators.rules import breaks, fill_defaults, is_valid, require_not_null
 from lakestar.operators.schema import enforce_schema
+from lakestar.operators.sieve import without_keys
 from lakestar.plans import views
 from lakestar.plans.gold import merge_into_trip_tables
 from lakestar.plans.lake import Lake
@@ -101,7 +101,7 @@ def refresh_summary(summary: Table, trips: Table, ledger: Table) -> None:
         return
     touched = with_trip_date(due.rows).select(*SUMMARY_KEY).distinct()
     stored, corrections = trips.read(trips.partitions_of(touched)), ledger.read(due.partitions)
-    unchanged = stored.join(broadcast_if_small(corrections.select(*TRIP_KEY)), list(TRIP_KEY), "left_anti")
+    unchanged = without_keys(stored, corrections.select(*TRIP_KEY))
     current = unchanged.unionByName(corrected_trips(corrections), allowMissingColumns=True)
     recomputed = summarize_days(current).join(touched, list(SUMMARY_KEY), "left_semi")
     untouched = summary.read().join(touched, list(SUMMARY_KEY), "left_anti")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakestar.operators import dedup, lookup, sieve
 from lakestar.operators.audit import drop_audit
-from lakestar.plans.corrections import correct_lake
+from lakestar.plans.corrections import correct_lake, ledger_of, record_corrections, refresh_summary, summarize_days
 from lakestar.plans.gold import to_dimension, to_fact
 from lakestar.plans.incremental import load_trip_file, withdraw_trip_file
 from lakestar.plans.silver import clean_locations
@@ -66,6 +66,19 @@ def test_an_empty_or_overfull_filter_changes_no_row(spark, monkeypatch, many_key
     assert_same_rows(sieve.without_keys(rows, keys), rows.join(keys, "key", "left_anti"))
 
 
+def test_many_corrections_refresh_a_summary_without_sorting_all_trips(spark, lake, many_keys):
+    rows, changed = [trip(start) for start in range(1_000)], trip(0, total_amount=99.0)
+    trips, summary = lake.table("trips", partition_by="trip_date"), lake.table("summary")
+    trips.overwrite(silver(spark, rows))
+    summary.overwrite(summarize_days(trips.read()))
+    corrections = frame(spark, [correction(1, 1, changed), correction(2, 1, reversal(rows[1]))])
+    record_corrections(ledger_of(lake), corrections, "vendor")
+    with frames_written() as frames:
+        refresh_summary(summary, trips, ledger_of(lake))
+    assert sum(rows_shuffled(df, "total_amount") for df in frames) < 50
+    assert_same_rows(summary.read(), summarize_days(silver(spark, [changed, *rows[2:]])))
+
+
 def test_a_large_backfill_does_not_shuffle_the_history(spark, lake, many_keys, kept_steps):
     stored, old = [trip(start) for start in range(1_000)], [trip(0, fare_amount=1.0), trip(-365 * DAY)]
     load_trip_file(lake, "current", frame(spark, stored))
