@@ -21,6 +21,9 @@ ROWS_PER_REPEATED_KEY = 10
 # One task counts about so many key hashes, however large the input is.
 HASHES_PER_TASK = 500_000
 
+# A task sorts up to so many contested rows where it read them. If one has more, they are first dealt out evenly.
+MOST_SORTED_ROWS = 500_000
+
 
 def keep_least(
     df: DataFrame, key: Sequence[str], order_by: Sequence[Column | str] = (), measures: Sequence[Column] = ()
@@ -42,14 +45,20 @@ def split_off_repeats(df: DataFrame, key: Sequence[str], row_count: int) -> tupl
     """Split about ``row_count`` rows into those that are certainly alone with their key, and the rest.
 
     Only the rest needs deduplicating, so the first part is never sorted and stays in the task that read it. Finding
-    the repeats shuffles a 64-bit hash per row. ``df`` is read once for its keys and once for each part.
+    the repeats shuffles a 64-bit hash per row. ``df`` is read twice for its keys and once for each part.
+
+    If the rest is too much for any one task to sort, as when files came twice, it is spread over as many tasks as the
+    hashes were. Only the rows that have both key and split in common must stay together, so a hot key never gathers.
     """
     if row_count <= FEW_ROWS:
         return df.limit(0), df
     # Nearly all hashes differ, so counting before the shuffle would only make each task hold those of its whole split.
     hashes = df.select(F.xxhash64(*key).alias("_key_hash"))
-    repeated = _repeated_hashes(hashes.repartition(row_count // HASHES_PER_TASK + 1, "_key_hash"))
-    return sieve(df, key, repeated, row_count // ROWS_PER_REPEATED_KEY)
+    tasks = row_count // HASHES_PER_TASK + 1
+    repeated = materialize(_repeated_hashes(hashes.repartition(tasks, "_key_hash")))
+    alone, contested = sieve(df, key, repeated, row_count // ROWS_PER_REPEATED_KEY)
+    crowded = contested.groupBy(F.spark_partition_id()).count().where(F.col("count") > MOST_SORTED_ROWS)
+    return alone, contested if crowded.isEmpty() else contested.repartition(tasks, *key, F.spark_partition_id())
 
 
 def mark_least(df: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
