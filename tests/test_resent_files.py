@@ -16,6 +16,7 @@ SHARE = 200
 
 CLEANING_JOBS = [
     "fare_total_mismatches",
+    "layer_format_refresh",
 ]
 
 
