@@ -17,6 +17,7 @@ SHARE = 200
 CLEANING_JOBS = [
     "fare_total_mismatches",
     "layer_format_refresh",
+    "fact_location_repair",
 ]
 
 
