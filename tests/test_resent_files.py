@@ -18,6 +18,7 @@ CLEANING_JOBS = [
     "fare_total_mismatches",
     "layer_format_refresh",
     "fact_location_repair",
+    "charge_breakdown",
 ]
 
 
