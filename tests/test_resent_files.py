@@ -19,6 +19,7 @@ CLEANING_JOBS = [
     "layer_format_refresh",
     "fact_location_repair",
     "charge_breakdown",
+    "daily_payment_mix",
 ]
 
 
