@@ -20,6 +20,7 @@ CLEANING_JOBS = [
     "fact_location_repair",
     "charge_breakdown",
     "daily_payment_mix",
+    "dim_date",
 ]
 
 
