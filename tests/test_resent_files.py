@@ -21,6 +21,7 @@ CLEANING_JOBS = [
     "charge_breakdown",
     "daily_payment_mix",
     "dim_date",
+    "fare_regression",
 ]
 
 
