@@ -22,6 +22,7 @@ CLEANING_JOBS = [
     "daily_payment_mix",
     "dim_date",
     "fare_regression",
+    "revenue_rollup",
 ]
 
 
