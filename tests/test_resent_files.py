@@ -23,6 +23,7 @@ CLEANING_JOBS = [
     "dim_date",
     "fare_regression",
     "revenue_rollup",
+    "unmatched_locations",
 ]
 
 
