@@ -24,6 +24,7 @@ CLEANING_JOBS = [
     "fare_regression",
     "revenue_rollup",
     "unmatched_locations",
+    "zone_month_over_month",
 ]
 
 
