@@ -25,6 +25,7 @@ CLEANING_JOBS = [
     "revenue_rollup",
     "unmatched_locations",
     "zone_month_over_month",
+    "zone_profile_clusters",
 ]
 
 
