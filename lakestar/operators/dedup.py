@@ -4,6 +4,7 @@ Rows compare column by column: nulls first, NaN last, text by code point. Null k
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ ROWS_PER_REPEATED_KEY = 10
 # One task counts about so many key hashes, however large the input is.
 HASHES_PER_TASK = 500_000
 
-# A task sorts up to so many contested rows where it read them. If one has more, they are first dealt out evenly.
+# A task sorts up to so many contested rows, before or after their shuffle. If one would get more, all are dealt out.
 MOST_SORTED_ROWS = 500_000
 
 
@@ -41,24 +42,28 @@ def keep_latest(df: DataFrame, key: Sequence[str], version: Sequence[Column | st
     return _keep_extreme(df, key, version, (), F.max)
 
 
-def split_off_repeats(df: DataFrame, key: Sequence[str], row_count: int) -> tuple[DataFrame, DataFrame]:
+def split_off_repeats(
+    df: DataFrame, key: Sequence[str], row_count: int, settle: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> tuple[DataFrame, DataFrame]:
     """Split about ``row_count`` rows into those that are certainly alone with their key, and the rest.
 
     Only the rest needs deduplicating, so the first part is never sorted and stays in the task that read it. Finding
     the repeats shuffles a 64-bit hash per row. ``df`` is read twice for its keys and once for each part.
 
-    If the rest is too much for any one task to sort, as when files came twice, it is spread over as many tasks as the
-    hashes were. Only the rows that have both key and split in common must stay together, so a hot key never gathers.
+    The rest comes back as ``settle``, a grouping by the key, leaves it. If it is too much to sort in the tasks that
+    read it or in the session's shuffle partitions, as when files came twice, it gets as many tasks as its size needs.
     """
     if row_count <= FEW_ROWS:
-        return df.limit(0), df
+        return df.limit(0), settle(df)
     # Nearly all hashes differ, so counting before the shuffle would only make each task hold those of its whole split.
     hashes = df.select(F.xxhash64(*key).alias("_key_hash"))
-    tasks = row_count // HASHES_PER_TASK + 1
-    repeated = materialize(_repeated_hashes(hashes.repartition(tasks, "_key_hash")))
-    alone, contested = sieve(df, key, repeated, row_count // ROWS_PER_REPEATED_KEY)
-    crowded = contested.groupBy(F.spark_partition_id()).count().where(F.col("count") > MOST_SORTED_ROWS)
-    return alone, contested if crowded.isEmpty() else contested.repartition(tasks, *key, F.spark_partition_id())
+    repeated = materialize(_repeated_hashes(hashes.repartition(row_count // HASHES_PER_TASK + 1, "_key_hash")))
+    alone, contested = sieve(df, key, repeated.drop("count"), row_count // ROWS_PER_REPEATED_KEY)
+    splits = contested.groupBy(F.spark_partition_id()).count()
+    largest, total = splits.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    if max(largest, total / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))) <= MOST_SORTED_ROWS:
+        return alone, settle(contested)
+    return alone, reduce(DataFrame.unionByName, map(settle, _deal_out(contested, key, repeated, total)))
 
 
 def mark_least(df: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
@@ -68,7 +73,7 @@ def mark_least(df: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     of the result sees the same winners, and the other rows pass by without a sort.
     """
     hashed = df.withColumn("_key_hash", F.xxhash64(*key))
-    repeated = broadcast_if_small(materialize(_repeated_hashes(hashed)))
+    repeated = broadcast_if_small(materialize(_repeated_hashes(hashed).drop("count")))
     alone, contested = (hashed.join(repeated, "_key_hash", how).drop("_key_hash") for how in ("left_anti", "left_semi"))
     return alone.withColumn(flag, F.lit(True)).unionByName(materialize(_hold_contests(contested, key, flag)))
 
@@ -79,7 +84,8 @@ def possibly_repeated(df: DataFrame, key: Sequence[Column | str]) -> DataFrame:
     Only 64-bit hashes are counted, so this cheaply narrows the input of an exact, costlier look at the repeats.
     """
     hashed = df.withColumn("_key_hash", F.xxhash64(*key))
-    return splittable_join(hashed, _repeated_hashes(hashed), ["_key_hash"], "left_semi").drop("_key_hash")
+    repeated = _repeated_hashes(hashed).drop("count")
+    return splittable_join(hashed, repeated, ["_key_hash"], "left_semi").drop("_key_hash")
 
 
 def times_first(df: DataFrame, key: Sequence[str]) -> list[str]:
@@ -89,7 +95,27 @@ def times_first(df: DataFrame, key: Sequence[str]) -> list[str]:
 
 
 def _repeated_hashes(hashed: DataFrame) -> DataFrame:
-    return hashed.groupBy("_key_hash").count().where("count > 1").drop("count")
+    return hashed.groupBy("_key_hash").count().where("count > 1")
+
+
+def _deal_out(rows: DataFrame, key: Sequence[str], repeated: DataFrame, row_count: int) -> list[DataFrame]:
+    """The rows in tasks of bounded size, as frames that have no key in common.
+
+    The first frame is partitioned by the key, so grouping it takes no further shuffle. Hot keys make a second frame, in
+    which each is cut into shares. Only what is left of these shares meets in one task.
+    """
+    # Hashing deals unevenly, so tasks are filled by half, and with many small shares.
+    tasks, share = 2 * row_count // MOST_SORTED_ROWS + 1, MOST_SORTED_ROWS / 20
+    hot = repeated.select("_key_hash", F.ceil(F.col("count") / share).alias("_shares")).where("_shares > 1")
+    if hot.isEmpty():
+        return [rows.repartition(tasks, *key)]
+    # Shares go by position. Stored rows keep theirs if a task has to run again.
+    marked = materialize(rows.join(F.broadcast(hot), F.xxhash64(*key) == F.col("_key_hash"), "left").drop("_key_hash"))
+    turn = F.monotonically_increasing_id() % F.col("_shares")
+    return [
+        marked.where("_shares IS NULL").drop("_shares").repartition(tasks, *key),
+        marked.where("_shares IS NOT NULL").repartition(tasks, *key, turn).drop("_shares"),
+    ]
 
 
 def _hold_contests(df: DataFrame, key: Sequence[str], flag: str) -> DataFrame:

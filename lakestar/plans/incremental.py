@@ -8,6 +8,7 @@ Bronze changes first, and silver and the fact then catch up with it. After a sto
 """
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,8 +128,8 @@ def _changes_by_files(lake: Lake, due: Backlog) -> DataFrame:
 
     rivals = with_earlier_rivals(lake.bronze_trips, due, typed, TRIP_KEY)
     ordered = rivals.select(*TRIPS.names, (~F.col("is_earlier")).alias("is_due"), *AUDIT_COLUMNS)
-    alone, contested = split_off_repeats(ordered, TRIP_KEY, due.rows.count())
-    winners = keep_least(contested, TRIP_KEY, measures=[F.bool_and("is_due").alias("is_new")])
+    settle = partial(keep_least, key=TRIP_KEY, measures=[F.bool_and("is_due").alias("is_new")])
+    alone, winners = split_off_repeats(ordered, TRIP_KEY, due.rows.count(), settle)
     least = alone.withColumn("is_new", F.col("is_due")).unionByName(cluster_like(lake.bronze_trips, winners))
     return trip_changes(_uncorrected(lake, least.where("is_due")), F.col("is_new")).drop("is_due", "is_new")
 

@@ -53,8 +53,9 @@ def clean_trips(
     ``keep`` names columns to carry along, and ``optional`` trip columns that the input may lack. Given the ``source``
     table that the rows were read from, the result is clustered like it.
     """
-    alone, contested = split_off_repeats(enforce_schema(raw, TRIPS.fields, keep, optional), TRIP_KEY, raw.count())
-    return finish_trips(alone.unionByName(cluster_like(source, keep_least(contested, TRIP_KEY))))
+    typed = enforce_schema(raw, TRIPS.fields, keep, optional)
+    alone, winners = split_off_repeats(typed, TRIP_KEY, raw.count(), lambda rows: keep_least(rows, TRIP_KEY))
+    return finish_trips(alone.unionByName(cluster_like(source, winners)))
 
 
 def clean_locations(
