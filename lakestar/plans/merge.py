@@ -5,6 +5,7 @@ lay the patches over the stored rows with an anti join, until a separate step fo
 """
 
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +39,9 @@ class KeyedTable(Table):
             return stored
         patches = self._patches() if partitions is None else self._patches().where(self.in_partitions(partitions))
         unchanged = without_keys(stored, patches.select(*self.key))
-        once, repeatedly = split_off_repeats(patches, self.key, patches.count())
-        replaced = once.unionByName(keep_latest(repeatedly, self.key, ["patch"])).where(F.col("change") != REMOVE)
+        settle = partial(keep_latest, key=self.key, version=["patch"])
+        once, latest = split_off_repeats(patches, self.key, patches.count(), settle)
+        replaced = once.unionByName(latest).where(F.col("change") != REMOVE)
         return replaced.select(*stored.columns).unionByName(unchanged)
 
     def merge(

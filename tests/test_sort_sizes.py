@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakestar.operators import dedup
 from lakestar.plans.silver import clean_trips
 from tests.compare import assert_same_rows
-from tests.rows import NAN, frame, reversal, silver, trip
+from tests.rows import NAN, frame, reversal, silver, trip, values
 
 SHARE = 200
 
@@ -61,3 +61,13 @@ def test_repeated_trips_are_cleaned_in_bounded_sorts(spark, monkeypatch, small_t
     assert 0 < largest_sort(cleaned) <= SHARE
     monkeypatch.undo()
     assert_same_rows(cleaned, silver(spark, rows))
+
+
+def test_rows_that_were_patched_twice_are_read_in_bounded_sorts(spark, lake, small_tasks, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    table, ids = lake.table("amounts", key=["id"]), spark.range(1_000, numPartitions=10)
+    table.overwrite(ids.selectExpr("id", "0 AS amount"))
+    for amount in (2, 1):
+        table.merge(ids.selectExpr("id", f"{amount} AS amount", "'replace' AS change"), may_insert=False)
+    assert 0 < largest_sort(table.read()) <= SHARE
+    assert values(table.read(), "id", "amount") == [(number, 1) for number in range(1_000)]
