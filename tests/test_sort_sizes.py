@@ -5,13 +5,21 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from lakestar.catalog import JOBS
+from lakestar.definitions import has_sql_definition
 from lakestar.operators import dedup
 from lakestar.plans.silver import clean_trips
-from tests.compare import assert_same_rows
-from tests.rows import NAN, frame, reversal, silver, trip, values
+from tests.compare import as_arrow, assert_same_rows, defined_rows
+from tests.rows import DAY, NAN, NOON, frame, in_file, reversal, silver, trip, values, write_rows, zone
 
 SHARE = 200
 
+CLEANING_JOBS = [
+    "charge_breakdown",
+    "layer_format_refresh",
+    "fact_location_repair",
+]
+
 
 def largest_sort(df):
     """Run ``df``, and find the most rows that one task of any of its sorts was given."""
@@ -71,3 +79,43 @@ def test_rows_that_were_patched_twice_are_read_in_bounded_sorts(spark, lake, sma
         table.merge(ids.selectExpr("id", f"{amount} AS amount", "'replace' AS change"), may_insert=False)
     assert 0 < largest_sort(table.read()) <= SHARE
     assert values(table.read(), "id", "amount") == [(number, 1) for number in range(1_000)]
+
+
+@pytest.fixture(scope="module")
+def stuck_city(tmp_path_factory):
+    """A made-up data folder in which one meter sent its trip 1,000 times. Each location has its own hour of the day."""
+    folder = tmp_path_factory.mktemp("stuck_city")
+    trips = [
+        trip(
+            n % 2 * 30 * DAY + n % 5 * 3_600 + n,
+            seconds=300 + n % 11 * 60,
+            pulocationid=n % 5 + 1,
+            trip_distance=1.0 + n % 7,
+            fare_amount=5.0 + n % 13,
+        )
+        for n in range(150)
+    ]
+    resent = [{**trips[9], "fare_amount": 3.0 if n == 777 else 4.0} for n in range(1_000)]
+    zones = [zone(location) for location in (1, 2, 3, 4)]
+    releases = [{**row, "release_date": NOON.date().replace(day=day)} for day in (2, 4) for row in zones[:day]]
+    write_rows(folder / "raw_trips.parquet", in_file([*trips, *map(reversal, trips[:5]), *resent]))
+    write_rows(folder / "raw_zones.parquet", zones)
+    write_rows(folder / "zone_releases.parquet", releases)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", CLEANING_JOBS)
+def test_a_job_sorts_a_much_resent_trip_in_shares(spark, monkeypatch, small_tasks, stuck_city, name):
+    sorts = []
+
+    def keep_and_note(df, key):
+        sorts.append(largest_sort(dedup.keep_least(df, key)))
+        return dedup.keep_least(df, key)
+
+    monkeypatch.setattr("lakestar.plans.silver.keep_least", keep_and_note)
+    rows = as_arrow(JOBS[name](spark, stuck_city))
+    assert 0 < max(sorts) <= SHARE
+    assert rows.num_rows > 0
+    monkeypatch.undo()
+    expected = defined_rows(stuck_city, name) if has_sql_definition(name) else JOBS[name](spark, stuck_city)
+    assert_same_rows(rows, expected)
