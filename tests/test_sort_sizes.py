@@ -17,6 +17,7 @@ SHARE = 200
 CLEANING_JOBS = [
     "charge_breakdown",
     "daily_payment_mix",
+    "dim_date",
     "layer_format_refresh",
     "fact_location_repair",
 ]
