@@ -18,6 +18,7 @@ CLEANING_JOBS = [
     "charge_breakdown",
     "daily_payment_mix",
     "dim_date",
+    "fare_regression",
     "layer_format_refresh",
     "fact_location_repair",
 ]
