@@ -19,6 +19,7 @@ CLEANING_JOBS = [
     "daily_payment_mix",
     "dim_date",
     "fare_regression",
+    "revenue_rollup",
     "layer_format_refresh",
     "fact_location_repair",
 ]
